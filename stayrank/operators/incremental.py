@@ -1,0 +1,135 @@
+"""Keeping stored session and booking tables current without rebuilding them.
+
+Every step commits to a ``VersionedTable``, so it can be interrupted and repeated at any point.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayrank.functions.clock import month_number, stay_date
+from stayrank.functions.common import same_keys
+from stayrank.operators.extracts import result_pages
+from stayrank.operators.ranking import top_per_group
+from stayrank.operators.sessions import CONTEXT, PAGE_ORDER, sessionize
+from stayrank.sources.scratch import materialize, scratch_scope
+from stayrank.sources.tables import Load, VersionedTable
+
+
+class DailySessionTable:
+    """Sessions by load day. Each day is sessionized by itself, so days can be rebuilt independently."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, partition_by="searchDay")
+
+    def backfill(self, search_log: DataFrame, days_per_commit: int = 31) -> list[date]:
+        """Build the days of the log that are not finished yet, and return them.
+
+        Several days share one job to keep the cluster busy; a stop loses at most that one job.
+        """
+        logged = sorted(row.day for row in search_log.select("day").dropna().distinct().collect())
+        pending = [day for day in logged if not self.table.has(Load(day.isoformat()))]
+        for first in range(0, len(pending), days_per_commit):
+            self.rebuild(search_log, pending[first : first + days_per_commit])
+        if not self.table.exists:
+            self.rebuild(search_log, [])
+        return pending
+
+    def rebuild(self, search_log: DataFrame, days: Sequence[date]) -> None:
+        """Replace these days, finished or not, and touch no other."""
+        with scratch_scope():
+            pages = result_pages(search_log.where(F.col("day").isin(*days)))
+            sessions = sessionize(pages, ("searchDay", *CONTEXT))
+            self.table.replace_partitions(sessions, days, *(Load(day.isoformat()) for day in days))
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+class SessionStore:
+    """The sessions of all pages merged so far, however late and in whatever order they came.
+
+    A late page can extend, join, split or renumber its context's sessions, so the pages are kept too, and
+    the contexts that a load touches are sessionized again. Both tables are partitioned by the month of
+    check-in. That is part of the context, and nobody searches for past dates, so a load leaves the bulk of
+    the history unread and unwritten.
+    """
+
+    PARTITION = "checkInMonth"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.pages = VersionedTable(spark, f"{path}/pages", self.PARTITION)
+        self.sessions = VersionedTable(spark, f"{path}/sessions", self.PARTITION)
+
+    def merge(self, search_log: DataFrame, load: Load) -> None:
+        """Take in new rows of the search log. Repeating a load finishes it or else does nothing."""
+        if self.sessions.has(load):
+            return
+        month = month_number(stay_date("checkIn")).alias(self.PARTITION)
+        new_pages = result_pages(search_log).select(*CONTEXT, "searchTime", *PAGE_ORDER, month)
+        if not self.pages.has(load):
+            self.pages.append(new_pages, load)
+        months = self.pages.partitions_of(new_pages)
+        with scratch_scope():
+            self.sessions.replace_partitions(self._revised(new_pages, months), months, load)
+
+    def read(self) -> DataFrame:
+        return self.sessions.read().drop(self.PARTITION)
+
+    def _revised(self, new_pages: DataFrame, months: Iterable[int | None]) -> DataFrame:
+        """The new content of the touched partitions."""
+        keys = (*CONTEXT, self.PARTITION)
+        pages = self.pages.read(months)
+        if not self.sessions.exists:
+            return sessionize(pages, keys)
+        touched = materialize(new_pages.select(*CONTEXT).distinct())
+        stored = self.sessions.read(months)
+        kept = stored.join(touched, same_keys(stored, touched, CONTEXT), "anti")
+        affected = materialize(pages.join(touched, same_keys(pages, touched, CONTEXT), "semi"))
+        return kept.unionByName(sessionize(affected, keys))
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Each booking's newest version, by ``updated_at`` and then ``update_id``. No update is the oldest."""
+    newest_first = [F.desc_nulls_last("updated_at"), F.desc_nulls_last("update_id")]
+    return top_per_group(versions, ["booking_id"], newest_first, 1).drop("place")
+
+
+def as_first_versions(bookings: DataFrame) -> DataFrame:
+    """Bookings in the layout of the update feed, as versions that any update supersedes."""
+    never = {"update_id": F.lit(None).cast("long"), "updated_at": F.lit(None).cast("timestamp_ntz")}
+    return bookings.withColumns(never)
+
+
+class BookingStore:
+    """The current version of every booking, partitioned by month."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = VersionedTable(spark, path, partition_by="month")
+
+    def seed(self, bookings: DataFrame) -> None:
+        """Start from a snapshot of the bookings, unless the table has been started already."""
+        if not self.table.exists:
+            self.table.overwrite(as_first_versions(bookings))
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Apply changed and new bookings, rewriting only the months that they enter or leave.
+
+        The stored row competes with the updates, so old and repeated updates change nothing.
+        """
+        with scratch_scope():
+            stored = self.table.read()
+            changes = materialize(latest_versions(updates.select(*stored.columns)))
+            left = stored.join(changes, "booking_id", "semi")
+            months = self.table.partitions_of(left.select("month").union(changes.select("month")))
+            current = self.table.read(months)
+            contested = current.join(changes, "booking_id", "semi").unionByName(changes)
+            merged = current.join(changes, "booking_id", "anti").unionByName(latest_versions(contested))
+            self.table.replace_partitions(merged, months)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("update_id")
