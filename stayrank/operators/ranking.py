@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.common import ColumnLike
 from stayrank.operators.skew import Lane, per_key
-from stayrank.operators.windows import so_far, whole
+from stayrank.operators.windows import earlier, so_far, whole
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -21,6 +21,17 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnL
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
+def number_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break: str) -> DataFrame:
+    """Add every row's ``place`` in its group, from 1, by falling score and then by rising ``tie_break``."""
+
+    def numbered(lane: Lane, members: DataFrame) -> DataFrame:
+        groups = lane.ordered(members.withColumn("_behind", -score), group, ["_behind", tie_break])
+        counted = groups.measure(_ahead=earlier(F.sum, F.lit(1))).rows
+        return counted.select(*members.columns, (F.coalesce("_ahead", F.lit(0)) + 1).alias("place"))
+
+    return per_key(group, numbered, rows)
+
+
 def rank_by_scores(rows: DataFrame, group: Sequence[str], scores: Mapping[str, Column]) -> DataFrame:
     """Add one column per score: 1 plus the number of the group's rows that score higher."""
 

@@ -16,6 +16,7 @@ from stayrank.sources import csv, schemas
 from stayrank.sources.catalog import read_table
 from stayrank.sources.scratch import scratch_folder, scratch_scope
 from stayrank.sources.tables import VersionedTable
+from stayrank.sources.versions import PublishedFolder
 
 CITY, HOTEL, COUNT = schemas.STAY_COUNTS.names
 LOG_COUNT, SCORE = f"{COUNT}_log2", f"{COUNT}_norm"
@@ -23,9 +24,9 @@ LOG_COUNT, SCORE = f"{COUNT}_log2", f"{COUNT}_norm"
 
 def export_confirmed_stays(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
     """Export each hotel's confirmed room nights as CSV, in place of the earlier export."""
-    export_dir = export_dir or scratch_folder(spark, "stay-export")
-    csv.publish_csv(popularity.count_confirmed_stays(read_table(spark, data_dir, "bookings")), export_dir)
-    return csv.read_stay_counts(spark, csv.current_csv(spark, export_dir))
+    stays = popularity.count_confirmed_stays(read_table(spark, data_dir, "bookings"))
+    export = PublishedFolder(spark, export_dir or scratch_folder(spark, "stay-export"))
+    return csv.read_stay_counts(spark, export.publish(lambda path: csv.write_csv(stays, path)))
 
 
 def normalize_popularity(
@@ -33,16 +34,17 @@ def normalize_popularity(
 ) -> DataFrame:
     """Turn a CSV of confirmed stays into a score from 0 to 1 within each city, capping outliers.
 
-    Without ``csv_dir``, the stay count table is exported first.
+    ``csv_dir`` is any CSV file or folder, or the ``export_dir`` of ``export_confirmed_stays``. Without it, the
+    stay count table is exported first.
     """
-    stays = csv.read_stay_counts(spark, csv_dir or _stay_counts_as_csv(spark, data_dir))
+    stays = csv.read_stay_counts(spark, _csv_folder(spark, data_dir, csv_dir))
     return popularity.normalize_popularity(stays, CITY, COUNT, k).select(*stays.columns, LOG_COUNT, SCORE)
 
 
 def scan_csv_typed(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Read a CSV of confirmed stays, keeping the ids as text and inferring the other columns' types."""
     ids = {CITY: schemas.TEXT, HOTEL: schemas.TEXT}
-    stays = csv.scan_csv_typed(spark, csv_dir or _stay_counts_as_csv(spark, data_dir), ids)
+    stays = csv.scan_csv_typed(spark, _csv_folder(spark, data_dir, csv_dir), ids)
     return stays.withColumn(COUNT, F.col(COUNT).cast("long"))
 
 
@@ -88,7 +90,9 @@ def hotel_signal_table(
     return table.read()
 
 
-def _stay_counts_as_csv(spark: SparkSession, data_dir: str) -> str:
+def _csv_folder(spark: SparkSession, data_dir: str, csv_dir: str | None) -> str:
+    if csv_dir is not None:
+        return PublishedFolder(spark, csv_dir).current() or csv_dir
     path = f"{scratch_folder(spark, 'stay-counts')}/csv"
     csv.write_csv(read_table(spark, data_dir, "stay_counts").select(CITY, HOTEL, COUNT), path)
     return path

@@ -7,9 +7,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from stayrank.plans import economics, logs, popularity, quality, recency, responses, sessions, traffic
+from stayrank.plans import (
+    economics,
+    learning,
+    logs,
+    popularity,
+    quality,
+    recency,
+    responses,
+    sessions,
+    streams,
+    traffic,
+)
 
-JOB_MODULES = (logs, sessions, popularity, economics, recency, responses, traffic, quality)
+JOB_MODULES = (logs, sessions, popularity, economics, recency, responses, traffic, quality, learning, streams)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

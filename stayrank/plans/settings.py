@@ -7,6 +7,8 @@ CITY = "1404613582907316451"
 START = date(2024, 2, 28)
 END = date(2024, 3, 27)
 
+FIRST_LOGGED_DAY = date(2024, 2, 26)
+
 # Ages are counted up to this date, the first one that the logs do not cover.
 AS_OF = date(2024, 4, 1)
 

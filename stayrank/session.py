@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -30,3 +32,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts out with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def send_with_tasks(module_name: str) -> None:
+    """Have a module's functions travel inside the tasks that run them, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
 from stayrank.sources.schemas import STAY_COUNTS
-from stayrank.sources.tables import VersionLog
 
 # Standard quoting, and no trimming in either direction.
 CSV_OPTIONS = {
@@ -28,26 +26,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
-def publish_csv(rows: DataFrame, export_dir: str) -> None:
-    """Replace an export by writing a new CSV folder and then making it the current one.
-
-    The earlier export stays whole for whoever is reading it, and stays current if the write fails.
-    """
-    versions = VersionLog(rows.sparkSession, export_dir)
-    version = versions.latest()["version"] + 1
-    folder = f"v{version}-{uuid.uuid4().hex}"
-    write_csv(rows, f"{export_dir}/{folder}")
-    versions.publish({"version": version, "folder": folder})
-
-
-def current_csv(spark: SparkSession, export_dir: str) -> str:
-    """The CSV folder that ``publish_csv`` wrote last."""
-    manifest = VersionLog(spark, export_dir).latest()
-    if not manifest["version"]:
-        raise FileNotFoundError(f"nothing has been exported to {export_dir}")
-    return f"{export_dir}/{manifest['folder']}"
-
-
 def scan_csv_typed(
     spark: SparkSession, path: str, overrides: Mapping[str, DataType], multiline: bool = True
 ) -> DataFrame:

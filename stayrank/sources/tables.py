@@ -12,7 +12,6 @@ A table has one writer at a time. Nothing is ever deleted: ``unused_folders`` te
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
@@ -24,11 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayrank.sources.folders import Folder
+from stayrank.sources.versions import VersionLog
 
 PartitionValue = date | int | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A partition that has been appended to this often is rewritten, to keep its number of files in check.
+MAX_BATCHES_PER_PARTITION = 64
+
 
 class Load(NamedTuple):
     """Names one delivery of input, so that a table can tell whether it has already taken it in.
@@ -75,13 +78,7 @@ class VersionedTable:
         """The rows of the whole table or of some partitions. Later writes do not affect the result."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(self._manifest.schema)
-        names = self._manifest.partitions if partitions is None else self._partition_names(partitions)
-        folders = self._folders(names)
-        if not folders:
-            no_rows = self.spark.range(0).limit(0)
-            return no_rows.select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        return self._scan(self._manifest.partitions if partitions is None else self._partition_names(partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[PartitionValue]:
         """The partitions that these rows fall into."""
@@ -89,7 +86,9 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, *loads: Load) -> None:
         """Add rows, and record the loads they came from."""
-        self._commit(rows, set(), loads)
+        partitions = self._manifest.partitions
+        crowded = {name for name, batches in partitions.items() if len(batches) >= MAX_BATCHES_PER_PARTITION}
+        self._commit(rows.unionByName(self._scan(crowded)) if crowded else rows, crowded, loads)
 
     def overwrite(self, rows: DataFrame, *loads: Load) -> None:
         """Make these rows the whole table."""
@@ -128,32 +127,11 @@ class VersionedTable:
     def _partition_names(self, values: Iterable[PartitionValue]) -> set[str]:
         return {f"{self.partition_by}={NULL_PARTITION if value is None else value}" for value in values}
 
-    def _folders(self, names: Iterable[str]) -> list[str]:
+    def _scan(self, names: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._manifest.schema)
         batches = self._manifest.partitions
-        return [f"{self.path}/{batch}/{name}" for name in sorted(names) for batch in batches.get(name, [])]
-
-
-class VersionLog:
-    """The manifests of an output folder, numbered from 1 without gaps. The highest one is current."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, f"{path}/_versions")
-
-    def latest(self) -> dict:
-        """The current manifest, or just ``version`` 0 before the first."""
-        # A stream adds a version per micro-batch, so the highest is found by bisection, not by listing.
-        found, beyond = 0, 1
-        while self._folder.holds(self._name(beyond)):
-            found, beyond = beyond, 2 * beyond
-        while beyond - found > 1:
-            middle = (found + beyond) // 2
-            found, beyond = (middle, beyond) if self._folder.holds(self._name(middle)) else (found, middle)
-        return json.loads(self._folder.read_text(self._name(found))) if found else {"version": 0}
-
-    def publish(self, manifest: dict) -> None:
-        """Make a manifest current. Fails if another writer has taken its version number."""
-        self._folder.publish_text(self._name(manifest["version"]), json.dumps(manifest))
-
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{version:012d}.json"
+        folders = [f"{self.path}/{batch}/{name}" for name in sorted(names) for batch in batches.get(name, [])]
+        if not folders:
+            no_rows = self.spark.range(0).limit(0)
+            return no_rows.select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)

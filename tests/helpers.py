@@ -39,7 +39,7 @@ def run_sql(data_dir, sql):
     with duckdb.connect() as connection:
         for table in REQUIRED_FIELDS:
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{table_path(data_dir, table)}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def sql_rows(data_dir, sql):
