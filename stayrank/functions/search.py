@@ -1,4 +1,7 @@
-"""What a search request asked for and how it was answered."""
+"""What a search request asked for and how it was answered.
+
+These run on every row of the largest log, so they avoid lambda functions, which Spark cannot compile.
+"""
 
 from __future__ import annotations
 
@@ -14,18 +17,18 @@ SESSION_GAP_MS = 30 * 60 * 1000
 
 def first_param_value(params: ColumnLike, key: str = SORT_PARAM) -> Column:
     """The first value of the first request parameter with this key. Later duplicates never count."""
-    entry = F.get(F.filter(params, lambda param: param["key"] == key), 0)
-    return F.get(entry["value"]["value"], 0)
+    index = F.array_position(as_column(params)["key"], key).cast("int") - 1
+    return F.get(F.get(params, index)["value"]["value"], 0)
 
 
 def set_field_names(struct: ColumnLike, schema: StructType) -> Column:
     """The names of a struct's fields that are neither null nor an empty list, in schema order."""
-    names = []
+    none, names = F.array().cast("array<string>"), []
     for field in schema.fields:
         value = as_column(struct)[field.name]
         is_set = F.size(value) > 0 if isinstance(field.dataType, ArrayType) else value.isNotNull()
-        names.append(F.when(is_set, F.lit(field.name)))
-    return F.array_compact(F.array(*names)).cast("array<string>")
+        names.append(F.when(is_set, F.array(F.lit(field.name))).otherwise(none))
+    return F.concat(none, *names)
 
 
 def algo_name(config_id: ColumnLike) -> Column:
@@ -45,5 +48,7 @@ def has_results(ranks: ColumnLike = "ranks") -> Column:
 
 def starts_session(page_index: ColumnLike, time: ColumnLike, previous_time: ColumnLike, gap_ms: int) -> Column:
     """1 for a first page, a page with no predecessor, or one after a pause of more than ``gap_ms``."""
+    if gap_ms < 0:
+        raise ValueError("the session gap must not be negative")
     after_pause = F.coalesce(F.try_subtract(time, previous_time) > gap_ms, F.lit(True))
     return (is_first_page(page_index) | after_pause).cast("int")

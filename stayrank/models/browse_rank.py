@@ -8,12 +8,13 @@ not the result.
 
 from __future__ import annotations
 
+import itertools
 import math
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import is_present, sum_or_zero
@@ -27,7 +28,11 @@ send_with_tasks(__name__)
 
 LINKS_PER_BLOCK = 1_000_000
 
-_FLOW_SCHEMA = "block int, vhid string, settled double, pending double"
+# How many of the latest states are mixed. Mixing ends after some time, because plain passes always converge.
+STATES_MIXED = 10
+MAX_MIXED_PASSES = 150
+
+_STATES = "array<struct<settled:double,pending:double>>"
 
 
 def hotel_browse_rank(
@@ -52,15 +57,7 @@ def hotel_browse_rank(
     links = arrivals.join(sources, "source").join(targets, "vhid")
     links = materialize(links.select("block", "source", "target_block", F.col("vhid").alias("target"), share))
 
-    flow = hotels.select("block", "vhid", F.lit(0.0).alias("settled"), F.lit(1.0).alias("pending"))
-    largest_pending = 1.0
-    while largest_pending > tolerance:
-        blocks = flow.groupBy("block").cogroup(links.groupBy("block"))
-        moved = blocks.applyInPandas(lambda held, out: _settle(held, out, tolerance / 10), _FLOW_SCHEMA)
-        sums = [F.sum(name).alias(name) for name in ("settled", "pending")]
-        flow = materialize(moved.groupBy("block", "vhid").agg(*sums))
-        largest_pending = flow.agg(F.max("pending")).first()[0] or 0.0
-
+    flow = _converge(hotels, links, tolerance)
     score = F.col("settled") / flow.agg(F.sum("settled")).scalar()
     return hotels.join(flow, "vhid").select("vhid", "n_moves_in", "n_moves_out", score.alias("score"))
 
@@ -104,6 +101,48 @@ def _lay_out(arrivals: DataFrame, links_per_block: int) -> DataFrame:
     return hotels.join(cities, "city").select("vhid", "n_moves_in", "n_moves_out", block)
 
 
+def _converge(hotels: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """Run passes until no hotel has more than ``tolerance`` of its first unit of flow still pending.
+
+    Flow that circles between blocks dies away slowly. Any weighted mean of earlier states is a valid state
+    too, so each pass starts from the mean that leaves the least flow pending (Anderson acceleration).
+    """
+    flow = hotels.select("block", "vhid", F.lit(0.0).alias("settled"), F.lit(1.0).alias("pending"))
+    recent = hotels.select("block", "vhid", F.array().cast(_STATES).alias("states"))
+    overlaps = np.empty((0, 0))
+    for number in itertools.count(1):
+        blocks = flow.groupBy("block").cogroup(links.groupBy("block"))
+        moved = blocks.applyInPandas(lambda held, out: _settle(held, out, tolerance / 10), flow.schema)
+        depth = min(number, STATES_MIXED) if number < MAX_MIXED_PASSES else 1
+        state = F.struct(F.sum("settled").alias("settled"), F.sum("pending").alias("pending"))
+        states = F.slice(F.array_prepend(F.any_value("states", True), state), 1, depth)
+        merged = moved.unionByName(recent, allowMissingColumns=True)
+        recent = materialize(merged.groupBy("block", "vhid").agg(states.alias("states")))
+
+        pending = F.col("states.pending")
+        products = (F.sum(pending[0] * pending[age]) for age in range(depth))
+        largest, *newest = recent.agg(F.max(F.abs(pending[0])), *products).first()
+        if largest is None or largest <= tolerance:
+            break
+        overlaps = np.pad(overlaps[: depth - 1, : depth - 1], (1, 0))
+        overlaps[0], overlaps[:, 0] = newest, newest
+        weights = _least_pending_mix(overlaps)
+        flow = recent.select("block", "vhid", _mixed("settled", weights), _mixed("pending", weights))
+    return recent.select("vhid", F.col("states.settled")[0].alias("settled"))
+
+
+def _least_pending_mix(overlaps: np.ndarray) -> list[float]:
+    """The weights, adding up to 1, that give the shortest mean of vectors with these inner products."""
+    scale = 1 / np.sqrt(np.diag(overlaps))
+    well_posed = overlaps * np.outer(scale, scale) + 1e-10 * np.eye(len(scale))
+    weights = scale * np.linalg.solve(well_posed, scale)
+    return (weights / weights.sum()).tolist()
+
+
+def _mixed(name: str, weights: list[float]) -> Column:
+    return sum(weight * F.col("states")[age][name] for age, weight in enumerate(weights)).alias(name)
+
+
 def _settle(held: pd.DataFrame, links: pd.DataFrame, negligible: float) -> pd.DataFrame:
     """Pass a block's pending flow along its inner links until it dies away, and hand on what leaves it."""
     hotels = pd.Index(held.vhid)
@@ -111,7 +150,7 @@ def _settle(held: pd.DataFrame, links: pd.DataFrame, negligible: float) -> pd.Da
     inner = target >= 0
     inner_source, inner_target, inner_share = source[inner], target[inner], links.share.to_numpy()[inner]
     passed, pending = np.zeros(len(held)), held.pending.to_numpy()
-    while pending.max() > negligible:
+    while np.abs(pending).max() > negligible:
         passed += pending
         pending = np.bincount(inner_target, pending[inner_source] * inner_share, minlength=len(held))
     leaving = links[~inner]

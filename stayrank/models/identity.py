@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant factor per pass in expectation, even along chains (Bögeholz, Brand and Todor, 2020). A hub's
     links stay spread over many tasks.
     """
-    merges = []
+    links, merges = materialize(links), []
     while not merges or not links.isEmpty():
         # Sorting within tasks puts neighbouring links into the same batch, so more of them are seen together.
         seen = links.sortWithinPartitions("left").mapInPandas(

@@ -25,7 +25,7 @@ TRIP = ("trackingId", "vcid", "checkIn", "checkOut")
 
 
 def attribute_detail_views(
-    pages: DataFrame, views: DataFrame, lookback: timedelta = timedelta(minutes=30)
+    searches: DataFrame, views: DataFrame, lookback: timedelta = timedelta(minutes=30)
 ) -> DataFrame:
     """Give each view the ``searchTime``, ``pid``, ``slot`` and ``algo`` of the page that last showed its hotel.
 
@@ -49,13 +49,13 @@ def attribute_detail_views(
             *(source[name].alias(name) for name in ("searchTime", "pid", "slot", "algo")),
         )
 
-    timed_pages = _timed(pages, "searchTime").select("trackingId", "searchTime", "pid", "algo", "ranks")
+    timed_pages = _timed(searches, "searchTime").select("trackingId", "searchTime", "pid", "algo", "ranks")
     hotel_views = _timed(views, "detailTime", "vhid").select(*VISITOR_AND_HOTEL, "detailTime")
     return per_key(VISITOR, trace, timed_pages, hotel_views)
 
 
 def attribute_bookings(
-    pages: DataFrame, bookings: DataFrame, lookback: timedelta = timedelta(days=7)
+    searches: DataFrame, bookings: DataFrame, lookback: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """First-touch and last-touch credit for each booking whose hotel was shown within ``lookback``.
 
@@ -99,7 +99,7 @@ def attribute_bookings(
             .drop("trackingId")
         )
 
-    timed_pages = _timed(pages, "searchTime").select("trackingId", "searchTime", "algo", "ranks")
+    timed_pages = _timed(searches, "searchTime").select("trackingId", "searchTime", "algo", "ranks")
     booked = _timed(bookings, "bookingTime", "vhid")
     return per_key(VISITOR, credit, timed_pages, booked.select(*VISITOR_AND_HOTEL, "booking_id", "bookingTime"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import is_present, ratio
 from stayrank.functions.search import SESSION_GAP_MS, has_results, is_first_page
 from stayrank.operators.distribution import describe_by_group
-from stayrank.operators.sessions import SESSION_KEY, VISITOR, compact_pages, pages_by_session
+from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
 from stayrank.operators.skew import Lane, per_key
 from stayrank.operators.windows import earlier, so_far
 
@@ -70,12 +70,12 @@ def search_refinements(searches: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Dat
     )
 
 
-def session_depth(pages: DataFrame) -> DataFrame:
+def session_depth(searches: DataFrame) -> DataFrame:
     """Per platform and algo, how many pages and hotels sessions show, and how many show a hotel twice."""
     group = ("flavour", "algo")
 
     def sizes(lane: Lane, rows: DataFrame) -> DataFrame:
-        numbered = pages_by_session(lane, compact_pages(rows, *group)).rows
+        numbered = pages_by_session(lane, rows, *group).rows
         on_top = F.when(F.col("index") == 0, F.col("copies"))
         hotels = (
             numbered.select("*", F.posexplode("ranks").alias("index", "vhid"))
@@ -94,7 +94,7 @@ def session_depth(pages: DataFrame) -> DataFrame:
         "n_single_page": (F.col("pages") == 1).cast("long"),
         "n_with_repeats": F.col("repeats").cast("long"),
     }
-    return describe_by_group(per_key(VISITOR, sizes, pages), group, "depth", percentiles, totals).select(
+    return describe_by_group(per_key(VISITOR, sizes, searches), group, "depth", percentiles, totals).select(
         *group,
         F.col("n").alias("n_sessions"),
         "n_pages",
@@ -135,7 +135,7 @@ def automated_clients(searches: DataFrame, min_burst: int, window_ms: int) -> Da
 
 def page_gap_quantiles(searches: DataFrame, accuracy: int, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per platform, the pauses between a visitor's requests: exact counts and sketched percentiles."""
-    device = ("flavour", "trackingId")
+    device = ("trackingId", "flavour")
 
     def gaps(lane: Lane, rows: DataFrame) -> DataFrame:
         paired = lane.ordered(rows.distinct(), device, ["time"]).measure(previous=earlier(F.max, "time")).rows

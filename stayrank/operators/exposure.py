@@ -140,7 +140,8 @@ def most_shown_hotels(searches: DataFrame, min_share: float) -> DataFrame:
             F.count("*").alias("n_shown"),
         )
     )
-    merged = shards.agg(
+    # A constant key, because an ungrouped merge fails on any partition that holds no sketch.
+    merged = shards.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("n_shown").alias("total_impressions"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.clock import month_number, stay_date
 from stayrank.functions.common import same_keys
-from stayrank.operators.extracts import result_pages
+from stayrank.operators.extracts import project_searches, result_pages
 from stayrank.operators.ranking import top_per_group
 from stayrank.operators.sessions import CONTEXT, PAGE_ORDER, sessionize
 from stayrank.sources.scratch import materialize, scratch_scope
@@ -42,8 +42,8 @@ class DailySessionTable:
     def rebuild(self, search_log: DataFrame, days: Sequence[date]) -> None:
         """Replace these days, finished or not, and touch no other."""
         with scratch_scope():
-            pages = result_pages(search_log.where(F.col("day").isin(*days)))
-            sessions = sessionize(pages, ("searchDay", *CONTEXT))
+            searches = project_searches(search_log.where(F.col("day").isin(*days)))
+            sessions = sessionize(searches, ("searchDay", *CONTEXT))
             self.table.replace_partitions(sessions, days, *(Load(day.isoformat()) for day in days))
 
     def read(self) -> DataFrame:

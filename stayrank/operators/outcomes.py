@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import is_present
-from stayrank.operators.sessions import SESSION_KEY, VISITOR, compact_pages, pages_by_session
+from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
 from stayrank.operators.skew import Lane, per_key
 from stayrank.operators.windows import earlier, onward, whole
 
@@ -22,7 +22,7 @@ SESSION_ATTRIBUTES = ("vcid", "algo", "sort", "searchTime")
 
 
 def impression_outcomes(
-    pages: DataFrame,
+    searches: DataFrame,
     views: DataFrame,
     bookings: DataFrame,
     view_horizon: timedelta = VIEW_HORIZON,
@@ -37,8 +37,8 @@ def impression_outcomes(
     """
     responses = _responses(views, "detailTime", VIEWED).unionByName(_responses(bookings, "bookingTime", BOOKED))
 
-    def label(lane: Lane, visitor_pages: DataFrame, visitor_responses: DataFrame) -> DataFrame:
-        shown = _hotels_shown(lane, visitor_pages).withColumnRenamed("searchTime", "time")
+    def label(lane: Lane, visitor_searches: DataFrame, visitor_responses: DataFrame) -> DataFrame:
+        shown = _hotels_shown(lane, visitor_searches).withColumnRenamed("searchTime", "time")
         timeline = shown.unionByName(visitor_responses.distinct(), allowMissingColumns=True)
         followed = lane.ordered(timeline, ["trackingId", "vhid"], ["time"]).measure(
             next_view=onward(F.min, F.when(F.col("response") == VIEWED, F.col("time"))),
@@ -52,7 +52,7 @@ def impression_outcomes(
         impressions = followed.rows.where(F.col("response").isNull()).withColumnRenamed("time", "searchTime")
         return impressions.select(*SESSION_KEY, *SESSION_ATTRIBUTES, "vhid", "position", outcome.alias("outcome"))
 
-    return per_key(VISITOR, label, pages.where(is_present("trackingId")), responses)
+    return per_key(VISITOR, label, searches.where(is_present("trackingId")), responses)
 
 
 def _responses(events: DataFrame, time: str, response: int) -> DataFrame:
@@ -62,9 +62,9 @@ def _responses(events: DataFrame, time: str, response: int) -> DataFrame:
     )
 
 
-def _hotels_shown(lane: Lane, pages: DataFrame) -> DataFrame:
+def _hotels_shown(lane: Lane, searches: DataFrame) -> DataFrame:
     """Positions come from a running sum of page lengths, so no session is ever gathered into one list."""
-    placed = pages_by_session(lane, compact_pages(pages, *SESSION_ATTRIBUTES)).measure(
+    placed = pages_by_session(lane, searches, *SESSION_ATTRIBUTES).measure(
         offset=earlier(F.sum, F.size("ranks") * F.col("copies")),
         sessionStart=whole(F.min, "searchTime"),
         sessionEnd=whole(F.max, "searchTime"),

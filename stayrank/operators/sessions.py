@@ -2,12 +2,13 @@
 
 A context is one visitor asking one question: changing the city, dates, party, sort or a filter starts
 another. Within a context, a session runs from a first page until the next one, or until a long pause.
-Results do not depend on the order or partitioning of the input.
+The input is flat searches, of which those that are untracked or showed no hotels are ignored. Results do not
+depend on its order or partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import fingerprint
 from stayrank.functions.search import SESSION_GAP_MS, starts_session
 from stayrank.operators.extracts import REQUEST_FIELDS
+from stayrank.operators.filters import filter_nonempty_results, filter_tracked
 from stayrank.operators.skew import Lane, per_key
 from stayrank.operators.windows import OrderedGroups, earlier, so_far
 
@@ -27,9 +29,9 @@ VISITOR = ("trackingId",)
 SESSION_KEY = ("trackingId", "contextId", "sessionId")
 
 
-def previous_search_time(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataFrame:
+def previous_search_time(searches: DataFrame, keys: Sequence[str] = CONTEXT) -> DataFrame:
     """Add ``lastSearchTime``, the request time of the context's previous page."""
-    return per_key(keys, lambda lane, rows: _each_copy(lane, _with_previous_time(lane, rows, keys)), pages)
+    return _per_context(searches, keys, _each_copy)
 
 
 def flag_session_start(pages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -39,15 +41,15 @@ def flag_session_start(pages: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
 
 
 def assign_session_id(
-    pages: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS
+    searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS
 ) -> DataFrame:
     """Add ``lastSearchTime``, ``isNewSession`` and ``sessionId``, which counts the context's starts.
 
     Pages requested in the same millisecond share a session, so ids can skip.
     """
-    labelled = per_key(keys, lambda lane, rows: _each_copy(lane, _numbered(lane, rows, keys, gap_ms)), pages)
+    labelled = _per_context(searches, keys, lambda lane, contexts: _each_copy(lane, _numbered(contexts, gap_ms)))
     flagged = flag_session_start(labelled, gap_ms)
-    return flagged.select(*pages.columns, "lastSearchTime", "isNewSession", "sessionId")
+    return flagged.select(*searches.columns, "lastSearchTime", "isNewSession", "sessionId")
 
 
 def aggregate_sessions(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataFrame:
@@ -65,39 +67,44 @@ def flatten_session_hotels(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("hotels", F.flatten("pages")).drop("pages")
 
 
-def sessionize(pages: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Turn result pages into sessions with their ordered hotel lists, in one shuffle."""
+def sessionize(searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Turn searches into sessions with their ordered hotel lists, in one shuffle."""
 
-    def sessions(lane: Lane, rows: DataFrame) -> DataFrame:
-        return aggregate_sessions(_numbered(lane, rows, keys, gap_ms).rows, keys)
+    def sessions(_: Lane, contexts: OrderedGroups) -> DataFrame:
+        return aggregate_sessions(_numbered(contexts, gap_ms).rows, contexts.keys)
 
-    return flatten_session_hotels(per_key(keys, sessions, pages))
+    flat = flatten_session_hotels(_per_context(searches, keys, sessions))
+    return flat.select(*keys, "sessionId", "searchTime", "hotels")
 
 
-def compact_pages(pages: DataFrame, *attributes: str) -> DataFrame:
-    """Replace the context by its fingerprint and the given attributes, to shuffle and sort less."""
+def pages_by_session(lane: Lane, searches: DataFrame, *columns: str) -> OrderedGroups:
+    """A lane's pages grouped by ``SESSION_KEY``, for jobs that never need a session in one row.
+
+    The context is replaced by its fingerprint, and of the other columns only the given ones are kept.
+    """
     context_id = fingerprint(*CONTEXT).alias("contextId")
-    return pages.select("trackingId", context_id, *attributes, *PAGE_ORDER)
+    compact = searches.select("trackingId", context_id, *columns, *PAGE_ORDER)
+    return _numbered(_contexts(lane, compact, ("trackingId", "contextId")), SESSION_GAP_MS).within("sessionId")
 
 
-def pages_by_session(lane: Lane, compact: DataFrame, gap_ms: int = SESSION_GAP_MS) -> OrderedGroups:
-    """Compact pages grouped by ``SESSION_KEY``, for jobs that never need a session in one row."""
-    return _numbered(lane, compact, ("trackingId", "contextId"), gap_ms).within("sessionId")
+def _per_context(
+    searches: DataFrame, keys: Sequence[str], compute: Callable[[Lane, OrderedGroups], DataFrame]
+) -> DataFrame:
+    # The tracking id tells contexts apart best, which speeds up both sorting and the search for hot keys.
+    keys = sorted(keys, key=lambda name: name not in VISITOR)
+    return per_key(keys, lambda lane, rows: compute(lane, _contexts(lane, rows, keys)), filter_tracked(searches))
 
 
-def _with_previous_time(lane: Lane, pages: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    contexts = lane.ordered(lane.collapse(pages), keys, PAGE_ORDER)
+def _contexts(lane: Lane, searches: DataFrame, keys: Sequence[str]) -> OrderedGroups:
+    contexts = lane.ordered(lane.collapse(filter_nonempty_results(searches)), keys, PAGE_ORDER)
     return contexts.measure(lastSearchTime=earlier(F.max, "currentSearchTime"))
 
 
-def _numbered(lane: Lane, pages: DataFrame, keys: Sequence[str], gap_ms: int) -> OrderedGroups:
-    if gap_ms < 0:
-        raise ValueError("the session gap must not be negative")
+def _numbered(contexts: OrderedGroups, gap_ms: int) -> OrderedGroups:
     # A page's first copy follows the previous page; every further copy follows the page itself.
     first_copy = starts_session("pid", "currentSearchTime", "lastSearchTime", gap_ms)
     further_copy = starts_session("pid", "currentSearchTime", "currentSearchTime", gap_ms)
-    starts = first_copy + (F.col("copies") - 1) * further_copy
-    return _with_previous_time(lane, pages, keys).measure(sessionId=so_far(F.sum, starts))
+    return contexts.measure(sessionId=so_far(F.sum, first_copy + (F.col("copies") - 1) * further_copy))
 
 
 def _each_copy(lane: Lane, contexts: OrderedGroups) -> DataFrame:

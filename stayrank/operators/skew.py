@@ -61,9 +61,13 @@ class HotLane(Lane):
 def per_key(keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """Run ``compute(lane, *inputs)``, which must not relate rows of different keys, in both lanes.
 
-    The choice of hot keys affects only speed: every row takes exactly one lane, and both are exact.
+    The choice of hot keys affects only speed: every row takes exactly one lane, and both are exact. No key is
+    hotter than its first column, so usually only that column is read to find them. For the same reason,
+    filters on wide columns belong in ``compute``, from where Spark still pushes them to the scan.
     """
-    hot = hot_key_hashes(keys, inputs)
+    hot = hot_key_hashes(keys[:1], inputs)
+    if hot and len(keys) > 1:
+        hot = hot_key_hashes(keys, inputs)
     is_hot = F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
     result = compute(Lane(), *(rows.where(~is_hot).repartition(*keys) for rows in inputs))
     if hot:

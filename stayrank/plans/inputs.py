@@ -47,4 +47,4 @@ class Inputs:
 
     def outcomes(self) -> DataFrame:
         """The labelled impressions of all sessions."""
-        return impression_outcomes(self.pages(), self.views(), self.bookings())
+        return impression_outcomes(self.searches(), self.views(), self.bookings())

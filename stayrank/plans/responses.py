@@ -21,13 +21,13 @@ def attribute_detail_views(spark: SparkSession, data_dir: str, lookback_minutes:
     """Trace each hotel page view to the result page and slot that led to it."""
     inputs = Inputs(spark, data_dir)
     lookback = timedelta(minutes=lookback_minutes)
-    return attribution.attribute_detail_views(inputs.pages(), inputs.views(), lookback)
+    return attribution.attribute_detail_views(inputs.searches(), inputs.views(), lookback)
 
 
 def attribute_bookings(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
     """Credit each booking to the first and the last result page that showed its hotel beforehand."""
     inputs = Inputs(spark, data_dir)
-    return attribution.attribute_bookings(inputs.pages(), inputs.bookings(), timedelta(days=lookback_days))
+    return attribution.attribute_bookings(inputs.searches(), inputs.bookings(), timedelta(days=lookback_days))
 
 
 def revenue_by_algo(
@@ -35,7 +35,7 @@ def revenue_by_algo(
 ) -> DataFrame:
     """Compare ranking algos by the nights, gross value and margin of the bookings last credited to them."""
     inputs = Inputs(spark, data_dir)
-    credits = attribution.attribute_bookings(inputs.pages(), inputs.bookings(), timedelta(days=lookback_days))
+    credits = attribution.attribute_bookings(inputs.searches(), inputs.bookings(), timedelta(days=lookback_days))
     return attribution.revenue_by_algo(credits, inputs.economics(rules))
 
 

@@ -20,12 +20,12 @@ from stayrank.sources.tables import Load
 
 def search_sessions_all_cities(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Build the search sessions of every city and day in one run."""
-    return sessions.sessionize(Inputs(spark, data_dir).pages(), gap_ms=gap_ms)
+    return sessions.sessionize(Inputs(spark, data_dir).searches(), gap_ms=gap_ms)
 
 
 def previous_search_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every result page the time of the page before it in its context."""
-    return sessions.previous_search_time(Inputs(spark, data_dir).pages().select(*CONTEXT, *PAGE_ORDER))
+    return sessions.previous_search_time(Inputs(spark, data_dir).searches().select(*CONTEXT, *PAGE_ORDER))
 
 
 def flag_session_start(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -35,13 +35,13 @@ def flag_session_start(spark: SparkSession, data_dir: str, gap_ms: int = SESSION
 
 def assign_session_id(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Label every result page with its previous search time, its start flag and its session number."""
-    pages = Inputs(spark, data_dir).pages().select(*CONTEXT, *PAGE_ORDER)
-    return sessions.assign_session_id(pages, gap_ms=gap_ms)
+    searches = Inputs(spark, data_dir).searches().select(*CONTEXT, *PAGE_ORDER)
+    return sessions.assign_session_id(searches, gap_ms=gap_ms)
 
 
 def aggregate_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Collect each session's result pages in order, keeping the page boundaries."""
-    numbered = sessions.assign_session_id(Inputs(spark, data_dir).pages(), gap_ms=gap_ms)
+    numbered = sessions.assign_session_id(Inputs(spark, data_dir).searches(), gap_ms=gap_ms)
     return sessions.aggregate_sessions(numbered)
 
 

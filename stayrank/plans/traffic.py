@@ -21,7 +21,7 @@ def search_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how deep sessions go per platform and algo, and how often paging repeats a hotel."""
-    return behaviour.session_depth(Inputs(spark, data_dir).pages())
+    return behaviour.session_depth(Inputs(spark, data_dir).searches())
 
 
 def automated_clients(

@@ -1,9 +1,11 @@
 """Comparing results, reading plans and opening the tables in DuckDB."""
 
 import importlib
+import itertools
 import math
 import re
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayrank.sources.catalog import table_path
 from stayrank.sources.schemas import REQUIRED_FIELDS
+from stayrank.sources.versions import VersionLog
 
 
 @contextmanager
@@ -29,6 +32,24 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Interrupted(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def interrupted_at_commit(number):
+    """Let the job in the block die just before its given table commit, counted from 1, takes effect."""
+    publish, commits = VersionLog.publish, itertools.count(1)
+
+    def publish_or_die(log, manifest):
+        if next(commits) == number:
+            raise Interrupted("Interrupted")
+        publish(log, manifest)
+
+    with patch.object(VersionLog, "publish", publish_or_die), pytest.raises(Exception, match="Interrupted"):
+        yield
+
+
 def sql_of(job):
     """The DuckDB statement that lies beside a job under the job's name, if there is one."""
     return getattr(importlib.import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
