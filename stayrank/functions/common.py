@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -30,7 +31,7 @@ def ascii_lower(text: ColumnLike) -> Column:
 
 def equals_ignoring_case(text: ColumnLike, word: str) -> Column:
     """Compare with ``word`` in any ASCII case; null for null."""
-    return ascii_lower(text) == ascii_lower(F.lit(word))
+    return as_column(text).rlike(rf"(?i)\A{re.escape(word)}\z")
 
 
 def ratio(part: ColumnLike, whole: ColumnLike) -> Column:

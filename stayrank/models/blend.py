@@ -17,6 +17,7 @@ from stayrank.operators.evaluation import is_engaged
 from stayrank.operators.popularity import normalize_popularity
 from stayrank.operators.ranking import top_per_group
 from stayrank.operators.sessions import SESSION_KEY
+from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
 SIGNALS = ("popularity", "recency", "margin")
@@ -95,5 +96,5 @@ def _replay(outcomes: DataFrame, signals: DataFrame, cutoff: date, grid: list[li
         for index, score in enumerate(scores)
     ]
     ranks = F.array(*(1 / (1 + count) for count in ahead))
-    sessions = impressions.join(chosen, session).groupBy(session).agg(ranks.alias("ranks"))
+    sessions = join_summary(impressions, chosen, session).groupBy(session).agg(ranks.alias("ranks"))
     return sessions.select("vcid", "is_test", F.posexplode("ranks").alias("blend", "reciprocal_rank"))

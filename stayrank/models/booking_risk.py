@@ -11,6 +11,7 @@ from stayrank.functions.clock import midnight, stay_date
 from stayrank.functions.common import is_present
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules, is_cancelled, is_home, is_paid_at_hotel
 from stayrank.models.logistic import Features, fit_and_predict
+from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
 # A view has led to a booking if one follows within this time.
@@ -45,20 +46,19 @@ def predict_bookings(views: DataFrame, bookings: DataFrame, cutoff: date, as_of:
     case = ["trackingId", "vhid"]
     first = F.min(F.struct(F.col("detailTime").alias("first_view"), "flavour", "checkIn", "checkOut", "userId"))
     viewed = views.where(is_present("trackingId")).dropna(subset=["vhid", "detailTime"])
-    cases = viewed.groupBy(case).agg(first.alias("view"))
-    first_view = F.col("view.first_view")
-    in_time = F.col("bookingTime").between(first_view, first_view + F.lit(CONVERSION_WINDOW))
-    labelled = materialize(
-        cases.join(bookings.select(*case, "bookingTime"), case, "left")
-        .groupBy(*case, "view")
-        .agg((F.count_if(in_time) > 0).cast("int").alias("booked"))
-        .select(*case, "view.*", "booked")
+    cases = materialize(viewed.groupBy(case).agg(first.alias("view")).select(*case, "view.*"))
+    settled = F.col("first_view") + F.lit(CONVERSION_WINDOW)
+    conversions = (
+        join_summary(bookings.select(*case, "bookingTime").dropna(), cases, case)
+        .where(F.col("bookingTime").between(F.col("first_view"), settled))
+        .select(*case, F.lit(1).alias("booked"))
+        .distinct()
     )
+    labelled = materialize(cases.join(conversions, case, "left").fillna(0, "booked"))
     features = Features(
         numeric={**_trip_features("first_view", "checkIn", "checkOut"), "signed_in": is_present("userId")},
         categorical=["flavour"],
     )
-    settled = F.col("first_view") + F.lit(CONVERSION_WINDOW)
     training = labelled.where(settled < midnight(cutoff))
     later = labelled.where((F.col("first_view") >= midnight(cutoff)) & (settled < midnight(as_of)))
     return fit_and_predict(training, later, features, "booked").select(*case, "first_view", "booked", "probability")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import ascii_lower, is_present
+from stayrank.operators.skew import join_summary
 from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize
 
@@ -41,7 +42,7 @@ def visitor_identity_groups(*logs: DataFrame) -> DataFrame:
         F.count("trackingId").alias("n_devices"),
         F.count_if("is_account").alias("n_accounts"),
     )
-    return members.dropna(subset="trackingId").join(groups, "component").drop("component", "is_account")
+    return join_summary(members.dropna(), groups, ["component"]).drop("component", "is_account")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from stayrank.functions.common import fingerprint
 from stayrank.operators.evaluation import is_engaged
 from stayrank.operators.outcomes import BOOKED, IGNORED, VIEWED
 from stayrank.operators.sessions import SESSION_KEY
+from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
 OUTCOMES = (IGNORED, VIEWED, BOOKED)
@@ -56,8 +57,8 @@ def _entrants(outcomes: DataFrame) -> DataFrame:
     """The impressions that win or lose, with how often they do and the number of winners in their list."""
     impressions = materialize(outcomes.select(*SESSION_KEY, "vhid", "position", "outcome"))
     depths = impressions.where(is_engaged()).groupBy(*SESSION_KEY).agg(F.max("position").alias("depth"))
-    seen = (
-        impressions.join(depths.withColumn("list", fingerprint(*SESSION_KEY)), list(SESSION_KEY))
+    seen = materialize(
+        join_summary(impressions, depths.withColumn("list", fingerprint(*SESSION_KEY)), SESSION_KEY)
         .where(F.col("position") <= F.col("depth"))
         .select("list", "vhid", "outcome")
     )
@@ -65,7 +66,7 @@ def _entrants(outcomes: DataFrame) -> DataFrame:
     lists = seen.groupBy("list").agg(counts.alias("counts"), F.count_if(is_engaged()).alias("n_winners"))
     wins = _sum_where("counts", lambda other: other < F.col("outcome"))
     losses = _sum_where("counts", lambda other: other > F.col("outcome"))
-    entrants = seen.join(lists, "list").withColumns({"n_wins": wins, "n_losses": losses})
+    entrants = join_summary(seen, lists, ["list"]).withColumns({"n_wins": wins, "n_losses": losses})
     return entrants.where(F.col("n_wins") + F.col("n_losses") > 0).drop("counts")
 
 
@@ -79,7 +80,7 @@ def _contests(entrants: DataFrame) -> DataFrame:
     winners = entrants.where(is_engaged()).groupBy("list").agg(
         F.collect_list(F.struct(F.col("vhid").alias("winner"), F.col("outcome").alias("level"))).alias("winners")
     )
-    beaten = entrants.join(winners, "list").select("vhid", "outcome", F.inline("winners"))
+    beaten = join_summary(entrants, winners, ["list"]).select("vhid", "outcome", F.inline("winners"))
     wins = beaten.where(F.col("level") > F.col("outcome")).groupBy("vhid", "winner").count()
     sides = F.array(F.array("vhid", "winner"), F.array("winner", "vhid"))
     both_ways = wins.select(F.explode(sides).alias("pair"), "count")

@@ -15,6 +15,7 @@ from stayrank.functions.clock import age_in_days
 from stayrank.functions.common import is_present
 from stayrank.functions.decay import Curve, PiecewiseDecay
 from stayrank.operators.ranking import number_rows, top_per_group
+from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
 EVERYWHERE = "*"
@@ -46,13 +47,15 @@ def recommend_hotels(contacts: DataFrame, k: int, day_weight: Curve = DAY_WEIGHT
     contacts = materialize(contacts)
     homes = contacts.groupBy("vhid", "vcid").count()
     homes = top_per_group(homes, ["vhid"], [F.isnull("vcid"), F.desc("count"), "vcid"], 1)
-    memberships = homes.select("vhid", F.explode(F.array_compact(F.array("vcid", F.lit(EVERYWHERE)))).alias("list"))
+    lists = F.array_compact(F.array("vcid", F.lit(EVERYWHERE)))
+    memberships = materialize(homes.select("vhid", F.explode(lists).alias("list")))
     listed = materialize(contacts.drop("vcid").join(memberships, "vhid"))
 
     candidates = (
         _interests(listed, day_weight)
+        .repartition(shuffle_partitions(contacts.sparkSession), "userId")
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_known") + k)))
-        .join(_ranked_lists(listed), ["list", "place"])
+        .join(materialize(_ranked_lists(listed)), ["list", "place"])
         .groupBy("userId", "vhid")
         .agg(F.max(F.col("interest") * F.col("share")).alias("score"))
         .join(contacts, ["userId", "vhid"], "anti")

@@ -78,7 +78,8 @@ def _nominate(wide: DataFrame, k: int) -> DataFrame:
     rivals = materialize(wide.join(top_per_group(profiles, alike, ["vhid"], k + 1), HOTEL, "semi"))
 
     strips = F.ceil(F.greatest(F.count_distinct("vhid") / TILE_HOTELS, F.count("*") / TILE_ROWS)).cast("int")
-    grid = wide.groupBy("vcid").agg(strips.alias("rows")).join(rivals.groupBy("vcid").agg(strips.alias("columns")), "vcid")
+    heights = wide.groupBy("vcid").agg(strips.alias("rows"))
+    grid = materialize(heights.join(rivals.groupBy("vcid").agg(strips.alias("columns")), "vcid"))
 
     def spread(side: DataFrame, own: str, across: str) -> DataFrame:
         placed = side.join(grid, "vcid").withColumn(own, F.pmod(F.hash("vhid"), F.col(own)))

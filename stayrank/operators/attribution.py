@@ -16,8 +16,9 @@ from stayrank.functions.common import is_present, ratio
 from stayrank.functions.revenue import is_confirmed
 from stayrank.operators.economics import revenue_totals
 from stayrank.operators.sessions import VISITOR
-from stayrank.operators.skew import Lane, per_key
+from stayrank.operators.skew import Lane, join_summary, per_key
 from stayrank.operators.windows import onward, so_far, whole
+from stayrank.sources.scratch import materialize
 
 VISITOR_AND_HOTEL = ("trackingId", "vhid")
 
@@ -34,13 +35,13 @@ def attribute_detail_views(
     """
 
     def trace(lane: Lane, visitor_pages: DataFrame, visitor_views: DataFrame) -> DataFrame:
-        slots = visitor_pages.distinct().select("*", F.posexplode("ranks").alias("index", "vhid"))
+        slots = _slots_of_interest(lane, visitor_pages, visitor_views)
         # The negated time leads, so the smallest struct is the latest page with the smallest slot.
         age = midnight(EPOCH) - F.col("searchTime")
         page = F.struct(age, (F.col("index") + 1).alias("slot"), "pid", "algo", "searchTime")
         shown = slots.select(*VISITOR_AND_HOTEL, F.col("searchTime").alias("time"), page.alias("page"))
         opened = lane.collapse(visitor_views.withColumnRenamed("detailTime", "time"))
-        timeline = shown.where(F.col("vhid").isNotNull()).unionByName(opened, allowMissingColumns=True)
+        timeline = shown.unionByName(opened, allowMissingColumns=True)
         traced = lane.ordered(timeline, VISITOR_AND_HOTEL, ["time"]).measure(last=so_far(F.min, "page"))
         source = F.when(F.col("last.searchTime") >= F.col("time") - F.lit(lookback), F.col("last"))
         return lane.expand(traced.rows.where(F.col("copies").isNotNull())).select(
@@ -65,8 +66,7 @@ def attribute_bookings(
 
     def credit(lane: Lane, visitor_pages: DataFrame, visitor_bookings: DataFrame) -> DataFrame:
         touches = (
-            visitor_pages.select("trackingId", "searchTime", "algo", F.explode("ranks").alias("vhid"))
-            .where(F.col("vhid").isNotNull())
+            _slots_of_interest(lane, visitor_pages, visitor_bookings)
             .groupBy(*VISITOR_AND_HOTEL, F.col("searchTime").alias("time"))
             .agg(F.min("algo").alias("algo"))
         )
@@ -113,14 +113,14 @@ def revenue_by_algo(credits: DataFrame, economics: DataFrame) -> DataFrame:
 
 def search_funnel(pages: DataFrame, views: DataFrame, bookings: DataFrame) -> DataFrame:
     """Per city, how many planned trips went on, in this order, to a view, a booking and a confirmed one."""
-    searched = (
+    searched = materialize(
         _timed(pages, "searchTime", *TRIP).groupBy(*TRIP).agg(F.min("searchTime").alias("first_search"))
     )
-    later_view = F.when(F.col("detailTime") >= F.col("first_search"), F.col("detailTime"))
     viewed = (
-        searched.join(_timed(views, "detailTime").select(*TRIP, "detailTime").distinct(), list(TRIP), "left")
+        join_summary(_timed(views, "detailTime", *TRIP), searched, TRIP)
+        .where(F.col("detailTime") >= F.col("first_search"))
         .groupBy(*TRIP)
-        .agg(F.min(later_view).alias("first_view"))
+        .agg(F.min("detailTime").alias("first_view"))
     )
     booked = (
         _timed(bookings, "bookingTime")
@@ -132,7 +132,8 @@ def search_funnel(pages: DataFrame, views: DataFrame, bookings: DataFrame) -> Da
         )
     )
     return (
-        viewed.join(booked, list(TRIP), "left")
+        searched.join(viewed, list(TRIP), "left")
+        .join(booked, list(TRIP), "left")
         .groupBy("vcid")
         .agg(
             F.count("*").alias("n_trips"),
@@ -144,6 +145,18 @@ def search_funnel(pages: DataFrame, views: DataFrame, bookings: DataFrame) -> Da
     )
 
 
+def _slots_of_interest(lane: Lane, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Unpack pages into ``vhid`` and ``index``, leaving out most hotels that their visitor never turned to.
+
+    A visitor's responses are summed up in a 64-bit Bloom filter. It passes every slot that can match and few
+    others, which spares the timeline most of its sorting, and its size is the same for every visitor.
+    """
+    bit = F.expr("shiftleft(1L, pmod(hash(vhid), 64))")
+    filters = responses.groupBy("trackingId").agg(F.bit_or(bit).alias("hotel_bits"))
+    slots = lane.join(lane.collapse(pages), filters, VISITOR).select("*", F.posexplode("ranks").alias("index", "vhid"))
+    return slots.where(F.col("vhid").isNotNull() & (F.col("hotel_bits").bitwiseAND(bit) != 0))
+
+
 def _timed(rows: DataFrame, time: str, *required: str) -> DataFrame:
     """The rows that can be placed on a visitor's timeline."""
     return rows.where(is_present("trackingId")).dropna(subset=[time, *required])

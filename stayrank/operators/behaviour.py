@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import is_present, ratio
 from stayrank.functions.search import SESSION_GAP_MS, has_results, is_first_page
 from stayrank.operators.distribution import describe_by_group
+from stayrank.operators.filters import filter_tracked
 from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
 from stayrank.operators.skew import Lane, per_key
 from stayrank.operators.windows import earlier, so_far
@@ -94,7 +95,8 @@ def session_depth(searches: DataFrame) -> DataFrame:
         "n_single_page": (F.col("pages") == 1).cast("long"),
         "n_with_repeats": F.col("repeats").cast("long"),
     }
-    return describe_by_group(per_key(VISITOR, sizes, searches), group, "depth", percentiles, totals).select(
+    sessions = per_key(VISITOR, sizes, filter_tracked(searches))
+    return describe_by_group(sessions, group, "depth", percentiles, totals).select(
         *group,
         F.col("n").alias("n_sessions"),
         "n_pages",

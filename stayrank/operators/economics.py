@@ -12,6 +12,8 @@ from stayrank.functions.clock import month_number
 from stayrank.functions.common import ratio, sum_or_zero
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules
 from stayrank.operators.extracts import with_log_names
+from stayrank.operators.skew import join_summary
+from stayrank.sources.scratch import materialize
 
 # The id prefixes of the hotels on a vendor's lower rate: a list, or a table with the column ``prefix``.
 ListedHotels = Sequence[str] | DataFrame
@@ -106,6 +108,7 @@ def hotel_revenue(economics: DataFrame) -> DataFrame:
 
 def with_cancel_rates(hotels: DataFrame) -> DataFrame:
     """Add to ``hotel_revenue`` the share of nights cancelled, for the hotel and for its whole city."""
+    hotels = materialize(hotels)
     cancelled, nights = F.col("cancelled_nights"), F.col("confirmed_nights") + F.col("cancelled_nights")
     cities = hotels.groupBy("vcid").agg(ratio(F.sum(cancelled), F.sum(nights)).alias("city_cancel_rate"))
-    return hotels.withColumn("cancel_rate", ratio(cancelled, nights)).join(cities, "vcid")
+    return join_summary(hotels.withColumn("cancel_rate", ratio(cancelled, nights)), cities, ["vcid"])

@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import month_number, stay_date
-from stayrank.functions.common import same_keys
-from stayrank.operators.extracts import project_searches, result_pages
+from stayrank.operators.extracts import project_searches
+from stayrank.operators.filters import filter_tracked
 from stayrank.operators.ranking import top_per_group
-from stayrank.operators.sessions import CONTEXT, PAGE_ORDER, sessionize
+from stayrank.operators.sessions import (
+    CONTEXT,
+    PAGE_ORDER,
+    collect_sessions,
+    context_id,
+    flatten_session_hotels,
+    sessionize,
+)
 from stayrank.sources.scratch import materialize, scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
 
@@ -53,44 +60,43 @@ class DailySessionTable:
 class SessionStore:
     """The sessions of all pages merged so far, however late and in whatever order they came.
 
-    A late page can extend, join, split or renumber its context's sessions, so the pages are kept too, and
-    the contexts that a load touches are sessionized again. Both tables are partitioned by the month of
-    check-in. That is part of the context, and nobody searches for past dates, so a load leaves the bulk of
-    the history unread and unwritten.
+    A late page can extend, join, split or renumber its context's sessions, so sessions are stored with their
+    pages, and the contexts that a load touches are sessionized again. The table is partitioned by the month of
+    check-in. That is part of the context, and nobody searches for past dates, so a load leaves the older
+    history unread and unwritten.
     """
 
     PARTITION = "checkInMonth"
+    KEYS = (*CONTEXT, PARTITION)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.pages = VersionedTable(spark, f"{path}/pages", self.PARTITION)
-        self.sessions = VersionedTable(spark, f"{path}/sessions", self.PARTITION)
+        self.table = VersionedTable(spark, path, self.PARTITION)
 
     def merge(self, search_log: DataFrame, load: Load) -> None:
-        """Take in new rows of the search log. Repeating a load finishes it or else does nothing."""
-        if self.sessions.has(load):
+        """Take in new rows of the search log, unless this load has been merged already."""
+        if self.table.has(load):
             return
-        month = month_number(stay_date("checkIn")).alias(self.PARTITION)
-        new_pages = result_pages(search_log).select(*CONTEXT, "searchTime", *PAGE_ORDER, month)
-        if not self.pages.has(load):
-            self.pages.append(new_pages, load)
-        months = self.pages.partitions_of(new_pages)
+        searches = project_searches(search_log).withColumn(self.PARTITION, month_number(stay_date("checkIn")))
+        searches = filter_tracked(searches).select(*self.KEYS, *PAGE_ORDER, "searchTime")
         with scratch_scope():
-            self.sessions.replace_partitions(self._revised(new_pages, months), months, load)
+            if self.table.exists:
+                self._revise(searches, load)
+            else:
+                self.table.overwrite(self._sessions(searches), load)
 
     def read(self) -> DataFrame:
-        return self.sessions.read().drop(self.PARTITION)
+        return flatten_session_hotels(self.table.read().drop(self.PARTITION, "contextId"))
 
-    def _revised(self, new_pages: DataFrame, months: Iterable[int | None]) -> DataFrame:
-        """The new content of the touched partitions."""
-        keys = (*CONTEXT, self.PARTITION)
-        pages = self.pages.read(months)
-        if not self.sessions.exists:
-            return sessionize(pages, keys)
-        touched = materialize(new_pages.select(*CONTEXT).distinct())
-        stored = self.sessions.read(months)
-        kept = stored.join(touched, same_keys(stored, touched, CONTEXT), "anti")
-        affected = materialize(pages.join(touched, same_keys(pages, touched, CONTEXT), "semi"))
-        return kept.unionByName(sessionize(affected, keys))
+    def _revise(self, searches: DataFrame, load: Load) -> None:
+        touched = materialize(searches.select(context_id(), self.PARTITION).distinct())
+        months = self.table.partitions_of(touched)
+        stored = self.table.read(months)
+        old_pages = materialize(stored.join(touched, "contextId", "semi").select(*self.KEYS, F.inline("pages")))
+        revised = self._sessions(searches.unionByName(old_pages))
+        self.table.replace_partitions(revised, months, load, kept=stored.join(touched, "contextId", "anti"))
+
+    def _sessions(self, searches: DataFrame) -> DataFrame:
+        return collect_sessions(searches, self.KEYS).select("*", context_id())
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -128,8 +134,8 @@ class BookingStore:
             months = self.table.partitions_of(left.select("month").union(changes.select("month")))
             current = self.table.read(months)
             contested = current.join(changes, "booking_id", "semi").unionByName(changes)
-            merged = current.join(changes, "booking_id", "anti").unionByName(latest_versions(contested))
-            self.table.replace_partitions(merged, months)
+            kept = current.join(changes, "booking_id", "anti")
+            self.table.replace_partitions(latest_versions(contested), months, kept=kept)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("update_id")

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.functions.clock import midnight
 from stayrank.functions.common import is_present
 from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
 from stayrank.operators.skew import Lane, per_key
@@ -25,12 +26,15 @@ def impression_outcomes(
     searches: DataFrame,
     views: DataFrame,
     bookings: DataFrame,
+    since: date | None = None,
     view_horizon: timedelta = VIEW_HORIZON,
     booking_horizon: timedelta = BOOKING_HORIZON,
 ) -> DataFrame:
     """One row per session and hotel shown, with the hotel's first ``position`` and its ``outcome``.
 
-    Takes the flat logs. Impressions and responses are laid on one timeline per visitor and hotel, where each
+    Takes the flat logs, and leaves out the sessions that began before ``since``.
+
+    Impressions and responses are laid on one timeline per visitor and hotel, where each
     impression looks up the next view and the next booking. A join would multiply a busy visitor's sessions by
     their responses; this stays linear, and ordinary visitors' pages are shuffled once, before they are
     unpacked into hotels.
@@ -39,6 +43,8 @@ def impression_outcomes(
 
     def label(lane: Lane, visitor_searches: DataFrame, visitor_responses: DataFrame) -> DataFrame:
         shown = _hotels_shown(lane, visitor_searches).withColumnRenamed("searchTime", "time")
+        if since is not None:
+            shown = shown.where(F.col("time") >= midnight(since))
         timeline = shown.unionByName(visitor_responses.distinct(), allowMissingColumns=True)
         followed = lane.ordered(timeline, ["trackingId", "vhid"], ["time"]).measure(
             next_view=onward(F.min, F.when(F.col("response") == VIEWED, F.col("time"))),

@@ -1,7 +1,6 @@
 """Popularity from 0 to 1 within each group: take logs, cap the upper outliers and divide by the cap.
 
-Without the cap, one blockbuster hotel would push the rest of its city toward 0. Caps are joined back without
-a broadcast hint, so Spark broadcasts them only while they are small and otherwise splits skewed partitions.
+Without the cap, one blockbuster hotel would push the rest of its city toward 0.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import sum_or_zero
 from stayrank.functions.revenue import is_confirmed, nights_if
 from stayrank.operators.distribution import describe_by_group
+from stayrank.operators.skew import join_summary
 
 # Tukey's fence lies this many interquartile ranges above the third quartile.
 FENCE_WIDTH = 1.5
@@ -68,14 +68,15 @@ def cap_upper_outliers(
     """
     fences = iqr_upper_fence(rows, group, value, k, accuracy).drop("n")
     capped = F.when(F.col(value) > F.col("cap"), F.col("cap")).otherwise(F.col(value))
-    return rows.join(fences, group).select(*rows.columns, "q1", "q3", "cap").withColumn(value, capped)
+    fenced = join_summary(rows.dropna(subset=group), fences, [group])
+    return fenced.select(*rows.columns, "q1", "q3", "cap").withColumn(value, capped)
 
 
 def count_capped(rows: DataFrame, group: str, value: str, k: float = FENCE_WIDTH) -> DataFrame:
     """Each group's fence and ``n_capped``, the number of values that it lowers by more than rounding noise."""
     is_lowered = F.col(value) - F.col("cap") > 1e-9
     fences = iqr_upper_fence(rows, group, value, k)
-    joined = rows.select(group, value).join(fences, group)
+    joined = join_summary(rows.select(group, value).dropna(subset=group), fences, [group])
     return joined.groupBy(*fences.columns).agg(F.count_if(is_lowered).alias("n_capped"))
 
 

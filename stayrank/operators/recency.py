@@ -16,6 +16,7 @@ from stayrank.functions.revenue import is_confirmed
 from stayrank.operators.extracts import with_log_names
 from stayrank.operators.popularity import normalize_popularity
 from stayrank.operators.ranking import rank_by_scores, top_per_group
+from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
 # Scores are compared at this precision, so that the order of summation cannot break a tie.
@@ -123,7 +124,7 @@ def score_history(bookings: DataFrame, dates: Sequence[date], curve: Curve) -> D
 def user_hotel_affinity(views: DataFrame, as_of: date, curve: Curve = SHORT_CURVE) -> DataFrame:
     """How much each signed-in user has lately looked at each hotel, absolutely and as a share."""
     known = is_present("userId") & F.col("vhid").isNotNull() & (F.col("detailTime") <= midnight(as_of))
-    pairs = (
+    pairs = materialize(
         views.where(known)
         .select("userId", "vhid", "detailTime")
         .distinct()
@@ -136,4 +137,5 @@ def user_hotel_affinity(views: DataFrame, as_of: date, curve: Curve = SHORT_CURV
     )
     users = pairs.groupBy("userId").agg(F.sum("affinity").alias("user_affinity"))
     share = ratio("affinity", "user_affinity").alias("user_share")
-    return pairs.join(users, "userId").select("userId", "vhid", "n_views", "affinity", share, "last_view")
+    with_totals = join_summary(pairs, users, ["userId"])
+    return with_totals.select("userId", "vhid", "n_views", "affinity", share, "last_view")

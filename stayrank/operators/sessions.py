@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import fingerprint
@@ -53,28 +53,44 @@ def assign_session_id(
 
 
 def aggregate_sessions(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataFrame:
-    """One row per session of numbered pages: its earliest ``searchTime`` and its ``pages`` in order."""
-    copies = F.col("copies") if "copies" in pages.columns else F.lit(1)
-    in_order = F.sort_array(F.collect_list(F.struct(*PAGE_ORDER, copies.cast("int").alias("copies"))))
-    hotel_lists = F.flatten(F.transform(in_order, lambda page: F.array_repeat(page["ranks"], page["copies"])))
+    """One row per session of numbered pages: its earliest ``searchTime`` and its ``pages`` in order.
+
+    A page is a struct of its request time, index, hotels and log time, from which it can be restored.
+    """
+    page = F.struct(*PAGE_ORDER, "searchTime")
+    if "copies" in pages.columns:
+        collected = F.flatten(F.collect_list(F.array_repeat(page, F.col("copies").cast("int"))))
+    else:
+        collected = F.collect_list(page)
     return pages.groupBy(*keys, "sessionId").agg(
-        F.min("searchTime").alias("searchTime"), hotel_lists.alias("pages")
+        F.min("searchTime").alias("searchTime"), F.sort_array(collected).alias("pages")
     )
 
 
 def flatten_session_hotels(sessions: DataFrame) -> DataFrame:
     """Join a session's ``pages`` into one list of ``hotels``, keeping repeats and nulls."""
-    return sessions.withColumn("hotels", F.flatten("pages")).drop("pages")
+    return sessions.withColumn("hotels", F.flatten("pages.ranks")).drop("pages")
 
 
-def sessionize(searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Turn searches into sessions with their ordered hotel lists, in one shuffle."""
+def collect_sessions(
+    searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS
+) -> DataFrame:
+    """Number and aggregate sessions in one shuffle."""
 
     def sessions(_: Lane, contexts: OrderedGroups) -> DataFrame:
         return aggregate_sessions(_numbered(contexts, gap_ms).rows, contexts.keys)
 
-    flat = flatten_session_hotels(_per_context(searches, keys, sessions))
-    return flat.select(*keys, "sessionId", "searchTime", "hotels")
+    return _per_context(searches, keys, sessions).select(*keys, "sessionId", "searchTime", "pages")
+
+
+def sessionize(searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Turn searches into sessions with their ordered hotel lists."""
+    return flatten_session_hotels(collect_sessions(searches, keys, gap_ms))
+
+
+def context_id() -> Column:
+    """``contextId``, one short value that stands in for the context's twelve columns."""
+    return fingerprint(*CONTEXT).alias("contextId")
 
 
 def pages_by_session(lane: Lane, searches: DataFrame, *columns: str) -> OrderedGroups:
@@ -82,8 +98,7 @@ def pages_by_session(lane: Lane, searches: DataFrame, *columns: str) -> OrderedG
 
     The context is replaced by its fingerprint, and of the other columns only the given ones are kept.
     """
-    context_id = fingerprint(*CONTEXT).alias("contextId")
-    compact = searches.select("trackingId", context_id, *columns, *PAGE_ORDER)
+    compact = searches.select("trackingId", context_id(), *columns, *PAGE_ORDER)
     return _numbered(_contexts(lane, compact, ("trackingId", "contextId")), SESSION_GAP_MS).within("sessionId")
 
 
@@ -96,7 +111,8 @@ def _per_context(
 
 
 def _contexts(lane: Lane, searches: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    contexts = lane.ordered(lane.collapse(filter_nonempty_results(searches)), keys, PAGE_ORDER)
+    pages = searches.transform(filter_tracked).transform(filter_nonempty_results)
+    contexts = lane.ordered(lane.collapse(pages), keys, PAGE_ORDER)
     return contexts.measure(lastSearchTime=earlier(F.max, "currentSearchTime"))
 
 

@@ -2,7 +2,8 @@
 
 ``per_key`` finds the hot keys and runs the same computation in two lanes. Ordinary keys are shuffled once,
 by key, and every window and aggregate after that reuses the partitioning. Hot keys are never brought
-together: their copies are counted instead of moved, and their windows are sliced.
+together: their copies are counted instead of moved, their windows are sliced, and what they are joined with
+is broadcast. Which keys count as hot affects only speed: every row takes one lane, and both are exact.
 """
 
 from __future__ import annotations
@@ -10,20 +11,24 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.operators.windows import OrderedGroups, SlicedGroups
 from stayrank.session import shuffle_partitions
+from stayrank.sources.scratch import materialize
 
 # A key with fewer rows than this is cheap for one task, whatever its share of the data.
 HOT_KEY_ROWS_SETTING = "spark.stayrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+# A hot key also holds at least half as many rows as an average shuffle partition, which bounds their number.
+MAX_HOT_KEYS_PER_PARTITION = 2
+
 # Keys are counted on a sample in which a key at that threshold shows up about this often.
 SIGHTINGS_AT_THRESHOLD = 100
 
-COPIES_PER_CHUNK = 50_000
+COPIES_PER_CHUNK = 10_000
 
 
 class Lane:
@@ -33,6 +38,10 @@ class Lane:
         """Prepare rows for window measures. ``keys`` should include the lane's key."""
         return OrderedGroups(rows, keys, order)
 
+    def join(self, rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join rows with a summary that has at most one row per key of the lane."""
+        return rows.join(summary, list(keys), how)
+
     def collapse(self, rows: DataFrame) -> DataFrame:
         """Add ``copies``, the number of identical input rows that each row stands for."""
         return rows.withColumn("copies", F.lit(1).cast("long"))
@@ -46,7 +55,16 @@ class HotLane(Lane):
     """The same tools for keys that are too large for one task."""
 
     def ordered(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        return SlicedGroups.cut(rows, keys, order)
+        # A hot visitor's rows may still fall into small groups, such as one per hotel.
+        rows = materialize(rows)
+        is_large = find_hot_keys(keys, [rows])
+        if is_large is None:
+            return OrderedGroups(rows, keys, order)
+        return SlicedGroups.cut(rows, keys, order, is_large)
+
+    def join(self, rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        # The summary has one row per hot key, and their number does not grow with the data.
+        return rows.join(F.broadcast(summary), list(keys), how)
 
     def collapse(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
@@ -61,28 +79,47 @@ class HotLane(Lane):
 def per_key(keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """Run ``compute(lane, *inputs)``, which must not relate rows of different keys, in both lanes.
 
-    The choice of hot keys affects only speed: every row takes exactly one lane, and both are exact. No key is
-    hotter than its first column, so usually only that column is read to find them. For the same reason,
-    filters on wide columns belong in ``compute``, from where Spark still pushes them to the scan.
+    The inputs are read once more to find the hot keys, so they should be stored tables or projections of them.
+    Filters on wide columns belong in ``compute``, from where Spark still pushes them to the scan.
+    """
+    is_hot = find_hot_keys(keys, inputs)
+    if is_hot is None:
+        return compute(Lane(), *(rows.repartition(*keys) for rows in inputs))
+    ordinary = compute(Lane(), *(rows.where(~is_hot).repartition(*keys) for rows in inputs))
+    return ordinary.unionByName(compute(HotLane(), *(rows.where(is_hot) for rows in inputs)))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Give stored rows the columns of a summary with one row per key, without gathering any hot key's rows.
+
+    Spark's own skew handling does not apply to a join whose other side is an aggregate on the same key.
     """
-    hot = hot_key_hashes(keys[:1], inputs)
-    if hot and len(keys) > 1:
-        hot = hot_key_hashes(keys, inputs)
-    is_hot = F.xxhash64(*keys).isin(hot) if hot else F.lit(False)
-    result = compute(Lane(), *(rows.where(~is_hot).repartition(*keys) for rows in inputs))
-    if hot:
-        result = result.unionByName(compute(HotLane(), *(rows.where(is_hot) for rows in inputs)))
-    return result
-
-
-def hot_key_hashes(keys: Sequence[str], inputs: Sequence[DataFrame]) -> list[int]:
-    """The hashes of the keys that outweigh an average shuffle partition: at most one per partition."""
+    is_hot = find_hot_keys(keys, [rows])
+    if is_hot is None:
+        return Lane().join(rows, summary, keys, how)
+    ordinary = Lane().join(rows.where(~is_hot), summary.where(~is_hot), keys, how)
+    return ordinary.unionByName(HotLane().join(rows.where(is_hot), summary.where(is_hot), keys, how))
+
+
+def find_hot_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column | None:
+    """A test for the keys that would fill much of a shuffle partition alone, or None if no key would.
+
+    No key is hotter than its first column, so usually only that column is read.
+    """
+    hashes = _hot_hashes(keys[:1], inputs)
+    if hashes and len(keys) > 1:
+        hashes = _hot_hashes(keys, inputs)
+    return F.xxhash64(*keys).isin(hashes) if hashes else None
+
+
+def _hot_hashes(keys: Sequence[str], inputs: Sequence[DataFrame]) -> list[int]:
     spark = inputs[0].sparkSession
-    partitions = shuffle_partitions(spark)
+    most = MAX_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, SIGHTINGS_AT_THRESHOLD / min_rows)
+    sightings = min(SIGHTINGS_AT_THRESHOLD, min_rows)
     hashes = reduce(DataFrame.union, (rows.select(F.xxhash64(*keys).alias("hash")) for rows in inputs))
-    counts = hashes.sample(fraction, seed=0).rollup("hash").count()
-    largest = dict(counts.orderBy(F.desc("count"), "hash").take(partitions + 1))
-    threshold = max(min_rows * fraction, largest.pop(None, 0) / partitions)
-    return [key_hash for key_hash, count in largest.items() if count >= threshold]
+    # The rollup's row with a null hash is the size of the whole sample.
+    counts = hashes.sample(sightings / min_rows, seed=0).rollup("hash").count()
+    largest = dict(counts.where(F.col("count") >= sightings).orderBy(F.desc("count"), "hash").take(most + 1))
+    total = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * most >= total]

@@ -23,6 +23,8 @@ from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
 SLICE = "_slice"
+NULLS_SLICE, UNSLICED = -1, -2
+
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 
@@ -109,20 +111,19 @@ class SlicedGroups(OrderedGroups):
     """
 
     @classmethod
-    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> SlicedGroups:
-        """Choose the slices. The rows are read several times, so they are materialized first."""
-        rows = materialize(rows)
+    def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_large: Column) -> SlicedGroups:
+        """Slice the groups whose keys meet ``is_large``. The rows should be a stored table."""
         lead = F.col(order[0])
         if isinstance(rows.schema[order[0]].dataType, TimestampNTZType):
             lead = seconds_between(midnight(EPOCH), lead)
         # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-        placed = rows.withColumn("_place", lead.cast("double") + 0.0)
+        placed = rows.withColumn("_place", F.when(is_large, lead.cast("double") + 0.0))
         count = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         cuts = placed.approxQuantile("_place", [step / count for step in range(1, count)], 0.25 / count)
         splits = sorted({-math.inf, 0.0, *cuts, math.inf})
         bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=SLICE, handleInvalid="keep")
-        sliced = bucketizer.transform(placed).withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(-1)))
-        return cls(sliced.drop("_place"), keys, order)
+        number = F.when(is_large, F.coalesce(F.col(SLICE).cast("int"), F.lit(NULLS_SLICE))).otherwise(UNSLICED)
+        return cls(bucketizer.transform(placed).withColumn(SLICE, number).drop("_place"), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -141,17 +142,14 @@ class SlicedGroups(OrderedGroups):
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         """What each slice takes over from its group, for the groups that have more than one slice."""
-        slices = self.frame.groupBy(*self.keys, SLICE).agg(
-            *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
-        )
+        partials = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
+        slices = self.frame.where(F.col(SLICE) != UNSLICED).groupBy(*self.keys, SLICE).agg(*partials)
         group = Window.partitionBy(*self.keys)
         before, after = _preceding(group.orderBy(SLICE)), _preceding(group.orderBy(F.desc(SLICE)))
         sources = {Span.EARLIER: before, Span.SO_FAR: before, Span.ONWARD: after, Span.WHOLE: group}
         carried = [m.aggregate(name).over(sources[m.span]).alias(name) for name, m in measures.items()]
-        is_cut = F.count("*").over(group) > 1
-        return slices.select(*self.keys, SLICE, F.when(is_cut, F.struct(*carried)).alias("_carried")).where(
-            F.col("_carried").isNotNull()
-        )
+        if_cut = F.when(F.count("*").over(group) > 1, F.struct(*carried))
+        return slices.select(*self.keys, SLICE, if_cut.alias("_carried")).dropna(subset="_carried")
 
 
 def _preceding(window: WindowSpec) -> WindowSpec:

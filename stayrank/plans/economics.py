@@ -9,7 +9,7 @@ from stayrank.operators import economics
 from stayrank.operators.incremental import BookingStore
 from stayrank.plans.inputs import Inputs
 from stayrank.sources.catalog import read_table
-from stayrank.sources.scratch import materialize, scratch_folder
+from stayrank.sources.scratch import scratch_folder
 
 
 def booking_supply_margin(spark: SparkSession, data_dir: str, rules: RevenueRules = DEFAULT_RULES) -> DataFrame:
@@ -68,7 +68,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str, rules: RevenueRules = DEF
 def hotel_economics(spark: SparkSession, data_dir: str, rules: RevenueRules = DEFAULT_RULES) -> DataFrame:
     """Give each hotel its nights, gross value, margin per night and cancellation rate next to its city's."""
     hotels = economics.hotel_revenue(Inputs(spark, data_dir).economics(rules))
-    return economics.with_cancel_rates(materialize(hotels))
+    return economics.with_cancel_rates(hotels)
 
 
 def merge_booking_updates(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def numbered_pages(pages: str, context: str = CONTEXT) -> str:
         WINDOW in_order AS (
             PARTITION BY {context}
             ORDER BY currentSearchTime NULLS FIRST, pid NULLS FIRST,
-                     list_transform(ranks, lambda hotel: coalesce('1' || hotel, '0'))))
+                     list_transform(ranks, lambda hotel: coalesce('1' || hotel, '0')), searchTime NULLS FIRST))
     """
 
 
@@ -60,7 +60,8 @@ def sessions_of(pages: str, context: str = CONTEXT) -> str:
     return f"""
     SELECT {context}, sessionId, min(searchTime) AS searchTime,
            flatten(list(ranks ORDER BY page_number)) AS hotels,
-           max(searchTime) AS sessionEnd, count(*) AS n_pages, list(ranks ORDER BY page_number) AS pages
+           max(searchTime) AS sessionEnd, count(*) AS n_pages,
+           list(struct_pack(currentSearchTime, pid, ranks, searchTime) ORDER BY page_number) AS pages
     FROM ({numbered_pages(pages, context)})
     GROUP BY {context}, sessionId
     """

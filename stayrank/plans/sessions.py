@@ -40,9 +40,8 @@ def assign_session_id(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_
 
 
 def aggregate_sessions(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Collect each session's result pages in order, keeping the page boundaries."""
-    numbered = sessions.assign_session_id(Inputs(spark, data_dir).searches(), gap_ms=gap_ms)
-    return sessions.aggregate_sessions(numbered)
+    """Collect each session's result pages in order, each with its times and index."""
+    return sessions.collect_sessions(Inputs(spark, data_dir).searches(), gap_ms=gap_ms)
 
 
 def flatten_session_hotels(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -88,15 +88,21 @@ class VersionedTable:
         """Add rows, and record the loads they came from."""
         partitions = self._manifest.partitions
         crowded = {name for name, batches in partitions.items() if len(batches) >= MAX_BATCHES_PER_PARTITION}
-        self._commit(rows.unionByName(self._scan(crowded)) if crowded else rows, crowded, loads)
+        self._commit(self._balanced(rows.unionByName(self._scan(crowded)) if crowded else rows), crowded, loads)
 
     def overwrite(self, rows: DataFrame, *loads: Load) -> None:
         """Make these rows the whole table."""
-        self._commit(rows, set(self._manifest.partitions), loads)
+        self._commit(self._balanced(rows), set(self._manifest.partitions), loads)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[PartitionValue], *loads: Load) -> None:
-        """Put these rows in place of the named partitions, emptying those that get no rows."""
-        self._commit(rows, self._partition_names(partitions), loads)
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[PartitionValue], *loads: Load, kept: DataFrame | None = None
+    ) -> None:
+        """Put these rows in place of the named partitions, emptying those that get no rows.
+
+        ``kept`` are stored rows to carry over. They lie by partition already and are not shuffled again.
+        """
+        rows = self._balanced(rows)
+        self._commit(rows if kept is None else rows.unionByName(kept), self._partition_names(partitions), loads)
 
     def unused_folders(self) -> list[str]:
         """Batch folders of failed writes and outdated versions, for a retention job to expire."""
@@ -115,13 +121,16 @@ class VersionedTable:
         self._versions.publish(asdict(manifest))
         self._manifest = manifest
 
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small partition gets one file and a large one is written by many tasks."""
+        return rows if self.partition_by is None else rows.hint("rebalance", self.partition_by)
+
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         """Write one batch folder and return the partitions in it."""
         if self.partition_by is None:
             rows.write.parquet(path)
             return [""]
-        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-        rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [name for name in Folder(self.spark, path).names() if name.startswith(f"{self.partition_by}=")]
 
     def _partition_names(self, values: Iterable[PartitionValue]) -> set[str]:

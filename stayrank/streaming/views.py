@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import days_between, month_number
@@ -79,60 +79,55 @@ class HotelInterest:
 class ViewConversions:
     """Each booking with the views of its hotel, by its visitor, within ``lookback`` before it.
 
-    Both sides are stored by time, so a batch is matched only with the days around its own rows, whichever
+    Both sides are stored by time, so a batch is matched only with the period around its own rows, whichever
     side comes first and however late.
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = timedelta(hours=24)):
         self.views = VersionedTable(spark, f"{path}/views", partition_by="view_date")
-        self.bookings = VersionedTable(spark, f"{path}/bookings", partition_by="view_month")
-        self.matches = VersionedTable(spark, f"{path}/matches", partition_by="view_month")
+        self.bookings = VersionedTable(spark, f"{path}/bookings", partition_by="booking_month")
+        self.matches = VersionedTable(spark, f"{path}/matches", partition_by="booking_month")
         self.lookback = lookback
 
     @staticmethod
     def events(detail_log: DataFrame, bookings: DataFrame) -> DataFrame:
-        """Join two raw streams into the one that ``merge`` takes."""
+        """Combine two raw streams into the one that ``merge`` takes."""
         views = project_details(detail_log).select("trackingId", "vhid", "detailTime")
         booked = with_log_names(bookings).select("trackingId", "vhid", "booking_id", "bookingTime")
         both = views.dropna().unionByName(booked.dropna(), allowMissingColumns=True)
         return both.where(is_present("trackingId"))
 
     def merge(self, events: DataFrame, load: Load) -> None:
-        events = materialize(events)
-        new_views = materialize(unseen(self.views, self._views(events)))
-        new_bookings = materialize(unseen(self.bookings, self._bookings(events)))
-        # Matches are committed first, while the two sides still tell which rows are new.
-        if not self.matches.has(load):
-            self.matches.append(self._new_matches(new_views, new_bookings), load)
-        for table, rows in ((self.views, new_views), (self.bookings, new_bookings)):
+        if self.matches.has(load):
+            return
+        events = materialize(events.distinct())
+        views = events.select("trackingId", "vhid", "detailTime").dropna()
+        views = views.withColumn("view_date", F.col("detailTime").cast("date"))
+        bookings = events.drop("detailTime").dropna().withColumn("booking_month", month_number("bookingTime"))
+        for table, rows in ((self.views, views), (self.bookings, bookings)):
             if not table.has(load):
                 table.append(rows, load)
 
+        lookback = F.lit(self.lookback)
+        view_dates = _each_date(F.col("bookingTime") - lookback, F.col("bookingTime"))
+        booking_dates = _each_date(F.col("detailTime"), F.col("detailTime") + lookback)
+        booking_months = views.select(booking_dates.alias("date")).withColumn("booking_month", month_number("date"))
+        nearby_bookings = self.bookings.read(self.bookings.partitions_of(booking_months))
+        nearby_views = self.views.read(self.views.partitions_of(bookings.withColumn("view_date", view_dates)))
+
+        def match(viewed: DataFrame, booked: DataFrame) -> DataFrame:
+            return (
+                viewed.join(booked.withColumn("view_date", view_dates), ["trackingId", "vhid", "view_date"])
+                .where(F.col("detailTime").between(F.col("bookingTime") - lookback, F.col("bookingTime")))
+                .select("booking_id", "detailTime", "trackingId", "vhid", "bookingTime", "booking_month")
+            )
+
+        found = match(views, nearby_bookings).unionByName(match(nearby_views, bookings))
+        self.matches.append(unseen(self.matches, materialize(found)), load)
+
     def read(self) -> DataFrame:
-        return self.matches.read().drop("view_month")
+        return self.matches.read().drop("booking_month")
 
-    def _views(self, events: DataFrame) -> DataFrame:
-        views = events.select("trackingId", "vhid", "detailTime").dropna()
-        return views.withColumn("view_date", F.col("detailTime").cast("date"))
-
-    def _bookings(self, events: DataFrame) -> DataFrame:
-        """One row per booking and date on which a matching view could lie."""
-        bookings = events.drop("detailTime").dropna()
-        first, last = (F.col("bookingTime") - F.lit(self.lookback)).cast("date"), F.col("bookingTime").cast("date")
-        dated = bookings.withColumn("view_date", F.explode(F.sequence(first, last)))
-        return dated.withColumn("view_month", month_number("view_date"))
-
-    def _new_matches(self, views: DataFrame, bookings: DataFrame) -> DataFrame:
-        matches = self._match(views, bookings)
-        if self.views.exists:
-            stored_views = self.views.read(self.views.partitions_of(bookings))
-            matches = matches.unionByName(self._match(stored_views, bookings))
-        if self.bookings.exists:
-            months = self.bookings.partitions_of(views.withColumn("view_month", month_number("view_date")))
-            matches = matches.unionByName(self._match(views, self.bookings.read(months)))
-        return matches
-
-    def _match(self, views: DataFrame, bookings: DataFrame) -> DataFrame:
-        in_time = F.col("detailTime").between(F.col("bookingTime") - F.lit(self.lookback), F.col("bookingTime"))
-        joined = views.join(bookings, ["trackingId", "vhid", "view_date"]).where(in_time)
-        return joined.select("booking_id", "detailTime", "trackingId", "vhid", "bookingTime", "view_month")
+
+def _each_date(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(start.cast("date"), end.cast("date")))

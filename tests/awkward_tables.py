@@ -1,7 +1,7 @@
 """Small raw tables packed with nulls, copies, ties and values that sit exactly on a boundary.
 
 All ids, addresses and malformed values are made up for the tests. Times lie on a coarse grid and ids come
-from small pools, so that collisions are the rule. One visitor holds over a third of each log.
+from small pools, so that collisions are the rule. One visitor and one hotel each hold a third of the rows.
 """
 
 import math
@@ -101,6 +101,9 @@ class _Maker:
     def maybe(self, value, missing=0.04):
         return None if self.random.random() < missing else value
 
+    def hotel(self):
+        return HOTELS[1] if self.random.random() < 0.3 else self.pick(HOTELS)
+
     def time(self):
         return self.pick(DAY_STARTS) + timedelta(
             minutes=15 * self.random.randrange(10), microseconds=self.pick([0, 0, 0, 0, 1, 1000])
@@ -130,7 +133,7 @@ class _Maker:
         if device == CRAWLER or self.random.random() < 0.3:
             city, config = CITY, "rank_v1"
             request = {"trackingId": device, "checkIn": STAYS[0][0], "checkOut": STAYS[0][1]}
-        ranks = [self.maybe(str(self.pick(HOTELS)), 0.1) for _ in range(self.pick([0, 1, 2, 4, 6, 12]))]
+        ranks = [self.maybe(str(self.hotel()), 0.1) for _ in range(self.pick([0, 1, 2, 4, 6, 12]))]
         return {
             "day": self.load_day(time),
             "eventTime": self.maybe(time),
@@ -144,7 +147,7 @@ class _Maker:
     def view(self):
         time = self.time()
         device, request = self.request()
-        ids = {"cityId": self.maybe(self.pick(CITIES)), "hotelId": self.maybe(self.pick(HOTELS))}
+        ids = {"cityId": self.maybe(self.pick(CITIES)), "hotelId": self.maybe(self.hotel())}
         payload = self.maybe(request | ids | {"trackingID": device})
         return {"day": self.load_day(time), "eventTime": self.maybe(time), "detailsDataLog": payload}
 
@@ -158,7 +161,7 @@ class _Maker:
             "day": time.date(),
             "bookingdate": time,
             "voyagercityid": self.pick(CITIES),
-            "voyagerhotelid": self.pick(HOTELS),
+            "voyagerhotelid": self.hotel(),
             "flavour": "web",
             "checkin": check_in,
             "checkout": check_out,

@@ -53,6 +53,6 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(spark):
-    """Treat any key above an average partition's share as hot, however few rows it has."""
+    """Treat any key with a large share of the rows as hot, however few they are."""
     with settings(spark, {HOT_KEY_ROWS_SETTING: "1"}):
         yield

@@ -22,7 +22,8 @@ def tune(spark, sessions, signals, steps):
         for number, (city, time, outcomes) in enumerate(sessions)
         for hotel, outcome in outcomes.items()
     ]
-    tuned = blend.tune_blend(spark.createDataFrame(rows, OUTCOMES), spark.createDataFrame(signals, SIGNALS), CUTOFF, steps)
+    impressions = spark.createDataFrame(rows, OUTCOMES)
+    tuned = blend.tune_blend(impressions, spark.createDataFrame(signals, SIGNALS), CUTOFF, steps)
     return {row.vcid: row for row in tuned.collect()}
 
 
@@ -36,7 +37,10 @@ def test_the_best_blend_equals_a_brute_force_search(spark):
     ]
 
     def mean_reciprocal_rank(weights, period):
-        score = {hotel: sum(w * (v or 0) for w, v in zip(weights, values, strict=True)) for hotel, values in hotels.items()}
+        score = {
+            hotel: sum(weight * (value or 0) for weight, value in zip(weights, values, strict=True))
+            for hotel, values in hotels.items()
+        }
         ranks = []
         for _, time, outcomes in sessions:
             if time == period and any(outcomes.values()):

@@ -57,7 +57,7 @@ def test_browse_rank_is_the_same_when_a_city_is_split_into_blocks(spark, tmp_pat
 
 
 def test_components_span_long_chains_and_hubs_across_batches(spark):
-    chain = spark.range(3000).selectExpr("FORMAT_STRING('c%05d', id) AS left", "FORMAT_STRING('c%05d', id + 1) AS right")
+    chain = spark.range(3000).selectExpr("PRINTF('c%05d', id) AS left", "PRINTF('c%05d', id + 1) AS right")
     hub = spark.range(2000).selectExpr("'hub'", "CONCAT('spoke', id)")
     lone = spark.sql("SELECT 'lone', 'lone'")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):

@@ -57,17 +57,16 @@ def test_late_pages_join_and_split_sessions_and_spare_other_months(spark, tmp_pa
     others = page(0, 0, "x", visitor="other"), page(0, 0, "y", check_in="20240101")
     untouched = [(1, "x"), (1, "y")]
     assert_rows(merge(0, page(0, 0, "a"), page(50, 2, "d"), *others), [(1, "a"), (2, "d"), *untouched])
-    january = store.sessions.read([202401]).inputFiles()
+    january = store.table.read([202401]).inputFiles()
     assert_rows(merge(1, page(25, 1, "b")), [(1, "abd"), *untouched])
     assert_rows(merge(2, page(30, 0, "c")), [(1, "ab"), (2, "cd"), *untouched])
-    assert january and store.sessions.read([202401]).inputFiles() == january
+    assert january and store.table.read([202401]).inputFiles() == january
 
 
-@pytest.mark.parametrize("failing_commit", [1, 2])
-def test_interrupted_and_repeated_loads_count_once(spark, awkward_dir, search_log, tmp_path, failing_commit):
+def test_interrupted_and_repeated_loads_count_once(spark, awkward_dir, search_log, tmp_path):
     for number in (0, 1):
         rows, load = search_log.where(F.pmod(F.hash("day", "pid"), 2) == number), Load("feed", number)
-        with interrupted_at_commit(failing_commit):
+        with interrupted_at_commit(1):
             SessionStore(spark, str(tmp_path)).merge(rows, load)
         for _ in range(2):
             SessionStore(spark, str(tmp_path)).merge(rows, load)

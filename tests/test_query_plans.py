@@ -24,8 +24,9 @@ SHUFFLES = {
     "monthly_score_history": 1,
     "hotel_scores_by_curve": 1,
     "impression_outcomes": 2,
-    "attribute_detail_views": 2,
-    "attribute_bookings": 2,
+    # The searches once, and the much smaller responses once for their Bloom filters and once for the timeline.
+    "attribute_detail_views": 3,
+    "attribute_bookings": 3,
 }
 
 

@@ -48,6 +48,11 @@ def test_hotels_keep_their_order_and_repeats(spark):
     assert hotels_by_session(result) == {1: "abbc", 2: "d", 3: "e", 5: "fgh"}
 
 
+def test_the_single_steps_compose_to_the_same_sessions(spark):
+    collected = sessions.aggregate_sessions(sessions.assign_session_id(pages(spark, PAGES), KEYS), KEYS)
+    assert hotels_by_session(sessions.flatten_session_hotels(collected)) == {1: "abbc", 2: "d", 3: "e", 5: "fgh"}
+
+
 def test_an_empty_page_does_not_keep_a_session_alive(spark):
     rows = [(0, 0, "a"), (1_000_000, 1, ""), (2_000_000, 2, "b")]
     assert hotels_by_session(sessions.sessionize(pages(spark, rows), KEYS)) == {1: "a", 2: "b"}

@@ -10,7 +10,11 @@ from stayrank.operators.windows import SLICE, OrderedGroups, SlicedGroups, earli
 from tests.helpers import assert_rows, column, settings
 
 
-@pytest.mark.parametrize("prepare", [OrderedGroups, SlicedGroups.cut])
+def slice_all_but_one(rows, keys, order):
+    return SlicedGroups.cut(rows, keys, order, ~F.col("key").eqNullSafe("b"))
+
+
+@pytest.mark.parametrize("prepare", [OrderedGroups, slice_all_but_one])
 def test_window_measures_equal_brute_force(spark, prepare):
     rng = random.Random(5)
     rows = [
@@ -40,18 +44,19 @@ def test_window_measures_equal_brute_force(spark, prepare):
 
 def test_slices_follow_the_data_however_uneven(spark):
     rows = spark.range(40_000).select(F.lit("a").alias("key"), F.pow(1.001, F.col("id")).alias("t"))
-    sizes = column(SlicedGroups.cut(rows, ["key"], ["t"]).frame.groupBy(SLICE).count(), "count")
+    sizes = column(slice_all_but_one(rows, ["key"], ["t"]).frame.groupBy(SLICE).count(), "count")
     assert max(sizes) < 40_000 / 16
 
 
 def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
     def hot_keys(size, every):
         rows = spark.range(size).select(F.when(F.col("id") % every == 0, -1).otherwise(F.col("id")).alias("key"))
-        return len(skew.hot_key_hashes(["key"], [rows]))
+        is_hot = skew.find_hot_keys(["key"], [rows])
+        return [] if is_hot is None else column(rows.where(is_hot).distinct(), "key")
 
-    assert hot_keys(900_000, every=3) == 1
-    assert hot_keys(9_000, every=3) == 0
-    assert hot_keys(9_000_000, every=30) == 0
+    assert hot_keys(900_000, every=3) == [-1]
+    assert hot_keys(9_000, every=3) == []
+    assert hot_keys(9_000_000, every=30) == []
 
 
 @pytest.mark.parametrize("time", ["id", "0L"], ids=["crawler", "copies"])

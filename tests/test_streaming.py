@@ -19,7 +19,7 @@ PARTS = 3
 
 # The sink, its input tables, its commits per batch and the statement that it should end up equal to.
 STREAMS = [
-    (SessionStore, ["search_log"], 2, streams_sql.STREAM_SEARCH_SESSIONS),
+    (SessionStore, ["search_log"], 1, streams_sql.STREAM_SEARCH_SESSIONS),
     (SearchTraffic, ["search_log"], 1, streams_sql.STREAM_SEARCH_TRAFFIC),
     (ViewTable, ["detail_log"], 1, streams_sql.STREAM_DETAIL_VIEWS),
     (HotelInterest, ["detail_log"], 1, streams_sql.STREAM_HOTEL_INTEREST),
