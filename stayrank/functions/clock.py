@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, TimestampType
+from pyspark.sql.types import DataType, NumericType, TimestampType
 
 from stayrank.functions.common import ColumnLike, as_column
 
@@ -24,9 +24,10 @@ def midnight(day: date) -> Column:
 
 
 def zoneless(time: ColumnLike, data_type: DataType) -> Column:
-    """Read an instant as its UTC wall clock, and text or a zone-less timestamp as it stands."""
-    if isinstance(data_type, TimestampType):
-        return midnight(EPOCH) + F.unix_micros(time) * F.lit(timedelta(microseconds=1))
+    """Read an instant or epoch seconds as a UTC wall clock, and text or a zone-less timestamp as it stands."""
+    if isinstance(data_type, TimestampType | NumericType):
+        micros = F.unix_micros(as_column(time).try_cast("timestamp"))
+        return midnight(EPOCH) + micros * F.lit(timedelta(microseconds=1))
     return as_column(time).try_cast("timestamp_ntz")
 
 

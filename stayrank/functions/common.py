@@ -1,9 +1,9 @@
-"""Small general-purpose expressions."""
+"""Small general-purpose helpers."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 from string import ascii_lowercase, ascii_uppercase
@@ -59,3 +59,8 @@ def fingerprint(*columns: ColumnLike) -> Column:
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """An equi-join condition under which nulls match, as they do in a ``groupBy``."""
     return reduce(and_, (left[key].eqNullSafe(right[key]) for key in keys))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name, with nulls where a frame lacks a column."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

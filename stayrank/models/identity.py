@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import ascii_lower, is_present
+from stayrank.functions.common import ascii_lower, is_present, stack
 from stayrank.operators.skew import join_summary
 from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize
@@ -23,7 +23,7 @@ DEVICE, ACCOUNT, EMAIL = "d", "a", "e"
 
 def visitor_identity_groups(*logs: DataFrame) -> DataFrame:
     """One row per tracking id in the flat logs, with its group's smallest tracking id and its size."""
-    rows = reduce(DataFrame.union, (log.select("trackingId", "userId", "email") for log in logs)).distinct()
+    rows = stack(log.select("trackingId", "userId", "email") for log in logs).distinct()
     values = {ACCOUNT: F.col("userId"), EMAIL: ascii_lower(F.trim("email")), DEVICE: F.col("trackingId")}
     tagged = [F.when(is_present(value), F.concat(F.lit(kind), value)) for kind, value in values.items()]
     identifiers = rows.select(F.array_compact(F.array(*tagged)).alias("ids"))

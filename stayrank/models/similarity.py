@@ -1,8 +1,9 @@
 """Each hotel's closest rivals, by the cosine similarity of the visits in which hotels were viewed.
 
 A visit is one visitor in one city on one day. A person's visit holds a handful of hotels, and listing its
-pairs costs a bounded amount per view. A crawler's can hold a whole city, so the pairs of such wide visits
-are never listed: they only nominate each hotel's best few rivals, and the nominees are then counted exactly.
+pairs costs a bounded amount per view. A crawler's can hold a whole city, so the pairs of such wide visits are
+never listed. They are counted by matrix products on tiles of bounded size, and a tile reports only the pairs
+that could reach a top list. The result is exact either way.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import is_present
+from stayrank.functions.common import is_present, stack
 from stayrank.operators.ranking import top_per_group
+from stayrank.operators.skew import join_summary
 from stayrank.session import send_with_tasks, shuffle_partitions
 from stayrank.sources.scratch import materialize
 
@@ -27,8 +29,10 @@ SIMILARITY_DECIMALS = 9
 # A visit with more hotels than this is wide.
 MAX_NARROW_VISIT = 64
 
-# Wide visits are compared in tiles with about this many hotels, or rows, on each side.
-TILE_HOTELS = 1_500
+# A tile compares a strip of hotels with a strip of rivals over a shard of the wide visits. Each side has about
+# this many hotels and rows at most.
+TILE_AXES = ("hotel_strip", "rival_strip", "visit_shard")
+TILE_HOTELS = 1_000
 TILE_ROWS = 500_000
 VISITS_PER_PRODUCT = 2_000
 
@@ -38,13 +42,15 @@ def similar_hotels(views: DataFrame, k: int, max_narrow: int = MAX_NARROW_VISIT)
     usable = views.where(is_present("trackingId")).dropna(subset=[*HOTEL, "detailTime"])
     visit = F.concat_ws(" ", F.col("detailTime").cast("date"), "vcid", "trackingId")
     members = materialize(usable.select(*HOTEL, visit.alias("visit")).distinct())
-    hotels = members.groupBy(HOTEL).agg(F.count("*").alias("n_visits"))
+    hotels = materialize(members.groupBy(HOTEL).agg(F.count("*").alias("n_visits")))
     wide_visits = materialize(members.groupBy("visit").count().where(F.col("count") > max_narrow))
 
     pairs = _narrow_pairs(members.join(wide_visits, "visit", "anti"))
     if not wide_visits.isEmpty():
+        pairs = materialize(pairs)
         wide = materialize(members.join(wide_visits, "visit", "semi").join(hotels, HOTEL))
-        pairs = _with_wide_visits(pairs, wide, k)
+        counts = pairs.unionByName(_wide_pairs(wide, pairs.select(PAIR), k))
+        pairs = counts.groupBy(PAIR).agg(F.sum("n_shared").alias("n_shared"))
 
     others = hotels.withColumnsRenamed({"vhid": "other_vhid", "n_visits": "other_visits"})
     similarity = F.col("n_shared") / F.sqrt(F.col("n_visits").cast("double") * F.col("other_visits"))
@@ -59,65 +65,82 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
     return pairs.where(F.col("vhid") != F.col("other_vhid")).groupBy(PAIR).agg(F.count("*").alias("n_shared"))
 
 
-def _with_wide_visits(narrow_pairs: DataFrame, wide: DataFrame, k: int) -> DataFrame:
-    """Add the pairs that could win on wide visits alone, and add the wide visits to every pair's count."""
-    nominees = _nominate(wide, k).withColumn("n_shared", F.lit(0))
-    pairs = materialize(narrow_pairs.unionByName(nominees).groupBy(PAIR).agg(F.sum("n_shared").alias("n_shared")))
-    own_visits = pairs.join(wide, HOTEL).select(*PAIR, "visit")
-    shared = own_visits.join(wide.withColumnRenamed("vhid", "other_vhid"), ["other_vhid", "visit"], "semi")
-    counted = pairs.unionByName(shared.select(*PAIR, F.lit(1).alias("n_shared")))
-    return counted.groupBy(PAIR).agg(F.sum("n_shared").alias("n_shared"))
+def _wide_pairs(wide: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The wide visits shared by the ``asked`` pairs, and by any pair that could place on wide visits alone.
 
-
-def _nominate(wide: DataFrame, k: int) -> DataFrame:
-    """Each hotel's ``k`` best rivals when only wide visits count as shared."""
-    # Hotels in the same wide visits and with equally many visits tie for everyone, so few of them can place.
+    Hotels in the same wide visits and with equally many visits are alike: they tie for everyone, so only the
+    first few can place, and the first can stand in for the others.
+    """
     visit_set = [F.bit_xor(F.xxhash64(F.lit(seed), "visit")).alias(f"visit_set_{seed}") for seed in (0, 1)]
-    profiles = wide.groupBy(*HOTEL, "n_visits").agg(*visit_set)
+    profiles = materialize(wide.groupBy(*HOTEL, "n_visits").agg(*visit_set))
     alike = [name for name in profiles.columns if name != "vhid"]
-    rivals = materialize(wide.join(top_per_group(profiles, alike, ["vhid"], k + 1), HOTEL, "semi"))
+    firsts = join_summary(profiles, profiles.groupBy(alike).agg(F.min("vhid").alias("stand_in")), alike)
+    rivals = materialize(wide.join(top_per_group(firsts, alike, ["vhid"], k + 1).select(*HOTEL, "stand_in"), HOTEL))
+    asked = asked.join(firsts.select("vcid", F.col("vhid").alias("other_vhid"), "stand_in"), ["vcid", "other_vhid"])
+
+    grid = materialize(_grid(wide, rivals))
+    # Alike rivals share a strip, so a pair that is both asked for and nominated is reported by one tile only.
+    parts = [
+        _spread(wide, "hotel", grid, hotel_strip="vhid", visit_shard="visit"),
+        _spread(rivals, "rival", grid, rival_strip="stand_in", visit_shard="visit"),
+        _spread(asked, "asked", grid, hotel_strip="vhid", rival_strip="stand_in"),
+    ]
+    tiles = stack(parts).repartition(shuffle_partitions(wide.sparkSession), "vcid", *TILE_AXES)
+    return tiles.groupBy("vcid", *TILE_AXES).applyInPandas(
+        lambda tile: _count_in_tile(tile, k), "vcid string, vhid string, other_vhid string, n_shared long"
+    )
 
-    strips = F.ceil(F.greatest(F.count_distinct("vhid") / TILE_HOTELS, F.count("*") / TILE_ROWS)).cast("int")
-    heights = wide.groupBy("vcid").agg(strips.alias("rows"))
-    grid = materialize(heights.join(rivals.groupBy("vcid").agg(strips.alias("columns")), "vcid"))
 
-    def spread(side: DataFrame, own: str, across: str) -> DataFrame:
-        placed = side.join(grid, "vcid").withColumn(own, F.pmod(F.hash("vhid"), F.col(own)))
-        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+def _grid(wide: DataFrame, rivals: DataFrame) -> DataFrame:
+    """How many tiles each city has along each axis."""
+    strips = F.ceil(F.count_distinct("vhid") / TILE_HOTELS)
+    shards = F.ceil(F.count("*") / strips / TILE_ROWS)
+    sizes = [
+        side.groupBy("vcid").agg(strips.alias(axis), shards.alias("visit_shard"))
+        for axis, side in (("hotel_strip", wide), ("rival_strip", rivals))
+    ]
+    return stack(sizes).groupBy("vcid").agg(*(F.max(axis).alias(f"n_{axis}s") for axis in TILE_AXES))
 
-    tile = ["vcid", "rows", "columns"]
-    tiles = (
-        spread(wide.withColumn("is_rival", F.lit(False)), "rows", "columns")
-        .unionByName(spread(rivals.withColumn("is_rival", F.lit(True)), "columns", "rows"))
-        .repartition(shuffle_partitions(wide.sparkSession), *tile)
-    )
-    best = tiles.groupBy(tile).applyInPandas(
-        lambda members: _best_in_tile(members, k), "vcid string, vhid string, other_vhid string, score double"
-    )
-    return top_per_group(best, HOTEL, [F.desc("score"), "other_vhid"], k).select(PAIR)
+
+def _spread(rows: DataFrame, role: str, grid: DataFrame, **placed_by: str) -> DataFrame:
+    """Place rows by a column's hash on the given axes, and copy them along the remaining one."""
+    rows = rows.join(grid, "vcid").withColumn("role", F.lit(role))
+    for axis in TILE_AXES:
+        size = F.col(f"n_{axis}s")
+        everywhere = F.explode(F.sequence(F.lit(0), size - 1))
+        rows = rows.withColumn(axis, F.pmod(F.xxhash64(placed_by[axis]), size) if axis in placed_by else everywhere)
+    return rows
 
 
-def _best_in_tile(members: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Count shared visits with a matrix product and return only each hotel's ``k`` best rivals."""
-    own, rival = members[~members.is_rival], members[members.is_rival]
+def _count_in_tile(tile: pd.DataFrame, k: int) -> pd.DataFrame:
+    own, rival, asked = (tile[tile.role == role] for role in ("hotel", "rival", "asked"))
     hotels, rivals = own.groupby("vhid").n_visits.first(), rival.groupby("vhid").n_visits.first()
     visits = pd.Index(own.visit.unique()).intersection(rival.visit.unique())
     shared = np.zeros((len(hotels), len(rivals)))
     for start in range(0, len(visits), VISITS_PER_PRODUCT):
         some = visits[start : start + VISITS_PER_PRODUCT]
         shared += _incidence(own, hotels.index, some) @ _incidence(rival, rivals.index, some).T
-    itself = rivals.index.get_indexer(hotels.index)
-    shared[itself >= 0, itself[itself >= 0]] = 0
 
+    # One shard of several cannot tell who is best. It has about as many rows as cells, and reports them all.
+    is_whole = tile.n_visit_shards.iat[0] == 1
+    rows, columns = _best_cells(shared, hotels, rivals, k + 1) if is_whole else shared.nonzero()
+    other = rivals.index[columns]
+    nominated = pd.DataFrame({"vhid": hotels.index[rows], "other_vhid": other, "stand_in": other})
+    pairs = pd.concat([nominated, asked[nominated.columns]]).drop_duplicates(["vhid", "other_vhid"])
+    rows, columns = hotels.index.get_indexer(pairs.vhid), rivals.index.get_indexer(pairs.stand_in)
+    # A hotel that this shard lacks has index -1, which picks the zeros that are added here.
+    pairs["n_shared"] = np.pad(shared, (0, 1))[rows, columns].astype(np.int64)
+    found = pairs[(pairs.n_shared > 0) & (pairs.vhid != pairs.other_vhid)]
+    return found.drop(columns="stand_in").assign(vcid=tile.vcid.iat[0])
+
+
+def _best_cells(shared: np.ndarray, hotels: pd.Series, rivals: pd.Series, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of each row's most similar cells. Columns are in id order, which breaks ties."""
     similarity = shared / np.sqrt(np.outer(hotels.astype(float), rivals.astype(float)))
-    score = np.where(shared > 0, np.floor(similarity * 10**SIMILARITY_DECIMALS + 0.5), -1)
-    # Rivals are in id order, so a stable sort breaks ties by id.
-    columns = np.argsort(-score, axis=1, kind="stable")[:, :k]
-    rows, columns = np.repeat(np.arange(len(hotels)), columns.shape[1]), columns.ravel()
-    best = pd.DataFrame(
-        {"vhid": hotels.index[rows], "other_vhid": rivals.index[columns], "score": score[rows, columns]}
-    )
-    return best[best.score >= 0].assign(vcid=members.vcid.iat[0])
+    behind = np.arange(len(rivals)) - np.floor(similarity * 10**SIMILARITY_DECIMALS + 0.5) * len(rivals)
+    count = min(count, len(rivals))
+    columns = np.argpartition(behind, count - 1, axis=1)[:, :count]
+    return np.repeat(np.arange(len(hotels)), count), columns.ravel()
 
 
 def _incidence(members: pd.DataFrame, hotels: pd.Index, visits: pd.Index) -> np.ndarray:

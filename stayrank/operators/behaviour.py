@@ -57,7 +57,7 @@ def search_refinements(searches: DataFrame, gap_ms: int = SESSION_GAP_MS) -> Dat
         return ordered.measure(previous=earlier(F.max, "search")).rows
 
     starts = _requests(searches.where(is_first_page())).select("trackingId", search.alias("search"))
-    gap = F.col("time") - F.col("previous.time")
+    gap = F.try_subtract("time", "previous.time")
     changes = [F.when(~F.col("search")[name].eqNullSafe(F.col("previous")[name]), name) for name in aspects]
     return (
         per_key(VISITOR, consecutive, starts)
@@ -116,8 +116,8 @@ def automated_clients(searches: DataFrame, min_burst: int, window_ms: int) -> Da
 
     def peaks(lane: Lane, rows: DataFrame) -> DataFrame:
         requests = rows.select("trackingId", "time").distinct()
-        moments = F.posexplode(F.array("time", F.col("time") + window_ms)).alias("leaves", "moment")
-        timeline = lane.ordered(requests.select("trackingId", moments), VISITOR, ["moment"])
+        moments = F.posexplode(F.array("time", F.try_add("time", F.lit(window_ms)))).alias("leaves", "moment")
+        timeline = lane.ordered(requests.select("trackingId", moments).dropna(), VISITOR, ["moment"])
         bursts = timeline.measure(burst=so_far(F.sum, 1 - 2 * F.col("leaves"))).rows
         peak = F.min(F.struct((-F.col("burst")).alias("burst"), "moment"))
         fastest = (

@@ -126,25 +126,25 @@ def most_shown_hotels(searches: DataFrame, min_share: float) -> DataFrame:
     """The hotels with at least ``min_share`` of all impressions, from sketches of a fixed size.
 
     Counts are off by at most a quarter of that share, so no hotel with less than half of it gets in. The
-    sketches are merged in two levels, because a large scan makes too many for one task.
+    sketches are merged in a tree, because a large scan makes too many for one task.
     """
     if not 0 < min_share <= 1:
         raise ValueError("the share must be above 0 and at most 1")
     tracked = F.lit(math.ceil(FREQUENT_ITEMS_ERROR / (min_share / 4)))
-    shard = F.spark_partition_id() % math.isqrt(shuffle_partitions(searches.sparkSession))
-    shards = (
+    partitions = shuffle_partitions(searches.sparkSession)
+    merged = (
         impressions(searches)
-        .groupBy(shard)
+        .groupBy((F.spark_partition_id() % partitions).alias("shard"))
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("vhid"), tracked).alias("sketch"),
-            F.count("*").alias("n_shown"),
+            F.count("*").alias("total_impressions"),
         )
     )
-    # A constant key, because an ungrouped merge fails on any partition that holds no sketch.
-    merged = shards.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("n_shown").alias("total_impressions"),
-    )
+    for shards in (math.isqrt(partitions), 1):
+        merged = merged.groupBy((F.col("shard") % shards).alias("shard")).agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+            F.sum("total_impressions").alias("total_impressions"),
+        )
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / min_share)))
     return (
         merged.select(F.inline(top), "total_impressions")

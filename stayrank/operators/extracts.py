@@ -34,7 +34,7 @@ def extract_algo(log: DataFrame, config_id: str = "outputData.configId") -> Data
 def localize_event_time(
     log: DataFrame, output: str, time: str = "eventTime", zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Add the wall clock in ``zone`` of a UTC time, given as text or as either kind of timestamp."""
+    """Add the wall clock in ``zone`` of a UTC time, given as a timestamp, text or epoch seconds."""
     return log.withColumn(output, local_time(zoneless(time, log.select(time).schema[0].dataType), zone))
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.functions.common import stack
 from stayrank.functions.search import SESSION_GAP_MS
 from stayrank.operators.extracts import project_bookings, project_details, project_searches
 from stayrank.operators.filters import filter_city, filter_day_range, filter_month_range, filter_tracked
@@ -35,7 +35,7 @@ class RankingLogs(NamedTuple):
             )
             for name, extract, time in zip(self._fields, self, times, strict=True)
         ]
-        return reduce(DataFrame.unionByName, summaries)
+        return stack(summaries)
 
 
 def search_sessions(search_log: DataFrame, scope: RunScope, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.functions.common import stack
 from stayrank.operators.economics import hotel_revenue
 from stayrank.operators.exposure import impressions
 from stayrank.operators.popularity import stay_count_popularity
@@ -35,6 +35,6 @@ def traffic_signals(pages: DataFrame, views: DataFrame) -> list[DataFrame]:
 
 def combine_signals(signals: list[DataFrame]) -> DataFrame:
     """One row per hotel that any table knows. One aggregate takes the place of a chain of outer joins."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), signals)
+    stacked = stack(signals)
     values = [F.max(name).alias(name) for name in stacked.columns if name not in HOTEL]
     return stacked.dropna(subset=list(HOTEL)).groupBy(*HOTEL).agg(*values)

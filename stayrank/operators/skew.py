@@ -9,11 +9,11 @@ is broadcast. Which keys count as hot affects only speed: every row takes one la
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.functions.common import stack
 from stayrank.operators.windows import OrderedGroups, SlicedGroups
 from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
@@ -117,7 +117,7 @@ def _hot_hashes(keys: Sequence[str], inputs: Sequence[DataFrame]) -> list[int]:
     most = MAX_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(SIGHTINGS_AT_THRESHOLD, min_rows)
-    hashes = reduce(DataFrame.union, (rows.select(F.xxhash64(*keys).alias("hash")) for rows in inputs))
+    hashes = stack(rows.select(F.xxhash64(*keys).alias("hash")) for rows in inputs)
     # The rollup's row with a null hash is the size of the whole sample.
     counts = hashes.sample(sightings / min_rows, seed=0).rollup("hash").count()
     largest = dict(counts.where(F.col("count") >= sightings).orderBy(F.desc("count"), "hash").take(most + 1))

@@ -28,6 +28,9 @@ NULLS_SLICE, UNSLICED = -1, -2
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
 
+# Summaries of up to this many slices are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_SLICES = 50_000
+
 Aggregate = Callable[[ColumnLike], Column]
 
 # How two partial results of each supported aggregate combine. Either may be null.
@@ -132,6 +135,8 @@ class SlicedGroups(OrderedGroups):
     def measure(self, **measures: Measure) -> Self:
         keys = [*self.keys, SLICE]
         carried = materialize(self._carried(measures))
+        if carried.count() <= MAX_BROADCAST_SLICES:
+            carried = F.broadcast(carried)
         joined = self.frame.join(carried, same_keys(self.frame, carried, keys), "left")
         columns = {}
         for name, measure in measures.items():

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayrank.functions.common import stack
 from stayrank.operators import quality
 from stayrank.sources import schemas
 from stayrank.sources.catalog import read_table
@@ -43,5 +43,4 @@ def log_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _by_source(reports: Mapping[str, DataFrame]) -> DataFrame:
-    labelled = (report.select(F.lit(name).alias("source_table"), "*") for name, report in reports.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return stack(report.select(F.lit(name).alias("source_table"), "*") for name, report in reports.items())

@@ -63,6 +63,7 @@ class HotelInterest:
         return days.drop("day").withColumn("bucket", F.pmod(F.hash("vhid"), self.buckets))
 
     def _combine(self, scores: DataFrame) -> DataFrame:
+        """Merge a hotel's scores, of which there is at most one per day besides the stored one."""
         latest = F.max("last_view").over(Window.partitionBy("vhid"))
         decayed = F.col("interest") * F.exp(self.exponent * days_between("last_view", latest))
         return (

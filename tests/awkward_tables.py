@@ -202,7 +202,8 @@ def generate(seed=7):
     stay_counts = [
         *((make.pick([CITY, CITY, "7", "007", "", None]), str(make.pick(HOTELS)), count) for count in counts * 6),
         *(("quiet", f"h{number}", count) for number, count in enumerate([0, 0, 0, 0, 7])),
-        *((' say "hi", twice\n', hotel, 2**62) for hotel in (" padded ", "back\\slash", "#1", "", None)),
+        *((' say "hi", twice\n', hotel, 2**62) for hotel in (" padded ", "back\\slash", "a\r\nb\rc", "", None)),
+        ("#1", "voyagercityid", 1),
         ("uncounted", "h", None),
         ("single", "h", 4),
         (None, None, None),

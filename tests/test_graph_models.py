@@ -20,20 +20,23 @@ def view(visitor, hotel, time, city=1):
     return {"eventTime": time, "detailsDataLog": {"trackingID": visitor, "cityId": city, "hotelId": hotel}}
 
 
-def test_similar_hotels_are_exact_with_crawlers_that_view_whole_cities(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("tile_rows", [100_000, 80], ids=["whole tiles", "sharded tiles"])
+def test_similar_hotels_are_exact_with_crawlers_that_view_whole_cities(spark, tmp_path, monkeypatch, tile_rows):
     rng, day = random.Random(2), datetime(2024, 3, 1)
     views = [view("everything", hotel, day, city) for city in (1, 2) for hotel in range(300)]
     views += [view("some", hotel, day + timedelta(days=n)) for n in range(4) for hotel in rng.sample(range(330), 120)]
     views += [view(f"person{n}", hotel, day) for n in range(150) for hotel in rng.sample(range(350), 3)]
     data_dir = awkward_tables.write(tmp_path, {"detail_log": views})
     monkeypatch.setattr(similarity, "TILE_HOTELS", 90)
+    monkeypatch.setattr(similarity, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(similarity, "VISITS_PER_PRODUCT", 2)
     result = similarity.similar_hotels(Inputs(spark, data_dir).views(), 10)
     assert_matches_sql(result, data_dir, learning_sql.SIMILAR_HOTELS)
 
 
-@pytest.mark.parametrize("max_narrow", [0, 4])
-def test_similar_hotels_do_not_depend_on_which_visits_are_wide(spark, awkward_dir, max_narrow):
+@pytest.mark.parametrize(("max_narrow", "tile_hotels"), [(0, 1000), (4, 1)])
+def test_similar_hotels_do_not_depend_on_the_tiling(spark, awkward_dir, monkeypatch, max_narrow, tile_hotels):
+    monkeypatch.setattr(similarity, "TILE_HOTELS", tile_hotels)
     result = similarity.similar_hotels(Inputs(spark, awkward_dir).views(), 10, max_narrow)
     assert_matches_sql(result, awkward_dir, learning_sql.SIMILAR_HOTELS)
 

@@ -1,24 +1,39 @@
 """Every job that SQL can state returns the columns, types and rows of its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from stayrank.operators.skew import HOT_KEY_ROWS_SETTING
 from stayrank.plans.registry import all_jobs
-from tests.helpers import assert_matches_sql, sql_of
+from tests.helpers import assert_matches_sql, settings, sql_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
+# Each scenario's tables and session settings.
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward_with_hot_keys": ("awkward_dir", {HOT_KEY_ROWS_SETTING: "1"}),
+    "empty": ("empty_dir", {}),
+}
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, sql_of(JOBS[name]))
 
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """Start the selected comparisons of a scenario side by side, since one job leaves most cores idle."""
+    tables, values = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(tables)
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["comparisons"] == request.param]
 
-@pytest.mark.usefixtures("hot_keys")
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_of(JOBS[name]))
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
+
+    with settings(spark, values), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, sql_of(JOBS[name]))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()

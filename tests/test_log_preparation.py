@@ -56,7 +56,8 @@ def test_an_integer_city_matches_only_its_decimal_text(spark, city, matches):
 
 
 @pytest.mark.parametrize(
-    "time", ["TIMESTAMP_NTZ '2024-03-09 21:00:00'", "TIMESTAMP '2024-03-09 21:00:00Z'", "'2024-03-09 21:00:00'"]
+    "time",
+    ["TIMESTAMP_NTZ '2024-03-09 21:00:00'", "TIMESTAMP '2024-03-09 21:00:00Z'", "'2024-03-09 21:00:00'", "1710018000"],
 )
 def test_event_times_of_any_type_are_localized(spark, time):
     log = spark.sql(f"SELECT {time} AS eventTime")
