@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
+# JSON that keeps microseconds and is the same under any session settings, since fingerprints are stored.
+_CANONICAL_JSON = {
+    "ignoreNullFields": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def as_column(value: ColumnLike) -> Column:
     """Let a column be given by name."""
@@ -49,11 +57,7 @@ def fingerprint(*columns: ColumnLike) -> Column:
 
     Unlike Spark's own hashes it tells which field a null is in, and a null struct from a struct of nulls.
     """
-    exact_times = {
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    }
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), exact_times), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), _CANONICAL_JSON), 256), 1, 32))
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.clock import midnight, stay_date
 from stayrank.functions.common import is_present
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules, is_cancelled, is_home, is_paid_at_hotel
-from stayrank.models.logistic import Features, fit_and_predict
+from stayrank.models.logistic import Features, Predictor
 from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
@@ -33,8 +33,8 @@ def predict_cancellations(bookings: DataFrame, cutoff: date, rules: RevenueRules
         categorical=["vendor", "flavour"],
     )
     is_past = F.col("bookingdate") < midnight(cutoff)
-    predicted = fit_and_predict(known.where(is_past), known.where(~is_past), features, "cancelled")
-    return predicted.select("booking_id", "cancelled", "probability")
+    predictor = Predictor.fit(known.where(is_past), features, "cancelled")
+    return predictor.predict(known.where(~is_past)).select("booking_id", "cancelled", "probability")
 
 
 def predict_bookings(views: DataFrame, bookings: DataFrame, cutoff: date, as_of: date) -> DataFrame:
@@ -61,7 +61,8 @@ def predict_bookings(views: DataFrame, bookings: DataFrame, cutoff: date, as_of:
     )
     training = labelled.where(settled < midnight(cutoff))
     later = labelled.where((F.col("first_view") >= midnight(cutoff)) & (settled < midnight(as_of)))
-    return fit_and_predict(training, later, features, "booked").select(*case, "first_view", "booked", "probability")
+    predictor = Predictor.fit(training, features, "booked")
+    return predictor.predict(later).select(*case, "first_view", "booked", "probability")
 
 
 def _trip_features(time: str, check_in: str, check_out: str) -> dict[str, Column]:

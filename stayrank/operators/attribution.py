@@ -16,7 +16,7 @@ from stayrank.functions.common import is_present, ratio
 from stayrank.functions.revenue import is_confirmed
 from stayrank.operators.economics import revenue_totals
 from stayrank.operators.sessions import VISITOR
-from stayrank.operators.skew import Lane, join_summary, per_key
+from stayrank.operators.skew import COPIES, Lane, join_summary, per_key
 from stayrank.operators.windows import onward, so_far, whole
 from stayrank.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def attribute_detail_views(
         timeline = shown.unionByName(opened, allowMissingColumns=True)
         traced = lane.ordered(timeline, VISITOR_AND_HOTEL, ["time"]).measure(last=so_far(F.min, "page"))
         source = F.when(F.col("last.searchTime") >= F.col("time") - F.lit(lookback), F.col("last"))
-        return lane.expand(traced.rows.where(F.col("copies").isNotNull())).select(
+        return lane.expand(traced.rows.where(F.col(COPIES).isNotNull())).select(
             *VISITOR_AND_HOTEL,
             F.col("time").alias("detailTime"),
             *(source[name].alias(name) for name in ("searchTime", "pid", "slot", "algo")),

@@ -10,7 +10,7 @@ from stayrank.functions.search import SESSION_GAP_MS, has_results, is_first_page
 from stayrank.operators.distribution import describe_by_group
 from stayrank.operators.filters import filter_tracked
 from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
-from stayrank.operators.skew import Lane, per_key
+from stayrank.operators.skew import COPIES, Lane, per_key
 from stayrank.operators.windows import earlier, so_far
 
 
@@ -77,11 +77,11 @@ def session_depth(searches: DataFrame) -> DataFrame:
 
     def sizes(lane: Lane, rows: DataFrame) -> DataFrame:
         numbered = pages_by_session(lane, rows, *group).rows
-        on_top = F.when(F.col("index") == 0, F.col("copies"))
+        on_top = F.when(F.col("index") == 0, F.col(COPIES))
         hotels = (
             numbered.select("*", F.posexplode("ranks").alias("index", "vhid"))
             .groupBy(*SESSION_KEY, *group, "vhid")
-            .agg(F.sum("copies").alias("n_shown"), F.sum(on_top).alias("n_on_top"))
+            .agg(F.sum(COPIES).alias("n_shown"), F.sum(on_top).alias("n_on_top"))
         )
         return hotels.groupBy(*SESSION_KEY, *group).agg(
             F.sum("n_shown").alias("depth"),

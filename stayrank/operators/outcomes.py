@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.clock import midnight
 from stayrank.functions.common import is_present
 from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
-from stayrank.operators.skew import Lane, per_key
+from stayrank.operators.skew import COPIES, Lane, per_key
 from stayrank.operators.windows import earlier, onward, whole
 
 IGNORED, VIEWED, BOOKED = 0, 1, 2
@@ -34,10 +34,9 @@ def impression_outcomes(
 
     Takes the flat logs, and leaves out the sessions that began before ``since``.
 
-    Impressions and responses are laid on one timeline per visitor and hotel, where each
-    impression looks up the next view and the next booking. A join would multiply a busy visitor's sessions by
-    their responses; this stays linear, and ordinary visitors' pages are shuffled once, before they are
-    unpacked into hotels.
+    Impressions and responses are laid on one timeline per visitor and hotel, where each impression looks up the
+    next view and the next booking. A join would multiply a busy visitor's sessions by their responses; this
+    stays linear, and ordinary visitors' pages are shuffled once, before they are unpacked into hotels.
     """
     responses = _responses(views, "detailTime", VIEWED).unionByName(_responses(bookings, "bookingTime", BOOKED))
 
@@ -71,7 +70,7 @@ def _responses(events: DataFrame, time: str, response: int) -> DataFrame:
 def _hotels_shown(lane: Lane, searches: DataFrame) -> DataFrame:
     """Positions come from a running sum of page lengths, so no session is ever gathered into one list."""
     placed = pages_by_session(lane, searches, *SESSION_ATTRIBUTES).measure(
-        offset=earlier(F.sum, F.size("ranks") * F.col("copies")),
+        offset=earlier(F.sum, F.size("ranks") * F.col(COPIES)),
         sessionStart=whole(F.min, "searchTime"),
         sessionEnd=whole(F.max, "searchTime"),
     )

@@ -17,7 +17,7 @@ from stayrank.functions.common import fingerprint
 from stayrank.functions.search import SESSION_GAP_MS, starts_session
 from stayrank.operators.extracts import REQUEST_FIELDS
 from stayrank.operators.filters import filter_nonempty_results, filter_tracked
-from stayrank.operators.skew import Lane, per_key
+from stayrank.operators.skew import COPIES, COPY, Lane, per_key
 from stayrank.operators.windows import OrderedGroups, earlier, so_far
 
 CONTEXT = ("vcid", *REQUEST_FIELDS, "trackingId", "sort", "filters", "filterInput", "algo")
@@ -58,8 +58,8 @@ def aggregate_sessions(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataF
     A page is a struct of its request time, index, hotels and log time, from which it can be restored.
     """
     page = F.struct(*PAGE_ORDER, "searchTime")
-    if "copies" in pages.columns:
-        collected = F.flatten(F.collect_list(F.array_repeat(page, F.col("copies").cast("int"))))
+    if COPIES in pages.columns:
+        collected = F.flatten(F.collect_list(F.array_repeat(page, F.col(COPIES).cast("int"))))
     else:
         collected = F.collect_list(page)
     return pages.groupBy(*keys, "sessionId").agg(
@@ -120,9 +120,9 @@ def _numbered(contexts: OrderedGroups, gap_ms: int) -> OrderedGroups:
     # A page's first copy follows the previous page; every further copy follows the page itself.
     first_copy = starts_session("pid", "currentSearchTime", "lastSearchTime", gap_ms)
     further_copy = starts_session("pid", "currentSearchTime", "currentSearchTime", gap_ms)
-    return contexts.measure(sessionId=so_far(F.sum, first_copy + (F.col("copies") - 1) * further_copy))
+    return contexts.measure(sessionId=so_far(F.sum, first_copy + (F.col(COPIES) - 1) * further_copy))
 
 
 def _each_copy(lane: Lane, contexts: OrderedGroups) -> DataFrame:
-    previous = F.when(F.col("copy") == 1, F.col("lastSearchTime")).otherwise(F.col("currentSearchTime"))
-    return lane.expand(contexts.rows).withColumn("lastSearchTime", previous).drop("copy")
+    previous = F.when(F.col(COPY) == 1, F.col("lastSearchTime")).otherwise(F.col("currentSearchTime"))
+    return lane.expand(contexts.rows).withColumn("lastSearchTime", previous).drop(COPY)

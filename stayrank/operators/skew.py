@@ -28,6 +28,7 @@ MAX_HOT_KEYS_PER_PARTITION = 2
 # Keys are counted on a sample in which a key at that threshold shows up about this often.
 SIGHTINGS_AT_THRESHOLD = 100
 
+COPIES, COPY = "_copies", "_copy"
 COPIES_PER_CHUNK = 10_000
 
 
@@ -43,12 +44,12 @@ class Lane:
         return rows.join(summary, list(keys), how)
 
     def collapse(self, rows: DataFrame) -> DataFrame:
-        """Add ``copies``, the number of identical input rows that each row stands for."""
-        return rows.withColumn("copies", F.lit(1).cast("long"))
+        """Add ``COPIES``, the number of identical input rows that each row stands for."""
+        return rows.withColumn(COPIES, F.lit(1).cast("long"))
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        """Undo ``collapse``, numbering a row's copies from 1 in ``copy``."""
-        return rows.withColumnRenamed("copies", "copy")
+        """Undo ``collapse``, numbering a row's copies from 1 in ``COPY``."""
+        return rows.withColumnRenamed(COPIES, COPY)
 
 
 class HotLane(Lane):
@@ -67,13 +68,13 @@ class HotLane(Lane):
         return rows.join(F.broadcast(summary), list(keys), how)
 
     def collapse(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
     def expand(self, rows: DataFrame) -> DataFrame:
-        chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_CHUNK))))
-        numbers = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_CHUNK - 1), "copies"))
+        chunks = rows.withColumn("_from", F.explode(F.sequence(F.lit(1), COPIES, F.lit(COPIES_PER_CHUNK))))
+        numbers = F.sequence("_from", F.least(F.col("_from") + (COPIES_PER_CHUNK - 1), COPIES))
         spread = chunks.repartition(shuffle_partitions(rows.sparkSession))
-        return spread.withColumn("copy", F.explode(numbers)).drop("_from", "copies")
+        return spread.withColumn(COPY, F.explode(numbers)).drop("_from", COPIES)
 
 
 def per_key(keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules
 from stayrank.operators import economics
-from stayrank.operators.incremental import BookingStore
 from stayrank.plans.inputs import Inputs
 from stayrank.sources.catalog import read_table
 from stayrank.sources.scratch import scratch_folder
+from stayrank.stores.bookings import BookingStore
 
 
 def booking_supply_margin(spark: SparkSession, data_dir: str, rules: RevenueRules = DEFAULT_RULES) -> DataFrame:

@@ -9,6 +9,7 @@ from stayrank.operators import extracts
 from stayrank.operators.economics import booking_economics
 from stayrank.operators.outcomes import impression_outcomes
 from stayrank.sources.catalog import read_table
+from stayrank.sources.tables import VersionedTable
 
 
 class Inputs:
@@ -45,6 +46,8 @@ class Inputs:
         """The bookings with all revenue measures."""
         return booking_economics(self.bookings(), self.raw("trust_prefixes"), rules)
 
-    def outcomes(self) -> DataFrame:
-        """The labelled impressions of all sessions."""
+    def outcomes(self, labels_dir: str | None = None) -> DataFrame:
+        """The labelled impressions of all sessions: those published to ``labels_dir``, or else fresh ones."""
+        if labels_dir is not None:
+            return VersionedTable(self._spark, labels_dir).read()
         return impression_outcomes(self.searches(), self.views(), self.bookings())

@@ -1,15 +1,22 @@
-"""What searches led to: labelled impressions, attribution, and how well each ranking served its visitors."""
+"""What searches led to: labelled impressions, attribution, and how well each ranking served its visitors.
+
+Labelling is by far the largest part of the reports on impressions. To pay for it once, run
+``publish_impression_labels`` and give each report the same ``labels_dir``.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules
 from stayrank.operators import attribution, evaluation
 from stayrank.operators.popularity import stay_count_popularity
 from stayrank.plans.inputs import Inputs
+from stayrank.sources.scratch import scratch_folder, scratch_scope
+from stayrank.sources.tables import VersionedTable
 
 
 def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +24,15 @@ def impression_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).outcomes().drop("contextId", "sessionId")
 
 
+def publish_impression_labels(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
+    """Store the labelled impressions for reports and models to share, and count them per search date."""
+    table = VersionedTable(spark, labels_dir or scratch_folder(spark, "labels"))
+    with scratch_scope():
+        table.overwrite(Inputs(spark, data_dir).outcomes())
+    dated = table.read().withColumn("search_date", F.col("searchTime").cast("date"))
+    return evaluation.response_counts(dated, "search_date")
+
+
 def attribute_detail_views(spark: SparkSession, data_dir: str, lookback_minutes: int = 30) -> DataFrame:
     """Trace each hotel page view to the result page and slot that led to it."""
     inputs = Inputs(spark, data_dir)
@@ -45,27 +61,30 @@ def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.search_funnel(inputs.pages(), inputs.views(), inputs.bookings())
 
 
-def compare_ranking_algos(spark: SparkSession, data_dir: str, control: str = "v1") -> DataFrame:
+def compare_ranking_algos(
+    spark: SparkSession, data_dir: str, control: str = "v1", labels_dir: str | None = None
+) -> DataFrame:
     """Read out the ranking experiment: each algo's booking rate, tested against the control's."""
-    return evaluation.compare_algos(Inputs(spark, data_dir).outcomes(), control)
+    return evaluation.compare_algos(Inputs(spark, data_dir).outcomes(labels_dir), control)
 
 
-def ranking_quality_by_algo(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_quality_by_algo(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
     """Measure by NDCG and reciprocal rank how high each algo and sort put the hotels that were chosen."""
-    return evaluation.ranking_quality(Inputs(spark, data_dir).outcomes(), ["algo", "sort"])
+    return evaluation.ranking_quality(Inputs(spark, data_dir).outcomes(labels_dir), ["algo", "sort"])
 
 
-def position_response_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_response_rates(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
     """Show how view and booking rates fall with a hotel's position in the list."""
-    return evaluation.position_response_rates(Inputs(spark, data_dir).outcomes())
+    return evaluation.position_response_rates(Inputs(spark, data_dir).outcomes(labels_dir))
 
 
-def hotel_views_over_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotel_views_over_expected(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
     """Score each hotel's appeal net of position: its response over the response its positions predict."""
-    return evaluation.views_over_expected(Inputs(spark, data_dir).outcomes())
+    return evaluation.views_over_expected(Inputs(spark, data_dir).outcomes(labels_dir))
 
 
-def rerank_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rerank_by_popularity(spark: SparkSession, data_dir: str, labels_dir: str | None = None) -> DataFrame:
     """Test on logged sessions whether sorting by popularity would have put the chosen hotels higher."""
     inputs = Inputs(spark, data_dir)
-    return evaluation.rerank_by_popularity(inputs.outcomes(), stay_count_popularity(inputs.raw("stay_counts")))
+    popularity = stay_count_popularity(inputs.raw("stay_counts"))
+    return evaluation.rerank_by_popularity(inputs.outcomes(labels_dir), popularity)

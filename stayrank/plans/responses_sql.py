@@ -23,6 +23,12 @@ FROM shown s
 
 IMPRESSION_OUTCOMES = f"SELECT * EXCLUDE (session) FROM ({SESSION_OUTCOMES})"
 
+PUBLISH_IMPRESSION_LABELS = f"""
+SELECT searchTime::DATE AS search_date, count(*) AS n_shown, count(*) FILTER (outcome > 0) AS n_engaged,
+       count(*) FILTER (outcome = 2) AS n_booked
+FROM ({SESSION_OUTCOMES}) GROUP BY 1
+"""
+
 _SLOTS = f"""(
 SELECT trackingId, searchTime, pid, algo, unnest(ranks) AS vhid, generate_subscripts(ranks, 1)::INTEGER AS slot
 FROM ({FLAT_SEARCHES}))

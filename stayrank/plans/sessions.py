@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.search import SESSION_GAP_MS
 from stayrank.operators import sessions
-from stayrank.operators.incremental import DailySessionTable, SessionStore
 from stayrank.operators.sessions import CONTEXT, PAGE_ORDER
 from stayrank.plans.inputs import Inputs
 from stayrank.scope import DateLike, parse_date
 from stayrank.sources.catalog import read_table
 from stayrank.sources.scratch import scratch_folder
 from stayrank.sources.tables import Load
+from stayrank.stores.sessions import DailySessionTable, SessionStore
 
 
 def search_sessions_all_cities(spark: SparkSession, data_dir: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stayrank.operators.incremental import SessionStore
 from stayrank.sources import schemas
 from stayrank.sources.catalog import read_table, table_path
 from stayrank.sources.scratch import scratch_folder
+from stayrank.stores.sessions import SessionStore
 from stayrank.streaming import runner
 from stayrank.streaming.bookings import ConfirmedStays
 from stayrank.streaming.searches import SearchTraffic

@@ -143,4 +143,4 @@ class VersionedTable:
         if not folders:
             no_rows = self.spark.range(0).limit(0)
             return no_rows.select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).to(schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(schema.names)

@@ -1,11 +1,8 @@
-"""Keeping stored session and booking tables current without rebuilding them.
-
-Every step commits to a ``VersionedTable``, so it can be interrupted and repeated at any point.
-"""
+"""Stored search sessions: by load day, or merged across all loads."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +11,6 @@ from pyspark.sql import functions as F
 from stayrank.functions.clock import month_number, stay_date
 from stayrank.operators.extracts import project_searches
 from stayrank.operators.filters import filter_tracked
-from stayrank.operators.ranking import top_per_group
 from stayrank.operators.sessions import (
     CONTEXT,
     PAGE_ORDER,
@@ -97,45 +93,3 @@ class SessionStore:
 
     def _sessions(self, searches: DataFrame) -> DataFrame:
         return collect_sessions(searches, self.KEYS).select("*", context_id())
-
-
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """Each booking's newest version, by ``updated_at`` and then ``update_id``. No update is the oldest."""
-    newest_first = [F.desc_nulls_last("updated_at"), F.desc_nulls_last("update_id")]
-    return top_per_group(versions, ["booking_id"], newest_first, 1).drop("place")
-
-
-def as_first_versions(bookings: DataFrame) -> DataFrame:
-    """Bookings in the layout of the update feed, as versions that any update supersedes."""
-    never = {"update_id": F.lit(None).cast("long"), "updated_at": F.lit(None).cast("timestamp_ntz")}
-    return bookings.withColumns(never)
-
-
-class BookingStore:
-    """The current version of every booking, partitioned by month."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, partition_by="month")
-
-    def seed(self, bookings: DataFrame) -> None:
-        """Start from a snapshot of the bookings, unless the table has been started already."""
-        if not self.table.exists:
-            self.table.overwrite(as_first_versions(bookings))
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Apply changed and new bookings, rewriting only the months that they enter or leave.
-
-        The stored row competes with the updates, so old and repeated updates change nothing.
-        """
-        with scratch_scope():
-            stored = self.table.read()
-            changes = materialize(latest_versions(updates.select(*stored.columns)))
-            left = stored.join(changes, "booking_id", "semi")
-            months = self.table.partitions_of(left.select("month").union(changes.select("month")))
-            current = self.table.read(months)
-            contested = current.join(changes, "booking_id", "semi").unionByName(changes)
-            kept = current.join(changes, "booking_id", "anti")
-            self.table.replace_partitions(latest_versions(contested), months, kept=kept)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("update_id")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import sum_or_zero
 from stayrank.operators.economics import booking_confirmed_nights
 from stayrank.operators.extracts import with_log_names
-from stayrank.operators.incremental import as_first_versions, latest_versions
 from stayrank.sources.scratch import materialize, scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
+from stayrank.stores.bookings import as_first_versions, latest_versions
 from stayrank.streaming.runner import fold_into
 
 SNAPSHOT = Load("snapshot")

@@ -1,4 +1,4 @@
-"""Streaming sink for search traffic. Sessions are streamed into ``operators.incremental.SessionStore``."""
+"""Streaming sink for search traffic. Sessions are streamed into ``stores.sessions.SessionStore``."""
 
 from __future__ import annotations
 

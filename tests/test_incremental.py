@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from stayrank.operators.incremental import BookingStore, DailySessionTable, SessionStore
-from stayrank.plans import economics_sql, popularity, popularity_sql, sessions_sql
+from stayrank.plans import economics_sql, popularity, popularity_sql, responses, responses_sql, sessions_sql
 from stayrank.sources.catalog import read_table
 from stayrank.sources.schemas import SEARCH_LOG
 from stayrank.sources.tables import Load, VersionedTable
+from stayrank.stores.bookings import BookingStore
+from stayrank.stores.sessions import DailySessionTable, SessionStore
 from tests.helpers import assert_matches_sql, assert_rows, interrupted_at_commit
 
 MINUTE = 60_000
@@ -89,3 +90,9 @@ def test_a_failed_run_leaves_the_published_signals(spark, awkward_dir, empty_dir
         popularity.hotel_signal_table(spark, empty_dir, str(tmp_path))
     assert_matches_sql(VersionedTable(spark, str(tmp_path)).read(), awkward_dir, popularity_sql.HOTEL_SIGNAL_TABLE)
     assert popularity.hotel_signal_table(spark, empty_dir, str(tmp_path)).isEmpty()
+
+
+def test_reports_read_published_labels_instead_of_the_logs(spark, awkward_dir, empty_dir, tmp_path):
+    responses.publish_impression_labels(spark, awkward_dir, str(tmp_path))
+    quality = responses.ranking_quality_by_algo(spark, empty_dir, labels_dir=str(tmp_path))
+    assert_matches_sql(quality, awkward_dir, responses_sql.RANKING_QUALITY_BY_ALGO)

@@ -4,10 +4,10 @@ import random
 
 import pytest
 
-from stayrank.operators.incremental import SessionStore
 from stayrank.plans import streams, streams_sql
 from stayrank.sources.catalog import read_table, table_path
 from stayrank.sources.schemas import DETAIL_LOG
+from stayrank.stores.sessions import SessionStore
 from stayrank.streaming import runner
 from stayrank.streaming.bookings import ConfirmedStays
 from stayrank.streaming.searches import SearchTraffic
