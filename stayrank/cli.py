@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayrank.functions.revenue import RevenueRules
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     try:
         arguments.command(arguments)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.exit(2, f"{parser.prog}: error: {problem}\n")
 
 
@@ -52,8 +53,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, job in all_jobs().items():
-        print(f"{name}({', '.join(_options(job))})\n    {job.__doc__.splitlines()[0]}")
+    jobs = all_jobs().items()
+    print("\n".join(f"{name}({', '.join(_options(job))})\n    {job.__doc__.splitlines()[0]}" for name, job in jobs))
 
 
 def _run(arguments: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import EPOCH, midnight
-from stayrank.functions.common import is_present, ratio
+from stayrank.functions.common import is_present, ratio, stack
 from stayrank.functions.revenue import is_confirmed
 from stayrank.operators.economics import revenue_totals
 from stayrank.operators.sessions import VISITOR
@@ -22,6 +22,8 @@ from stayrank.sources.scratch import materialize
 
 VISITOR_AND_HOTEL = ("trackingId", "vhid")
 
+CREDIT = ("n_touches", "first_touch", "last_touch", "first_algo", "last_algo")
+
 TRIP = ("trackingId", "vcid", "checkIn", "checkOut")
 
 
@@ -41,8 +43,7 @@ def attribute_detail_views(
         page = F.struct(age, (F.col("index") + 1).alias("slot"), "pid", "algo", "searchTime")
         shown = slots.select(*VISITOR_AND_HOTEL, F.col("searchTime").alias("time"), page.alias("page"))
         opened = lane.collapse(visitor_views.withColumnRenamed("detailTime", "time"))
-        timeline = shown.unionByName(opened, allowMissingColumns=True)
-        traced = lane.ordered(timeline, VISITOR_AND_HOTEL, ["time"]).measure(last=so_far(F.min, "page"))
+        traced = lane.ordered(stack([shown, opened]), VISITOR_AND_HOTEL, ["time"]).measure(last=so_far(F.min, "page"))
         source = F.when(F.col("last.searchTime") >= F.col("time") - F.lit(lookback), F.col("last"))
         return lane.expand(traced.rows.where(F.col(COPIES).isNotNull())).select(
             *VISITOR_AND_HOTEL,
@@ -55,27 +56,25 @@ def attribute_detail_views(
     return per_key(VISITOR, trace, timed_pages, hotel_views)
 
 
-def attribute_bookings(
-    searches: DataFrame, bookings: DataFrame, lookback: timedelta = timedelta(days=7)
-) -> DataFrame:
-    """First-touch and last-touch credit for each booking whose hotel was shown within ``lookback``.
+def attribute_bookings(searches: DataFrame, bookings: DataFrame, lookback: timedelta = timedelta(days=7)) -> DataFrame:
+    """Keep the bookings whose hotel was shown within ``lookback``, and add first-touch and last-touch credit.
 
-    A booking enters the timeline twice: where its window opens it finds the first touch, and where the
-    window closes, the last.
+    A booking enters the timeline twice: where its window opens it finds the first touch, and where the window
+    closes, the last. Bookings that agree in visitor, hotel and time enter it together.
     """
+    moment = (*VISITOR_AND_HOTEL, "bookingTime")
 
-    def credit(lane: Lane, visitor_pages: DataFrame, visitor_bookings: DataFrame) -> DataFrame:
+    def credit(lane: Lane, visitor_pages: DataFrame, visitor_moments: DataFrame) -> DataFrame:
         touches = (
-            _slots_of_interest(lane, visitor_pages, visitor_bookings)
+            _slots_of_interest(lane, visitor_pages, visitor_moments)
             .groupBy(*VISITOR_AND_HOTEL, F.col("searchTime").alias("time"))
             .agg(F.min("algo").alias("algo"))
         )
         edges = F.posexplode(F.array(F.col("bookingTime") - F.lit(lookback), "bookingTime"))
-        windows = visitor_bookings.select(*VISITOR_AND_HOTEL, "booking_id", edges.alias("edge", "time"))
-        timeline = touches.unionByName(windows, allowMissingColumns=True)
+        windows = visitor_moments.distinct().select("*", edges.alias("edge", "time"))
         is_touch = F.col("edge").isNull()
         touch, one = F.when(is_touch, F.struct("time", "algo")), is_touch.cast("long")
-        measured = lane.ordered(timeline, VISITOR_AND_HOTEL, ["time"]).measure(
+        measured = lane.ordered(stack([touches, windows]), VISITOR_AND_HOTEL, ["time"]).measure(
             n_all=whole(F.sum, one),
             n_so_far=so_far(F.sum, one),
             previous=so_far(F.max, touch),
@@ -87,7 +86,7 @@ def attribute_bookings(
         first, last = F.min(F.when(opens, F.col("following"))), F.max(F.when(~opens, F.col("previous")))
         return (
             measured.rows.where(~is_touch)
-            .groupBy("trackingId", "booking_id")
+            .groupBy(*moment)
             .agg(
                 (F.max("n_all") - F.sum(n_outside)).alias("n_touches"),
                 first["time"].alias("first_touch"),
@@ -96,18 +95,17 @@ def attribute_bookings(
                 last["algo"].alias("last_algo"),
             )
             .where(F.col("n_touches") > 0)
-            .drop("trackingId")
         )
 
     timed_pages = _timed(searches, "searchTime").select("trackingId", "searchTime", "algo", "ranks")
     booked = _timed(bookings, "bookingTime", "vhid")
-    return per_key(VISITOR, credit, timed_pages, booked.select(*VISITOR_AND_HOTEL, "booking_id", "bookingTime"))
+    credited = materialize(per_key(VISITOR, credit, timed_pages, booked.select(*moment)))
+    return join_summary(booked, credited, moment)
 
 
-def revenue_by_algo(credits: DataFrame, economics: DataFrame) -> DataFrame:
-    """Revenue totals of the bookings that ``attribute_bookings`` credits last to each algo."""
-    credited = economics.join(credits.select("booking_id", F.col("last_algo").alias("algo")), "booking_id")
-    totals = credited.groupBy("algo").agg(*revenue_totals())
+def revenue_by_algo(credited: DataFrame) -> DataFrame:
+    """Revenue totals per last-touch algo, of bookings that have both revenue measures and credit."""
+    totals = credited.groupBy(F.col("last_algo").alias("algo")).agg(*revenue_totals())
     return totals.withColumn("margin_per_booking", ratio("margin", "n_bookings"))
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import midnight
-from stayrank.functions.common import is_present
-from stayrank.operators.sessions import SESSION_KEY, VISITOR, pages_by_session
+from stayrank.functions.common import is_present, stack
+from stayrank.operators.sessions import VISITOR, pages_by_session
 from stayrank.operators.skew import COPIES, Lane, per_key
 from stayrank.operators.windows import earlier, onward, whole
 
@@ -19,7 +19,7 @@ IGNORED, VIEWED, BOOKED = 0, 1, 2
 VIEW_HORIZON = timedelta(minutes=30)
 BOOKING_HORIZON = timedelta(hours=24)
 
-SESSION_ATTRIBUTES = ("vcid", "algo", "sort", "searchTime")
+SESSION_ATTRIBUTES = ("vcid", "algo", "sort")
 
 
 def impression_outcomes(
@@ -41,21 +41,27 @@ def impression_outcomes(
     responses = _responses(views, "detailTime", VIEWED).unionByName(_responses(bookings, "bookingTime", BOOKED))
 
     def label(lane: Lane, visitor_searches: DataFrame, visitor_responses: DataFrame) -> DataFrame:
-        shown = _hotels_shown(lane, visitor_searches).withColumnRenamed("searchTime", "time")
+        shown = _hotels_shown(lane, visitor_searches)
         if since is not None:
             shown = shown.where(F.col("time") >= midnight(since))
-        timeline = shown.unionByName(visitor_responses.distinct(), allowMissingColumns=True)
-        followed = lane.ordered(timeline, ["trackingId", "vhid"], ["time"]).measure(
+        timeline = lane.ordered(stack([shown, visitor_responses.distinct()]), ["trackingId", "vhid"], ["time"])
+        followed = timeline.measure(
             next_view=onward(F.min, F.when(F.col("response") == VIEWED, F.col("time"))),
             next_booking=onward(F.min, F.when(F.col("response") == BOOKED, F.col("time"))),
         )
         outcome = (
-            F.when(F.col("next_booking") <= F.col("sessionEnd") + F.lit(booking_horizon), BOOKED)
-            .when(F.col("next_view") <= F.col("sessionEnd") + F.lit(view_horizon), VIEWED)
+            F.when(F.col("next_booking") <= F.col("session.end") + F.lit(booking_horizon), BOOKED)
+            .when(F.col("next_view") <= F.col("session.end") + F.lit(view_horizon), VIEWED)
             .otherwise(IGNORED)
         )
-        impressions = followed.rows.where(F.col("response").isNull()).withColumnRenamed("time", "searchTime")
-        return impressions.select(*SESSION_KEY, *SESSION_ATTRIBUTES, "vhid", "position", outcome.alias("outcome"))
+        return followed.rows.where(F.col("response").isNull()).select(
+            "trackingId",
+            *(f"session.{name}" for name in ("contextId", "sessionId", *SESSION_ATTRIBUTES)),
+            F.col("time").alias("searchTime"),
+            "vhid",
+            "position",
+            outcome.alias("outcome"),
+        )
 
     return per_key(VISITOR, label, searches.where(is_present("trackingId")), responses)
 
@@ -69,16 +75,18 @@ def _responses(events: DataFrame, time: str, response: int) -> DataFrame:
 
 def _hotels_shown(lane: Lane, searches: DataFrame) -> DataFrame:
     """Positions come from a running sum of page lengths, so no session is ever gathered into one list."""
-    placed = pages_by_session(lane, searches, *SESSION_ATTRIBUTES).measure(
+    placed = pages_by_session(lane, searches, *SESSION_ATTRIBUTES, "searchTime").measure(
         offset=earlier(F.sum, F.size("ranks") * F.col(COPIES)),
-        sessionStart=whole(F.min, "searchTime"),
-        sessionEnd=whole(F.max, "searchTime"),
+        time=whole(F.min, "searchTime"),
+        end=whole(F.max, "searchTime"),
     )
+    # Packed before the pages are unpacked, the session is cheaper to copy and to hash for every hotel.
+    session = F.struct("contextId", "sessionId", *SESSION_ATTRIBUTES, "end")
     position = F.coalesce("offset", F.lit(0)) + F.col("index") + 1
     return (
-        placed.rows.withColumn("searchTime", F.col("sessionStart"))
+        placed.rows.withColumn("session", session)
         .select("*", F.posexplode("ranks").alias("index", "vhid"))
         .where(F.col("vhid").isNotNull())
-        .groupBy(*SESSION_KEY, *SESSION_ATTRIBUTES, "sessionEnd", "vhid")
+        .groupBy("trackingId", "session", "time", "vhid")
         .agg(F.min(position).cast("int").alias("position"))
     )

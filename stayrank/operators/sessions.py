@@ -57,14 +57,7 @@ def aggregate_sessions(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataF
 
     A page is a struct of its request time, index, hotels and log time, from which it can be restored.
     """
-    page = F.struct(*PAGE_ORDER, "searchTime")
-    if COPIES in pages.columns:
-        collected = F.flatten(F.collect_list(F.array_repeat(page, F.col(COPIES).cast("int"))))
-    else:
-        collected = F.collect_list(page)
-    return pages.groupBy(*keys, "sessionId").agg(
-        F.min("searchTime").alias("searchTime"), F.sort_array(collected).alias("pages")
-    )
+    return _aggregate(Lane(), pages, keys)
 
 
 def flatten_session_hotels(sessions: DataFrame) -> DataFrame:
@@ -77,10 +70,10 @@ def collect_sessions(
 ) -> DataFrame:
     """Number and aggregate sessions in one shuffle."""
 
-    def sessions(_: Lane, contexts: OrderedGroups) -> DataFrame:
-        return aggregate_sessions(_numbered(contexts, gap_ms).rows, contexts.keys)
+    def sessions(lane: Lane, contexts: OrderedGroups) -> DataFrame:
+        return _aggregate(lane, _numbered(contexts, gap_ms).rows, keys)
 
-    return _per_context(searches, keys, sessions).select(*keys, "sessionId", "searchTime", "pages")
+    return _per_context(searches, keys, sessions)
 
 
 def sessionize(searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -123,6 +116,11 @@ def _numbered(contexts: OrderedGroups, gap_ms: int) -> OrderedGroups:
     return contexts.measure(sessionId=so_far(F.sum, first_copy + (F.col(COPIES) - 1) * further_copy))
 
 
+def _aggregate(lane: Lane, pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(lane.list_of(F.struct(*PAGE_ORDER, "searchTime")))
+    return pages.groupBy(*keys, "sessionId").agg(F.min("searchTime").alias("searchTime"), in_order.alias("pages"))
+
+
 def _each_copy(lane: Lane, contexts: OrderedGroups) -> DataFrame:
     previous = F.when(F.col(COPY) == 1, F.col("lastSearchTime")).otherwise(F.col("currentSearchTime"))
     return lane.expand(contexts.rows).withColumn("lastSearchTime", previous).drop(COPY)

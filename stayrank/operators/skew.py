@@ -51,6 +51,10 @@ class Lane:
         """Undo ``collapse``, numbering a row's copies from 1 in ``COPY``."""
         return rows.withColumnRenamed(COPIES, COPY)
 
+    def list_of(self, value: Column) -> Column:
+        """Aggregate collapsed rows to a list that has the value once per copy."""
+        return F.collect_list(value)
+
 
 class HotLane(Lane):
     """The same tools for keys that are too large for one task."""
@@ -76,6 +80,9 @@ class HotLane(Lane):
         spread = chunks.repartition(shuffle_partitions(rows.sparkSession))
         return spread.withColumn(COPY, F.explode(numbers)).drop("_from", COPIES)
 
+    def list_of(self, value: Column) -> Column:
+        return F.flatten(F.collect_list(F.array_repeat(value, F.col(COPIES).cast("int"))))
+
 
 def per_key(keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """Run ``compute(lane, *inputs)``, which must not relate rows of different keys, in both lanes.

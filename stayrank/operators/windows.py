@@ -82,7 +82,8 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame
+        """The rows with their measures."""
+        return self.frame.drop(SLICE)
 
     def measure(self, **measures: Measure) -> Self:
         """Add one column per measure."""
@@ -128,10 +129,6 @@ class SlicedGroups(OrderedGroups):
         number = F.when(is_large, F.coalesce(F.col(SLICE).cast("int"), F.lit(NULLS_SLICE))).otherwise(UNSLICED)
         return cls(bucketizer.transform(placed).withColumn(SLICE, number).drop("_place"), keys, order)
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.frame.drop(SLICE)
-
     def measure(self, **measures: Measure) -> Self:
         keys = [*self.keys, SLICE]
         carried = materialize(self._carried(measures))

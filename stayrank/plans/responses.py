@@ -43,7 +43,8 @@ def attribute_detail_views(spark: SparkSession, data_dir: str, lookback_minutes:
 def attribute_bookings(spark: SparkSession, data_dir: str, lookback_days: int = 7) -> DataFrame:
     """Credit each booking to the first and the last result page that showed its hotel beforehand."""
     inputs = Inputs(spark, data_dir)
-    return attribution.attribute_bookings(inputs.searches(), inputs.bookings(), timedelta(days=lookback_days))
+    credited = attribution.attribute_bookings(inputs.searches(), inputs.bookings(), timedelta(days=lookback_days))
+    return credited.select("booking_id", *attribution.CREDIT)
 
 
 def revenue_by_algo(
@@ -51,8 +52,8 @@ def revenue_by_algo(
 ) -> DataFrame:
     """Compare ranking algos by the nights, gross value and margin of the bookings last credited to them."""
     inputs = Inputs(spark, data_dir)
-    credits = attribution.attribute_bookings(inputs.searches(), inputs.bookings(), timedelta(days=lookback_days))
-    return attribution.revenue_by_algo(credits, inputs.economics(rules))
+    credited = attribution.attribute_bookings(inputs.searches(), inputs.economics(rules), timedelta(days=lookback_days))
+    return attribution.revenue_by_algo(credited)
 
 
 def search_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

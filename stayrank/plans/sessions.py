@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayrank.functions.search import SESSION_GAP_MS
 from stayrank.operators import sessions
@@ -14,7 +13,6 @@ from stayrank.plans.inputs import Inputs
 from stayrank.scope import DateLike, parse_date
 from stayrank.sources.catalog import read_table
 from stayrank.sources.scratch import scratch_folder
-from stayrank.sources.tables import Load
 from stayrank.stores.sessions import DailySessionTable, SessionStore
 
 
@@ -68,14 +66,11 @@ def merge_new_search_pages(
     table_dir: str | None = None,
     load_starts: Sequence[DateLike] = ("2024-03-25", "2024-03-29"),
 ) -> DataFrame:
-    """Merge the search log into a stored session table, load by load.
+    """Merge the days of the search log that a stored session table lacks into it, load by load.
 
     A new load begins on each day of ``load_starts``. The first load is all earlier and undated rows.
     """
-    starts = sorted(parse_date(day) for day in load_starts)
-    load_number = sum((F.when(F.col("day") >= start, 1).otherwise(0) for start in starts), F.lit(0))
-    search_log = read_table(spark, data_dir, "search_log")
+    starts = [parse_date(day) for day in load_starts]
     store = SessionStore(spark, table_dir or scratch_folder(spark, "sessions"))
-    for number in range(len(starts) + 1):
-        store.merge(search_log.where(load_number == number), Load("search_log", number))
+    store.catch_up(read_table(spark, data_dir, "search_log"), starts)
     return store.read()

@@ -12,8 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketch and list aggregates fall back to sorting after this many groups; the default is only 128.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     # Iterative and streaming jobs cycle through more generated classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building large plans.

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,7 @@ class DailySessionTable:
 
         Several days share one job to keep the cluster busy; a stop loses at most that one job.
         """
-        logged = sorted(row.day for row in search_log.select("day").dropna().distinct().collect())
-        pending = [day for day in logged if not self.table.has(Load(day.isoformat()))]
+        pending = _new_days(self.table, search_log.dropna(subset="day"))
         for first in range(0, len(pending), days_per_commit):
             self.rebuild(search_log, pending[first : first + days_per_commit])
         if not self.table.exists:
@@ -45,9 +46,8 @@ class DailySessionTable:
     def rebuild(self, search_log: DataFrame, days: Sequence[date]) -> None:
         """Replace these days, finished or not, and touch no other."""
         with scratch_scope():
-            searches = project_searches(search_log.where(F.col("day").isin(*days)))
-            sessions = sessionize(searches, ("searchDay", *CONTEXT))
-            self.table.replace_partitions(sessions, days, *(Load(day.isoformat()) for day in days))
+            sessions = sessionize(project_searches(_on_days(search_log, days)), ("searchDay", *CONTEXT))
+            self.table.replace_partitions(sessions, days, *map(_load_of, days))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -68,28 +68,55 @@ class SessionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, self.PARTITION)
 
-    def merge(self, search_log: DataFrame, load: Load) -> None:
-        """Take in new rows of the search log, unless this load has been merged already."""
-        if self.table.has(load):
+    def catch_up(self, search_log: DataFrame, load_starts: Sequence[date] = ()) -> None:
+        """Merge the days of the log that are new, beginning another load on each of ``load_starts``."""
+        starts = sorted(load_starts)
+        for _, group in groupby(_new_days(self.table, search_log), lambda day: bisect_right(starts, day or date.min)):
+            days = list(group)
+            self.merge(_on_days(search_log, days), *map(_load_of, days))
+        if not self.table.exists:
+            self.merge(_on_days(search_log, []))
+
+    def merge(self, search_log: DataFrame, *loads: Load) -> None:
+        """Take in the new rows of the search log that these loads bring, unless that has been done already."""
+        merged = [load for load in loads if self.table.has(load)]
+        if merged and len(merged) < len(loads):
+            raise ValueError(f"these rows include loads that are in the table already: {merged}")
+        if merged:
             return
         searches = project_searches(search_log).withColumn(self.PARTITION, month_number(stay_date("checkIn")))
         searches = filter_tracked(searches).select(*self.KEYS, *PAGE_ORDER, "searchTime")
         with scratch_scope():
             if self.table.exists:
-                self._revise(searches, load)
+                self._revise(searches, loads)
             else:
-                self.table.overwrite(self._sessions(searches), load)
+                self.table.overwrite(self._sessions(searches), *loads)
 
     def read(self) -> DataFrame:
         return flatten_session_hotels(self.table.read().drop(self.PARTITION, "contextId"))
 
-    def _revise(self, searches: DataFrame, load: Load) -> None:
+    def _revise(self, searches: DataFrame, loads: Sequence[Load]) -> None:
         touched = materialize(searches.select(context_id(), self.PARTITION).distinct())
         months = self.table.partitions_of(touched)
         stored = self.table.read(months)
         old_pages = materialize(stored.join(touched, "contextId", "semi").select(*self.KEYS, F.inline("pages")))
         revised = self._sessions(searches.unionByName(old_pages))
-        self.table.replace_partitions(revised, months, load, kept=stored.join(touched, "contextId", "anti"))
+        self.table.replace_partitions(revised, months, *loads, kept=stored.join(touched, "contextId", "anti"))
 
     def _sessions(self, searches: DataFrame) -> DataFrame:
         return collect_sessions(searches, self.KEYS).select("*", context_id())
+
+
+def _load_of(day: date | None) -> Load:
+    return Load(f"day={day}")
+
+
+def _new_days(table: VersionedTable, search_log: DataFrame) -> list[date | None]:
+    """The load days that the table has not taken in, oldest first. Undated rows count as the oldest day."""
+    days = [row.day for row in search_log.select("day").distinct().collect()]
+    return sorted((day for day in days if not table.has(_load_of(day))), key=lambda day: day or date.min)
+
+
+def _on_days(search_log: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    listed = F.col("day").isin([day for day in days if day is not None])
+    return search_log.where(listed | F.isnull("day") if None in days else listed)

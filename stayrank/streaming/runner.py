@@ -35,9 +35,9 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
 
 
 def replay(spark: SparkSession, path: str, schema: StructType, batches: int, staging_dir: str) -> DataFrame:
-    """Stream a stored table in about ``batches`` parts, to build a job's tables from history.
+    """Stream a stored table in up to ``batches`` parts, to build a job's tables from history.
 
-    A table with too few files for that is first split, once, into ``staging_dir``.
+    A batch is made of whole files, so a table that is one file is first split, once, into ``staging_dir``.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
@@ -47,7 +47,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, batches: int, sta
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
 
     staged = PublishedFolder(spark, staging_dir)
-    folder = staged.current() or (path if len(table.inputFiles()) > batches else staged.publish(split))
+    folder = staged.current() or (path if len(table.inputFiles()) > 1 else staged.publish(split))
     files = len(spark.read.schema(schema).parquet(folder).inputFiles())
     return read_stream(spark, folder, schema, math.ceil(files / batches))
 

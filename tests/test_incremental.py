@@ -74,6 +74,14 @@ def test_interrupted_and_repeated_loads_count_once(spark, awkward_dir, search_lo
     assert_matches_sql(SessionStore(spark, str(tmp_path)).read(), awkward_dir, sessions_sql.MERGE_NEW_SEARCH_PAGES)
 
 
+def test_catching_up_takes_each_day_once_wherever_loads_are_cut(spark, awkward_dir, search_log, tmp_path):
+    SessionStore(spark, str(tmp_path)).catch_up(search_log.where(F.col("day") >= date(2024, 3, 20)))
+    store = SessionStore(spark, str(tmp_path))
+    store.catch_up(search_log, [date(2024, 3, 10), date(2024, 3, 26)])
+    store.catch_up(search_log)
+    assert_matches_sql(store.read(), awkward_dir, sessions_sql.MERGE_NEW_SEARCH_PAGES)
+
+
 def test_old_and_repeated_booking_updates_never_win(spark, awkward_dir, tmp_path):
     bookings, updates = (read_table(spark, awkward_dir, name) for name in ("bookings", "booking_updates"))
     is_odd = F.col("update_id") % 2 == 1

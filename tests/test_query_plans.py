@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stayrank.plans.registry import all_jobs
 from stayrank.plans.settings import CITY
@@ -36,6 +37,19 @@ def untruncated_plans(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The DataFrames that are written during a test, which includes a job's intermediate tables."""
+    frames, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        frames.append(frame)
+        open_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return frames
+
+
 @pytest.fixture(scope="module")
 def partitioned_dir(spark, awkward_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("partitioned"))
@@ -49,10 +63,11 @@ def scan_detail(plan, name):
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
-def test_shuffles_are_few_and_no_row_leaves_the_jvm(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert count_shuffles(result) == SHUFFLES[name]
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", physical_plan(result))
+def test_shuffles_are_few_and_no_row_leaves_the_jvm(spark, sample_dir, written, name):
+    steps = [JOBS[name](spark, sample_dir), *written]
+    assert sum(map(count_shuffles, steps)) == SHUFFLES[name]
+    for step in steps:
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", physical_plan(step))
 
 
 @pytest.mark.parametrize(
