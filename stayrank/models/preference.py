@@ -18,6 +18,7 @@ from stayrank.operators.evaluation import is_engaged
 from stayrank.operators.outcomes import BOOKED, IGNORED, VIEWED
 from stayrank.operators.sessions import SESSION_KEY
 from stayrank.operators.skew import join_summary
+from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
 OUTCOMES = (IGNORED, VIEWED, BOOKED)
@@ -103,7 +104,8 @@ def _crowded_loads(entrants: DataFrame, hotels: DataFrame) -> DataFrame:
     weakest, strongest = hotels.agg(F.min("strength"), F.max("strength")).first()
     first = math.floor(math.log(QUADRATURE_ERROR / strongest) / QUADRATURE_STEP)
     last = math.ceil(math.log(-math.log(QUADRATURE_ERROR) / weakest) / QUADRATURE_STEP)
-    at_nodes = entrants.join(hotels, "vhid").withColumn("node", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    spread = entrants.repartition(shuffle_partitions(hotels.sparkSession), "vhid").join(hotels, "vhid")
+    at_nodes = spread.withColumn("node", F.explode(F.sequence(F.lit(first), F.lit(last))))
     t = F.exp(F.col("node") * QUADRATURE_STEP)
     factor = F.exp(-F.col("strength") * t)
     per_outcome = [F.sum(F.when(F.col("outcome") == outcome, factor).otherwise(0.0)) for outcome in OUTCOMES]
