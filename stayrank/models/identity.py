@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import ascii_lower, is_present, stack
+from stayrank.operators.components import connected_components
 from stayrank.operators.skew import join_summary
-from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize
 
-send_with_tasks(__name__)
-
 # Identifiers of different kinds must never be equal, so each kind gets a one-letter prefix.
 DEVICE, ACCOUNT, EMAIL = "d", "a", "e"
 
@@ -43,48 +36,3 @@ def visitor_identity_groups(*logs: DataFrame) -> DataFrame:
         F.count_if("is_account").alias("n_accounts"),
     )
     return join_summary(members.dropna(), groups, ["component"]).drop("component", "is_account")
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label every ``node`` of the text columns ``left`` and ``right`` with one ``component`` member.
-
-    Each pass merges every node into the lowest ranking node that it is seen to be connected to, under a fresh
-    pseudo-random ranking, and keeps only the links between different merged nodes. The graph shrinks by a
-    constant factor per pass in expectation, even along chains (Bögeholz, Brand and Todor, 2020). A hub's
-    links stay spread over many tasks.
-    """
-    links, merges = materialize(links), []
-    while not merges or not links.isEmpty():
-        # Sorting within tasks puts neighbouring links into the same batch, so more of them are seen together.
-        seen = links.sortWithinPartitions("left").mapInPandas(
-            partial(_lowest_connected, seed=len(merges)), "node string, component string, rank long"
-        )
-        merged = materialize(seen.groupBy("node").agg(F.min_by("component", "rank").alias("component")))
-        merges.append(merged)
-        ends = links.join(merged.toDF("left", "one"), "left").join(merged.toDF("right", "other"), "right")
-        between = ends.where(F.col("one") != F.col("other"))
-        links = between.select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-        links = materialize(links.distinct())
-    return reduce(_follow, reversed(merges))
-
-
-def _follow(later: DataFrame, sooner: DataFrame) -> DataFrame:
-    """Apply the later passes to the result of the pass before them."""
-    joined = sooner.join(later.toDF("component", "final"), "component", "left")
-    return joined.select("node", F.coalesce("final", "component").alias("component"))
-
-
-def _lowest_connected(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Within each batch of links, find for every node the lowest ranking node it is connected to."""
-    for links in batches:
-        ends, nodes = pd.factorize(np.concatenate([links["left"], links["right"]]))
-        ranks = pd.util.hash_array(nodes, hash_key=f"{seed:016d}").view(np.int64)
-        order = np.argsort(ranks)
-        nodes, ranks = nodes[order], ranks[order]
-        left, right = np.argsort(order)[ends].reshape(2, len(links))
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root], "rank": ranks[root]})

@@ -28,6 +28,9 @@ MAX_HOT_KEYS_PER_PARTITION = 2
 # Keys are counted on a sample in which a key at that threshold shows up about this often.
 SIGHTINGS_AT_THRESHOLD = 100
 
+# Tables of a few numbers or short keys per row are broadcast up to this length, some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
 COPIES, COPY = "_copies", "_copy"
 COPIES_PER_CHUNK = 10_000
 
@@ -109,6 +112,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return ordinary.unionByName(HotLane().join(rows.where(is_hot), summary.where(is_hot), keys, how))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is short. A longer one is joined by a shuffle."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def find_hot_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column | None:
     """A test for the keys that would fill much of a shuffle partition alone, or None if no key would.
 

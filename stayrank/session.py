@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Mapping
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -36,3 +37,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def send_with_tasks(module_name: str) -> None:
     """Have a module's functions travel inside the tasks that run them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, together with its class if that travels with the tasks."""
+    return spark.sparkContext.broadcast(_WithItsClass(value))
+
+
+class _WithItsClass:
+    """Unpickles as the wrapped value. Broadcasts use plain pickling, which would only name the value's class."""
+
+    def __init__(self, value: object):
+        self.value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)

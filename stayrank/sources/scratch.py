@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from stayrank.sources.folders import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,11 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder that is removed when the enclosing scope, or else the application, ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark), label)
-    scope = _open_scope.get()
-    if scope is not None:
-        scope.append(folder)
-    return folder.path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -58,6 +56,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     read only the columns they need and Spark broadcasts it only if it is in fact small.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = _new_folder(spark, "step")
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        _table_folders.pop(table).release()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next round of a loop, then remove the table of the round before."""
+    successor = materialize(rows)
+    release(table)
+    return successor
+
+
+def _new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    scope = _open_scope.get()
+    if scope is not None:
+        scope.append(folder)
+    return folder

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from stayrank.models import similarity
 from stayrank.models.browse_rank import hotel_browse_rank
-from stayrank.models.identity import connected_components
+from stayrank.models.identity import visitor_identity_groups
 from stayrank.models.preference import fit_preference_strength
+from stayrank.operators.components import connected_components
 from stayrank.plans import learning_sql
 from stayrank.plans.inputs import Inputs
 from tests import awkward_tables
@@ -64,6 +65,14 @@ def test_components_span_long_chains_and_hubs_across_batches(spark):
     hub = spark.range(2000).selectExpr("'hub'", "CONCAT('spoke', id)")
     lone = spark.sql("SELECT 'lone', 'lone'")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        components = connected_components(chain.union(hub).union(lone).repartition(8, "right"))
+        components = connected_components(chain.union(hub).union(lone).repartition(8, "right"), links_per_block=50)
         sizes = components.groupBy("component").agg(F.count("*").alias("size"))
         assert sorted(column(sizes, "size")) == [1, 2001, 3001]
+
+
+def test_ids_that_differ_only_after_a_nul_stay_apart(spark):
+    # Made-up ids. Only the last two share an account.
+    rows = [("x\0a", None), ("x\0b", None), ("d1", "u\0a"), ("d2", "u\0b"), ("d3", "u\0b")]
+    log = spark.createDataFrame([(*row, None) for row in rows], "trackingId string, userId string, email string")
+    groups = {row.trackingId: row.group_id for row in visitor_identity_groups(log).collect()}
+    assert groups == {"x\0a": "x\0a", "x\0b": "x\0b", "d1": "d1", "d2": "d2", "d3": "d2"}
