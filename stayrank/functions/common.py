@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 from string import ascii_lowercase, ascii_uppercase
@@ -27,6 +27,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), body)[0]
+
+
 def is_present(text: ColumnLike) -> Column:
     """Keeps identifiers that name someone: neither null nor empty."""
     return as_column(text) != ""
