@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrank.llm import byte_pairs, host_rules, packing, pieces, quality, text_statistics
+from stayrank.llm import byte_pairs, extraction, host_rules, near_duplicates, packing, pieces, quality, text_statistics
 from stayrank.sources.catalog import table_path
 
 SCORE_THRESHOLD = 0.3
@@ -40,6 +40,12 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, quality.quality_score(docs, train_quality_model(spark, data_dir)), QUALITY_HOLD_OUT)
 
 
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = extraction.extract_main_text(read(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's structure counts, the rules it breaks and its verdict, with its source as its host."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
@@ -48,6 +54,11 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *text_statistics.STATISTICS, "base_failed", "kept", *details)
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicates.find_near_duplicates(read(spark, data_dir, "documents"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
