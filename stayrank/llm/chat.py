@@ -10,12 +10,13 @@ document becomes a placeholder, whose reference and expanded number of tokens ar
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import ColumnLike, as_column
+from stayrank.functions.common import ColumnLike, as_column, let
 
 PART_FIELDS = {
     "type": "string",
@@ -89,7 +90,8 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` as one row per conversation.
 
     The result has ``conv_id``, ``segment``, the ``formatted`` text, the ``loss_spans`` that hold what the assistant
-    says, the ``attachments`` in order and their ``attachment_tokens``. Positions count code points from 0.
+    says, the ``attachments`` in order and their ``attachment_tokens``. Positions count code points from 0, and a
+    loss span also has its place in UTF-8 bytes.
 
     A formatted text is one value, so it has to fit into a row. Where conversations may be endless, set
     ``segment_turns``: each range of that many turn numbers then becomes a row of its own, in any task.
@@ -109,12 +111,15 @@ def format_conversations(
     start, end = _by_role(0, other_start), _by_role(1, F.lit(OTHER_TURN_END))
     conversation = Window.partitionBy("conv_id", "segment")
     in_order = conversation.orderBy(F.asc_nulls_last("turn"), "role", "body", "attachments")
-    length = F.length(start) + F.length("body") + F.length(end)
-    ends_at = len(BEGIN) + F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = turns.withColumn("body_at", ends_at - F.length(end) - F.length("body"))
 
-    body_at = F.col("body_at")
-    span = F.struct(body_at.alias("start"), F.length("body").alias("length"))
+    def body_start(size: Callable[[ColumnLike], Column]) -> Column:
+        whole_turn = size(start) + size("body") + size(end)
+        earlier = F.sum(whole_turn).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        return len(BEGIN) + F.coalesce(earlier, F.lit(0)) + size(start)
+
+    placed = turns.withColumns({"body_at": body_start(F.length), "byte_start": body_start(F.octet_length)})
+    body_at, in_bytes = F.col("body_at"), ["byte_start", F.octet_length("body").alias("byte_length")]
+    span = F.struct(body_at.alias("start"), F.length("body").alias("length"), *in_bytes)
     moved = F.transform("attachments", lambda found: found.withField("start", found["start"] + body_at))
     conversations = placed.groupBy("conv_id", "segment").agg(
         F.concat(F.lit(BEGIN), F.array_join(_in_order(F.concat(start, "body", end)), "")).alias("formatted"),
@@ -144,10 +149,12 @@ def parse_turns(formatted: ColumnLike) -> Column:
 def loss_text(formatted: ColumnLike, spans: ColumnLike) -> Column:
     """All text under the loss mask, unescaped and with nothing in between."""
 
-    def under(span: Column) -> Column:
-        return unescape(F.substring(formatted, (span["start"] + 1).cast("int"), span["length"]))
+    # Finding a code point means reading up to it, which would be quadratic in a long conversation.
+    def under(encoded: Column, span: Column) -> Column:
+        return unescape(F.substring(encoded, (span["byte_start"] + 1).cast("int"), span["byte_length"]).cast("string"))
 
-    return F.array_join(F.transform(spans, under), "")
+    encoded = as_column(formatted).cast("binary")
+    return F.array_join(let(encoded, lambda encoded: F.transform(spans, lambda span: under(encoded, span))), "")
 
 
 def escape(text: ColumnLike) -> Column:

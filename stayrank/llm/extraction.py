@@ -88,7 +88,8 @@ def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Wrappers of one shape are added first, so the result does not depend on how the pages were partitioned."""
     for key, group in groupby(_rows(batches, "wrapper"), itemgetter("host", "group")):
-        by_shape = (_merge(Slot.from_json(row["wrapper"]) for row in rows) for _, rows in groupby(group, itemgetter("shape")))
+        shapes = groupby(group, itemgetter("shape"))
+        by_shape = (_merge(Slot.from_json(row["wrapper"]) for row in rows) for _, rows in shapes)
         yield _as_batch({key: _merge(by_shape)})
 
 

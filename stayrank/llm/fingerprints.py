@@ -46,7 +46,8 @@ def sketch(text: ColumnLike, k: int = SKETCH_SIZE, shingle_words: int = SHINGLE_
             return F.shiftrightunsigned(F.xxhash64(*shingle), 64 - HASH_BITS)
 
         def add_part(so_far: Column, first: Column) -> Column:
-            return merge(so_far, F.transform(F.sequence(first, F.least(first + SHINGLES_PER_PART - 1, last)), hash_at), k)
+            starts = F.sequence(first, F.least(first + SHINGLES_PER_PART - 1, last))
+            return merge(so_far, F.transform(starts, hash_at), k)
 
         parts, empty = F.sequence(F.lit(0), last, F.lit(SHINGLES_PER_PART)), F.array().cast("array<long>")
         return F.when(F.size(words) > 0, F.aggregate(parts, empty, add_part)).otherwise(empty)

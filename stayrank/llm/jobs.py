@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayrank.llm import byte_pairs, extraction, host_rules, near_duplicates, packing, pieces, quality, text_statistics
+from stayrank.llm import (
+    byte_pairs,
+    extraction,
+    host_rules,
+    licences,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    text_statistics,
+    toxicity,
+)
 from stayrank.sources.catalog import table_path
 
 SCORE_THRESHOLD = 0.3
@@ -24,8 +35,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def is_held_out(folds: int, fold: int) -> Column:
-    """Whether the checksum of a row's ``doc_id`` puts it into the given fold."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    """Whether the checksum of a row's ``doc_id`` puts it into the given fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def train_quality_model(spark: SparkSession, data_dir: str) -> quality.FactorisationMachine:
@@ -40,6 +51,20 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, quality.quality_score(docs, train_quality_model(spark, data_dir)), QUALITY_HOLD_OUT)
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out from training."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out(*TOXICITY_HOLD_OUT)))
+    return _predictions(docs, toxicity.toxicity_score(docs, model), TOXICITY_HOLD_OUT)
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence, with the paragraphs that state it."""
+    docs = read(spark, data_dir, "documents")
+    scanned = licences.scan_licences(docs, licences.fit_licence_model(docs))
+    return scanned.select("doc_id", "licence", "families", "notices")
+
+
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     pages = extraction.extract_main_text(read(spark, data_dir, "pages"))

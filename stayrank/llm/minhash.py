@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -78,8 +77,8 @@ class MinHash:
         word_hashes = hash_strings(words.vocabulary)
         shingles, bounds = self._shingle_sets(words)
         minima = self._minima(_hash_shingles(shingles, word_hashes).astype(np.uint32), bounds)
-        spelled = word_hashes[words.ids]
-        digests = [hashlib.blake2b(spelled[start:end], digest_size=16).digest() for start, end in pairwise(words.bounds)]
+        spelled = np.split(word_hashes[words.ids], words.bounds[1:-1])
+        digests = [hashlib.blake2b(text, digest_size=16).digest() for text in spelled]
         bands = self._bands(minima).view(np.int64)
         columns = {
             "n_shingles": np.diff(bounds),

@@ -47,7 +47,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) ->
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where(F.col("doc_id").isNotNull())
     sketched = texts.select("doc_id", "version", map_texts(minhash.sketch, "text", SKETCH_SCHEMA).alias("sketch"))
-    sketches = materialize(sketched.select(F.monotonically_increasing_id().alias("row"), "doc_id", "version", "sketch.*"))
+    row = F.monotonically_increasing_id().alias("row")
+    sketches = materialize(sketched.select(row, "doc_id", "version", "sketch.*"))
 
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
@@ -138,8 +139,8 @@ def _unsettled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
 
 def _tiles_between_components(crowd: DataFrame) -> DataFrame:
     """Tiles that cover every pair of a neighbourhood except the pairs inside its largest component."""
-    sizes = crowd.groupBy("home", "component").count()
-    largest = materialize(sizes.groupBy("home").agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
+    sizes = crowd.groupBy("home", "component").count().groupBy("home")
+    largest = materialize(sizes.agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
     crowd = crowd.join(broadcast_if_small(largest), "home")
     is_outer, outer, inner = F.col("component") != F.col("largest"), F.col("outer"), F.col("inner")
     counts = crowd.groupBy("home").agg(_blocks_for(is_outer).alias("outer"), _blocks_for(~is_outer).alias("inner"))

@@ -22,7 +22,7 @@ from stayrank.sources.scratch import materialize
 
 send_with_tasks(__name__)
 
-ITEMS_PER_BLOCK = 25_000
+ITEMS_PER_BLOCK = 4_096
 FAN_IN = 16
 NEARLY_FULL = 0.995
 

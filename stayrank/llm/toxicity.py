@@ -2,12 +2,14 @@
 
 A word enters as its own embedding next to the element-wise maximum of the embeddings of its character n-grams,
 so unseen inflections and spellings still resemble the words they come from. Labels belong to whole documents,
-so training follows the gradient through each document's worst window.
+so training follows the gradient through each document's worst window. One coordinate of every embedding is
+counted from the labelled texts instead of learnt, which lets a few dozen toxic examples suffice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +23,23 @@ from stayrank.session import send_with_tasks, share
 
 send_with_tasks(__name__)
 
-WINDOW_WORDS, WINDOW_STRIDE = 64, 48
+WINDOW_WORDS, WINDOW_STRIDE = 128, 96
 WINDOWS_PER_PASS = 512
 GRAM_SIZES = (3, 4, 5)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Words and n-grams are hashed into this many slots each, and the commonest slots get an embedding.
-SLOTS, MAX_EMBEDDINGS, MIN_TEXTS = 1 << 22, 1 << 17, 2
+SLOTS, MAX_EMBEDDINGS, MIN_SIGHTINGS = 1 << 22, 1 << 17, 2
 EMBEDDING_SIZE, HIDDEN_SIZE = 4, 8
 
-EPOCHS, BATCH_ROWS, STEP_RANGE = 2, 32, (120, 400)
+STEPS, BATCH_ROWS = 200, 32
 NETWORK_RATE, EMBEDDING_RATE = 0.02, 1.0
 
 # A slot's evidence starts from this many sightings under each label.
-SMOOTHING = 2.0
+SMOOTHING = 0.7
+
+# The log likelihood ratio that some of many thousand harmless slots reach by chance, and its uncertainty.
+SURPRISE_BY_CHANCE, SURPRISE_SPREAD = 9.0, 2.0
 
 
 @dataclass(frozen=True)
@@ -59,26 +64,49 @@ class Windows:
         return cls(entries, bounds_of(per_text), _slots(hash_strings(words.vocabulary)), *_grams(words.vocabulary))
 
 
+class Sightings(NamedTuple):
+    """How often each of some slots is among the different words of the texts with a label."""
+
+    labels: np.ndarray
+    slots: np.ndarray
+    counts: np.ndarray
+
+
 @dataclass
 class Embedding:
-    """The row of ``vectors`` for each slot. Slots that training saw too rarely share row 0, which stays zero."""
+    """The row of ``vectors`` for each slot. Slots that training saw too rarely share row 0, which stays zero.
+
+    The first coordinate is not learnt by descent but counted: it is the evidence in a row's ``sightings`` by label.
+    """
 
     rows: np.ndarray
+    sightings: np.ndarray
     vectors: np.ndarray
 
     @classmethod
     def initial(cls, sightings: np.ndarray, random: np.random.Generator) -> Embedding:
-        """Start the first coordinate at the smoothed log ratio of a slot's sightings under the two labels."""
+        """Give rows to the slots that were seen most often, given the sightings by label and slot."""
         totals = sightings.sum(axis=0)
-        slots = np.flatnonzero(totals >= MIN_TEXTS)
+        slots = np.flatnonzero(totals >= MIN_SIGHTINGS)
         slots = slots[np.argsort(-totals[slots], kind="stable")[:MAX_EMBEDDINGS]]
         rows = np.zeros(SLOTS, np.int32)
         rows[slots] = 1 + np.arange(len(slots))
-        by_label = sightings.sum(axis=1, keepdims=True) + 1
-        clean, toxic = sightings[:, slots] * (by_label.min() / by_label) + SMOOTHING
-        vectors = random.normal(0, 0.01, (1 + len(slots), EMBEDDING_SIZE)).astype(np.float32)
-        vectors[0], vectors[1:, 0] = 0, np.log(toxic / clean)
-        return cls(rows, vectors)
+        vectors = random.normal(0, 0.01, (len(slots), EMBEDDING_SIZE)).astype(np.float32)
+        return cls(rows, np.pad(sightings[:, slots], ((0, 0), (1, 0))), np.pad(vectors, ((1, 0), (0, 0))))
+
+    def weigh_evidence(self, left_out: Sightings | None = None) -> None:
+        """Set each row's evidence: its log ratio of toxic to clean sightings, as far as chance cannot explain it."""
+        sightings, rows = self.sightings.copy(), np.arange(1, len(self.vectors))
+        all_clean, all_toxic = sightings.sum(axis=1) + 1
+        if left_out is not None:
+            places = left_out.labels * len(self.vectors) + self.rows[left_out.slots]
+            np.subtract.at(sightings.ravel(), places, left_out.counts)
+            rows = rows[(sightings != self.sightings).any(axis=0)[1:]]
+        seen = sightings[:, rows]
+        by_chance = np.outer([all_clean, all_toxic], seen.sum(axis=0)) / (all_clean + all_toxic)
+        surprise = (seen * np.log((seen + 1e-6) / (by_chance + 1e-6))).sum(axis=0)
+        log_ratio = np.log((seen[1] + SMOOTHING) / (seen[0] * all_toxic / all_clean + SMOOTHING))
+        self.vectors[rows, 0] = sigmoid((surprise - SURPRISE_BY_CHANCE) / SURPRISE_SPREAD) * np.maximum(log_ratio, 0)
 
     def descend(self, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
         np.subtract.at(self.vectors, self.rows[slots], rate * gradients)
@@ -95,13 +123,12 @@ class ToxicityModel:
     network: AttentiveGru | None = None
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        logits = np.full(len(texts), self.prior_logit)
-        if self.network is not None:
-            windows = Windows.of(_split(texts))
-            filled = np.diff(windows.bounds) > 0
-            logits[:] = -np.inf
-            logits[filled] = np.maximum.reduceat(self.window_logits(windows), windows.bounds[:-1][filled])
-        return pa.array(sigmoid(logits + self.prior_logit * (self.network is not None)))
+        if self.network is None:
+            return pa.array(sigmoid(np.full(len(texts), self.prior_logit)))
+        windows, worst = Windows.of(_split(texts)), np.full(len(texts), -np.inf)
+        filled = np.diff(windows.bounds) > 0
+        worst[filled] = np.maximum.reduceat(self.window_logits(windows), windows.bounds[:-1][filled])
+        return pa.array(sigmoid(worst + self.prior_logit))
 
     def window_logits(self, windows: Windows) -> np.ndarray:
         table, logits = self.embed(windows), np.empty(windows.entries.shape[1])
@@ -144,52 +171,72 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 def train(sample: TrainingSample) -> ToxicityModel:
     """Fit the model on batches with both labels in equal numbers. Scoring adds the true prior odds back."""
+    sample = sample.without_copies()
     if not sample.has_both_labels:
         return ToxicityModel(sample.prior_logit)
     random = np.random.default_rng(0)
     embeddings = [Embedding.initial(sightings, random) for sightings in _count_sightings(sample)]
-    model = ToxicityModel(sample.prior_logit, *embeddings, AttentiveGru.initial(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random))
-    optimizer = Adam(model.network.parameters)
-    n_steps = int(np.clip(EPOCHS * len(sample.labels) / BATCH_ROWS, *STEP_RANGE))
-    for step in range(n_steps):
-        batch = sample.balanced_batch(random, BATCH_ROWS)
-        _learn_from(model, optimizer, sample.texts.take(batch), sample.labels[batch], 1 - step / n_steps)
+    network = AttentiveGru.initial(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random)
+    model, optimizer = ToxicityModel(sample.prior_logit, *embeddings, network), Adam(network.parameters)
+    # A small sample is gone through many times, and embeddings that learnt at full speed would memorise it.
+    embedding_rate = EMBEDDING_RATE * min(len(sample.labels) / (STEPS * BATCH_ROWS), 1)
+    batch_rows = int(np.clip(np.bincount(sample.labels).min() // 2, 2, BATCH_ROWS))
+    for pace in np.linspace(1, 0, STEPS, endpoint=False).tolist():
+        batch = np.unique(sample.balanced_batch(random, batch_rows))
+        rates = NETWORK_RATE * pace, embedding_rate * pace
+        _learn_from(model, optimizer, sample.texts.take(batch), sample.labels[batch], *rates)
+    for embedding in embeddings:
+        embedding.weigh_evidence()
     return model
 
 
-def _learn_from(model: ToxicityModel, optimizer: Adam, texts: pa.Array, labels: np.ndarray, pace: float) -> None:
-    windows = Windows.of(_split(texts))
+def _learn_from(
+    model: ToxicityModel, optimizer: Adam, texts: pa.Array, labels: np.ndarray, rate: float, embedding_rate: float
+) -> None:
+    """Take one step. The texts' own sightings are left out of the evidence, as they will be for unseen texts."""
+    words = _split(texts)
+    windows = Windows.of(words)
     per_text = np.diff(windows.bounds)
     if not per_text.any():
         return
+    for embedding, own in zip((model.words, model.grams), _sightings(words, windows, labels), strict=True):
+        embedding.weigh_evidence(left_out=own)
     by_text_and_logit = np.lexsort([model.window_logits(windows), np.repeat(np.arange(len(texts)), per_text)])
     worst = windows.entries[:, by_text_and_logit[windows.bounds[1:][per_text > 0] - 1]]
     table = model.embed(windows)
     gradients, by_input = model.network.gradients(*_look_up(table, worst), labels[per_text > 0])
-    optimizer.step(gradients, NETWORK_RATE * pace)
+    optimizer.step(gradients, rate)
 
     entries = worst[worst >= 0]
     by_word, by_letters = np.hsplit(by_input.transpose(0, 2, 1)[worst >= 0], 2)
-    model.words.descend(windows.word_slots[entries], by_word, EMBEDDING_RATE * pace)
+    model.words.descend(windows.word_slots[entries], by_word, embedding_rate)
     # A maximum passes its gradient to the n-gram that attains it.
     n_grams = np.diff(windows.gram_bounds)[entries]
     slots = windows.gram_slots[ranges(windows.gram_bounds[entries], n_grams)]
     attains = model.grams.vectors[model.grams.rows[slots]] == table[entries.repeat(n_grams), EMBEDDING_SIZE:]
-    model.grams.descend(slots, by_letters.repeat(n_grams, axis=0) * attains, EMBEDDING_RATE * pace)
+    model.grams.descend(slots, by_letters.repeat(n_grams, axis=0) * attains, embedding_rate)
 
 
 def _count_sightings(sample: TrainingSample) -> np.ndarray:
-    """For words and for n-grams, by label and slot: how often it is among the different words of a text."""
-    sightings = np.zeros((2, 2, SLOTS), np.int32)
-    for label in (0, 1):
-        texts = pc.unique(sample.texts.filter(sample.labels == label))
-        for block in blocks(texts, pc.binary_length(texts), BLOCK_BYTES):
-            words = _split(block).distinct()[0]
-            counts = np.bincount(words.ids, minlength=len(words.vocabulary)).astype(np.int32)
-            gram_slots, gram_bounds = _grams(words.vocabulary)
-            np.add.at(sightings[0, label], _slots(hash_strings(words.vocabulary)), counts)
-            np.add.at(sightings[1, label], gram_slots, counts.repeat(np.diff(gram_bounds)))
-    return sightings
+    """The sightings in the whole sample, for words and for n-grams, by label and slot."""
+    totals = np.zeros((2, 2, SLOTS), np.int32)
+    labelled = pa.record_batch({"text": sample.texts, "label": sample.labels})
+    for block in blocks(labelled, pc.binary_length(sample.texts), BLOCK_BYTES):
+        words = _split(block["text"])
+        for total, found in zip(totals, _sightings(words, Windows.of(words), block["label"].to_numpy()), strict=True):
+            np.add.at(total.ravel(), found.labels * SLOTS + found.slots, found.counts)
+    return totals
+
+
+def _sightings(words: Words, windows: Windows, labels: np.ndarray) -> tuple[Sightings, Sightings]:
+    """Those of the words and those of their n-grams."""
+    different = words.distinct()[0]
+    keys, counts = np.unique(2 * different.ids + labels[different.owners], return_counts=True)
+    (entries, labels), counts = np.divmod(keys, 2), counts.astype(np.int32)
+    n_grams = np.diff(windows.gram_bounds)[entries]
+    gram_slots = windows.gram_slots[ranges(windows.gram_bounds[entries], n_grams)]
+    of_grams = Sightings(labels.repeat(n_grams), gram_slots, counts.repeat(n_grams))
+    return Sightings(labels, windows.word_slots[entries], counts), of_grams
 
 
 def _split(texts: pa.Array) -> Words:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import stack
-from stayrank.llm.words import whole_text
+from stayrank.llm.words import first_appearances, whole_text
 from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize, scratch_scope
 
@@ -33,6 +33,11 @@ class TrainingSample:
     def has_both_labels(self) -> bool:
         return 0 < self.labels.sum() < len(self.labels)
 
+    def without_copies(self) -> TrainingSample:
+        """The first row of each text."""
+        is_first = first_appearances(self.texts.dictionary_encode().indices.to_numpy())
+        return TrainingSample(self.texts.filter(is_first), self.labels[is_first], self.prior_logit)
+
     def balanced_batch(self, random: np.random.Generator, size: int) -> np.ndarray:
         """Random row numbers, half of them with each label."""
         return np.concatenate([random.choice(np.flatnonzero(self.labels == label), size // 2) for label in (0, 1)])
