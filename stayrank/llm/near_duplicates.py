@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.llm.minhash import SKETCH_SCHEMA, MinHash
+from stayrank.llm.shared_shingles import count_shared_shingles
 from stayrank.llm.words import map_texts
 from stayrank.operators.components import connected_components
 from stayrank.operators.skew import broadcast_if_small
 from stayrank.session import send_with_tasks
-from stayrank.sources.scratch import materialize, release
+from stayrank.sources.scratch import materialize, release, supersede
 
 send_with_tasks(__name__)
 
@@ -121,20 +122,13 @@ def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash:
 
 
 def _unsettled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members that other components of their neighbourhood share enough with to allow a link at all.
+    """The members whose component shares enough shingles with the others to allow them a link at all.
 
     This exact bound takes linear time, and dissolves the crowds that only have a common passage.
     """
-    hashes = map_texts(minhash.hashed_shingles, "text", "array<long>").alias("hashes")
-    sets = materialize(crowd.join(texts, "row").select("home", "row", "component", hashes))
-    held = sets.select("home", "row", "component", F.explode("hashes").alias("shingle"))
-    is_common = (F.min("component") != F.max("component")).alias("is_common")
-    common = materialize(held.groupBy("home", "shingle").agg(is_common).where("is_common"))
-    shared = held.join(common, ["home", "shingle"]).groupBy("home", "row").agg(F.count("*").alias("n_shared"))
+    shared = count_shared_shingles(crowd.select("row", "component", "n_shingles").distinct(), texts, minhash)
     enough = 100 * F.col("n_shared") >= minhash.threshold_percent * F.col("n_shingles")
-    unsettled = materialize(crowd.join(shared, ["home", "row"]).where(enough))
-    release(sets, common)
-    return unsettled
+    return supersede(shared, crowd.join(broadcast_if_small(shared), "component").where(enough))
 
 
 def _tiles_between_components(crowd: DataFrame) -> DataFrame:

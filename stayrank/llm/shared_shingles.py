@@ -1,0 +1,85 @@
+"""Counting, in linear time, how many of its shingles each group of documents shares with any other group.
+
+Groups are laid out side by side and read in blocks. What the groups of one block share is counted there and
+passed on once per block, so even a shingle that every document has makes no hot key. All other shingles are
+shuffled as packed slices of the range of hashes.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stayrank.functions.common import sum_or_zero
+from stayrank.llm.minhash import MinHash
+from stayrank.llm.words import blocks, whole_text
+from stayrank.session import send_with_tasks
+from stayrank.sources.scratch import materialize, supersede
+
+send_with_tasks(__name__)
+
+BLOCK_BYTES = 2 << 20
+SHINGLES_PER_SLICE = 1_000_000
+
+
+def count_shared_shingles(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """A stored table of each ``component`` that shares any shingle with another, and their number ``n_shared``.
+
+    ``members`` has a ``row``, its ``component`` and its ``n_shingles``, and ``texts`` has each row's ``text``.
+    """
+    n_slices = max(math.ceil(members.agg(sum_or_zero("n_shingles")).first()[0] / SHINGLES_PER_SLICE), 1)
+    kind = members.schema["component"].dataType.simpleString()
+    counts, slices = f"component {kind}, n_shared long", f"slice long, shingles array<long>, holders array<{kind}>"
+    docs = members.join(texts, "row").select("component", "row", whole_text("text").alias("text"))
+    side_by_side = docs.repartitionByRange("component", "row").sortWithinPartitions("component")
+    in_blocks = partial(_count_in_blocks, minhash=minhash, n_slices=n_slices)
+    found = materialize(side_by_side.mapInArrow(in_blocks, f"{counts}, {slices}"))
+    in_slices = found.dropna(subset="slice").groupBy("slice").applyInArrow(_count_in_slice, counts)
+    both = found.select("component", "n_shared").dropna().union(in_slices)
+    return supersede(found, both.groupBy("component").agg(F.sum("n_shared").alias("n_shared")))
+
+
+def _count_in_blocks(batches: Iterator[pa.RecordBatch], minhash: MinHash, n_slices: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch, pc.binary_length(batch["text"]), BLOCK_BYTES):
+            sets, components = minhash.hashed_shingles(block["text"]), block["component"]
+            held = _distinct(sets.flatten(), components.take(sets.value_parent_indices()))
+            # The first and the last component may go on in another block, where they would be counted again.
+            is_whole = pc.invert(pc.is_in(held["holders"], components.take([0, len(block) - 1])))
+            is_counted = pc.and_(is_whole, _is_shared(held))
+            # A null holder stands for all those that have been counted.
+            passed_on = _distinct(held["shingles"], pc.if_else(is_counted, None, held["holders"]))
+            results = [_count(held.filter(is_counted)), _pack(passed_on, n_slices)]
+            yield from pa.concat_tables(results, promote_options="default").combine_chunks().to_batches()
+
+
+def _count_in_slice(packed: pa.Table) -> pa.Table:
+    held = _distinct(pc.list_flatten(packed["shingles"]), pc.list_flatten(packed["holders"]))
+    return _count(held.filter(_is_shared(held)).drop_null())
+
+
+def _distinct(shingles: pa.Array, holders: pa.Array) -> pa.Table:
+    held = pa.table({"shingles": shingles, "holders": holders})
+    return held.group_by(held.column_names, use_threads=False).aggregate([])
+
+
+def _is_shared(held: pa.Table) -> np.ndarray:
+    numbers = held["shingles"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return np.bincount(numbers)[numbers] > 1
+
+
+def _count(held: pa.Table) -> pa.Table:
+    return pa.table(pc.value_counts(held["holders"]).flatten(), ["component", "n_shared"])
+
+
+def _pack(held: pa.Table, n_slices: int) -> pa.Table:
+    sliced = held.append_column("slice", pa.array(held["shingles"].to_numpy() % n_slices))
+    packed = sliced.group_by("slice", use_threads=False).aggregate([(name, "list") for name in held.column_names])
+    return packed.rename_columns(["slice", *held.column_names])

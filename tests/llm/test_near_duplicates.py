@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayrank.llm import jobs, jobs_sql, near_duplicates
+from stayrank.llm import jobs, jobs_sql, near_duplicates, shared_shingles
 from stayrank.llm.minhash import CHANCE_AGREEMENT, MinHash
 from stayrank.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tests.helpers import assert_rows, settings
-from tests.llm.corpus import VERY_LONG, by_id, documents, prose, sql_over
+from tests.llm.corpus import VERY_LONG, by_id, documents, prose, shingles_of, sql_over, table
 from tests.test_lost_executors import lose_executors
 
 
@@ -76,6 +76,18 @@ def test_crowds_are_cut_into_tiles_without_losing_a_link(spark, monkeypatch):
         assert_as_by_brute_force(documents(spark, texts))
 
 
+def test_shared_shingles_are_counted_once_wherever_blocks_and_slices_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(shared_shingles, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(shared_shingles, "SHINGLES_PER_SLICE", 500)
+    rows = [(row, min(row // 2, 30), f"{prose(row % 3, 20)} {prose(row % 47 + 3, 20)}", 36) for row in range(90)]
+    members = table(spark, rows, "row long, component long, text string, n_shingles long")
+    held = {(component, shingle) for _, component, text, _ in rows for shingle in shingles_of(text)}
+    holders = Counter(shingle for _, shingle in held)
+    expected = Counter(component for component, shingle in held if holders[shingle] > 1)
+    found = shared_shingles.count_shared_shingles(members.drop("text"), members.select("row", "text"), MinHash())
+    assert dict(found.collect()) == expected
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert_as_by_brute_force(odd_docs)
     kept = drop_near_duplicates(odd_docs)
