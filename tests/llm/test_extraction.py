@@ -76,7 +76,7 @@ def test_a_page_alone_is_judged_by_its_markup(markup, text):
     assert main_text(parse(markup), None) == text
 
 
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "li", "a href=", '"', "<!--", "&#", "9", " ", "script", "é"])))
+@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "li", "a href=", "<!--", "&#", "script", *'"9 é'])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text(parse("".join(pieces)), None)
     assert all(block and block == " ".join(block.split()) for block in text.splitlines())

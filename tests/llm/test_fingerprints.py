@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from stayrank.llm import fingerprints
 from stayrank.llm.fingerprints import SKETCH_SIZE, fingerprint_documents, sketch
