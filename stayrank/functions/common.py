@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 # JSON that keeps microseconds and is the same under any session settings, since fingerprints are stored.
-_CANONICAL_JSON = {
+CANONICAL_JSON = {
     "ignoreNullFields": "true",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -32,6 +32,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def count_below(ascending: Column, value: Column, max_size: int) -> Column:
+    """How many elements of a sorted array, of ``max_size`` at most, are less than the value. Found by bisection."""
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(max_size.bit_length()))]), F.lit(0), advance)
+
+
 def is_present(text: ColumnLike) -> Column:
     """Keeps identifiers that name someone: neither null nor empty."""
     return as_column(text) != ""
@@ -62,7 +71,7 @@ def fingerprint(*columns: ColumnLike) -> Column:
 
     Unlike Spark's own hashes it tells which field a null is in, and a null struct from a struct of nulls.
     """
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), _CANONICAL_JSON), 256), 1, 32))
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns), CANONICAL_JSON), 256), 1, 32))
 
 
 def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.common import is_present, sum_or_zero
 from stayrank.operators.sessions import VISITOR
-from stayrank.operators.skew import Lane, per_key
+from stayrank.operators.skew import Lane, join_summary, per_key
 from stayrank.operators.windows import earlier
 from stayrank.session import send_with_tasks, shuffle_partitions
-from stayrank.sources.scratch import materialize
+from stayrank.sources.scratch import materialize, supersede
 
 send_with_tasks(__name__)
 
@@ -50,7 +50,7 @@ def hotel_browse_rank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and the tolerance above 0")
     arrivals = materialize(_arrivals(views, max_gap))
-    hotels = materialize(_lay_out(arrivals, links_per_block))
+    hotels = _lay_out(arrivals, links_per_block)
     sources = hotels.select(F.col("vhid").alias("source"), "block", "n_moves_out")
     targets = hotels.select("vhid", F.col("block").alias("target_block"))
     share = (damping * F.col("n") / F.col("n_moves_out")).alias("share")
@@ -94,11 +94,12 @@ def _lay_out(arrivals: DataFrame, links_per_block: int) -> DataFrame:
         F.coalesce(F.max("city"), F.lit(0)).alias("city"),
         (F.count("n_out") + 1).alias("size"),
     )
+    hotels = materialize(hotels)
     cities = hotels.groupBy("city").agg(F.ceil(F.sum("size") / links_per_block).alias("pieces"))
     n_blocks = max(shuffle_partitions(arrivals.sparkSession), math.ceil(arrivals.count() / links_per_block))
     piece = F.pmod(F.xxhash64("vhid"), F.col("pieces"))
     block = F.pmod(F.hash("city", piece), n_blocks).alias("block")
-    return hotels.join(cities, "city").select("vhid", "n_moves_in", "n_moves_out", block)
+    return supersede(hotels, join_summary(hotels, cities, ["city"]).select("vhid", "n_moves_in", "n_moves_out", block))
 
 
 def _converge(hotels: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
@@ -108,7 +109,7 @@ def _converge(hotels: DataFrame, links: DataFrame, tolerance: float) -> DataFram
     too, so each pass starts from the mean that leaves the least flow pending (Anderson acceleration).
     """
     flow = hotels.select("block", "vhid", F.lit(0.0).alias("settled"), F.lit(1.0).alias("pending"))
-    recent = hotels.select("block", "vhid", F.array().cast(_STATES).alias("states"))
+    recent = materialize(hotels.select("block", "vhid", F.array().cast(_STATES).alias("states")))
     overlaps = np.empty((0, 0))
     for number in itertools.count(1):
         blocks = flow.groupBy("block").cogroup(links.groupBy("block"))
@@ -117,7 +118,7 @@ def _converge(hotels: DataFrame, links: DataFrame, tolerance: float) -> DataFram
         state = F.struct(F.sum("settled").alias("settled"), F.sum("pending").alias("pending"))
         states = F.slice(F.array_prepend(F.any_value("states", True), state), 1, depth)
         merged = moved.unionByName(recent, allowMissingColumns=True)
-        recent = materialize(merged.groupBy("block", "vhid").agg(states.alias("states")))
+        recent = supersede(recent, merged.groupBy("block", "vhid").agg(states.alias("states")))
 
         pending = F.col("states.pending")
         products = (F.sum(pending[0] * pending[age]) for age in range(depth))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.operators.evaluation import response_counts
-from stayrank.sources.scratch import materialize
+from stayrank.operators.skew import summary_join
+from stayrank.sources.scratch import materialize, release, supersede
 
 PRIOR = 0.5
 
@@ -19,12 +20,13 @@ def fit_position_bias(outcomes: DataFrame, iterations: int) -> DataFrame:
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
     cells = materialize(response_counts(outcomes, "position", "vhid").drop("n_booked"))
-    estimates = _improve(cells.withColumns({"examination": F.lit(PRIOR), "appeal": F.lit(PRIOR)}))
+    join_positions = summary_join(cells, ["position"])
+    estimates = materialize(_improve(cells.withColumns({"examination": F.lit(PRIOR), "appeal": F.lit(PRIOR)})))
     for _ in range(iterations - 1):
-        estimates = materialize(estimates)
         positions = estimates.select("position", F.col("estimate").alias("examination"))
         hotels = estimates.select("vhid", F.col("estimate").alias("appeal"))
-        estimates = _improve(cells.join(positions, "position").join(hotels, "vhid"))
+        estimates = supersede(estimates, _improve(join_positions(positions).join(hotels, "vhid")))
+    release(cells)
     return estimates.select(
         F.when(F.col("vhid").isNull(), "position").otherwise("hotel").alias("kind"),
         F.coalesce("vhid", F.col("position").cast("string")).alias("item"),

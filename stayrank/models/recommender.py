@@ -15,6 +15,7 @@ from stayrank.functions.clock import age_in_days
 from stayrank.functions.common import is_present
 from stayrank.functions.decay import Curve, PiecewiseDecay
 from stayrank.operators.ranking import number_rows, top_per_group
+from stayrank.operators.skew import join_summary
 from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
@@ -51,11 +52,11 @@ def recommend_hotels(contacts: DataFrame, k: int, day_weight: Curve = DAY_WEIGHT
     memberships = materialize(homes.select("vhid", F.explode(lists).alias("list")))
     listed = materialize(contacts.drop("vcid").join(memberships, "vhid"))
 
+    interests = _interests(listed, day_weight).repartition(shuffle_partitions(contacts.sparkSession), "userId")
+    wanted = materialize(interests).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_known") + k)))
+    # Every user asks for the head of the list of all hotels, so those places are hot keys by construction.
     candidates = (
-        _interests(listed, day_weight)
-        .repartition(shuffle_partitions(contacts.sparkSession), "userId")
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_known") + k)))
-        .join(materialize(_ranked_lists(listed)), ["list", "place"])
+        join_summary(wanted, materialize(_ranked_lists(listed)), ["list", "place"])
         .groupBy("userId", "vhid")
         .agg(F.max(F.col("interest") * F.col("share")).alias("score"))
         .join(contacts, ["userId", "vhid"], "anti")
@@ -68,7 +69,7 @@ def _ranked_lists(listed: DataFrame) -> DataFrame:
     """Each hotel's ``place`` and ``share`` in its lists, by distinct users."""
     demand = materialize(listed.groupBy("list", "vhid").agg(F.count_distinct("userId").alias("users")))
     totals = demand.groupBy("list").agg(F.sum("users").alias("total"))
-    ranked = number_rows(demand, ["list"], F.col("users"), "vhid").join(totals, "list")
+    ranked = number_rows(materialize(join_summary(demand, totals, ["list"])), ["list"], F.col("users"), "vhid")
     return ranked.select("list", "place", "vhid", (F.col("users") / F.col("total")).alias("share"))
 
 

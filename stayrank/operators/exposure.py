@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.common import is_present, ratio
 from stayrank.functions.search import is_first_page
+from stayrank.operators.skew import join_summary
 from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
@@ -69,8 +70,8 @@ def hotel_position_trend(pages: DataFrame) -> DataFrame:
     # One row per calendar day, so a hotel's window stays small.
     history = Window.partitionBy("vcid", "vhid").orderBy("search_date")
     return (
-        daily.where(F.col("vhid").isNotNull())
-        .join(city_pages, ["vcid", "search_date"])
+        join_summary(daily, city_pages, ["vcid", "search_date"])
+        .where(F.col("vhid").isNotNull())
         .select(
             "vcid",
             "vhid",

@@ -22,6 +22,7 @@ from stayrank.operators.windows import OrderedGroups, earlier, so_far
 
 CONTEXT = ("vcid", *REQUEST_FIELDS, "trackingId", "sort", "filters", "filterInput", "algo")
 PAGE_ORDER = ("currentSearchTime", "pid", "ranks")
+PAGE_DETAILS = ("searchTime",)
 
 VISITOR = ("trackingId",)
 
@@ -57,7 +58,7 @@ def aggregate_sessions(pages: DataFrame, keys: Sequence[str] = CONTEXT) -> DataF
 
     A page is a struct of its request time, index, hotels and log time, from which it can be restored.
     """
-    return _aggregate(Lane(), pages, keys)
+    return _aggregate(Lane(), pages, keys, PAGE_DETAILS)
 
 
 def flatten_session_hotels(sessions: DataFrame) -> DataFrame:
@@ -66,12 +67,15 @@ def flatten_session_hotels(sessions: DataFrame) -> DataFrame:
 
 
 def collect_sessions(
-    searches: DataFrame, keys: Sequence[str] = CONTEXT, gap_ms: int = SESSION_GAP_MS
+    searches: DataFrame,
+    keys: Sequence[str] = CONTEXT,
+    gap_ms: int = SESSION_GAP_MS,
+    page_details: Sequence[str] = PAGE_DETAILS,
 ) -> DataFrame:
-    """Number and aggregate sessions in one shuffle."""
+    """Number and aggregate sessions in one shuffle. Each page keeps its order columns and ``page_details``."""
 
     def sessions(lane: Lane, contexts: OrderedGroups) -> DataFrame:
-        return _aggregate(lane, _numbered(contexts, gap_ms).rows, keys)
+        return _aggregate(lane, _numbered(contexts, gap_ms).rows, keys, page_details)
 
     return _per_context(searches, keys, sessions)
 
@@ -98,9 +102,9 @@ def pages_by_session(lane: Lane, searches: DataFrame, *columns: str) -> OrderedG
 def _per_context(
     searches: DataFrame, keys: Sequence[str], compute: Callable[[Lane, OrderedGroups], DataFrame]
 ) -> DataFrame:
-    # The tracking id tells contexts apart best, which speeds up both sorting and the search for hot keys.
+    # The tracking id tells contexts apart best. It speeds up sorting, and that one column can choose the lane.
     keys = sorted(keys, key=lambda name: name not in VISITOR)
-    return per_key(keys, lambda lane, rows: compute(lane, _contexts(lane, rows, keys)), filter_tracked(searches))
+    return per_key(keys[:1], lambda lane, rows: compute(lane, _contexts(lane, rows, keys)), filter_tracked(searches))
 
 
 def _contexts(lane: Lane, searches: DataFrame, keys: Sequence[str]) -> OrderedGroups:
@@ -116,8 +120,8 @@ def _numbered(contexts: OrderedGroups, gap_ms: int) -> OrderedGroups:
     return contexts.measure(sessionId=so_far(F.sum, first_copy + (F.col(COPIES) - 1) * further_copy))
 
 
-def _aggregate(lane: Lane, pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(lane.list_of(F.struct(*PAGE_ORDER, "searchTime")))
+def _aggregate(lane: Lane, pages: DataFrame, keys: Sequence[str], page_details: Sequence[str]) -> DataFrame:
+    in_order = F.sort_array(lane.list_of(F.struct(*PAGE_ORDER, *page_details)))
     return pages.groupBy(*keys, "sessionId").agg(F.min("searchTime").alias("searchTime"), in_order.alias("pages"))
 
 

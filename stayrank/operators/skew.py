@@ -8,6 +8,7 @@ is broadcast. Which keys count as hot affects only speed: every row takes one la
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,7 @@ class HotLane(Lane):
     def ordered(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         # A hot visitor's rows may still fall into small groups, such as one per hotel.
         rows = materialize(rows)
-        is_large = find_hot_keys(keys, [rows])
+        is_large = _test_for_hot(keys, [rows])
         if is_large is None:
             return OrderedGroups(rows, keys, order)
         return SlicedGroups.cut(rows, keys, order, is_large)
@@ -105,11 +106,35 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     Spark's own skew handling does not apply to a join whose other side is an aggregate on the same key.
     """
+    return summary_join(rows, keys, how)(summary)
+
+
+def summary_join(rows: DataFrame, keys: Sequence[str], how: str = "inner") -> Callable[[DataFrame], DataFrame]:
+    """``join_summary`` for a loop with a new summary in every round. The hot keys are found only once."""
     is_hot = find_hot_keys(keys, [rows])
+
+    def join(summary: DataFrame) -> DataFrame:
+        if is_hot is None:
+            return Lane().join(rows, summary, keys, how)
+        ordinary = Lane().join(rows.where(~is_hot), summary.where(~is_hot), keys, how)
+        return ordinary.unionByName(HotLane().join(rows.where(is_hot), summary.where(is_hot), keys, how))
+
+    return join
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join stored rows many to many. A hot key's pairs are cut into a grid of tiles for different tasks."""
+    is_hot = find_hot_keys(keys, [left, right])
     if is_hot is None:
-        return Lane().join(rows, summary, keys, how)
-    ordinary = Lane().join(rows.where(~is_hot), summary.where(~is_hot), keys, how)
-    return ordinary.unionByName(HotLane().join(rows.where(is_hot), summary.where(is_hot), keys, how))
+        return left.join(right, list(keys))
+    strips = F.when(is_hot, 2 * math.isqrt(shuffle_partitions(left.sparkSession))).otherwise(1)
+
+    def spread(rows: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        placed = rows.withColumn(own_axis, F.pmod(F.hash(*rows.columns), strips))
+        return placed.withColumn(other_axis, F.explode(F.sequence(F.lit(0), strips - 1)))
+
+    axes = ["_left_strip", "_right_strip"]
+    return spread(left, *axes).join(spread(right, *reversed(axes)), [*keys, *axes]).drop(*axes)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -122,13 +147,12 @@ def find_hot_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column |
 
     No key is hotter than its first column, so usually only that column is read.
     """
-    hashes = _hot_hashes(keys[:1], inputs)
-    if hashes and len(keys) > 1:
-        hashes = _hot_hashes(keys, inputs)
-    return F.xxhash64(*keys).isin(hashes) if hashes else None
+    if len(keys) > 1 and _test_for_hot(keys[:1], inputs) is None:
+        return None
+    return _test_for_hot(keys, inputs)
 
 
-def _hot_hashes(keys: Sequence[str], inputs: Sequence[DataFrame]) -> list[int]:
+def _test_for_hot(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column | None:
     spark = inputs[0].sparkSession
     most = MAX_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -138,4 +162,5 @@ def _hot_hashes(keys: Sequence[str], inputs: Sequence[DataFrame]) -> list[int]:
     counts = hashes.sample(sightings / min_rows, seed=0).rollup("hash").count()
     largest = dict(counts.where(F.col("count") >= sightings).orderBy(F.desc("count"), "hash").take(most + 1))
     total = largest.pop(None, 0)
-    return [key_hash for key_hash, count in largest.items() if count * most >= total]
+    hot = [key_hash for key_hash, count in largest.items() if count * most >= total]
+    return F.xxhash64(*keys).isin(hot) if hot else None

@@ -6,27 +6,26 @@ the same results for groups too large for that.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum, auto
+from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
-from stayrank.functions.clock import EPOCH, midnight, seconds_between
-from stayrank.functions.common import ColumnLike, same_keys
+from stayrank.functions.common import CANONICAL_JSON, ColumnLike, count_below, let, same_keys
 from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize
 
 SLICE = "_slice"
-NULLS_SLICE, UNSLICED = -1, -2
+UNSLICED = -1
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 20_000
+LEVEL_SIZE = MAX_SLICES + 1
+SAMPLED_ROWS_PER_SLICE = 20
 
 # Summaries of up to this many slices are broadcast. More are joined by a shuffle.
 MAX_BROADCAST_SLICES = 50_000
@@ -108,26 +107,31 @@ class OrderedGroups:
 
 @dataclass(frozen=True)
 class SlicedGroups(OrderedGroups):
-    """Ordered groups cut into slices at quantiles of the first order column, a number or a time.
+    """Ordered groups cut into slices at quantiles of their order.
 
     Each slice is windowed by itself and then corrected with what the other slices of its group contribute,
     which takes only one summary row per slice.
+
+    A slice's number has two parts. The level comes from the first order column, and each value that a cut falls
+    on is a level of its own. Such a level is cut further by the other order columns and a hash of the row, so
+    that tied or null times are spread out too.
     """
 
     @classmethod
     def cut(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], is_large: Column) -> SlicedGroups:
         """Slice the groups whose keys meet ``is_large``. The rows should be a stored table."""
-        lead = F.col(order[0])
-        if isinstance(rows.schema[order[0]].dataType, TimestampNTZType):
-            lead = seconds_between(midnight(EPOCH), lead)
-        # Adding zero turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.
-        placed = rows.withColumn("_place", F.when(is_large, lead.cast("double") + 0.0))
+        # Unlike a bare null, a struct that holds one can be compared.
+        lead = F.struct(order[0]).alias("lead")
+        place = F.struct(lead, *order[1:], F.xxhash64(*rows.columns).alias("_hash"))
         count = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-        cuts = placed.approxQuantile("_place", [step / count for step in range(1, count)], 0.25 / count)
-        splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-        bucketizer = Bucketizer(splits=splits, inputCol="_place", outputCol=SLICE, handleInvalid="keep")
-        number = F.when(is_large, F.coalesce(F.col(SLICE).cast("int"), F.lit(NULLS_SLICE))).otherwise(UNSLICED)
-        return cls(bucketizer.transform(placed).withColumn(SLICE, number).drop("_place"), keys, order)
+        cuts = _quantiles(rows.where(is_large).select(place.alias("place")), count)
+
+        def number_after(passed: Column) -> Column:
+            within_tie = F.when(F.get(cuts, passed)["lead"] == lead, LEVEL_SIZE + count_below(cuts, place, count))
+            return passed.cast("long") * 2 * LEVEL_SIZE + F.coalesce(within_tie, F.lit(0))
+
+        number = F.when(is_large, let(count_below(cuts["lead"], lead, count), number_after)).otherwise(UNSLICED)
+        return cls(rows.withColumn(SLICE, number), keys, order)
 
     def measure(self, **measures: Measure) -> Self:
         keys = [*self.keys, SLICE]
@@ -147,12 +151,32 @@ class SlicedGroups(OrderedGroups):
         partials = [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
         slices = self.frame.where(F.col(SLICE) != UNSLICED).groupBy(*self.keys, SLICE).agg(*partials)
         group = Window.partitionBy(*self.keys)
-        before, after = _preceding(group.orderBy(SLICE)), _preceding(group.orderBy(F.desc(SLICE)))
-        sources = {Span.EARLIER: before, Span.SO_FAR: before, Span.ONWARD: after, Span.WHOLE: group}
-        carried = [m.aggregate(name).over(sources[m.span]).alias(name) for name, m in measures.items()]
+        level = Window.partitionBy(*self.keys, F.floor(F.col(SLICE) / LEVEL_SIZE))
+        rising, falling = F.asc(SLICE), F.desc(SLICE)
+        # The other slices of a level tie with this one, whichever side they lie on.
+        sources = {
+            Span.EARLIER: [_preceding(group.orderBy(rising))],
+            Span.SO_FAR: [_preceding(group.orderBy(rising)), _preceding(level.orderBy(falling))],
+            Span.ONWARD: [_preceding(group.orderBy(falling)), _preceding(level.orderBy(rising))],
+            Span.WHOLE: [group],
+        }
+        carried = [
+            reduce(_COMBINE[aggregate], map(aggregate(name).over, sources[span])).alias(name)
+            for name, (aggregate, _, span) in measures.items()
+        ]
         if_cut = F.when(F.count("*").over(group) > 1, F.struct(*carried))
         return slices.select(*self.keys, SLICE, if_cut.alias("_carried")).dropna(subset="_carried")
 
 
+def _quantiles(places: DataFrame, count: int) -> Column:
+    """A constant array of the ``place`` values that cut a sample of bounded size into ``count`` even parts."""
+    sample = places.sample(min(SAMPLED_ROWS_PER_SLICE * count / max(places.count(), 1), 1.0), seed=0)
+    ascending = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    steps, stride = F.sequence(F.lit(0), F.lit(count - 1)), F.size("places") / count
+    cuts = F.array_compact(F.transform(steps, lambda step: F.get("places", (step * stride).cast("int"))))
+    found = ascending.select(F.to_json(cuts, CANONICAL_JSON)).first()[0]
+    return F.sort_array(F.from_json(F.lit(found), ascending.schema["places"].dataType, CANONICAL_JSON))
+
+
 def _preceding(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

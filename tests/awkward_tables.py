@@ -71,6 +71,12 @@ STATUSES = [
     *["cancelled", "partial refund", "cancel reserved", "refunded", "Manual", "to deliver ", "CANCELLED", ""],
 ]
 
+# Ids that differ only after a NUL character, where some libraries stop comparing.
+NUL_VIEWS = [
+    {"eventTime": DAY_STARTS[0], "detailsDataLog": {"trackingID": device, "userId": user, "cityId": 7, "hotelId": 999}}
+    for device, user in [("x\0a", "u\0a"), ("x\0b", "u\0b"), ("y", "u\0b")]
+]
+
 AGES = [-math.inf, -1e19, -1e6, -10, -1, -0.5, 0, 0.5, 1, 2, 2.9, 7, 7.5, 8, 30, 2e4, 2.0**63, math.inf, math.nan]
 
 CURVES = [
@@ -212,7 +218,7 @@ def generate(seed=7):
     signals = [(algo, None if age is None else float(age)) for algo in algos for age in [*AGES, None]]
     return {
         "search_log": make.with_copies(searches + crawled[:12] * 5),
-        "detail_log": make.with_copies([make.view() for _ in range(600)]),
+        "detail_log": make.with_copies([make.view() for _ in range(600)]) + NUL_VIEWS,
         "bookings": [make.booking(number) for number in range(500)],
         "booking_updates": make.random.sample(updates, len(updates)),
         "stay_counts": stay_counts,

@@ -2,11 +2,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stayrank.operators.skew import HOT_KEY_ROWS_SETTING
 from stayrank.session import build_session
 from tests import awkward_tables
-from tests.helpers import settings
+from tests.helpers import physical_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone whose clocks change within the logged days shows that no result depends on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +55,19 @@ def empty_dir(tmp_path_factory):
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plans of the DataFrames that are written during a test, which includes a job's intermediate tables."""
+    plans, open_writer = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(physical_plan(frame))
+        open_writer(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
 @pytest.fixture
 def hot_keys(spark):
     """Treat any key with a large share of the rows as hot, however few they are."""

@@ -92,8 +92,8 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def count_shuffles(result):
-    return len(re.findall(r"(?<!Broadcast)Exchange ", physical_plan(result)))
+def count_shuffles(result, *earlier_plans):
+    return len(re.findall(r"(?<!Broadcast)Exchange ", "".join([*earlier_plans, physical_plan(result)])))
 
 
 def _roughly(value, tolerance):

@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from stayrank.plans.registry import all_jobs
 from stayrank.plans.settings import CITY
 from stayrank.sources.catalog import read_table, table_path
-from tests.helpers import assert_matches_sql, count_shuffles, physical_plan, settings, sql_of
+from tests.helpers import assert_matches_sql, count_shuffles, physical_plan, sql_of
 
 JOBS = all_jobs()
+LOG_SCAN = r"search_log\.parquet.*ReadSchema: (\S+)"
 
 SHUFFLES = {
     "detail_views": 0,
@@ -31,23 +31,18 @@ SHUFFLES = {
 }
 
 
-@pytest.fixture(autouse=True)
-def untruncated_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
-        yield
-
-
 @pytest.fixture
-def written(monkeypatch):
-    """The DataFrames that are written during a test, which includes a job's intermediate tables."""
-    frames, open_writer = [], DataFrameWriter.__init__
+def sampled(spark, monkeypatch):
+    """The plans of the DataFrames that are sampled during a test."""
+    frame_type, plans = type(spark.range(0)), []
+    sample = frame_type.sample
 
-    def record(writer, frame):
-        frames.append(frame)
-        open_writer(writer, frame)
+    def record(frame, *arguments, **options):
+        plans.append(physical_plan(frame))
+        return sample(frame, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record)
-    return frames
+    monkeypatch.setattr(frame_type, "sample", record)
+    return plans
 
 
 @pytest.fixture(scope="module")
@@ -64,10 +59,19 @@ def scan_detail(plan, name):
 
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_shuffles_are_few_and_no_row_leaves_the_jvm(spark, sample_dir, written, name):
-    steps = [JOBS[name](spark, sample_dir), *written]
-    assert sum(map(count_shuffles, steps)) == SHUFFLES[name]
-    for step in steps:
-        assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", physical_plan(step))
+    result = JOBS[name](spark, sample_dir)
+    assert count_shuffles(result, *written) == SHUFFLES[name]
+    for plan in [*written, physical_plan(result)]:
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.usefixtures("hot_keys")
+@pytest.mark.parametrize("name", ["search_sessions_all_cities", "impression_outcomes"])
+def test_a_hot_visitor_costs_one_narrow_sample_and_one_more_scan_of_the_log(spark, awkward_dir, written, sampled, name):
+    last = physical_plan(JOBS[name](spark, awkward_dir))
+    (sample,) = re.findall(LOG_SCAN, "".join(sampled))
+    assert sample == "struct<inputData:struct<trackingId:string>>"
+    assert len(re.findall(LOG_SCAN, "".join([*written, last]))) == 2
 
 
 @pytest.mark.parametrize(
@@ -92,9 +96,11 @@ def test_extracts_prune_partitions_and_push_the_city_down(spark, awkward_dir, pa
         ("search_refinements", ["ranks", "email"]),
     ],
 )
-def test_unused_nested_fields_are_not_read(spark, sample_dir, name, unread):
-    schemas = re.findall(r"ReadSchema: (\S+)", physical_plan(JOBS[name](spark, sample_dir)))
-    assert schemas and not [field for field in unread if any(f"{field}:" in schema for schema in schemas)]
+def test_unused_nested_fields_are_not_read(spark, sample_dir, written, name, unread):
+    plans = "".join([physical_plan(JOBS[name](spark, sample_dir)), *written])
+    schemas = re.findall(r"ReadSchema: (\S+)", plans)
+    assert re.search(LOG_SCAN, plans)
+    assert not [field for field in unread if any(f"{field}:" in schema for schema in schemas)]
 
 
 @pytest.mark.parametrize("name", ["top_hotels_per_city", "backtest_decay_curves"])

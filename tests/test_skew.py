@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,10 @@ from stayrank.operators import skew
 from stayrank.operators.ranking import number_rows, rank_by_scores
 from stayrank.operators.sessions import assign_session_id
 from stayrank.operators.windows import SLICE, OrderedGroups, SlicedGroups, earlier, onward, so_far, whole
-from tests.helpers import assert_rows, column, settings
+from stayrank.plans.registry import all_jobs
+from tests.helpers import assert_rows, column, physical_plan, settings
+
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def slice_all_but_one(rows, keys, order):
@@ -48,6 +52,42 @@ def test_slices_follow_the_data_however_uneven(spark):
     assert max(sizes) < 40_000 / 16
 
 
+@pytest.mark.parametrize("tied", ["NULL", "TIMESTAMP_NTZ '2024-03-10 02:30:00.000001'"], ids=["null", "tied"])
+def test_tied_and_null_times_are_sliced_too(spark, tied):
+    time = f"IF(id % 10 = 0, TIMESTAMP_NTZ '2024-03-10' + id * INTERVAL 1 SECOND, {tied}) AS t"
+    rows = spark.range(40_000).selectExpr("'a' AS key", time, "STRING(id) AS hotel")
+    for order in (["t"], ["t", "hotel"]):
+        sizes = column(slice_all_but_one(rows, ["key"], order).frame.groupBy(SLICE).count(), "count")
+        assert max(sizes) < 40_000 / 16
+
+
+@pytest.mark.usefixtures("hot_keys")
+@pytest.mark.parametrize(("join", "copies"), [(skew.join_summary, 1), (skew.join_in_tiles, 60)])
+def test_no_task_of_a_join_gets_a_hot_key_whole(spark, join, copies):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    others = spark.range(1 - copies, 30_000).selectExpr("GREATEST(id, 0) AS key", "id AS other")
+    with settings(spark, UNAIDED):
+        tasks = column(join(rows, others, ["key"]).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 10_000 * copies + 20_000 and max(tasks) < sum(tasks) / 3
+
+
+@pytest.mark.usefixtures("hot_keys")
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("hotel_views_over_expected", "position"),
+        ("learn_hotel_ranker", "position"),
+        ("recommend_hotels", "list"),
+    ],
+)
+def test_jobs_join_their_hot_keys_without_a_shuffle(spark, awkward_dir, written, name, key):
+    # One place in a list is a few hundredths of the rows, which only overloads a partition if there are many.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"}):
+        plans = "".join([physical_plan(all_jobs()[name](spark, awkward_dir)), *written])
+    ordinary, hot = (re.findall(rf"{kind}Join \[{key}#", plans) for kind in ("SortMerge", "BroadcastHash"))
+    assert len(hot) == len(ordinary) > 0
+
+
 def test_only_a_key_with_many_rows_and_a_large_share_is_hot(spark):
     def hot_keys(size, every):
         rows = spark.range(size).select(F.when(F.col("id") % every == 0, -1).otherwise(F.col("id")).alias("key"))
@@ -68,7 +108,7 @@ def test_no_task_gets_the_third_of_all_pages_that_one_visitor_holds(spark, time)
         "0 AS pid",
         "ARRAY('h') AS ranks",
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, UNAIDED):
         labelled = assign_session_id(pages, ["trackingId"])
         tasks = labelled.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("sessionId")).collect()
     assert sum(task.n for task in tasks) == size
