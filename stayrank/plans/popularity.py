@@ -14,38 +14,40 @@ from stayrank.plans.settings import AS_OF
 from stayrank.scope import DateLike, parse_date
 from stayrank.sources import csv, schemas
 from stayrank.sources.catalog import read_table
-from stayrank.sources.scratch import scratch_folder, scratch_scope
+from stayrank.sources.scratch import materialize, scratch_folder, scratch_scope
 from stayrank.sources.tables import VersionedTable
-from stayrank.sources.versions import PublishedFolder
 
 CITY, HOTEL, COUNT = schemas.STAY_COUNTS.names
 LOG_COUNT, SCORE = f"{COUNT}_log2", f"{COUNT}_norm"
 
 
 def export_confirmed_stays(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Export each hotel's confirmed room nights as CSV, in place of the earlier export."""
-    stays = popularity.count_confirmed_stays(read_table(spark, data_dir, "bookings"))
-    export = PublishedFolder(spark, export_dir or scratch_folder(spark, "stay-export"))
-    return csv.read_stay_counts(spark, export.publish(lambda path: csv.write_csv(stays, path)))
+    """Export each hotel's confirmed room nights as the CSV files of ``export_dir``, in place of the earlier export."""
+    export_dir = export_dir or scratch_folder(spark, "stay-export")
+    csv.export_csv(popularity.count_confirmed_stays(read_table(spark, data_dir, "bookings")), export_dir)
+    return _with_whole_counts(csv.read_stay_counts(spark, export_dir))
 
 
 def normalize_popularity(
-    spark: SparkSession, data_dir: str, csv_dir: str | None = None, k: float = FENCE_WIDTH
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, k: float = FENCE_WIDTH, multiline: bool = False
 ) -> DataFrame:
     """Turn a CSV of confirmed stays into a score from 0 to 1 within each city, capping outliers.
 
-    ``csv_dir`` is any CSV file or folder, or the ``export_dir`` of ``export_confirmed_stays``. Without it, the
-    stay count table is exported first.
+    ``csv_dir`` is any CSV file or folder, and ``multiline`` says that its values may hold line breaks. Without it,
+    the stay count table is exported first. A fractional count is scored as it is and reported rounded.
     """
-    stays = csv.read_stay_counts(spark, _csv_folder(spark, data_dir, csv_dir))
-    return popularity.normalize_popularity(stays, CITY, COUNT, k).select(*stays.columns, LOG_COUNT, SCORE)
+    path = csv_dir or _export_stay_counts(spark, data_dir)
+    stays = materialize(csv.read_stay_counts(spark, path, multiline or not csv_dir))
+    scored = popularity.normalize_popularity(stays, CITY, COUNT, k)
+    return _with_whole_counts(scored.select(*stays.columns, LOG_COUNT, SCORE))
 
 
-def scan_csv_typed(spark: SparkSession, data_dir: str, csv_dir: str | None = None) -> DataFrame:
+def scan_csv_typed(
+    spark: SparkSession, data_dir: str, csv_dir: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Read a CSV of confirmed stays, keeping the ids as text and inferring the other columns' types."""
-    ids = {CITY: schemas.TEXT, HOTEL: schemas.TEXT}
-    stays = csv.scan_csv_typed(spark, _csv_folder(spark, data_dir, csv_dir), ids)
-    return stays.withColumn(COUNT, F.col(COUNT).cast("long"))
+    path, ids = csv_dir or _export_stay_counts(spark, data_dir), {CITY: schemas.TEXT, HOTEL: schemas.TEXT}
+    return _with_whole_counts(csv.parse_number(csv.scan_csv_typed(spark, path, ids, multiline or not csv_dir), COUNT))
 
 
 def log_scale_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +92,12 @@ def hotel_signal_table(
     return table.read()
 
 
-def _csv_folder(spark: SparkSession, data_dir: str, csv_dir: str | None) -> str:
-    if csv_dir is not None:
-        return PublishedFolder(spark, csv_dir).current() or csv_dir
+def _export_stay_counts(spark: SparkSession, data_dir: str) -> str:
+    """Write the table as CSV. Its ids may hold line breaks, but its files are small enough to be read whole."""
     path = f"{scratch_folder(spark, 'stay-counts')}/csv"
     csv.write_csv(read_table(spark, data_dir, "stay_counts").select(CITY, HOTEL, COUNT), path)
     return path
+
+
+def _with_whole_counts(stays: DataFrame) -> DataFrame:
+    return stays.withColumn(COUNT, F.round(COUNT).cast("long"))

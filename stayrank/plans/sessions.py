@@ -66,7 +66,7 @@ def merge_new_search_pages(
     table_dir: str | None = None,
     load_starts: Sequence[DateLike] = ("2024-03-25", "2024-03-29"),
 ) -> DataFrame:
-    """Merge the days of the search log that a stored session table lacks into it, load by load.
+    """Merge the rows of the search log that a stored session table lacks into it, load by load.
 
     A new load begins on each day of ``load_starts``. The first load is all earlier and undated rows.
     """

@@ -1,7 +1,8 @@
 """The streaming jobs, run over the stored logs until they have caught up.
 
-Each keeps its tables and checkpoint under ``work_dir`` and resumes from there. To follow a live folder
-instead, pass ``runner.read_stream`` and the same sink to ``runner.start`` with an interval.
+Each keeps its tables and checkpoint under ``work_dir`` and resumes from there, with any files that have been
+added since. A batch has up to ``max_bytes`` of input, and a small table is still read in ``batches`` parts. To
+follow a live folder instead, pass ``runner.read_stream`` and the same sink to ``runner.start`` with an interval.
 """
 
 from __future__ import annotations
@@ -18,24 +19,25 @@ from stayrank.streaming.bookings import ConfirmedStays
 from stayrank.streaming.searches import SearchTraffic
 from stayrank.streaming.views import HotelInterest, ViewConversions, ViewTable
 
-BATCHES = 3
+BATCHES, MAX_BYTES = 3, runner.BATCH_BYTES
 
 
 class _Replay:
     """The folders and input streams of one run."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, batches: int):
+    def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None, batches: int, max_bytes: int):
         self.spark = spark
         self.data_dir = data_dir
         self.work_dir = work_dir or scratch_folder(spark, "stream")
         self.output_dir = f"{self.work_dir}/output"
         self.batches = batches
+        self.max_bytes = max_bytes
 
     def stream(self, table: str, schema: StructType) -> DataFrame:
         # A declared schema would turn missing fields into nulls, so the stored table is checked first.
         read_table(self.spark, self.data_dir, table, schema)
-        staging_dir = f"{self.work_dir}/input/{table}"
-        return runner.replay(self.spark, table_path(self.data_dir, table), schema, self.batches, staging_dir)
+        path, staging_dir = table_path(self.data_dir, table), f"{self.work_dir}/input/{table}"
+        return runner.replay(self.spark, path, schema, self.batches, staging_dir, self.max_bytes)
 
     def catch_up(self, stream: DataFrame, sink: runner.Sink) -> DataFrame:
         runner.start(stream, sink, f"{self.work_dir}/checkpoint").awaitTermination()
@@ -43,51 +45,51 @@ class _Replay:
 
 
 def stream_search_sessions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Keep search sessions and their hotel lists up to date as result pages stream in."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     return run.catch_up(run.stream("search_log", schemas.SEARCH_LOG), SessionStore(spark, run.output_dir))
 
 
 def stream_search_traffic(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Watch each city's search volume and empty-result rate in sliding hourly windows."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     return run.catch_up(run.stream("search_log", schemas.SEARCH_LOG), SearchTraffic(spark, run.output_dir))
 
 
 def stream_detail_views(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Stream tracked hotel page views into a flat table by day, storing redelivered ones once."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     return run.catch_up(run.stream("detail_log", schemas.DETAIL_LOG), ViewTable(spark, run.output_dir))
 
 
 def stream_hotel_interest(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Keep a live, exponentially decayed view count for every hotel."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     return run.catch_up(run.stream("detail_log", schemas.DETAIL_LOG), HotelInterest(spark, run.output_dir))
 
 
 def stream_view_conversions(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Match the stream of bookings with the stream of hotel page views that preceded them."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     views, bookings = run.stream("detail_log", schemas.DETAIL_LOG), run.stream("bookings", schemas.BOOKINGS)
     return run.catch_up(ViewConversions.events(views, bookings), ViewConversions(spark, run.output_dir))
 
 
 def stream_confirmed_stays(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, batches: int = BATCHES, max_bytes: int = MAX_BYTES
 ) -> DataFrame:
     """Keep each hotel's confirmed room nights current as booking changes and cancellations stream in."""
-    run = _Replay(spark, data_dir, work_dir, batches)
+    run = _Replay(spark, data_dir, work_dir, batches, max_bytes)
     stays = ConfirmedStays(spark, run.output_dir)
     stays.seed(read_table(spark, data_dir, "bookings"))
     return run.catch_up(run.stream("booking_updates", schemas.BOOKING_UPDATES), stays)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from stayrank.sources.schemas import STAY_COUNTS
+from stayrank.sources.folders import Folder
+from stayrank.sources.schemas import STAY_COUNTS, TEXT
 
 # Standard quoting, and no trimming in either direction.
 CSV_OPTIONS = {
@@ -20,32 +24,64 @@ CSV_OPTIONS = {
 # Quoted values may hold line breaks, which makes a file unsplittable, so files are kept small instead.
 ROWS_PER_FILE = 2_000_000
 
+# Unlike a double, this holds every 64-bit count exactly.
+ANY_NUMBER = "decimal(38, 12)"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
     rows.write.options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
+def export_csv(rows: DataFrame, path: str) -> None:
+    """Make these rows the CSV files of a folder, in place of those of an earlier export.
+
+    The earlier files stay current until all new ones are written. They are then kept under ``_earlier``, which
+    CSV readers pass over. ``_SUCCESS`` is absent while the files change places.
+    """
+    folder, run = Folder(rows.sparkSession, path), uuid.uuid4().hex
+    write_csv(rows, f"{path}/_drafts/{run}")
+    for name in _export_files(folder):
+        folder.move(name, f"_earlier/{run}/{name}")
+    for name in reversed(_export_files(Folder(rows.sparkSession, f"{path}/_drafts/{run}"))):
+        folder.move(f"_drafts/{run}/{name}", name)
+
+
 def scan_csv_typed(
-    spark: SparkSession, path: str, overrides: Mapping[str, DataType], multiline: bool = True
+    spark: SparkSession, path: str, overrides: Mapping[str, DataType], multiline: bool = False, infer: bool = True
 ) -> DataFrame:
     """Read CSV, taking the types of the named columns from ``overrides`` and inferring the others.
 
-    The types apply while parsing, because a later cast could not tell the id 007 from 7. The pass that
-    infers types is skipped if every column is named. Turn ``multiline`` off to read one huge file in
-    parallel when no value holds a line break.
+    The types apply while parsing, because a later cast could not tell the id 007 from 7. The pass that infers
+    types is skipped if every column is named, or if ``infer`` is off, which leaves the others as text. A line that
+    does not fit the columns fails the job.
+
+    Many tasks share a large file. If values may hold line breaks, set ``multiline``: each file then takes one task.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline, mode="FAILFAST")
     schema = reader.csv(path).schema
     missing = sorted(set(overrides) - set(schema.names))
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    if set(schema.names) != set(overrides):
+    if infer and set(schema.names) != set(overrides):
         schema = reader.csv(path, inferSchema=True).schema
     fields = [StructField(field.name, overrides.get(field.name, field.dataType)) for field in schema.fields]
     return reader.schema(StructType(fields)).csv(path)
 
 
-def read_stay_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export of confirmed stays, with ids as text and the count as a number."""
-    return scan_csv_typed(spark, path, {field.name: field.dataType for field in STAY_COUNTS.fields})
+def read_stay_counts(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Read an export of confirmed stays in one pass, with the count as a number and all else as text."""
+    stays = scan_csv_typed(spark, path, dict.fromkeys(STAY_COUNTS.names, TEXT), multiline, infer=False)
+    return parse_number(stays, STAY_COUNTS.names[-1])
+
+
+def parse_number(rows: DataFrame, name: str) -> DataFrame:
+    """Make exact decimals of a column of numbers such as 3, 3.0 or 3e0. Blanks and NaN are null; other text fails."""
+    text = F.col(name).cast("string")
+    number = F.coalesce(text.try_cast(ANY_NUMBER), F.raise_error(F.concat(F.lit(f"{name} is not a number: "), text)))
+    return rows.withColumn(name, F.when(~text.rlike(r"(?i)^\s*(nan)?\s*$"), number))
+
+
+def _export_files(folder: Folder) -> list[str]:
+    """The files that Spark's writer puts into a folder, with the marker first."""
+    return [name for name in folder.names() if re.fullmatch(r"_SUCCESS|part-.*\.csv", name)]

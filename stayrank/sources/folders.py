@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """The few file operations that the DataFrame API lacks: listing and small text files."""
+    """The few file operations that the DataFrame API lacks: listing, moving and small text files."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -26,6 +26,25 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._fs.getFileStatus(self._path).isFile()
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def modified(self) -> int:
+        """When the path was last written, in epoch milliseconds."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another place inside this folder."""
+        target = self._path.suffix(f"/{new_name}")
+        self._fs.mkdirs(target.getParent())
+        if self.holds(new_name) or not self._fs.rename(self._path.suffix(f"/{name}"), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))
@@ -36,14 +55,13 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that readers see either whole or not at all."""
-        draft = self._path.suffix(f"/.{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f".{name}.{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path.suffix(f"/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._path.suffix(f"/{name}")):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.move(draft, name)
 
 
 class TemporaryFolder(Folder):

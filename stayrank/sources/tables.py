@@ -13,7 +13,7 @@ A table has one writer at a time. Nothing is ever deleted: ``unused_folders`` te
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -56,19 +56,26 @@ class _Manifest:
 class VersionedTable:
     """A table, optionally partitioned by a date or integer column.
 
-    An instance sees the version that was current when it was opened, plus its own writes.
+    Files are sorted by the column ``sort_by``, so that a filter on it skips most of their pages. An instance sees
+    the version that was current when it was opened, plus its own writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.sort_by = sort_by
         self._versions = VersionLog(spark, path)
         self._manifest = _Manifest(**self._versions.latest())
 
+    @property
+    def version(self) -> int:
+        """The number of writes so far."""
+        return self._manifest.version
+
     @property
     def exists(self) -> bool:
-        return self._manifest.version > 0
+        return self.version > 0
 
     def has(self, load: Load) -> bool:
         """Whether this load is already part of the table."""
@@ -84,11 +91,14 @@ class VersionedTable:
         """The partitions that these rows fall into."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, *loads: Load) -> None:
-        """Add rows, and record the loads they came from."""
+    def append(self, rows: DataFrame, *loads: Load, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add rows, and record the loads they came from.
+
+        Where rows are partial results, ``fold`` combines those of a partition that is due to be rewritten.
+        """
         partitions = self._manifest.partitions
         crowded = {name for name, batches in partitions.items() if len(batches) >= MAX_BATCHES_PER_PARTITION}
-        self._commit(self._balanced(rows.unionByName(self._scan(crowded)) if crowded else rows), crowded, loads)
+        self._commit(self._balanced(rows.unionByName(fold(self._scan(crowded))) if crowded else rows), crowded, loads)
 
     def overwrite(self, rows: DataFrame, *loads: Load) -> None:
         """Make these rows the whole table."""
@@ -127,6 +137,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         """Write one batch folder and return the partitions in it."""
+        if self.sort_by is not None:
+            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, self.sort_by]))
         if self.partition_by is None:
             rows.write.parquet(path)
             return [""]

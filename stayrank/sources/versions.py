@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -35,27 +33,3 @@ class VersionLog:
     @staticmethod
     def _name(version: int) -> str:
         return f"{version:012d}.json"
-
-
-class PublishedFolder:
-    """A folder of files in any format that is only ever replaced as a whole.
-
-    The earlier version stays intact for whoever is reading it, and stays current if a write fails.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._versions = VersionLog(spark, path)
-
-    def current(self) -> str | None:
-        """The folder that was published last, if any."""
-        manifest = self._versions.latest()
-        return f"{self.path}/{manifest['folder']}" if manifest["version"] else None
-
-    def publish(self, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill a new folder, make that the current one, and return it."""
-        version = self._versions.latest()["version"] + 1
-        folder = f"v{version}-{uuid.uuid4().hex}"
-        write(f"{self.path}/{folder}")
-        self._versions.publish({"version": version, "folder": folder})
-        return f"{self.path}/{folder}"

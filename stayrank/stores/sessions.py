@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import month_number, stay_date
-from stayrank.operators.extracts import project_searches
-from stayrank.operators.filters import filter_tracked
+from stayrank.operators.extracts import project_searches, result_pages
 from stayrank.operators.sessions import (
     CONTEXT,
     PAGE_ORDER,
@@ -21,6 +20,7 @@ from stayrank.operators.sessions import (
     flatten_session_hotels,
     sessionize,
 )
+from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize, scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
 
@@ -36,7 +36,8 @@ class DailySessionTable:
 
         Several days share one job to keep the cluster busy; a stop loses at most that one job.
         """
-        pending = _new_days(self.table, search_log.dropna(subset="day"))
+        days = sorted(row.day for row in search_log.select("day").dropna().distinct().collect())
+        pending = [day for day in days if not self.table.has(_load_of(day))]
         for first in range(0, len(pending), days_per_commit):
             self.rebuild(search_log, pending[first : first + days_per_commit])
         if not self.table.exists:
@@ -57,64 +58,83 @@ class SessionStore:
     """The sessions of all pages merged so far, however late and in whatever order they came.
 
     A late page can extend, join, split or renumber its context's sessions, so sessions are stored with their
-    pages, and the contexts that a load touches are sessionized again. The table is partitioned by the month of
-    check-in. That is part of the context, and nobody searches for past dates, so a load leaves the older
-    history unread and unwritten.
+    pages. A load sessionizes the contexts that it touches again and appends them under a new ``revision``.
+    Readers take each context's newest revision, and outdated ones go when a partition is compacted.
+
+    The table is partitioned by the month of check-in. That is part of the context, and nobody searches for past
+    dates, so a load leaves the older history unread.
     """
 
     PARTITION = "checkInMonth"
     KEYS = (*CONTEXT, PARTITION)
+    PAGE_DETAILS = ("searchTime", "searchDay")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, self.PARTITION)
+        self.table = VersionedTable(spark, path, self.PARTITION, sort_by="revision")
 
     def catch_up(self, search_log: DataFrame, load_starts: Sequence[date] = ()) -> None:
-        """Merge the days of the log that are new, beginning another load on each of ``load_starts``."""
-        starts = sorted(load_starts)
-        for _, group in groupby(_new_days(self.table, search_log), lambda day: bisect_right(starts, day or date.min)):
+        """Merge the rows that the log has gained, beginning another load on each of ``load_starts``.
+
+        The table remembers how many rows each load day had. A day that has grown since is compared with its
+        stored pages, so it does not matter how the log's files were added to or rewritten.
+        """
+        starts, sizes = sorted(load_starts), dict(search_log.groupBy("day").count().collect())
+        grown = sorted((day for day, size in sizes.items() if not self.table.has(_load_of(day, size))), key=_age_order)
+        for _, group in groupby(grown, lambda day: bisect_right(starts, _age_order(day))):
             days = list(group)
-            self.merge(_on_days(search_log, days), *map(_load_of, days))
+            with scratch_scope():
+                pages = self._pages(_on_days(search_log, days))
+                if any(self.table.has(_load_of(day)) for day in days):
+                    pages = materialize(pages.exceptAll(self._stored_pages(pages)))
+                self._revise(pages, [_load_of(day, sizes[day]) for day in days])
         if not self.table.exists:
-            self.merge(_on_days(search_log, []))
-
-    def merge(self, search_log: DataFrame, *loads: Load) -> None:
-        """Take in the new rows of the search log that these loads bring, unless that has been done already."""
-        merged = [load for load in loads if self.table.has(load)]
-        if merged and len(merged) < len(loads):
-            raise ValueError(f"these rows include loads that are in the table already: {merged}")
-        if merged:
-            return
-        searches = project_searches(search_log).withColumn(self.PARTITION, month_number(stay_date("checkIn")))
-        searches = filter_tracked(searches).select(*self.KEYS, *PAGE_ORDER, "searchTime")
-        with scratch_scope():
-            if self.table.exists:
-                self._revise(searches, loads)
-            else:
-                self.table.overwrite(self._sessions(searches), *loads)
+            self._revise(self._pages(_on_days(search_log, [])), [])
+
+    def merge(self, search_log: DataFrame, load: Load) -> None:
+        """Take in the new rows of the search log that a load brings, unless that has been done already."""
+        if not self.table.has(load):
+            with scratch_scope():
+                self._revise(self._pages(search_log), [load])
 
     def read(self) -> DataFrame:
-        return flatten_session_hotels(self.table.read().drop(self.PARTITION, "contextId"))
+        return flatten_session_hotels(_current(self.table.read()).drop(self.PARTITION, "contextId", "revision"))
+
+    def _pages(self, search_log: DataFrame) -> DataFrame:
+        pages = result_pages(search_log).withColumn(self.PARTITION, month_number(stay_date("checkIn")))
+        return pages.select(*self.KEYS, *PAGE_ORDER, *self.PAGE_DETAILS)
+
+    def _stored_pages(self, pages: DataFrame) -> DataFrame:
+        """The stored pages of these pages' contexts. Only the revisions that hold any are read in full."""
+        touched = materialize(pages.select(context_id(), self.PARTITION).distinct())
+        stored = self.table.read(self.table.partitions_of(touched))
+        known = stored.join(touched, "contextId", "semi").groupBy("contextId")
+        newest = materialize(known.agg(F.max("revision").alias("revision")))
+        revisions = [row.revision for row in newest.select("revision").distinct().collect()]
+        sessions = stored.where(F.col("revision").isin(revisions)).join(newest, newest.columns, "semi")
+        return materialize(sessions.select(*self.KEYS, F.inline("pages")))
+
+    def _revise(self, pages: DataFrame, loads: Sequence[Load]) -> None:
+        if self.table.exists:
+            pages = pages.unionByName(self._stored_pages(pages))
+        sessions = collect_sessions(pages, self.KEYS, page_details=self.PAGE_DETAILS)
+        revision = F.lit(self.table.version + 1).cast("long").alias("revision")
+        self.table.append(sessions.select("*", context_id(), revision), *loads, fold=_current)
 
-    def _revise(self, searches: DataFrame, loads: Sequence[Load]) -> None:
-        touched = materialize(searches.select(context_id(), self.PARTITION).distinct())
-        months = self.table.partitions_of(touched)
-        stored = self.table.read(months)
-        old_pages = materialize(stored.join(touched, "contextId", "semi").select(*self.KEYS, F.inline("pages")))
-        revised = self._sessions(searches.unionByName(old_pages))
-        self.table.replace_partitions(revised, months, *loads, kept=stored.join(touched, "contextId", "anti"))
 
-    def _sessions(self, searches: DataFrame) -> DataFrame:
-        return collect_sessions(searches, self.KEYS).select("*", context_id())
+def _current(sessions: DataFrame) -> DataFrame:
+    """Leave out the sessions of contexts that have a later revision."""
+    revisions = sessions.groupBy("contextId").agg(F.min("revision").alias("oldest"), F.max("revision").alias("newest"))
+    marked = join_summary(sessions, revisions.where("oldest < newest"), ["contextId"], "left")
+    return marked.where("newest IS NULL OR revision = newest").select(sessions.columns)
 
 
-def _load_of(day: date | None) -> Load:
-    return Load(f"day={day}")
+def _load_of(day: date | None, n_rows: int = 0) -> Load:
+    return Load(f"day={day}", n_rows)
 
 
-def _new_days(table: VersionedTable, search_log: DataFrame) -> list[date | None]:
-    """The load days that the table has not taken in, oldest first. Undated rows count as the oldest day."""
-    days = [row.day for row in search_log.select("day").distinct().collect()]
-    return sorted((day for day in days if not table.has(_load_of(day))), key=lambda day: day or date.min)
+def _age_order(day: date | None) -> date:
+    """Undated rows count as the oldest day."""
+    return day or date.min
 
 
 def _on_days(search_log: DataFrame, days: Sequence[date | None]) -> DataFrame:

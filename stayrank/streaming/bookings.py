@@ -2,70 +2,80 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import sum_or_zero
 from stayrank.operators.economics import booking_confirmed_nights
 from stayrank.operators.extracts import with_log_names
-from stayrank.sources.scratch import materialize, scratch_scope
+from stayrank.sources.scratch import materialize
 from stayrank.sources.tables import Load, VersionedTable
 from stayrank.stores.bookings import as_first_versions, latest_versions
-from stayrank.streaming.runner import fold_into
 
 SNAPSHOT = Load("snapshot")
 
+# A batch reads the stored versions in up to this many ranges of booking ids.
+ID_RANGES = 32
+
 
 class ConfirmedStays:
     """Each hotel's bookings and confirmed nights under the current version of every booking.
 
-    An update takes back what its booking's previous version added and adds its own, so totals are adjusted
-    for the changed bookings only. A narrow log of all versions supplies the previous ones.
+    An update takes back what its booking's previous version added and adds its own, so a batch writes one
+    adjustment per changed hotel. A narrow log of versions, sorted by booking id, supplies the previous ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.versions = VersionedTable(spark, f"{path}/versions", partition_by="bucket")
-        self.totals = VersionedTable(spark, f"{path}/totals", partition_by="bucket")
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = VersionedTable(spark, f"{path}/versions", sort_by="booking_id")
+        self.totals = VersionedTable(spark, f"{path}/totals", sort_by="vhid")
 
     def seed(self, bookings: DataFrame) -> None:
         """Start from a snapshot of the bookings, unless that has been done already."""
         if not self.versions.has(SNAPSHOT):
-            versions = self._narrow(as_first_versions(bookings))
-            with scratch_scope():
-                self._commit(versions.withColumn("sign", F.lit(1)), versions, SNAPSHOT)
+            versions = _narrow(as_first_versions(bookings))
+            self._commit(versions.withColumn("sign", F.lit(1)), versions.repartitionByRange("booking_id"), SNAPSHOT)
 
     def merge(self, updates: DataFrame, load: Load) -> None:
         if self.versions.has(load):
             return
-        arrived = materialize(latest_versions(self._narrow(updates)))
-        known = self.versions.read(self.versions.partitions_of(arrived)).join(arrived, "booking_id", "semi")
+        arrived = materialize(latest_versions(_narrow(updates)))
+        known = self.versions.read().where(_near_ids_of(arrived)).join(arrived, "booking_id", "semi")
         previous = materialize(latest_versions(known))
         current = latest_versions(previous.unionByName(arrived))
         signed = current.withColumn("sign", F.lit(1)).unionByName(previous.withColumn("sign", F.lit(-1)))
         self._commit(signed, arrived, load)
 
     def read(self) -> DataFrame:
-        return self.totals.read().drop("bucket")
-
-    def _narrow(self, versions: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.hash("booking_id"), self.buckets).alias("bucket")
-        measured = booking_confirmed_nights(with_log_names(versions))
-        return measured.select("booking_id", "updated_at", "update_id", "vcid", "vhid", "confirmed_nights", bucket)
+        return _add_up(self.totals.read())
 
     def _commit(self, signed: DataFrame, versions: DataFrame, load: Load) -> None:
-        changes = signed.dropna(subset=["vcid", "vhid"]).select(
-            "vcid",
-            "vhid",
-            F.pmod(F.hash("vhid"), self.buckets).alias("bucket"),
-            F.col("sign").alias("n_bookings"),
-            (F.col("sign") * F.col("confirmed_nights").cast("long")).alias("confirmed_nights"),
-        )
+        nights = (F.col("sign") * F.col("confirmed_nights").cast("long")).alias("confirmed_nights")
+        placed = signed.dropna(subset=["vcid", "vhid"])
+        changes = placed.select("vcid", "vhid", F.col("sign").alias("n_bookings"), nights)
         # Totals are committed first, while the log still shows the versions that they were built from.
-        fold_into(self.totals, _add_up(changes), lambda rows: _add_up(rows).where("n_bookings > 0"), load)
-        self.versions.append(versions, load)
+        if not self.totals.has(load):
+            self.totals.append(_add_up(changes), load, fold=_add_up)
+        self.versions.append(versions, load, fold=lambda rows: latest_versions(rows).repartitionByRange("booking_id"))
+
+
+def _narrow(versions: DataFrame) -> DataFrame:
+    measured = booking_confirmed_nights(with_log_names(versions))
+    return measured.select("booking_id", "updated_at", "update_id", "vcid", "vhid", "confirmed_nights")
+
+
+def _near_ids_of(bookings: DataFrame) -> Column:
+    """A filter that all these bookings pass, made of ranges so that Parquet can skip the ids in between."""
+    booking_id = F.col("booking_id")
+    lowest, highest = bookings.agg(F.min(booking_id), F.max(booking_id)).first()
+    stretches = bookings.groupBy(F.width_bucket(booking_id, F.lit(lowest), F.lit(highest), ID_RANGES))
+    ranges = stretches.agg(F.min(booking_id), F.max(booking_id)).collect()
+    return reduce(or_, (booking_id.between(first, last) for _, first, last in ranges), F.lit(False))
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
+    """Sum the adjustments of each hotel, and leave out those that cancel."""
     sums = [sum_or_zero(name).alias(name) for name in ("n_bookings", "confirmed_nights")]
-    return totals.groupBy("vcid", "vhid", "bucket").agg(*sums)
+    return totals.groupBy("vcid", "vhid").agg(*sums).where("n_bookings != 0 OR confirmed_nights != 0")

@@ -3,12 +3,15 @@
 A watermark would drop late rows, and without one a state store grows for ever. So the streaming jobs keep
 their state in partitioned tables instead, where old data costs only storage. Each table records the last
 batch that it took in, which makes a batch that is repeated after a failure harmless.
+
+A batch only appends, so it costs what it brings. Sinks combine the partial results when they are read, and
+in storage after every few dozen batches.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import uuid
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +19,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from stayrank.functions.common import same_keys
-from stayrank.sources.scratch import materialize, scratch_scope
+from stayrank.sources.folders import Folder
+from stayrank.sources.scratch import scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
-from stayrank.sources.versions import PublishedFolder
+from stayrank.sources.versions import VersionLog
+
+BATCH_BYTES = 64 << 30
+
+# By default Spark passes over a new file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
 
 
 class Sink(Protocol):
@@ -29,27 +38,31 @@ class Sink(Protocol):
     def read(self) -> DataFrame: ...
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, in batches of up to ``batch_bytes`` or of one file."""
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_AGE).parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType, batches: int, staging_dir: str) -> DataFrame:
-    """Stream a stored table in up to ``batches`` parts, to build a job's tables from history.
+def replay(
+    spark: SparkSession, path: str, schema: StructType, batches: int, staging_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream a stored table in batches of up to ``batch_bytes``, and in ``batches`` at least if it has the files.
 
-    A batch is made of whole files, so a table that is one file is first split, once, into ``staging_dir``.
+    A folder is followed in place, so a later run takes in the files that have been added. A table that is a bare
+    file cannot grow: it is split once into ``staging_dir``, and it is an error to resume after it has changed.
     """
     if batches < 1:
         raise ValueError("a replay needs at least one batch")
-    table = spark.read.schema(schema).parquet(path)
-
-    def split(folder: str) -> None:
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-
-    staged = PublishedFolder(spark, staging_dir)
-    folder = staged.current() or (path if len(table.inputFiles()) > 1 else staged.publish(split))
-    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
-    return read_stream(spark, folder, schema, math.ceil(files / batches))
+    table, staged = Folder(spark, path), VersionLog(spark, staging_dir)
+    if table.is_file() and not staged.latest()["version"]:
+        rows, folder = spark.read.schema(schema).parquet(path), uuid.uuid4().hex
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(f"{staging_dir}/{folder}")
+        staged.publish({"version": 1, "folder": folder, "source": [table.size(), table.modified()]})
+    if (copy := staged.latest())["version"]:
+        if not table.is_file() or copy["source"] != [table.size(), table.modified()]:
+            raise ValueError(f"{path} has changed since it was replayed; a table that grows must be a folder")
+        table = Folder(spark, f"{staging_dir}/{copy['folder']}")
+    return read_stream(spark, table.path, schema, min(batch_bytes, table.size() // batches + 1))
 
 
 def start(stream: DataFrame, sink: Sink, checkpoint_dir: str, interval: str | None = None) -> StreamingQuery:
@@ -68,18 +81,6 @@ def start(stream: DataFrame, sink: Sink, checkpoint_dir: str, interval: str | No
     return stream.writeStream.foreachBatch(merge).trigger(**trigger).start(checkpointLocation=checkpoint_dir)
 
 
-def fold_into(
-    table: VersionedTable, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load
-) -> None:
-    """Upsert partial results: ``combine`` them with the stored rows of the partitions they touch."""
-    if table.has(load):
-        return
-    changes = materialize(changes)
-    partitions = table.partitions_of(changes)
-    rows = table.read(partitions).unionByName(changes) if table.exists else changes
-    table.replace_partitions(combine(rows), partitions, load)
-
-
 def unseen(table: VersionedTable, rows: DataFrame) -> DataFrame:
     """The distinct rows that the table does not hold yet. Only the partitions they fall into are read."""
     if not table.exists:

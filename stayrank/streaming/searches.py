@@ -9,7 +9,6 @@ from stayrank.functions.common import ratio, sum_or_zero
 from stayrank.functions.search import has_results
 from stayrank.operators.extracts import project_searches
 from stayrank.sources.tables import Load, VersionedTable
-from stayrank.streaming.runner import fold_into
 
 COUNTS = ("n_pages", "n_empty", "n_impressions")
 
@@ -23,6 +22,8 @@ class SearchTraffic:
         self.slide = slide
 
     def merge(self, search_log: DataFrame, load: Load) -> None:
+        if self.table.has(load):
+            return
         pages = project_searches(search_log).dropna(subset=["searchTime", "vcid"])
         windows = pages.groupBy("vcid", F.window("searchTime", self.length, self.slide)).agg(
             F.count("*").alias("n_pages"),
@@ -33,10 +34,10 @@ class SearchTraffic:
         changes = windows.select(
             "vcid", start.alias("window_start"), start.cast("date").alias("window_date"), *COUNTS
         )
-        fold_into(self.table, changes, _add_up, load)
+        self.table.append(changes, load, fold=_add_up)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("window_date").withColumn("empty_rate", ratio("n_empty", "n_pages"))
+        return _add_up(self.table.read()).drop("window_date").withColumn("empty_rate", ratio("n_empty", "n_pages"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

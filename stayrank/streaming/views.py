@@ -11,9 +11,12 @@ from stayrank.functions.clock import days_between, month_number
 from stayrank.functions.common import is_present
 from stayrank.functions.decay import HALF_LIFE_ANCHOR, Anchor, ExponentialDecay
 from stayrank.operators.extracts import project_details, with_log_names
+from stayrank.operators.skew import join_in_tiles
 from stayrank.sources.scratch import materialize
 from stayrank.sources.tables import Load, VersionedTable
-from stayrank.streaming.runner import fold_into, unseen
+from stayrank.streaming.runner import unseen
+
+MATCH_COLUMNS = ("booking_id", "detailTime", "trackingId", "vhid", "bookingTime")
 
 
 class ViewTable:
@@ -35,21 +38,21 @@ class ViewTable:
 class HotelInterest:
     """Each hotel's view count, exponentially decayed to the time of its latest view.
 
-    Two such scores merge by decaying the older one to the time of the newer, so one row per hotel is all the
-    state there is, and the order of arrival does not matter.
+    Two such scores merge by decaying the older one to the time of the newer. So a batch adds one row per hotel
+    that it saw, and the order of arrival does not matter.
     """
 
-    def __init__(self, spark: SparkSession, path: str, anchor: Anchor = HALF_LIFE_ANCHOR, buckets: int = 8):
-        self.table = VersionedTable(spark, path, partition_by="bucket")
+    def __init__(self, spark: SparkSession, path: str, anchor: Anchor = HALF_LIFE_ANCHOR):
+        self.table = VersionedTable(spark, path, sort_by="vhid")
         self.exponent = ExponentialDecay(anchor).exponent_per_day
-        self.buckets = buckets
 
     def merge(self, detail_log: DataFrame, load: Load) -> None:
-        views = project_details(detail_log).dropna(subset=["trackingId", "vhid", "detailTime"])
-        fold_into(self.table, self._daily_scores(views), self._combine, load)
+        if not self.table.has(load):
+            views = project_details(detail_log).dropna(subset=["trackingId", "vhid", "detailTime"])
+            self.table.append(self._combine(self._daily_scores(views)), load, fold=self._combine)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self._combine(self.table.read())
 
     def _daily_scores(self, views: DataFrame) -> DataFrame:
         """Weights are taken from midnight, so map tasks can add them up before the latest view is known."""
@@ -60,15 +63,15 @@ class HotelInterest:
             F.max("detailTime").alias("last_view"),
             (F.sum(growth) / F.max_by(growth, "detailTime")).alias("interest"),
         )
-        return days.drop("day").withColumn("bucket", F.pmod(F.hash("vhid"), self.buckets))
+        return days.drop("day")
 
     def _combine(self, scores: DataFrame) -> DataFrame:
-        """Merge a hotel's scores, of which there is at most one per day besides the stored one."""
+        """Merge a hotel's scores, of which there is at most one per day or per stored batch."""
         latest = F.max("last_view").over(Window.partitionBy("vhid"))
         decayed = F.col("interest") * F.exp(self.exponent * days_between("last_view", latest))
         return (
             scores.withColumn("interest", decayed)
-            .groupBy("vhid", "bucket")
+            .groupBy("vhid")
             .agg(
                 F.sum("n_views").alias("n_views"),
                 F.max("last_view").alias("last_view"),
@@ -80,14 +83,14 @@ class HotelInterest:
 class ViewConversions:
     """Each booking with the views of its hotel, by its visitor, within ``lookback`` before it.
 
-    Both sides are stored by time, so a batch is matched only with the period around its own rows, whichever
-    side comes first and however late.
+    Both sides are stored by time, so a batch is matched only with the days around its own rows, whichever
+    side comes first and however late. Bookings reach back for years, so their days share one folder per month.
     """
 
     def __init__(self, spark: SparkSession, path: str, lookback: timedelta = timedelta(hours=24)):
         self.views = VersionedTable(spark, f"{path}/views", partition_by="view_date")
-        self.bookings = VersionedTable(spark, f"{path}/bookings", partition_by="booking_month")
-        self.matches = VersionedTable(spark, f"{path}/matches", partition_by="booking_month")
+        self.bookings = VersionedTable(spark, f"{path}/bookings", partition_by="booking_month", sort_by="booking_date")
+        self.matches = VersionedTable(spark, f"{path}/matches", partition_by="booking_date")
         self.lookback = lookback
 
     @staticmethod
@@ -104,30 +107,35 @@ class ViewConversions:
         events = materialize(events.distinct())
         views = events.select("trackingId", "vhid", "detailTime").dropna()
         views = views.withColumn("view_date", F.col("detailTime").cast("date"))
-        bookings = events.drop("detailTime").dropna().withColumn("booking_month", month_number("bookingTime"))
+        bookings = events.drop("detailTime").dropna().withColumn("booking_date", F.col("bookingTime").cast("date"))
+        bookings = bookings.withColumn("booking_month", month_number("booking_date"))
         for table, rows in ((self.views, views), (self.bookings, bookings)):
             if not table.has(load):
                 table.append(rows, load)
-
-        lookback = F.lit(self.lookback)
-        view_dates = _each_date(F.col("bookingTime") - lookback, F.col("bookingTime"))
-        booking_dates = _each_date(F.col("detailTime"), F.col("detailTime") + lookback)
-        booking_months = views.select(booking_dates.alias("date")).withColumn("booking_month", month_number("date"))
-        nearby_bookings = self.bookings.read(self.bookings.partitions_of(booking_months))
-        nearby_views = self.views.read(self.views.partitions_of(bookings.withColumn("view_date", view_dates)))
-
-        def match(viewed: DataFrame, booked: DataFrame) -> DataFrame:
-            return (
-                viewed.join(booked.withColumn("view_date", view_dates), ["trackingId", "vhid", "view_date"])
-                .where(F.col("detailTime").between(F.col("bookingTime") - lookback, F.col("bookingTime")))
-                .select("booking_id", "detailTime", "trackingId", "vhid", "bookingTime", "booking_month")
-            )
-
-        found = match(views, nearby_bookings).unionByName(match(nearby_views, bookings))
+        for_new_views = self._match(views, self._bookings_after(views))
+        found = for_new_views.unionByName(self._match(self._views_before(bookings), bookings))
         self.matches.append(unseen(self.matches, materialize(found)), load)
 
     def read(self) -> DataFrame:
-        return self.matches.read().drop("booking_month")
+        return self.matches.read().drop("booking_date")
+
+    def _bookings_after(self, views: DataFrame) -> DataFrame:
+        viewed = F.col("detailTime")
+        dates = views.select(_each_date(viewed, viewed + F.lit(self.lookback)).alias("date")).distinct()
+        months = dict(dates.select("date", month_number("date")).collect())
+        return self.bookings.read(months.values()).where(F.col("booking_date").isin(*months))
+
+    def _views_before(self, bookings: DataFrame) -> DataFrame:
+        return self.views.read(self.views.partitions_of(self._by_view_date(bookings)))
+
+    def _by_view_date(self, bookings: DataFrame) -> DataFrame:
+        booked = F.col("bookingTime")
+        return bookings.withColumn("view_date", _each_date(booked - F.lit(self.lookback), booked))
+
+    def _match(self, views: DataFrame, bookings: DataFrame) -> DataFrame:
+        pairs = join_in_tiles(views, self._by_view_date(bookings), ["trackingId", "vhid", "view_date"])
+        in_time = F.col("detailTime").between(F.col("bookingTime") - F.lit(self.lookback), F.col("bookingTime"))
+        return pairs.where(in_time).select(*MATCH_COLUMNS, "booking_date")
 
 
 def _each_date(start: Column, end: Column) -> Column:

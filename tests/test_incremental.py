@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from stayrank.plans import economics_sql, popularity, popularity_sql, responses, responses_sql, sessions_sql
+from stayrank.plans import economics_sql, popularity, popularity_sql, responses, responses_sql, sessions, sessions_sql
 from stayrank.sources.catalog import read_table
 from stayrank.sources.schemas import SEARCH_LOG
 from stayrank.sources.tables import Load, VersionedTable
 from stayrank.stores.bookings import BookingStore
 from stayrank.stores.sessions import DailySessionTable, SessionStore
+from tests import awkward_tables
 from tests.helpers import assert_matches_sql, assert_rows, interrupted_at_commit
 
 MINUTE = 60_000
@@ -82,6 +83,19 @@ def test_catching_up_takes_each_day_once_wherever_loads_are_cut(spark, awkward_d
     assert_matches_sql(store.read(), awkward_dir, sessions_sql.MERGE_NEW_SEARCH_PAGES)
 
 
+def test_rows_that_arrive_later_for_a_seen_day_or_for_none_are_merged(spark, awkward_dir, tmp_path):
+    rows, log_dir = awkward_tables.generate()["search_log"], tmp_path / "search_log.parquet"
+    log_dir.mkdir()
+    assert all({None, date(2024, 3, 31)} <= {row["day"] for row in rows[part::3]} for part in range(3))
+    # The log gains a file, and then that file is rewritten with more rows.
+    for name, content in [("first", rows[0::3]), ("second", rows[1::3]), ("second", rows[1::3] + rows[2::3])]:
+        awkward_tables.write_rows(log_dir / f"{name}.parquet", "search_log", content)
+        merged = sessions.merge_new_search_pages(spark, str(tmp_path), str(tmp_path / "table"), load_starts=[])
+    assert_matches_sql(merged, awkward_dir, sessions_sql.MERGE_NEW_SEARCH_PAGES)
+    sessions.merge_new_search_pages(spark, str(tmp_path), str(tmp_path / "table"))
+    assert VersionedTable(spark, str(tmp_path / "table")).version == 3
+
+
 def test_old_and_repeated_booking_updates_never_win(spark, awkward_dir, tmp_path):
     bookings, updates = (read_table(spark, awkward_dir, name) for name in ("bookings", "booking_updates"))
     is_odd = F.col("update_id") % 2 == 1

@@ -3,13 +3,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stayrank.operators.distribution import describe_by_group
 from stayrank.operators.popularity import normalize_popularity
 from stayrank.plans import popularity, popularity_sql
-from stayrank.sources.csv import scan_csv_typed
+from stayrank.sources.csv import read_stay_counts, scan_csv_typed
 from stayrank.sources.schemas import TEXT
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, physical_plan, settings
 
 # The counts of a city and the scores that they should get.
 CITIES = {
@@ -62,3 +63,36 @@ def test_a_new_export_replaces_the_earlier_one_and_feeds_the_scores(spark, sampl
     export = popularity.export_confirmed_stays(spark, awkward_dir, str(tmp_path))
     scores = popularity.normalize_popularity(spark, sample_dir, csv_dir=str(tmp_path))
     assert_matches_sql(scores.select(export.columns), awkward_dir, popularity_sql.EXPORT_CONFIRMED_STAYS)
+    for options in ({}, {"recursiveFileLookup": True}):
+        assert_rows(spark.read.csv(str(tmp_path), export.schema, header=True, **options), export.collect())
+
+
+@pytest.mark.parametrize("job", [popularity.normalize_popularity, popularity.scan_csv_typed])
+def test_counts_may_be_written_as_any_number_but_not_as_other_text(spark, empty_dir, tmp_path, job):
+    def run(name, counts):
+        path = tmp_path / name
+        path.write_text("voyagercityid,hotel,confirmedbookings\n" + "".join(f"007,h,{count}\n" for count in counts))
+        return job(spark, empty_dir, str(path))
+
+    assert_rows(run("respelled.csv", ["3.0", "7e0", "1.", "", "NaN"]), run("plain.csv", [3, 7, 1, "", ""]).collect())
+    with pytest.raises(Exception, match="not a number: three"):
+        run("words.csv", [3, "three"]).collect()
+
+
+def test_one_large_file_is_read_in_parallel_and_parsed_once(spark, empty_dir, tmp_path, written):
+    path = tmp_path / "stays.csv"
+    path.write_text("voyagercityid,hotel,confirmedbookings\n" + "".join(f"{n % 7},{n},{n}\n" for n in range(20_000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        for stays in (popularity.scan_csv_typed(spark, empty_dir, str(path)), read_stay_counts(spark, str(path))):
+            assert stays.select(F.spark_partition_id()).distinct().count() > 3
+    scores = popularity.normalize_popularity(spark, empty_dir, str(path))
+    assert "".join([*written, physical_plan(scores)]).count("FileScan csv") == 1
+    assert scores.count() == 20_000
+
+
+def test_line_breaks_in_values_have_to_be_announced(spark, empty_dir, tmp_path):
+    path = tmp_path / "stays.csv"
+    path.write_text('voyagercityid,hotel,confirmedbookings\n7,"two\nlines",3\n')
+    assert popularity.normalize_popularity(spark, empty_dir, str(path), multiline=True).first().hotel == "two\nlines"
+    with pytest.raises(Exception, match="MALFORMED"):
+        popularity.normalize_popularity(spark, empty_dir, str(path))

@@ -1,5 +1,6 @@
 """Each stream is killed between two commits, restarted with more input, and must still be exact."""
 
+import os
 import random
 
 import pytest
@@ -13,7 +14,7 @@ from stayrank.streaming.bookings import ConfirmedStays
 from stayrank.streaming.searches import SearchTraffic
 from stayrank.streaming.views import HotelInterest, ViewConversions, ViewTable
 from tests import awkward_tables
-from tests.helpers import Interrupted, assert_matches_sql, interrupted_at_commit
+from tests.helpers import Interrupted, assert_matches_sql, interrupted_at_commit, sql_of
 
 PARTS = 3
 
@@ -71,6 +72,50 @@ def test_restarts_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, sin
     assert_matches_sql(open_sink().read(), awkward_dir, sql)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (streams.stream_search_sessions, ["search_log"]),
+        (streams.stream_search_traffic, ["search_log"]),
+        (streams.stream_detail_views, ["detail_log"]),
+        (streams.stream_hotel_interest, ["detail_log"]),
+        (streams.stream_view_conversions, ["detail_log", "bookings"]),
+        (streams.stream_confirmed_stays, ["booking_updates"]),
+    ],
+)
+def test_a_folder_that_began_with_one_file_is_followed(spark, awkward_dir, tmp_path, monkeypatch, job, tables):
+    # Every batch also compacts what is stored.
+    monkeypatch.setattr("stayrank.sources.tables.MAX_BATCHES_PER_PARTITION", 1)
+    rows, work_dir = awkward_tables.generate(), tmp_path / "work"
+
+    def deliver(table, name, part):
+        path = tmp_path / f"{table}.parquet" / f"{name}.parquet"
+        path.parent.mkdir(exist_ok=True)
+        awkward_tables.write_rows(path, table, rows[table][part])
+        return path
+
+    deliver("bookings", "first", slice(None))
+    for table in tables:
+        deliver(table, "first", slice(0, None, 2))
+    job(spark, str(tmp_path), str(work_dir))
+    for table in tables:
+        # A copied file may keep a date from long ago.
+        os.utime(deliver(table, "second", slice(1, None, 2)), (10**9, 10**9))
+    assert_matches_sql(job(spark, str(tmp_path), str(work_dir)), awkward_dir, sql_of(job))
+    files = set(work_dir.glob("output/**/*"))
+    job(spark, str(tmp_path), str(work_dir))
+    assert set(work_dir.glob("output/**/*")) == files
+
+
+def test_resuming_after_a_bare_file_has_changed_is_an_error(spark, tmp_path):
+    views, path = awkward_tables.generate()["detail_log"], table_path(tmp_path, "detail_log")
+    awkward_tables.write_rows(path, "detail_log", views[:10])
+    streams.stream_hotel_interest(spark, str(tmp_path), str(tmp_path / "work"), batches=1)
+    awkward_tables.write_rows(path, "detail_log", views)
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_hotel_interest(spark, str(tmp_path), str(tmp_path / "work"))
+
+
 def test_running_a_finished_replay_again_changes_nothing(spark, awkward_dir, tmp_path):
     streams.stream_hotel_interest(spark, awkward_dir, str(tmp_path), batches=4)
     again = streams.stream_hotel_interest(spark, awkward_dir, str(tmp_path), batches=2)
