@@ -7,68 +7,66 @@ virtual loss against a hotel of strength 1 to keep every strength finite.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import fingerprint
+from stayrank.functions.common import fingerprint, stack
 from stayrank.operators.evaluation import is_engaged
 from stayrank.operators.outcomes import BOOKED, IGNORED, VIEWED
 from stayrank.operators.sessions import SESSION_KEY
-from stayrank.operators.skew import join_summary
-from stayrank.session import shuffle_partitions
-from stayrank.sources.scratch import materialize
+from stayrank.operators.skew import MAX_BROADCAST_ROWS, join_summary
+from stayrank.session import send_with_tasks, shuffle_partitions
+from stayrank.sources.scratch import materialize, release, supersede
+
+send_with_tasks(__name__)
 
 OUTCOMES = (IGNORED, VIEWED, BOOKED)
 
-# The contests of a list are spelled out only if it has at most this many winners, which bounds them to a
-# fixed number per impression. Longer lists cost about as much per impression by the integral below.
+# The contests of a list become rows only if it has at most this many winners, which bounds them to a fixed number
+# per impression. Those of a crowded list are summed in tiles with about this many hotels along each side.
 MAX_LISTED_WINNERS = 128
-
-# The step, on a log scale, and the relative error of the quadrature for crowded lists.
-QUADRATURE_STEP = 0.3
-QUADRATURE_ERROR = 1e-13
+TILE_HOTELS = 2_000
+TILE = ("list", "winner_strip", "loser_strip")
 
 
 def fit_preference_strength(
     outcomes: DataFrame, iterations: int, max_listed: int = MAX_LISTED_WINNERS
 ) -> DataFrame:
-    """Each hotel's ``n_wins``, ``n_losses`` and ``strength``. ``max_listed`` affects only speed."""
-    entrants = materialize(_entrants(outcomes))
+    """Each hotel's ``n_wins``, ``n_losses`` and ``strength``. The sums are exact whatever ``max_listed`` is."""
+    entrants = _entrants(outcomes)
     contests = materialize(_contests(entrants.where(F.col("n_winners") <= max_listed)))
-    crowded = entrants.where(F.col("n_winners") > max_listed).select("list", "vhid", "outcome")
-    crowded = None if crowded.isEmpty() else materialize(crowded)
-
-    hotels = entrants.groupBy("vhid").agg(*(F.sum(name).alias(name) for name in ("n_wins", "n_losses")))
-    hotels = hotels.withColumn("strength", F.lit(1.0))
+    tiles = _tiles(entrants.where(F.col("n_winners") > max_listed))
+    records = entrants.groupBy("vhid").agg(*(F.sum(name).alias(name) for name in ("n_wins", "n_losses")))
+    hotels = materialize(records.withColumn("strength", F.lit(1.0)))
+    has_tiles, are_few = not tiles.isEmpty(), hotels.count() <= MAX_BROADCAST_ROWS
     for _ in range(iterations):
-        hotels = materialize(hotels)
-        loads = _listed_loads(contests, hotels)
-        if crowded is not None:
-            loads = loads.unionByName(_crowded_loads(crowded, hotels))
+        strengths = F.broadcast(hotels.select("vhid", "strength")) if are_few else hotels.select("vhid", "strength")
+        loads = [_listed_loads(contests, strengths), *([_tiled_loads(tiles, strengths)] if has_tiles else [])]
+        kept = [F.max(name).alias(name) for name in ("n_wins", "n_losses", "strength")]
+        totals = stack([hotels, *loads]).groupBy("vhid").agg(*kept, F.sum("load").alias("load"))
         strength = (F.col("n_wins") + 1) / (2 / (F.col("strength") + 1) + F.col("load"))
-        totals = loads.groupBy(*hotels.columns).agg(F.sum("load").alias("load"))
-        hotels = totals.withColumn("strength", strength).drop("load")
+        hotels = supersede(hotels, totals.withColumn("strength", strength).drop("load"))
+    release(entrants, contests)
     return hotels
 
 
 def _entrants(outcomes: DataFrame) -> DataFrame:
-    """The impressions that win or lose, with how often they do and the number of winners in their list."""
+    """A stored table of the impressions that win or lose, with how often they do and the size of their list."""
     impressions = materialize(outcomes.select(*SESSION_KEY, "vhid", "position", "outcome"))
     depths = impressions.where(is_engaged()).groupBy(*SESSION_KEY).agg(F.max("position").alias("depth"))
-    seen = materialize(
-        join_summary(impressions, depths.withColumn("list", fingerprint(*SESSION_KEY)), SESSION_KEY)
-        .where(F.col("position") <= F.col("depth"))
-        .select("list", "vhid", "outcome")
-    )
+    listed = join_summary(impressions, depths.withColumn("list", fingerprint(*SESSION_KEY)), SESSION_KEY)
+    seen = supersede(impressions, listed.where(F.col("position") <= F.col("depth")).select("list", "vhid", "outcome"))
     counts = F.array(*(F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES))
-    lists = seen.groupBy("list").agg(counts.alias("counts"), F.count_if(is_engaged()).alias("n_winners"))
+    sizes = F.count_if(is_engaged()).alias("n_winners"), F.count("*").alias("n_seen")
+    lists = seen.groupBy("list").agg(counts.alias("counts"), *sizes)
     wins = _sum_where("counts", lambda other: other < F.col("outcome"))
     losses = _sum_where("counts", lambda other: other > F.col("outcome"))
     entrants = join_summary(seen, lists, ["list"]).withColumns({"n_wins": wins, "n_losses": losses})
-    return entrants.where(F.col("n_wins") + F.col("n_losses") > 0).drop("counts")
+    return supersede(seen, entrants.where(F.col("n_wins") + F.col("n_losses") > 0).drop("counts"))
 
 
 def _sum_where(per_outcome: str, wanted: Callable[[int], Column]) -> Column:
@@ -77,39 +75,44 @@ def _sum_where(per_outcome: str, wanted: Callable[[int], Column]) -> Column:
 
 
 def _contests(entrants: DataFrame) -> DataFrame:
-    """How often each hotel met each ``opponent``, whoever won."""
+    """How often two hotels met, whoever won. Each pair has one row."""
     winners = entrants.where(is_engaged()).groupBy("list").agg(
         F.collect_list(F.struct(F.col("vhid").alias("winner"), F.col("outcome").alias("level"))).alias("winners")
     )
     beaten = join_summary(entrants, winners, ["list"]).select("vhid", "outcome", F.inline("winners"))
-    wins = beaten.where(F.col("level") > F.col("outcome")).groupBy("vhid", "winner").count()
-    sides = F.array(F.array("vhid", "winner"), F.array("winner", "vhid"))
-    both_ways = wins.select(F.explode(sides).alias("pair"), "count")
-    return both_ways.select(F.get("pair", 0).alias("vhid"), F.get("pair", 1).alias("opponent"), "count")
+    pair = F.least("vhid", "winner").alias("vhid"), F.greatest("vhid", "winner").alias("opponent")
+    return beaten.where(F.col("level") > F.col("outcome")).groupBy(*pair).count()
 
 
-def _listed_loads(contests: DataFrame, hotels: DataFrame) -> DataFrame:
+def _listed_loads(contests: DataFrame, strengths: DataFrame) -> DataFrame:
     """Terms of a hotel's ``load``: the sum over its contests of 1 / (its strength + the opponent's)."""
-    opponents = hotels.select(F.col("vhid").alias("opponent"), F.col("strength").alias("opposed"))
+    weighed = contests.join(strengths.toDF("opponent", "opposed"), "opponent").join(strengths, "vhid")
     load = F.col("count") / (F.col("strength") + F.col("opposed"))
-    return contests.join(opponents, "opponent").join(hotels, "vhid").select(*hotels.columns, load.alias("load"))
-
-
-def _crowded_loads(entrants: DataFrame, hotels: DataFrame) -> DataFrame:
-    """The same terms for lists with very many winners, without going through their pairs.
-
-    1 / (a + b) is the integral of exp(-a t) * exp(-b t) over t > 0. At each quadrature node t, the opponents'
-    factors can therefore be summed once per list and outcome.
-    """
-    weakest, strongest = hotels.agg(F.min("strength"), F.max("strength")).first()
-    first = math.floor(math.log(QUADRATURE_ERROR / strongest) / QUADRATURE_STEP)
-    last = math.ceil(math.log(-math.log(QUADRATURE_ERROR) / weakest) / QUADRATURE_STEP)
-    spread = entrants.repartition(shuffle_partitions(hotels.sparkSession), "vhid").join(hotels, "vhid")
-    at_nodes = spread.withColumn("node", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    t = F.exp(F.col("node") * QUADRATURE_STEP)
-    factor = F.exp(-F.col("strength") * t)
-    per_outcome = [F.sum(F.when(F.col("outcome") == outcome, factor).otherwise(0.0)) for outcome in OUTCOMES]
-    sums = at_nodes.groupBy("list", "node").agg(F.array(*per_outcome).alias("sums"))
-    opponents = _sum_where("sums", lambda other: other != F.col("outcome"))
-    load = QUADRATURE_STEP * t * factor * opponents
-    return at_nodes.join(materialize(sums), ["list", "node"]).select(*hotels.columns, load.alias("load"))
+    return weighed.select(F.explode(F.array("vhid", "opponent")).alias("vhid"), load.alias("load"))
+
+
+def _tiles(entrants: DataFrame) -> DataFrame:
+    """Put each winner and each loser into one strip of its side, and copy it along the strips of the other."""
+    sizes = {"winner_strip": F.col("n_winners"), "loser_strip": F.col("n_seen")}
+
+    def side(contests: str, own: str, other: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64("vhid"), F.ceil(sizes[own] / TILE_HOTELS)).alias(own)
+        across = F.explode(F.sequence(F.lit(0), F.ceil(sizes[other] / TILE_HOTELS) - 1)).alias(other)
+        wins = F.lit(contests == "n_wins").alias("wins")
+        return entrants.where(F.col(contests) > 0).select("list", strip, across, "vhid", "outcome", wins)
+
+    return stack([side("n_wins", "winner_strip", "loser_strip"), side("n_losses", "loser_strip", "winner_strip")])
+
+
+def _tiled_loads(tiles: DataFrame, strengths: DataFrame) -> DataFrame:
+    """The same terms for crowded lists, summed within each tile so that no pair becomes a row."""
+    spread = tiles.join(strengths, "vhid").repartition(shuffle_partitions(tiles.sparkSession), *TILE)
+    return spread.groupBy(*TILE).applyInArrow(_sum_tile, "vhid string, load double")
+
+
+def _sum_tile(tile: pa.Table) -> pa.Table:
+    wins, outcomes, strengths = (tile[name].to_numpy() for name in ("wins", "outcome", "strength"))
+    terms = np.greater.outer(outcomes[wins], outcomes[~wins]) / np.add.outer(strengths[wins], strengths[~wins])
+    loads = np.empty(len(tile))
+    loads[wins], loads[~wins] = terms.sum(axis=1), terms.sum(axis=0)
+    return pa.table({"vhid": tile["vhid"], "load": loads})

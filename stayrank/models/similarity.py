@@ -2,12 +2,14 @@
 
 A visit is one visitor in one city on one day. A person's visit holds a handful of hotels, and listing its
 pairs costs a bounded amount per view. A crawler's can hold a whole city, so the pairs of such wide visits are
-never listed. They are counted by matrix products on tiles of bounded size, and a tile reports only the pairs
-that could reach a top list. The result is exact either way.
+not listed. They are counted by matrix products on tiles of bounded size. The matrices of a tile's shards are
+added up first, and only then does it report the pairs that could reach a top list. The result is exact either way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,15 +34,22 @@ MAX_NARROW_VISIT = 64
 # A tile compares a strip of hotels with a strip of rivals over a shard of the wide visits. Each side has about
 # this many hotels and rows at most.
 TILE_AXES = ("hotel_strip", "rival_strip", "visit_shard")
+TILE = ["vcid", "hotel_strip", "rival_strip"]
 TILE_HOTELS = 1_000
 TILE_ROWS = 500_000
 VISITS_PER_PRODUCT = 2_000
 
+# One shard's matrix of shared visits, with the hotels of its rows and columns and their numbers of visits.
+_SHARD_SCHEMA = """
+    vcid string, hotel_strip long, rival_strip long, hotels map<string, long>, rivals map<string, long>, shared binary
+"""
+
 
 def similar_hotels(views: DataFrame, k: int, max_narrow: int = MAX_NARROW_VISIT) -> DataFrame:
     """Each hotel's ``k`` most similar others in its city. ``max_narrow`` affects only speed."""
     usable = views.where(is_present("trackingId")).dropna(subset=[*HOTEL, "detailTime"])
-    visit = F.concat_ws(" ", F.col("detailTime").cast("date"), "vcid", "trackingId")
+    # pandas compares text only up to a NUL character, so the tracking id is spelled in hexadecimal.
+    visit = F.concat_ws(" ", F.col("detailTime").cast("date"), "vcid", F.hex("trackingId"))
     members = materialize(usable.select(*HOTEL, visit.alias("visit")).distinct())
     hotels = materialize(members.groupBy(HOTEL).agg(F.count("*").alias("n_visits")))
     wide_visits = materialize(members.groupBy("visit").count().where(F.col("count") > max_narrow))
@@ -80,15 +89,19 @@ def _wide_pairs(wide: DataFrame, asked: DataFrame, k: int) -> DataFrame:
 
     grid = materialize(_grid(wide, rivals))
     # Alike rivals share a strip, so a pair that is both asked for and nominated is reported by one tile only.
-    parts = [
-        _spread(wide, "hotel", grid, hotel_strip="vhid", visit_shard="visit"),
-        _spread(rivals, "rival", grid, rival_strip="stand_in", visit_shard="visit"),
-        _spread(asked, "asked", grid, hotel_strip="vhid", rival_strip="stand_in"),
+    sides = [
+        _place(wide, grid, hotel_strip="vhid", rival_strip=None, visit_shard="visit"),
+        _place(rivals, grid, hotel_strip=None, rival_strip="stand_in", visit_shard="visit"),
     ]
-    tiles = stack(parts).repartition(shuffle_partitions(wide.sparkSession), "vcid", *TILE_AXES)
-    return tiles.groupBy("vcid", *TILE_AXES).applyInPandas(
-        lambda tile: _count_in_tile(tile, k), "vcid string, vhid string, other_vhid string, n_shared long"
-    )
+    asked = _place(asked, grid, hotel_strip="vhid", rival_strip="stand_in")
+
+    def nominate(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _nominate(parts, k)
+
+    partitions = shuffle_partitions(wide.sparkSession)
+    shards = stack(sides).repartition(partitions, "vcid", *TILE_AXES).groupBy("vcid", *TILE_AXES)
+    tiles = stack([shards.applyInPandas(_count_in_shard, _SHARD_SCHEMA), asked]).repartition(partitions, *TILE)
+    return tiles.groupBy(TILE).applyInPandas(nominate, "vcid string, vhid string, other_vhid string, n_shared long")
 
 
 def _grid(wide: DataFrame, rivals: DataFrame) -> DataFrame:
@@ -102,36 +115,51 @@ def _grid(wide: DataFrame, rivals: DataFrame) -> DataFrame:
     return stack(sizes).groupBy("vcid").agg(*(F.max(axis).alias(f"n_{axis}s") for axis in TILE_AXES))
 
 
-def _spread(rows: DataFrame, role: str, grid: DataFrame, **placed_by: str) -> DataFrame:
-    """Place rows by a column's hash on the given axes, and copy them along the remaining one."""
-    rows = rows.join(grid, "vcid").withColumn("role", F.lit(role))
-    for axis in TILE_AXES:
+def _place(rows: DataFrame, grid: DataFrame, **placed_by: str | None) -> DataFrame:
+    """Place rows on each of the given axes by a column's hash, or without a column copy them along it."""
+    placed = rows.join(grid, "vcid")
+    for axis, name in placed_by.items():
         size = F.col(f"n_{axis}s")
-        everywhere = F.explode(F.sequence(F.lit(0), size - 1))
-        rows = rows.withColumn(axis, F.pmod(F.xxhash64(placed_by[axis]), size) if axis in placed_by else everywhere)
-    return rows
+        places = F.pmod(F.xxhash64(name), size) if name else F.explode(F.sequence(F.lit(0), size - 1))
+        placed = placed.withColumn(axis, places)
+    return placed.select(*rows.columns, *placed_by)
 
 
-def _count_in_tile(tile: pd.DataFrame, k: int) -> pd.DataFrame:
-    own, rival, asked = (tile[tile.role == role] for role in ("hotel", "rival", "asked"))
+def _count_in_shard(shard: pd.DataFrame) -> pd.DataFrame:
+    """One row of ``_SHARD_SCHEMA``, or none if no visit is shared. Only rivals have a stand-in."""
+    own, rival = shard[shard.stand_in.isna()], shard[shard.stand_in.notna()]
     hotels, rivals = own.groupby("vhid").n_visits.first(), rival.groupby("vhid").n_visits.first()
     visits = pd.Index(own.visit.unique()).intersection(rival.visit.unique())
-    shared = np.zeros((len(hotels), len(rivals)))
+    shared = np.zeros((len(hotels), len(rivals)), np.int32)
     for start in range(0, len(visits), VISITS_PER_PRODUCT):
         some = visits[start : start + VISITS_PER_PRODUCT]
-        shared += _incidence(own, hotels.index, some) @ _incidence(rival, rivals.index, some).T
-
-    # One shard of several cannot tell who is best. It has about as many rows as cells, and reports them all.
-    is_whole = tile.n_visit_shards.iat[0] == 1
-    rows, columns = _best_cells(shared, hotels, rivals, k + 1) if is_whole else shared.nonzero()
+        shared += (_incidence(own, hotels.index, some) @ _incidence(rival, rivals.index, some).T).astype(np.int32)
+    row = shard[TILE].head(1).assign(hotels=[hotels.to_dict()], rivals=[rivals.to_dict()], shared=[shared.tobytes()])
+    return row.head(len(visits))
+
+
+def _nominate(parts: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Add up a tile's shards as they stream by. Report each hotel's k + 1 best rivals and the pairs asked for."""
+    total, n_visits, asked = pd.DataFrame(), {}, []
+    for part in parts:
+        city = part.vcid.iat[0]
+        asked.append(part.loc[part.shared.isna(), ["vhid", "other_vhid", "stand_in"]])
+        for shard in part.dropna(subset="shared").itertuples():
+            counts = np.frombuffer(shard.shared, np.int32).reshape(len(shard.hotels), -1).astype(float)
+            total = total.add(pd.DataFrame(counts, list(shard.hotels), list(shard.rivals)), fill_value=0)
+            n_visits |= shard.hotels | shard.rivals
+    if total.empty:
+        return
+    hotels, rivals = (pd.Series(n_visits)[axis.sort_values()] for axis in total.axes)
+    shared = total.loc[hotels.index, rivals.index].to_numpy(float, na_value=0)
+    rows, columns = _best_cells(shared, hotels, rivals, k + 1)
     other = rivals.index[columns]
     nominated = pd.DataFrame({"vhid": hotels.index[rows], "other_vhid": other, "stand_in": other})
-    pairs = pd.concat([nominated, asked[nominated.columns]]).drop_duplicates(["vhid", "other_vhid"])
+    pairs = pd.concat([nominated, *asked]).drop_duplicates(["vhid", "other_vhid"])
     rows, columns = hotels.index.get_indexer(pairs.vhid), rivals.index.get_indexer(pairs.stand_in)
-    # A hotel that this shard lacks has index -1, which picks the zeros that are added here.
+    # A hotel that this tile lacks has index -1, which picks the zeros that are added here.
     pairs["n_shared"] = np.pad(shared, (0, 1))[rows, columns].astype(np.int64)
-    found = pairs[(pairs.n_shared > 0) & (pairs.vhid != pairs.other_vhid)]
-    return found.drop(columns="stand_in").assign(vcid=tile.vcid.iat[0])
+    yield pairs[(pairs.n_shared > 0) & (pairs.vhid != pairs.other_vhid)].drop(columns="stand_in").assign(vcid=city)
 
 
 def _best_cells(shared: np.ndarray, hotels: pd.Series, rivals: pd.Series, count: int) -> tuple[np.ndarray, np.ndarray]:

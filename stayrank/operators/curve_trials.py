@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import midnight
-from stayrank.functions.common import ratio, sum_or_zero
+from stayrank.functions.common import ratio, stack, sum_or_zero
 from stayrank.functions.decay import Curve, build_curve
 from stayrank.operators.recency import confirmed_stays, leaders, weighted_nights
 from stayrank.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# Curves are configuration that is compiled into the query, so a table beyond this size is a mistake.
-MAX_CURVES = 1_000
+# Curves are configuration that is compiled into the query. This many share one pass over the bookings.
+CURVES_PER_PASS = 100
 
 
 class CurveSet(NamedTuple):
@@ -31,11 +31,8 @@ class CurveSet(NamedTuple):
 
 def validate_curves(definitions: DataFrame) -> CurveSet:
     """Compile a table of curve definitions. An invalid one is logged and does not stop the others."""
-    rows = definitions.select("curve", "kind", "anchors", "min_weight", "max_age").take(MAX_CURVES + 1)
-    if len(rows) > MAX_CURVES:
-        raise ValueError(f"a run can try at most {MAX_CURVES} curves")
     curves = CurveSet({}, {})
-    for row in rows:
+    for row in definitions.select("curve", "kind", "anchors", "min_weight", "max_age").collect():
         anchors = [(point.age, point.weight) if point else (None, None) for point in row.anchors or []]
         try:
             curves.valid[row.curve] = build_curve(row.kind, anchors, row.min_weight, row.max_age)
@@ -46,8 +43,8 @@ def validate_curves(definitions: DataFrame) -> CurveSet:
 
 
 def hotel_scores_by_curve(bookings: DataFrame, curves: Mapping[str, Curve], as_of: date) -> DataFrame:
-    """Every hotel's weighted confirmed nights under every curve, from one scan and one shuffle."""
-    hotels = confirmed_stays(bookings, as_of).groupBy("vcid", "vhid").agg(_scores(curves, as_of))
+    """Every hotel's weighted confirmed nights under every curve, from one scan and one shuffle per pass."""
+    hotels = _score_hotels(confirmed_stays(bookings, as_of), curves, as_of)
     return hotels.select("vcid", "vhid", F.inline("scores")).select("curve", "vcid", "vhid", "score")
 
 
@@ -56,7 +53,7 @@ def backtest_curves(bookings: DataFrame, definitions: DataFrame, start: date, en
     curves = validate_curves(definitions).valid
     later_nights = sum_or_zero(F.when(F.col("bookingTime") >= midnight(start), F.col("room_nights")))
     stays = confirmed_stays(bookings, end + timedelta(days=1))
-    hotels = materialize(stays.groupBy("vcid", "vhid").agg(_scores(curves, start), later_nights.alias("nights")))
+    hotels = materialize(_score_hotels(stays, curves, start, later_nights.alias("nights")))
     scored = hotels.select("vcid", "vhid", "nights", F.inline("scores")).where(F.col("score").isNotNull())
     picks = (
         leaders(scored, ["curve", "vcid"], "score", k)
@@ -68,11 +65,18 @@ def backtest_curves(bookings: DataFrame, definitions: DataFrame, start: date, en
         .where(F.col("curve").isin(*curves))
         .join(picks, "curve", "left")
         .fillna(0)
-        .withColumn("total_nights", hotels.agg(sum_or_zero("nights")).scalar())
+        .withColumn("total_nights", hotels.where("is_first_pass").agg(sum_or_zero("nights")).scalar())
         .withColumn("hit_share", ratio("picked_nights", "total_nights"))
     )
 
 
-def _scores(curves: Mapping[str, Curve], as_of: date) -> Column:
+def _score_hotels(stays: DataFrame, curves: Mapping[str, Curve], as_of: date, *measures: Column) -> DataFrame:
+    """One row per hotel and pass, with the ``scores`` under that pass's curves and any further measures."""
     scores = [F.struct(F.lit(name), weighted_nights(curve, as_of)) for name, curve in curves.items()]
-    return F.array(*scores).cast("array<struct<curve:string,score:double>>").alias("scores")
+
+    def one_pass(first: int) -> DataFrame:
+        some = F.array(*scores[first : first + CURVES_PER_PASS]).cast("array<struct<curve:string,score:double>>")
+        hotels = stays.groupBy("vcid", "vhid").agg(some.alias("scores"), *measures)
+        return hotels.withColumn("is_first_pass", F.lit(first == 0))
+
+    return stack(map(one_pass, range(0, max(len(scores), 1), CURVES_PER_PASS)))

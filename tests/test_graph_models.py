@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stayrank.models import similarity
+from stayrank.models import preference, similarity
 from stayrank.models.browse_rank import hotel_browse_rank
 from stayrank.models.identity import visitor_identity_groups
-from stayrank.models.preference import fit_preference_strength
+from stayrank.models.position_bias import fit_position_bias
 from stayrank.operators.components import connected_components
 from stayrank.plans import learning_sql
 from stayrank.plans.inputs import Inputs
@@ -42,11 +42,28 @@ def test_similar_hotels_do_not_depend_on_the_tiling(spark, awkward_dir, monkeypa
     assert_matches_sql(result, awkward_dir, learning_sql.SIMILAR_HOTELS)
 
 
-def test_strengths_do_not_depend_on_which_lists_are_crowded(spark, awkward_dir):
-    result = fit_preference_strength(Inputs(spark, awkward_dir).outcomes(), 10, max_listed=3)
+def test_sharded_tiles_nominate_only_a_top_list_per_hotel(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_ROWS", 500)
+    columns = "'c' AS vcid", "STRING(id % 300) AS vhid", "STRING(id DIV 300) AS visit", "20L AS n_visits"
+    wide = spark.range(300 * 20).where("HASH(id) % 2 = 0").selectExpr(*columns)
+    nothing_asked = wide.selectExpr("vcid", "vhid", "vhid AS other_vhid").limit(0)
+    nominated = similarity._wide_pairs(wide, nothing_asked, k=10).groupBy("vhid").count()
+    assert set(column(nominated, "count")) <= {10, 11}
+
+
+def test_strengths_do_not_depend_on_which_lists_are_crowded(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(preference, "TILE_HOTELS", 5)
+    result = preference.fit_preference_strength(Inputs(spark, awkward_dir).outcomes(), 10, max_listed=3)
     assert_matches_sql(result, awkward_dir, learning_sql.HOTEL_PREFERENCE_STRENGTH)
 
 
+@pytest.mark.parametrize("fit", [preference.fit_preference_strength, fit_position_bias])
+def test_a_loop_keeps_only_its_last_table(spark, awkward_dir, tmp_path, monkeypatch, fit):
+    monkeypatch.setattr("stayrank.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert fit(Inputs(spark, awkward_dir).outcomes(), 3).collect()
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_browse_rank_is_the_same_when_a_city_is_split_into_blocks(spark, tmp_path):
     walks = {"loop": [1, 2, 1, 2, 1], "ring": [3, 4, 5, 3, 1], "dead end": [4, 6], "alone": [7]}
     start = datetime(2024, 3, 1)
