@@ -6,6 +6,9 @@ import pytest
 
 from stayrank.models import blend
 from stayrank.plans import learning
+from stayrank.plans.settings import FIRST_LOGGED_DAY
+from tests import awkward_tables
+from tests.helpers import assert_rows
 
 CUTOFF = date(2024, 3, 22)
 BEFORE, AFTER = datetime(2024, 3, 1), datetime(2024, 3, 25)
@@ -73,6 +76,15 @@ def test_the_tuned_blend_beats_popularity_on_held_out_sessions(spark, sample_dir
     assert ((cities.test_mrr - cities.baseline_mrr) * cities.n_test_sessions).sum() > 0
 
 
+def test_the_amounts_of_the_bookings_that_label_sessions_move_nothing(spark, awkward_dir, tmp_path):
+    tables, rng = awkward_tables.generate(), random.Random(6)
+    for booking in tables["bookings"]:
+        if booking["bookingdate"] and booking["bookingdate"].isoformat() >= str(FIRST_LOGGED_DAY):
+            booking |= {"grand_total": rng.uniform(0, 1e6), "vendor_amount": rng.uniform(0, 1e6)}
+    changed = learning.tune_ranking_blend(spark, awkward_tables.write(tmp_path, tables))
+    assert_rows(changed, learning.tune_ranking_blend(spark, awkward_dir).collect())
+
+
 @pytest.mark.parametrize(("tables", "n_cities"), [("awkward_dir", 4), ("empty_dir", 0)])
 def test_odd_tables_give_one_blend_per_city(spark, request, tables, n_cities):
     rows = learning.tune_ranking_blend(spark, request.getfixturevalue(tables)).collect()
