@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayrank.functions.revenue import RevenueRules
+from stayrank.functions.search import CONFIG_FIELD
 from stayrank.operators.preparation import RankingLogs
 from stayrank.plans.logs import prepare_logs
 from stayrank.plans.registry import all_jobs
@@ -46,6 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--end", help="YYYY-MM-DD, inclusive; today by default")
     prepare.add_argument("--out", required=True, help="a new folder for the three extracts")
     prepare.add_argument("--data", help="a folder of raw tables to use in place of the catalog")
+    prepare.add_argument("--config-field", default=CONFIG_FIELD, help="the path of the ranking configuration's name")
     for extract in RankingLogs._fields:
         prepare.add_argument(f"--{extract}", default=getattr(DEFAULT_TABLES, extract), help="a catalog name")
     prepare.set_defaults(command=_prepare)
@@ -72,7 +74,8 @@ def _prepare(arguments: argparse.Namespace) -> None:
     spark = build_session()
     named = LogTables(arguments.searches, arguments.details, arguments.bookings)
     tables = register_logs(spark, arguments.data) if arguments.data else named
-    for name, extract in prepare_logs(spark, scope.city, scope.start, scope.end, tables)._asdict().items():
+    logs = prepare_logs(spark, scope.city, scope.start, scope.end, tables, arguments.config_field)
+    for name, extract in logs._asdict().items():
         extract.write.parquet(f"{arguments.out}/{name}")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from stayrank.functions.common import ColumnLike, as_column
 
 SORT_PARAM = "s"
+CONFIG_FIELD = "outputData.configId"
 SESSION_GAP_MS = 30 * 60 * 1000
 
 

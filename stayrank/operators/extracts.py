@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import LOCAL_ZONE, local_time, zoneless
-from stayrank.functions.search import SORT_PARAM, algo_name, first_param_value, set_field_names
+from stayrank.functions.search import CONFIG_FIELD, SORT_PARAM, algo_name, first_param_value, set_field_names
 from stayrank.operators.filters import filter_nonempty_results, filter_tracked
 
 # The request fields that searches and page views share.
@@ -26,7 +26,7 @@ def extract_active_filters(log: DataFrame, struct: str = "inputData.filterInput"
     return log.withColumn("filters", set_field_names(struct, log.select(struct).schema[0].dataType))
 
 
-def extract_algo(log: DataFrame, config_id: str = "outputData.configId") -> DataFrame:
+def extract_algo(log: DataFrame, config_id: str = CONFIG_FIELD) -> DataFrame:
     """Add ``algo``, the ranking algo that served the page."""
     return log.withColumn("algo", algo_name(config_id))
 
@@ -38,12 +38,12 @@ def localize_event_time(
     return log.withColumn(output, local_time(zoneless(time, log.select(time).schema[0].dataType), zone))
 
 
-def project_searches(search_log: DataFrame) -> DataFrame:
-    """One flat row per result page."""
+def project_searches(search_log: DataFrame, config_field: str = CONFIG_FIELD) -> DataFrame:
+    """One flat row per result page. ``config_field`` is the path of the ranking configuration's name."""
     return (
         search_log.transform(extract_sort_param)
         .transform(extract_active_filters)
-        .transform(extract_algo)
+        .transform(extract_algo, config_field)
         .transform(localize_event_time, "searchTime")
         .select(
             F.col("day").alias("searchDay"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import stack
-from stayrank.functions.search import SESSION_GAP_MS
+from stayrank.functions.search import CONFIG_FIELD, SESSION_GAP_MS
 from stayrank.operators.extracts import project_bookings, project_details, project_searches
 from stayrank.operators.filters import filter_city, filter_day_range, filter_month_range, filter_tracked
 from stayrank.operators.sessions import sessionize
@@ -38,10 +38,12 @@ class RankingLogs(NamedTuple):
         return stack(summaries)
 
 
-def search_sessions(search_log: DataFrame, scope: RunScope, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+def search_sessions(
+    search_log: DataFrame, scope: RunScope, gap_ms: int = SESSION_GAP_MS, config_field: str = CONFIG_FIELD
+) -> DataFrame:
     """The sessions in scope. Pages are filtered first, so the date range can cut a session in two."""
     in_scope = filter_city(filter_day_range(search_log, scope.start, scope.end), "vcid_key", scope.city)
-    return sessionize(project_searches(in_scope), gap_ms=gap_ms)
+    return sessionize(project_searches(in_scope, config_field), gap_ms=gap_ms)
 
 
 def detail_views(detail_log: DataFrame, scope: RunScope) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayrank.functions.clock import LOCAL_ZONE
+from stayrank.functions.search import CONFIG_FIELD
 from stayrank.operators import extracts, filters, preparation
 from stayrank.operators.preparation import RankingLogs
 from stayrank.plans.settings import CITY, END, START
@@ -21,17 +22,19 @@ def prepare_logs(
     start: DateLike | None = None,
     end: DateLike | None = None,
     tables: LogTables = catalog.DEFAULT_TABLES,
+    config_field: str = CONFIG_FIELD,
 ) -> RankingLogs:
     """The entry point of log preparation: all three extracts, in full, from catalog tables.
 
     Both dates default to today on the business clock, and are checked before any table is opened.
+    ``config_field`` is the path of the field that names a page's ranking configuration.
     """
     scope = RunScope.parse(city, start, end)
-    searches = catalog.scan_catalog_table(spark, tables.searches, schemas.SEARCH_EXTRACT)
+    searches = catalog.scan_catalog_table(spark, tables.searches, schemas.search_log_schema(config_field))
     details = catalog.scan_catalog_table(spark, tables.details, schemas.DETAIL_LOG)
     bookings = catalog.scan_catalog_table(spark, tables.bookings, schemas.BOOKING_EXTRACT)
     return RankingLogs(
-        searches=preparation.search_sessions(searches, scope),
+        searches=preparation.search_sessions(searches, scope, config_field=config_field),
         details=preparation.detail_views(details, scope),
         bookings=preparation.tracked_bookings(bookings, scope),
     )

@@ -20,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 from stayrank.functions.clock import zoneless
+from stayrank.functions.search import CONFIG_FIELD
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
 DATE, TIME = DateType(), TimestampNTZType()
@@ -29,9 +30,17 @@ def _struct(*inherited: StructField, **fields: DataType) -> StructType:
     return StructType([*inherited, *(StructField(name, data_type) for name, data_type in fields.items())])
 
 
-def search_log_schema(filter_input: StructType) -> StructType:
-    """The search log of a site that offers the given filters."""
-    return _struct(
+def _with_field(struct: StructType, path: str, data_type: DataType) -> StructType:
+    """Add a field at a dotted path, as the first of its struct."""
+    name, _, rest = path.partition(".")
+    fields = {field.name: field.dataType for field in struct.fields}
+    added = {name: _with_field(fields.get(name, _struct()), rest, data_type) if rest else data_type}
+    return _struct(**(fields | added if name in fields else added | fields))
+
+
+def search_log_schema(config_field: str = CONFIG_FIELD, **filters: DataType) -> StructType:
+    """The search log of a site that names the ranking configuration at this path and offers these filters."""
+    log = _struct(
         day=DATE,
         eventTime=TIME,
         currentTime=LONG,
@@ -45,17 +54,18 @@ def search_log_schema(filter_input: StructType) -> StructType:
             email=TEXT,
             trackingId=TEXT,
             params=ArrayType(_struct(key=TEXT, value=_struct(value=ArrayType(TEXT)))),
-            filterInput=filter_input,
+            filterInput=_struct(**filters),
         ),
-        outputData=_struct(configId=TEXT, rankList=_struct(ranks=ArrayType(TEXT))),
+        outputData=_struct(rankList=_struct(ranks=ArrayType(TEXT))),
         pid=INT,
     )
+    return _with_field(log, config_field, TEXT)
 
 
-SEARCH_LOG = search_log_schema(_struct(stars=ArrayType(INT), maxPrice=INT, payAtHotel=BooleanType()))
+SEARCH_LOG = search_log_schema(stars=ArrayType(INT), maxPrice=INT, payAtHotel=BooleanType())
 
 # Batch jobs discover the filters from the table, so they require none in particular.
-SEARCH_EXTRACT = search_log_schema(_struct())
+SEARCH_EXTRACT = search_log_schema()
 
 DETAIL_LOG = _struct(
     day=DATE,
