@@ -25,12 +25,17 @@ SCORE_THRESHOLD = 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
 PACKING_TOKENIZER, BYTE_PAIR_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 
+# A batch on its way to Python exists several times over, outside the heap. Spark's default is made for short rows.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 # Each classifier's number of folds, and the fold whose labels it never sees.
 QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT = (5, 0), (4, 2)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open one of the corpus tables."""
+    """Open one of the corpus tables, and suit the session's Arrow batches to long rows unless they have been sized."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     return spark.read.parquet(table_path(data_dir, table))
 
 

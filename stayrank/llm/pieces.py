@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -19,7 +20,7 @@ from stayrank.session import send_with_tasks, share
 send_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 WORDS_PER_CALL = 4_096
 
 # A worker remembers the ids of this many words, in about 40 MB. Further words are tokenised each time.
@@ -75,7 +76,9 @@ class WordwiseEncoder:
         return words.spell(parts.spell(self._recall(parts.vocabulary)))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
+        # Looking the known words up among these, not the other way round, keeps the hash table small.
+        wanted_at, places = pc.index_in(self.known, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
         is_new = places < 0
         places[is_new] = len(self.known) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
@@ -96,6 +99,8 @@ class WordwiseEncoder:
 def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast[WordwiseEncoder], capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
+    # A task has one core, and every further thread would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in batches:
         for docs in blocks(batch, pc.binary_length(batch["text"]), BLOCK_BYTES):
             encoded = encoder.value.encode(docs["text"])

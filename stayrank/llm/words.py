@@ -44,6 +44,8 @@ def blocks(values: pa.Array, sizes: pa.Array, block_size: int) -> Iterator[pa.Ar
     block_of = bounds_of(sizes.to_numpy())[:-1] // block_size
     for start, end in pairwise([*np.flatnonzero(np.diff(block_of, prepend=-1)), len(values)]):
         yield values[start:end]
+    # Workers outlive their tasks, and would otherwise keep the most memory that any block has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
