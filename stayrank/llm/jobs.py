@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from stayrank.llm import (
     byte_pairs,
+    chat,
     extraction,
+    fingerprints,
     host_rules,
     licences,
     near_duplicates,
@@ -23,6 +25,7 @@ from stayrank.sources.catalog import table_path
 
 SCORE_THRESHOLD = 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
+SEGMENT_TURNS = 10_000
 PACKING_TOKENIZER, BYTE_PAIR_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 
 # A batch on its way to Python exists several times over, outside the heap. Spark's default is made for short rows.
@@ -84,6 +87,18 @@ def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *text_statistics.STATISTICS, "base_failed", "kept", *details)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and estimated number of different shingles."""
+    docs = fingerprints.fingerprint_documents(read(spark, data_dir, "documents"))
+    return docs.select("doc_id", "fingerprint", "estimated_shingles")
+
+
+def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text with its loss mask. A very long one takes several rows."""
+    parts = F.array(chat.content_part("text", text="text"))
+    return chat.format_conversations(read(spark, data_dir, "conversations"), parts, segment_turns=SEGMENT_TURNS)
+
+
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     return near_duplicates.find_near_duplicates(read(spark, data_dir, "documents"))
