@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import ColumnLike, sum_or_zero
+from stayrank.llm.articles import main_text
 from stayrank.llm.dom import parse
 from stayrank.llm.words import BLOCK_BYTES, blocks, whole_text
-from stayrank.llm.wrappers import Slot, align, main_text
+from stayrank.llm.wrappers import Slot, align
 from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize
 
@@ -40,8 +41,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add each page's article as ``text``, one block per line, from its ``url`` and whole ``html``.
 
     Null or empty html, and a page without an article, give the empty text. A page without a host, or alone on its
-    host, is judged by its own tree. Repeated pages all stay, and copies never turn an article into template. Of
-    equally good subtrees the first wins. A column named ``text`` is replaced, and an empty table stays empty.
+    host, is judged by its own tree. Repeated pages all stay, and neither copies nor versions of a story turn it
+    into template. Of equally good subtrees the first wins. A column named ``text`` is replaced, and an empty table
+    stays empty.
     """
     return apply_wrappers(pages, induce_wrappers(pages))
 

@@ -1,7 +1,7 @@
 """A wrapper: the aligned trees of a host's pages, with a record of what each node held on them.
 
-Trees are aligned by simple tree matching (Yang, 1991). Text that is the same on every page is template. The
-article is the subtree with the most text that varies and is neither links nor marked as furniture.
+Trees are aligned by simple tree matching (Yang, 1991). The records are sums and samples of bounded size, so the
+wrappers of any two sets of pages can be merged.
 """
 
 from __future__ import annotations
@@ -12,29 +12,21 @@ from dataclasses import dataclass, field
 
 import xxhash
 
-from stayrank.llm.dom import FURNITURE_MARK, TEXT, Node
+from stayrank.llm.dom import TEXT, Node
 from stayrank.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Text counts as constant once it has stayed the same across this many different articles.
-MIN_EVIDENCE = 4
 SAMPLED_FILLINGS = 16
 
-# What no page has filled yet, or what repeats on every page, still weighs this much, so some subtree always wins.
-MIN_VARIETY = 0.01
-
 # Bounds on the size of a wrapper and on the table that aligns two lists of siblings. Whatever they leave
 # unaligned is judged by its own page alone, and is never lost for that.
 MAX_WRAPPER_SLOTS, MAX_ALIGNMENT_CELLS = 2_000, 10_000
 
-# Elements that belong to the text around them and so are never an article by themselves.
-PROSE_TAGS = {TEXT, *"p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption".split()}
-
 
 @dataclass(eq=False)
 class Slot:
-    """A node of a wrapper. It stands for a run of siblings of one shape on each of ``pages`` pages.
+    """A node of a wrapper. It stands for a run of siblings of one shape on each of ``pages`` pages, ``nodes`` in all.
 
     ``constants`` are the hashes of the blocks that all these pages had here. ``fillings`` counts the pages by the
     hash of all their text below this node, for the smallest few hashes, which is a mergeable uniform sample.
@@ -43,6 +35,7 @@ class Slot:
     label: str
     children: list[Slot] = field(default_factory=list)
     pages: int = 1
+    nodes: int = 1
     chars: int = 0
     link_chars: int = 0
     constants: set[int] = field(default_factory=set)
@@ -65,11 +58,21 @@ class Slot:
 
     def to_json(self) -> str:
         def plain(slot: Slot) -> list:
-            counts = [slot.pages, slot.chars, slot.link_chars]
+            counts = [slot.pages, slot.nodes, slot.chars, slot.link_chars]
             return [slot.label, slot.children, counts, sorted(slot.constants), sorted(slot.fillings.items())]
 
         return json.dumps(self, default=plain, separators=(",", ":"))
 
+    @property
+    def tag(self) -> str:
+        return self.label.partition(".")[0]
+
+    @property
+    def variety(self) -> float:
+        """Different fillings per page. The commonest quarter is left out, so that a much copied page does not count."""
+        pages = sorted(self.fillings.values(), reverse=True)[len(self.fillings) // 4 :]
+        return len(pages) / sum(pages)
+
     def walk(self) -> Iterator[Slot]:
         yield self
         for child in self.children:
@@ -78,6 +81,7 @@ class Slot:
     def absorb(self, other: Slot, partners: dict[Slot, Slot] | None = None) -> None:
         """Add another wrapper's pages. Without ``partners`` from ``align``, both must have the same shape."""
         self.pages += other.pages
+        self.nodes += other.nodes
         self.chars += other.chars
         self.link_chars += other.link_chars
         self.constants &= other.constants
@@ -124,57 +128,9 @@ def align(one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
     return matching
 
 
-def main_text(page: Node, wrapper: Slot | None) -> str:
-    """The blocks of a page that fall into the content slots of its host's wrapper, one per line."""
-    own, _, blocks = Slot.of_page(page)
-    record = {slot: slot for slot in own.walk()} | dict(align(own, wrapper) if wrapper else ())
-    constants: dict[Slot, set[int]] = {}
-    for root in _article_roots(own, record):
-        has_evidence = len(record[root].fillings) >= MIN_EVIDENCE
-        for slot in _content_slots(root, record):
-            is_usual = record[slot].pages >= max(MIN_EVIDENCE, record[root].pages / 2)
-            constants[slot] = record[slot].constants if has_evidence and is_usual else set()
-    return "\n".join(text for slot, text in blocks if slot in constants and _hash(text) not in constants[slot])
-
-
-def _article_roots(page: Slot, record: dict[Slot, Slot]) -> list[Slot]:
-    """The container with the most varying prose, or the article around it, with its headline and continuations."""
-    scores: dict[Slot, float] = {}
-    parents: dict[Slot, Slot] = {}
-
-    def weigh(slot: Slot, container: Slot) -> None:
-        seen = record[slot]
-        if slot.label == TEXT:
-            variety = max(len(seen.fillings) / sum(seen.fillings.values()), MIN_VARIETY)
-            scores[container] = scores.get(container, 0) + (seen.chars - seen.link_chars) / seen.pages * variety**2
-        for child in slot.children:
-            if not child.label.startswith(FURNITURE_MARK):
-                parents[child] = slot
-                weigh(child, container if _tag(child) in PROSE_TAGS else child)
-
-    weigh(page, page)
-    if not any(scores.values()):
-        return []
-    best = outer = max(scores, key=scores.__getitem__)
-    while outer is not page and _tag(outer) != "article":
-        outer = parents[outer]
-    if outer is not page or best is page:
-        return [outer]
-    continues = best.label if "." in best.label or _tag(best) == "section" else None
-    siblings = [slot for slot in parents[best].children if slot in parents]
-    varied = [slot for slot in siblings if 2 * len(record[slot].fillings) >= len(record[best].fillings)]
-    return [slot for slot in varied if slot is best or slot.label == continues or _tag(slot) == "h1"]
-
-
-def _content_slots(slot: Slot, record: dict[Slot, Slot]) -> Iterator[Slot]:
-    """The text slots below an article's root, without furniture and without boxes that are mostly links."""
-    if slot.label == TEXT:
-        yield slot
-    for child in slot.children:
-        is_box = _tag(child) not in PROSE_TAGS or _tag(child) in ("ul", "ol")
-        is_menu = is_box and 3 * record[child].link_chars > 2 * record[child].chars
-        if not is_menu and not child.label.startswith(FURNITURE_MARK):
-            yield from _content_slots(child, record)
+def hash_text(text: str) -> int:
+    """A hash that is the same in every process and fits a signed 64-bit column."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
 
 
 def _find_runs(node: Node, runs: dict[Node, list[list[Node]]]) -> int:
@@ -186,15 +142,15 @@ def _find_runs(node: Node, runs: dict[Node, list[list[Node]]]) -> int:
             shapes.append(shape)
             runs[node].append([])
         runs[node][-1].append(child)
-    return _hash(f"{node.label}{shapes}")
+    return hash_text(f"{node.label}{shapes}")
 
 
 def _fill(nodes: list[Node], runs: dict[Node, list[list[Node]]], slots: dict[Node, Slot]) -> Slot:
     """The slot for nodes of one shape."""
-    slot = Slot(nodes[0].label)
+    slot = Slot(nodes[0].label, nodes=len(nodes))
     if slot.label == TEXT:
         slots.update(dict.fromkeys(nodes, slot))
-        slot.constants = {_hash(node.text) for node in nodes}
+        slot.constants = {hash_text(node.text) for node in nodes}
         parts = [(len(node.text), node.link_chars, 0) for node in nodes]
     else:
         for same_place in zip(*(runs[node] for node in nodes), strict=True):
@@ -207,11 +163,3 @@ def _fill(nodes: list[Node], runs: dict[Node, list[list[Node]]], slots: dict[Nod
 
 def _blocks(node: Node) -> list[Node]:
     return [node] if node.text else [block for child in node.children for block in _blocks(child)]
-
-
-def _tag(slot: Slot) -> str:
-    return slot.label.partition(".")[0]
-
-
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1

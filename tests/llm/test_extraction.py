@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stayrank.llm import extraction, jobs
+from stayrank.llm.articles import main_text
 from stayrank.llm.dom import parse
-from stayrank.llm.wrappers import Slot, align, main_text
+from stayrank.llm.wrappers import Slot, align
 from tests.llm.corpus import VERY_LONG, by_id, prose, table
+from tests.llm.sites import SITES, headline_in_its_own_box, long_comments, long_teasers, rich_article
 
 PAGES = "page_id long, url string, html string"
 
@@ -50,6 +52,30 @@ def test_only_the_other_pages_of_a_host_reveal_its_template(spark, monkeypatch,
     assert found == {number: unlabelled_page(number)[1] for number in range(12)} | {99: LEGAL}
 
 
+@pytest.fixture(scope="module")
+def site_texts(spark):
+    rows = [(number, f"http://{site.__name__}/{number}", site(number)[0]) for site in SITES for number in range(20)]
+    return dict(extraction.extract_main_text(table(spark, rows, PAGES)).select("url", "text").collect())
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_a_story_is_told_from_unlabelled_boxes_around_and_inside_it(site_texts, site):
+    for number in range(20):
+        assert site_texts[f"http://{site.__name__}/{number}"].split("\n") == site(number)[1]
+
+
+@pytest.mark.parametrize("site", [headline_in_its_own_box, long_comments, long_teasers, rich_article])
+def test_a_page_alone_is_read_from_its_headline(site):
+    page, blocks = site(1)
+    assert main_text(parse(page), None).split("\n") == blocks
+
+
+def test_a_much_copied_page_changes_nothing_for_its_host(spark):
+    numbers = [*range(10), *[3] * 200]
+    rows = [(id_, "http://hot.example/", headline_in_its_own_box(number)[0]) for id_, number in enumerate(numbers)]
+    assert extract(spark, rows) == dict(enumerate("\n".join(headline_in_its_own_box(number)[1]) for number in numbers))
+
+
 def test_copies_do_not_turn_an_article_into_template(spark):
     page = "<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>The only story.</p></article>"
     found = extract(spark, [(id_, f"http://copies.example/{id_}", page) for id_ in range(30)])
