@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import EPOCH, midnight
@@ -143,16 +143,28 @@ def search_funnel(pages: DataFrame, views: DataFrame, bookings: DataFrame) -> Da
     )
 
 
-def _slots_of_interest(lane: Lane, pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Unpack pages into ``vhid`` and ``index``, leaving out most hotels that their visitor never turned to.
+def hotel_filters(responses: DataFrame) -> DataFrame:
+    """Sum up the hotels that each visitor turned to as ``hotel_bits``, a Bloom filter of 64 bits.
 
-    A visitor's responses are summed up in a 64-bit Bloom filter. It passes every slot that can match and few
-    others, which spares the timeline most of its sorting, and its size is the same for every visitor.
+    It passes every slot that can match and few others, which spares a timeline most of its sorting, and its size
+    is the same for every visitor.
     """
-    bit = F.expr("shiftleft(1L, pmod(hash(vhid), 64))")
-    filters = responses.groupBy("trackingId").agg(F.bit_or(bit).alias("hotel_bits"))
-    slots = lane.join(lane.collapse(pages), filters, VISITOR).select("*", F.posexplode("ranks").alias("index", "vhid"))
-    return slots.where(F.col("vhid").isNotNull() & (F.col("hotel_bits").bitwiseAND(bit) != 0))
+    return responses.groupBy("trackingId").agg(F.bit_or(_hotel_bit()).alias("hotel_bits"))
+
+
+def passes_hotel_filter() -> Column:
+    """Whether a row's ``vhid`` may be among its ``hotel_bits``."""
+    return F.col("vhid").isNotNull() & (F.col("hotel_bits").bitwiseAND(_hotel_bit()) != 0)
+
+
+def _hotel_bit() -> Column:
+    return F.expr("shiftleft(1L, pmod(hash(vhid), 64))")
+
+
+def _slots_of_interest(lane: Lane, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Unpack pages into ``vhid`` and ``index``, leaving out most hotels that their visitor never turned to."""
+    filtered = lane.join(lane.collapse(pages), hotel_filters(responses), VISITOR)
+    return filtered.select("*", F.posexplode("ranks").alias("index", "vhid")).where(passes_hotel_filter())
 
 
 def _timed(rows: DataFrame, time: str, *required: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.clock import midnight
 from stayrank.functions.common import is_present, stack
+from stayrank.operators.attribution import hotel_filters, passes_hotel_filter
 from stayrank.operators.sessions import VISITOR, pages_by_session
 from stayrank.operators.skew import COPIES, Lane, per_key
 from stayrank.operators.windows import earlier, onward, whole
@@ -36,15 +37,17 @@ def impression_outcomes(
 
     Impressions and responses are laid on one timeline per visitor and hotel, where each impression looks up the
     next view and the next booking. A join would multiply a busy visitor's sessions by their responses; this
-    stays linear, and ordinary visitors' pages are shuffled once, before they are unpacked into hotels.
+    stays linear, and ordinary visitors' pages are shuffled once. Most hotels that a visitor never turned to stay
+    packed in their pages until the timeline has been sorted.
     """
     responses = _responses(views, "detailTime", VIEWED).unionByName(_responses(bookings, "bookingTime", BOOKED))
 
     def label(lane: Lane, visitor_searches: DataFrame, visitor_responses: DataFrame) -> DataFrame:
-        shown = _hotels_shown(lane, visitor_searches)
+        pages = _placed_pages(lane, visitor_searches)
         if since is not None:
-            shown = shown.where(F.col("time") >= midnight(since))
-        timeline = lane.ordered(stack([shown, visitor_responses.distinct()]), ["trackingId", "vhid"], ["time"])
+            pages = pages.where(F.col("time") >= midnight(since))
+        slots = _slots_to_follow(lane.join(pages, hotel_filters(visitor_responses), VISITOR, "left"))
+        timeline = lane.ordered(stack([slots, visitor_responses.distinct()]), ["trackingId", "vhid"], ["time"])
         followed = timeline.measure(
             next_view=onward(F.min, F.when(F.col("response") == VIEWED, F.col("time"))),
             next_booking=onward(F.min, F.when(F.col("response") == BOOKED, F.col("time"))),
@@ -54,14 +57,7 @@ def impression_outcomes(
             .when(F.col("next_view") <= F.col("session.end") + F.lit(view_horizon), VIEWED)
             .otherwise(IGNORED)
         )
-        return followed.rows.where(F.col("response").isNull()).select(
-            "trackingId",
-            *(f"session.{name}" for name in ("contextId", "sessionId", *SESSION_ATTRIBUTES)),
-            F.col("time").alias("searchTime"),
-            "vhid",
-            "position",
-            outcome.alias("outcome"),
-        )
+        return _all_impressions(followed.rows.where(F.col("response").isNull()).withColumn("outcome", outcome))
 
     return per_key(VISITOR, label, searches.where(is_present("trackingId")), responses)
 
@@ -73,7 +69,7 @@ def _responses(events: DataFrame, time: str, response: int) -> DataFrame:
     )
 
 
-def _hotels_shown(lane: Lane, searches: DataFrame) -> DataFrame:
+def _placed_pages(lane: Lane, searches: DataFrame) -> DataFrame:
     """Positions come from a running sum of page lengths, so no session is ever gathered into one list."""
     placed = pages_by_session(lane, searches, *SESSION_ATTRIBUTES, "searchTime").measure(
         offset=earlier(F.sum, F.size("ranks") * F.col(COPIES)),
@@ -82,11 +78,28 @@ def _hotels_shown(lane: Lane, searches: DataFrame) -> DataFrame:
     )
     # Packed before the pages are unpacked, the session is cheaper to copy and to hash for every hotel.
     session = F.struct("contextId", "sessionId", *SESSION_ATTRIBUTES, "end")
-    position = F.coalesce("offset", F.lit(0)) + F.col("index") + 1
+    offset = F.coalesce("offset", F.lit(0))
+    return placed.rows.select("trackingId", session.alias("session"), "time", offset.alias("offset"), "ranks")
+
+
+def _slots_to_follow(pages: DataFrame) -> DataFrame:
+    """The slots that may have a response, and each page's first slot, which alone carries the ``ranks`` along."""
+    slots, is_first = pages.select("*", F.posexplode("ranks").alias("index", "vhid")), F.col("index") == 0
+    position, ranks = F.col("offset") + F.col("index") + 1, F.when(is_first, F.col("ranks"))
+    wanted = slots.where(is_first | passes_hotel_filter())
+    return wanted.select("trackingId", "session", "time", "vhid", position.alias("position"), ranks.alias("ranks"))
+
+
+def _all_impressions(slots: DataFrame) -> DataFrame:
+    """Unpack the carried pages as ignored hotels, and keep each hotel's first position and best outcome."""
+    hotels = F.posexplode(F.coalesce("ranks", F.array("vhid"))).alias("index", "vhid")
+    position = F.min(F.col("position") + F.col("index")).cast("int")
+    outcome = F.max(F.when(F.col("index") == 0, F.col("outcome")).otherwise(IGNORED))
+    session = [f"session.{name}" for name in ("contextId", "sessionId", *SESSION_ATTRIBUTES)]
     return (
-        placed.rows.withColumn("session", session)
-        .select("*", F.posexplode("ranks").alias("index", "vhid"))
+        slots.select("trackingId", "session", "time", "position", "outcome", hotels)
         .where(F.col("vhid").isNotNull())
         .groupBy("trackingId", "session", "time", "vhid")
-        .agg(F.min(position).cast("int").alias("position"))
+        .agg(position.alias("position"), outcome.alias("outcome"))
+        .select("trackingId", *session, F.col("time").alias("searchTime"), "vhid", "position", "outcome")
     )

@@ -24,8 +24,8 @@ SHUFFLES = {
     "flatten_session_hotels": 1,
     "monthly_score_history": 1,
     "hotel_scores_by_curve": 1,
-    "impression_outcomes": 2,
     # The searches once, and the much smaller responses once for their Bloom filters and once for the timeline.
+    "impression_outcomes": 3,
     "attribute_detail_views": 3,
     "attribute_bookings": 3,
 }
