@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -21,13 +22,13 @@ send_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 2 << 20
-WORDS_PER_CALL = 4_096
+TEXTS_PER_CALL, WORDS_PER_RUN = 1_024, 64
 
 # A worker remembers the ids of this many words, in about 40 MB. Further words are tokenised each time.
 REMEMBERED_WORDS = 1_000_000
 
 CLOSING_MARKS = ".,;:!?"
-LATIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ɏ]+[{CLOSING_MARKS}]*$"
+LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ɏ") + 1))))
 
 # Only a tokenizer that ignores case and spacing and splits off punctuation encodes this the same word by word.
 PROBE = " The  Quick\tfox,\n\nJumps over 12 LAZY dogs?! It's Über-cool; isn't it... "
@@ -59,6 +60,9 @@ class WordwiseEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         probe = pa.array([PROBE])
         self.by_word = self._encode_by_word(probe).equals(self._ask(probe))
@@ -69,9 +73,8 @@ class WordwiseEncoder:
     def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
         words = Words.split(texts)
         entries = words.vocabulary.cast(pa.string())
-        is_latin = pc.match_substring_regex(entries, LATIN_WORD)
-        stems = pc.ascii_rtrim(pc.ascii_lower(entries), CLOSING_MARKS)
-        marks = pc.replace_substring_regex(entries, f"^[^{CLOSING_MARKS}]+", "", max_replacements=1)
+        stems, marks = pc.ascii_rtrim(pc.ascii_lower(entries), CLOSING_MARKS), pc.utf8_ltrim(entries, LATIN_LETTERS)
+        is_latin = _consists_of(marks, CLOSING_MARKS)
         parts = Words.split(pc.if_else(is_latin, pc.binary_join_element_wise(stems, marks, " "), entries))
         return words.spell(parts.spell(self._recall(parts.vocabulary)))
 
@@ -82,20 +85,36 @@ class WordwiseEncoder:
         is_new = places < 0
         places[is_new] = len(self.known) + np.arange(is_new.sum())
         new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self.known_ids, self._ask(new_words)])
+        ids = pa.concat_arrays([self.known_ids, self._ask_in_runs(new_words)])
         self.known = pa.concat_arrays([self.known, new_words])[:REMEMBERED_WORDS]
         self.known_ids = ids[:REMEMBERED_WORDS]
         return ids.take(places)
 
+    def _ask_in_runs(self, words: pa.Array) -> pa.ListArray:
+        """A text costs the tokenizer more than a word does, so plain words are joined and cut apart at their ends."""
+        is_plain = _consists_of(words, LATIN_LETTERS) & self.ends_word.any()
+        plain = words.filter(is_plain)
+        runs = pa.ListArray.from_arrays([*range(0, len(plain), WORDS_PER_RUN), len(plain)], plain)
+        ids = self._ask(pc.binary_join(runs, " ")).flatten()
+        bounds = np.flatnonzero(np.append(True, self.ends_word[ids.to_numpy()])).astype(np.int32)
+        if len(bounds) != len(plain) + 1:
+            return self._ask(words)
+        plain_first = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), self._ask(words.filter(~is_plain))])
+        return plain_first.take(np.argsort(~is_plain, kind="stable").argsort())
+
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         results = [self.known_ids[:0]]
-        for start in range(0, len(texts), WORDS_PER_CALL):
-            some = texts[start : start + WORDS_PER_CALL].to_pylist()
+        for start in range(0, len(texts), TEXTS_PER_CALL):
+            some = texts[start : start + TEXTS_PER_CALL].to_pylist()
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             results.append(pa.array([encoding.ids for encoding in encodings], self.known_ids.type))
         return pa.concat_arrays(results)
 
 
+def _consists_of(strings: pa.Array, characters: str) -> np.ndarray:
+    return pc.binary_length(pc.utf8_ltrim(strings, characters)).to_numpy() == 0
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast[WordwiseEncoder], capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
