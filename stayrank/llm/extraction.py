@@ -99,7 +99,6 @@ def _merge(wrappers: Iterator[Slot]) -> Slot:
     merged = next(wrappers)
     for wrapper in wrappers:
         merged.absorb(wrapper, dict(align(wrapper, merged)))
-        merged.trim()
     return merged
 
 
@@ -122,7 +121,5 @@ def _rows(batches: Iterator[pa.RecordBatch], wide_column: str) -> Iterator[dict]
 
 
 def _as_batch(wrappers: dict[tuple[str, int], Slot]) -> pa.RecordBatch:
-    for wrapper in wrappers.values():
-        wrapper.trim()
     hosts, shapes = zip(*wrappers, strict=True)
     return pa.record_batch({"host": hosts, "shape": shapes, "wrapper": [slot.to_json() for slot in wrappers.values()]})

@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise, starmap, takewhile
 
 import xxhash
 
@@ -19,10 +20,6 @@ send_with_tasks(__name__)
 
 SAMPLED_FILLINGS = 16
 
-# Bounds on the size of a wrapper and on the table that aligns two lists of siblings. Whatever they leave
-# unaligned is judged by its own page alone, and is never lost for that.
-MAX_WRAPPER_SLOTS, MAX_ALIGNMENT_CELLS = 2_000, 10_000
-
 
 @dataclass(eq=False)
 class Slot:
@@ -98,34 +95,80 @@ class Slot:
                 self.children.insert(place, child)
             place += 1
 
-    def trim(self) -> None:
-        """Forget the slots that the fewest pages have, until the wrapper is within its bound."""
-        by_support = sorted(self.walk(), key=lambda slot: -slot.pages)
-        if rare := set(by_support[MAX_WRAPPER_SLOTS:]):
-            for slot in by_support[:MAX_WRAPPER_SLOTS]:
-                slot.children = [child for child in slot.children if child not in rare]
-
 
 def align(one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
     """Simple tree matching: the most pairs of nodes with equal labels that keep parents and sibling order."""
-    if one.label != other.label:
-        return []
-    if len(one.children) * len(other.children) > MAX_ALIGNMENT_CELLS:
-        return [(one, other)]
-    # Each cell holds the size of the best matching of two prefixes, and that matching as a linked list.
-    above: list[tuple[int, tuple]] = [(0, ())] * (len(other.children) + 1)
-    for child in one.children:
-        row = [(0, ())]
-        for column, candidate in enumerate(other.children):
-            best = above[column + 1] if above[column + 1][0] >= row[-1][0] else row[-1]
-            pairs, (size, chain) = align(child, candidate), above[column]
-            row.append((size + len(pairs), (pairs, chain)) if size + len(pairs) > best[0] else best)
-        above = row
-    matching, chain = [(one, other)], above[-1][1]
-    while chain:
-        pairs, chain = chain
-        matching += pairs
-    return matching
+    return _Matcher(one, other).pairs(one, other) if one.label == other.label else []
+
+
+class _Matcher:
+    """Matches the subtrees of two trees. Those of one shape share a number, so each two shapes are compared once."""
+
+    def __init__(self, one: Slot, other: Slot):
+        self.numbers: dict[tuple, int] = {}
+        self.shapes: dict[Slot, int] = {}
+        self.sizes: dict[tuple[int, int], int] = {}
+        self._number(one)
+        self._number(other)
+
+    def pairs(self, one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
+        """The best matching of two subtrees with the same label."""
+        matching = [(one, other)]
+        for left, right in matching:
+            is_alike = self._is_alike((left, right))
+            matching += zip(left.children, right.children, strict=True) if is_alike else self._children(left, right)
+        return matching
+
+    def _number(self, slot: Slot) -> int:
+        """Number the shapes of a subtree, and return how many slots it has."""
+        size = 1 + sum(map(self._number, slot.children))
+        shape = self.numbers.setdefault((slot.label, *map(self.shapes.get, slot.children)), len(self.numbers))
+        self.shapes[slot], self.sizes[shape, shape] = shape, size
+        return size
+
+    def _size(self, one: Slot, other: Slot) -> int:
+        """The number of pairs in the best matching of two subtrees."""
+        if one.label != other.label:
+            return 0
+        if (key := (self.shapes[one], self.shapes[other])) not in self.sizes:
+            self.sizes[key] = 1 + sum(starmap(self._size, self._children(one, other)))
+        return self.sizes[key]
+
+    def _children(self, one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
+        """The pairs of children in a best matching. Pairing equal shapes at either end never makes it smaller."""
+        ones, others = one.children, other.children
+        first = list(takewhile(self._is_alike, zip(ones, others, strict=False)))
+        ones, others = ones[len(first) :], others[len(first) :]
+        last = list(takewhile(self._is_alike, zip(reversed(ones), reversed(others), strict=False)))
+        return first + self._between(ones[: len(ones) - len(last)], others[: len(others) - len(last)]) + last
+
+    def _is_alike(self, pair: tuple[Slot, Slot]) -> bool:
+        return self.shapes[pair[0]] == self.shapes[pair[1]]
+
+    def _between(self, ones: list[Slot], others: list[Slot]) -> list[tuple[Slot, Slot]]:
+        """Match two lists of siblings. Of equally large matchings, that whose ``others`` have the most pages wins."""
+        labels = {child.label for child in ones}
+        others = [candidate for candidate in others if candidate.label in labels]
+        per_pair = 1 + sum(candidate.pages for candidate in others)
+        gains: dict[int, list[int]] = {}
+        # Each cell holds the score of the best matching of two prefixes, and that matching as a linked list.
+        above: list[tuple[int, tuple]] = [(0, ())] * (len(others) + 1)
+        for child in ones:
+            if (shape := self.shapes[child]) not in gains:
+                gains[shape] = [(size := self._size(child, slot)) and size * per_pair + slot.pages for slot in others]
+            row = [best := above[0]]
+            for candidate, gain, ((score, chain), upper) in zip(others, gains[shape], pairwise(above), strict=True):
+                if upper[0] >= best[0]:
+                    best = upper
+                if score + gain > best[0]:
+                    best = (score + gain, ((child, candidate), chain))
+                row.append(best)
+            above = row
+        matching, chain = [], above[-1][1]
+        while chain:
+            pair, chain = chain
+            matching.append(pair)
+        return matching
 
 
 def hash_text(text: str) -> int:

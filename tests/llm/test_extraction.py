@@ -1,7 +1,10 @@
 """Wrapper induction. All pages here are made up."""
 
 import html
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -19,6 +22,13 @@ PAGES = "page_id long, url string, html string"
 
 LEGAL = prose("legal", 150)
 
+BLOCKS = {tag: f"<{tag}>{{}}</{tag}>" for tag in ("h2", "p", "figure")} | {"ul": "<ul><li>{}</li></ul>"}
+
+TREES = st.recursive(
+    st.builds(Slot, st.sampled_from("ab")),
+    lambda trees: st.builds(Slot, st.sampled_from("ab"), st.lists(trees, max_size=6), st.integers(1, 50)),
+)
+
 
 def unlabelled_page(number):
     """A page whose markup says nothing about its parts, and whose template is longer than its article."""
@@ -29,10 +39,23 @@ def unlabelled_page(number):
     return page, "\n".join(blocks)
 
 
+def page_of_blocks(number, kinds):
+    """An article of the given ``BLOCKS``, followed by a constant box and a constant paragraph."""
+    blocks = [prose(f"{number}/{part}", 12) for part in range(len(kinds) + 1)]
+    article = "".join(["<h1>{}</h1>", *(BLOCKS[kind] for kind in kinds)]).format(*blocks)
+    return f"<div class=m>{article}<div class=x>Join our club.</div><p>Tell a friend.</p></div>", "\n".join(blocks)
+
+
 def extract(spark, rows):
     return dict(extraction.extract_main_text(table(spark, rows, PAGES)).select("page_id", "text").collect())
 
 
+def wrong_pages(spark, pages):
+    """The positions of those pairs of markup and text that are extracted otherwise when they share a host."""
+    found = extract(spark, [(id_, "http://one.example/", markup) for id_, (markup, _) in enumerate(pages)])
+    return [id_ for id_, (_, text) in enumerate(pages) if found[id_] != text]
+
+
 def test_sample_pages_give_the_blocks_of_their_articles(spark, sample_dir):
     found = by_id(jobs.extract_pages(spark, sample_dir), "page_id")
     pages = jobs.read(spark, sample_dir, "pages").collect()
@@ -117,6 +140,33 @@ def test_tree_matching_keeps_parents_and_sibling_order():
     assert sorted(slot.label for slot, _ in align(one, other)) == ["b", "c", "root", "x", "z"]
 
 
+@given(TREES, TREES)
+def test_tree_matching_finds_the_most_pairs(one, other):
+    def most_pairs(one, other):
+        best = Counter()
+        for (row, child), (column, candidate) in product(enumerate(one.children), enumerate(other.children)):
+            paired = best[row - 1, column - 1] + most_pairs(child, candidate)
+            best[row, column] = max(best[row - 1, column], best[row, column - 1], paired)
+        return 1 + max(best.values(), default=0) if one.label == other.label else 0
+
+    assert len(align(one, other)) == most_pairs(one, other)
+
+
+def test_wide_lists_without_common_ends_are_aligned_in_full():
+    one, other = (Slot("root", [Slot(label) for label in labels * 150]) for labels in ("abcd", "bcda"))
+    assert len(align(one, other)) == 600
+
+
+def test_a_very_long_page_changes_no_other_page_of_its_host(spark):
+    pages = [page_of_blocks(number, random.Random(number).choices(list(BLOCKS), k=30)) for number in range(20)]
+    assert wrong_pages(spark, pages) == []
+    assert wrong_pages(spark, [*pages, page_of_blocks(20, list(BLOCKS) * 250)]) == []
+
+
+def test_the_template_after_very_long_articles_is_found(spark):
+    assert wrong_pages(spark, [page_of_blocks(number, list(BLOCKS) * (250 + number)) for number in range(5)]) == []
+
+
 def test_odd_pages(spark):
     long_page = "<article>" + "".join(f"<p>{line}</p>" for line in VERY_LONG.split("\n"))
     rows = [(1, None, "<p>No address</p>"), (2, "http://a.example", None), (3, "not a url", ""), (None, None, None)]
