@@ -48,6 +48,17 @@ def main_text(page: Node, wrapper: Slot | None) -> str:
     return "\n".join(aligned.article(blocks)) if aligned.body else ""
 
 
+def identify_article(page: Node, wrapper: Slot) -> tuple[int, list[int]]:
+    """The hash of a page's article, and the places in ``wrapper.walk()`` of the page's slots outside furniture.
+
+    Only the body's own prose is hashed, so copies of an article may differ in their adverts, teasers and comments.
+    A page without an article has no places.
+    """
+    aligned = _AlignedPage(Slot.of_page(page)[0], wrapper)
+    slots = {aligned.seen[slot] for slot in [*aligned.parents, aligned.body]} if aligned.body else set()
+    return aligned.hashes[aligned.body] % 2**63, [place for place, slot in enumerate(wrapper.walk()) if slot in slots]
+
+
 class _AlignedPage:
     """A page's slots outside furniture. ``seen`` gives each the host's record of it, or else its own."""
 
@@ -56,6 +67,7 @@ class _AlignedPage:
         self.parents: dict[Slot, Slot] = {}
         self.records: set[Slot] = set()
         self.scores: Counter[Slot] = Counter()
+        self.hashes: Counter[Slot] = Counter()
         self._weigh(page, page, 1.0)
         self.body = self._choose_body(page) if any(self.scores.values()) else None
         self.around_body = self._path(self.body)
@@ -80,6 +92,7 @@ class _AlignedPage:
         if slot.label == TEXT:
             prose = (seen.chars - seen.link_chars) / seen.pages * around.pages / around.nodes
             self.scores[container] += weight * prose * max(seen.variety, MIN_VARIETY) ** 2
+            self.hashes[container] += sum(slot.constants)
             return
         listed = _records_among(seen) | _records_among(slot)
         for child in slot.children:
@@ -159,9 +172,9 @@ class _AlignedPage:
         return not self._is_usual(slot) or 2 * self.seen[slot].variety > self.seen[self.body].variety
 
     def _is_usual(self, slot: Slot) -> bool:
-        """Whether most articles have the slot, and more than the copies of any one of them."""
-        pages, body = self.seen[slot].pages, self.seen[self.body]
-        return 2 * pages >= body.pages and pages > max(body.fillings.values())
+        """Whether most different articles have the slot, and more pages than the copies of any one of them."""
+        seen, body = self.seen[slot], self.seen[self.body]
+        return seen.articles > 1 and 2 * seen.articles >= body.articles and seen.pages > seen.copies
 
     def _headings(self, slot: Slot) -> Iterator[Slot]:
         """The headings of the first two levels below a slot, outside furniture and records."""

@@ -1,13 +1,13 @@
 """Extracting the main text of web pages by wrappers that are induced from all pages of their hosts.
 
-Pages are read twice and never grouped. While reading them first, each task adds up the pages of one host and
-shape. These small trees are then aligned and merged, a large host's in several steps. The second reading aligns
-each page with the finished wrapper of its host.
+Pages are read three times and never grouped. While reading them first, each task adds up the pages of one host and
+shape. These small trees are then aligned and merged, a large host's in several steps. The other two readings align
+each page with the merged wrapper of its host: one counts each slot's different articles, and one takes the text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import ColumnLike, sum_or_zero
-from stayrank.llm.articles import main_text
+from stayrank.llm.articles import identify_article, main_text
 from stayrank.llm.dom import parse
 from stayrank.llm.words import BLOCK_BYTES, blocks, whole_text
 from stayrank.llm.wrappers import Slot, align
 from stayrank.session import send_with_tasks
-from stayrank.sources.scratch import materialize
+from stayrank.sources.scratch import materialize, supersede
 
 send_with_tasks(__name__)
 
 _PARTIAL_SCHEMA = "host string, shape long, wrapper string"
+_ARTICLE_TYPE = pa.struct({"article": pa.int64(), "places": pa.list_(pa.int32())})
 
 # A task holds wrappers of about this many slots before it passes them on.
 SLOTS_PER_TASK = 100_000
@@ -55,17 +56,17 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     for n_groups in MERGE_STEPS:
         dealt = partial.withColumn("group", F.col("shape") % n_groups).repartition("host", "group")
         partial = dealt.sortWithinPartitions("host", "group", "shape").mapInArrow(_merge_groups, _PARTIAL_SCHEMA)
-    return materialize(partial.drop("shape"))
+    merged = materialize(partial.drop("shape"))
+    counted = merged.join(_count_articles(hosted, merged), "host", "left")
+    wrapper = F.arrow_udf(_record_counts, "string")("wrapper", "counts")
+    return supersede(merged, counted.select("host", wrapper.alias("wrapper")))
 
 
 def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     """Add ``text`` as ``extract_main_text`` does, with the given wrappers."""
-    size = wrappers.agg(sum_or_zero(F.octet_length("host") + F.octet_length("wrapper"))).first()[0]
-    # Beyond that size the join shuffles, and Spark splits the pages of a large host over several tasks.
-    wrappers = F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers
     hosted = pages.drop("text").select(F.struct("*").alias("page"), host_of("url").alias("host"))
     text = F.arrow_udf(_extract, "string")(whole_text("page.html"), "wrapper")
-    return hosted.join(wrappers, "host", "left").select("page.*", text.alias("text"))
+    return _join_wrappers(hosted, wrappers).select("page.*", text.alias("text"))
 
 
 def host_of(url: ColumnLike) -> Column:
@@ -73,6 +74,24 @@ def host_of(url: ColumnLike) -> Column:
     return F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
+def _join_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    size = wrappers.agg(sum_or_zero(F.octet_length("host") + F.octet_length("wrapper"))).first()[0]
+    # Beyond that size the join shuffles, and Spark splits the pages of a large host over several tasks.
+    return hosted.join(F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers, "host", "left")
+
+
+def _count_articles(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Each host's ``counts`` over all its pages: a slot's ``place``, its ``articles`` and their most ``copies``."""
+    identity = F.arrow_udf(_identify, "article long, places array<int>")("html", "wrapper")
+    found = _join_wrappers(hosted, wrappers).select("host", identity.alias("found")).select("host", "found.*")
+    layouts = found.groupBy("host", "article", "places").count().repartition("host", "article")
+    # From a plain explode, Spark would infer a filter that parses every page once more.
+    slots = layouts.withColumn("place", F.explode_outer("places")).where(F.col("place").isNotNull())
+    copies = slots.groupBy("host", "article", "place").agg(F.sum("count").alias("copies"))
+    counts = copies.groupBy("host", "place").agg(F.count("*").alias("articles"), F.max("copies").alias("copies"))
+    return counts.groupBy("host").agg(F.collect_list(F.struct("place", "articles", "copies")).alias("counts"))
+
+
 def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     wrappers: dict[tuple[str, int], Slot] = {}
     n_slots = 0
@@ -102,16 +121,36 @@ def _merge(wrappers: Iterator[Slot]) -> Slot:
     return merged
 
 
+def _identify(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
+    return pa.array(_read_pages(identify_article, htmls, wrappers), _ARTICLE_TYPE)
+
+
+def _record_counts(wrappers: pa.Array, counts: pa.Array) -> pa.Array:
+    recorded = []
+    for stored, of_host in zip(wrappers, counts, strict=True):
+        wrapper = Slot.from_json(stored.as_py())
+        slots = list(wrapper.walk())
+        for count in of_host.as_py() or ():
+            slot = slots[count["place"]]
+            slot.articles, slot.copies = count["articles"], count["copies"]
+        recorded.append(wrapper.to_json())
+    return pa.array(recorded, pa.string())
+
+
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    """Go through the pages host by host, so that each wrapper is read once."""
-    numbered, texts = wrappers.fill_null("").dictionary_encode(), [""] * len(htmls)
+    return pa.array(_read_pages(main_text, htmls, wrappers), pa.string())
+
+
+def _read_pages(read: Callable, htmls: pa.Array, wrappers: pa.Array) -> list:
+    """Call ``read`` with each page's tree and wrapper. It goes host by host, so that each wrapper is decoded once."""
+    numbered, results = wrappers.fill_null("").dictionary_encode(), [None] * len(htmls)
     numbers = numbered.indices.to_numpy()
     for number, rows in groupby(numbers.argsort().tolist(), numbers.__getitem__):
         stored = numbered.dictionary[number].as_py()
         wrapper = Slot.from_json(stored) if stored else None
         for row in rows:
-            texts[row] = main_text(parse(htmls[row].as_py()), wrapper)
-    return pa.array(texts, pa.string())
+            results[row] = read(parse(htmls[row].as_py()), wrapper)
+    return results
 
 
 def _rows(batches: Iterator[pa.RecordBatch], wide_column: str) -> Iterator[dict]:

@@ -27,6 +27,9 @@ class Slot:
 
     ``constants`` are the hashes of the blocks that all these pages had here. ``fillings`` counts the pages by the
     hash of all their text below this node, for the smallest few hashes, which is a mergeable uniform sample.
+
+    ``articles`` is the number of different articles that have the slot, and ``copies`` the most pages that any one
+    of them has. These cannot be merged, so they are counted once the wrapper is finished.
     """
 
     label: str
@@ -35,6 +38,8 @@ class Slot:
     nodes: int = 1
     chars: int = 0
     link_chars: int = 0
+    articles: int = 0
+    copies: int = 0
     constants: set[int] = field(default_factory=set)
     fillings: dict[int, int] = field(default_factory=dict)
 
@@ -55,7 +60,7 @@ class Slot:
 
     def to_json(self) -> str:
         def plain(slot: Slot) -> list:
-            counts = [slot.pages, slot.nodes, slot.chars, slot.link_chars]
+            counts = [slot.pages, slot.nodes, slot.chars, slot.link_chars, slot.articles, slot.copies]
             return [slot.label, slot.children, counts, sorted(slot.constants), sorted(slot.fillings.items())]
 
         return json.dumps(self, default=plain, separators=(",", ":"))

@@ -99,6 +99,28 @@ def test_a_much_copied_page_changes_nothing_for_its_host(spark):
     assert extract(spark, rows) == dict(enumerate("\n".join(headline_in_its_own_box(number)[1]) for number in numbers))
 
 
+@pytest.mark.parametrize(
+    ("block", "copied"),
+    [("<ul><li>{}</li></ul>", [100]), ("<div class=c><pre>{}</pre></div>", [100, 101])],
+    ids=["one article with a list", "two articles with a box"],
+)
+def test_much_copied_articles_keep_blocks_of_their_own(spark, block, copied):
+    def page(id_, number):
+        """No two pages are equal, since each has a teaser of its own."""
+        texts = [prose(f"headline {number}", 6), prose(f"story {number}", 80)]
+        texts += [prose(f"block {number}", 8)] * (number in copied)
+        article = ("<h1>{}</h1><p>{}</p><p>Tell a friend.</p>" + block * (number in copied)).format(*texts)
+        return f"<div class=m>{article}<div class=e><a href=/>{prose(id_, 5)}</a></div></div>", "\n".join(texts)
+
+    numbers = [*range(100), *copied * (200 // len(copied))]
+    assert wrong_pages(spark, [page(id_, number) for id_, number in enumerate(numbers)]) == []
+
+
+def test_counting_articles_parses_each_page_once(spark, written):
+    extraction.induce_wrappers(table(spark, [(1, "http://a.example/", "<p>Story</p>")], PAGES))
+    assert written[-1].count("ArrowEvalPython [_identify") == 1
+
+
 def test_copies_do_not_turn_an_article_into_template(spark):
     page = "<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>The only story.</p></article>"
     found = extract(spark, [(id_, f"http://copies.example/{id_}", page) for id_ in range(30)])
