@@ -12,8 +12,9 @@ send_with_tasks(__name__)
 
 TEXT, FURNITURE_MARK = "#text", "!"
 
-# Deeper elements still separate blocks of text, but get no node of their own.
-MAX_DEPTH = 96
+# A very deep tree keeps this many outermost and innermost levels. The elements between them pass their children on
+# to their parent, unless that would take the children out of furniture.
+MAX_DEPTH, INNER_LEVELS = 96, 32
 
 # The elements of the HTML standard, by the part they play here. All others are inline.
 RAW_TAGS = "script style title noscript template textarea iframe svg".split()
@@ -79,7 +80,10 @@ class _TreeBuilder:
         self.tags, self.nodes = [""], [Node("")]
         self.pending: list[str] = []
         self.link_chars, self.in_link = 0, False
-        self.around_headline: list[Node] = []
+        self.n_open = dict.fromkeys(BLOCK_TAGS, 0)
+        self.chars, self.headlines, self.is_deep = 0, 0, False
+        self.before_furniture: dict[Node, tuple[int, int]] = {}
+        self.around_headline: dict[Node, int] = {}
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -92,8 +96,7 @@ class _TreeBuilder:
             self._end_text()
             while self.tags[-1] == "p" or self.tags[-1] in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            if len(self.tags) < MAX_DEPTH:
-                self._open(tag, Node(self._label(tag, attributes)))
+            self._open(tag, Node(self._label(tag, attributes)))
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         elif tag in BREAK_TAGS:
@@ -103,7 +106,7 @@ class _TreeBuilder:
         if tag in BLOCK_TAGS:
             self._end_text()
             self.in_link = False
-            if tag in self.tags:
+            if self.n_open[tag]:
                 while self._close() != tag:
                     pass
         elif tag == "a":
@@ -111,27 +114,40 @@ class _TreeBuilder:
 
     def finish(self) -> Node:
         self._end_text()
+        while len(self.tags) > 1:
+            self._close()
         # A form or a class such as "has-sidebar" may wrap the whole page, which does not make the page furniture.
-        for node in self.around_headline:
-            if 2 * _chars(node) > _chars(self.nodes[0]):
+        for node, chars in self.around_headline.items():
+            if 2 * chars > self.chars:
                 node.label = node.label.removeprefix(FURNITURE_MARK)
+        if self.is_deep:
+            _flatten(self.nodes[0])
         return self.nodes[0]
 
     def _open(self, tag: str, node: Node) -> None:
         self.nodes[-1].children.append(node)
         self.tags.append(tag)
         self.nodes.append(node)
-        if tag in ("h1", "main") and len(self.around_headline) < MAX_DEPTH:
-            self.around_headline += [outer for outer in self.nodes if outer.label.startswith(FURNITURE_MARK)]
+        self.n_open[tag] += 1
+        self.is_deep |= len(self.tags) > MAX_DEPTH
+        if node.label.startswith(FURNITURE_MARK):
+            self.before_furniture[node] = self.chars, self.headlines
+        self.headlines += tag in ("h1", "main")
 
     def _close(self) -> str:
-        self.nodes.pop()
-        return self.tags.pop()
+        node, tag = self.nodes.pop(), self.tags.pop()
+        self.n_open[tag] -= 1
+        if node in self.before_furniture:
+            chars, headlines = self.before_furniture.pop(node)
+            if self.headlines > headlines:
+                self.around_headline[node] = self.chars - chars
+        return tag
 
     def _end_text(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
                 self.nodes[-1].children.append(Node(TEXT, [], text, min(self.link_chars, len(text))))
+                self.chars += len(text)
             self.pending, self.link_chars = [], 0
 
     def _label(self, tag: str, attributes: str) -> str:
@@ -139,10 +155,24 @@ class _TreeBuilder:
             return FURNITURE_MARK * (tag in FURNITURE_TAGS) + tag
         names = {name.lower(): _NAME_WORD.findall(value) for name, value in _NAMING_ATTRIBUTE.findall(attributes)}
         words = {tag, *(word.lower() for found in names.values() for word in found)}
-        is_site_header = "header" in words and "article" not in self.tags
+        is_site_header = "header" in words and not self.n_open["article"]
         is_furniture = tag in FURNITURE_TAGS or is_site_header or words & FURNITURE_WORDS or _HIDDEN.search(attributes)
         return FURNITURE_MARK * bool(is_furniture) + ".".join([tag, *names.get("class", [])[:1]])
 
 
-def _chars(node: Node) -> int:
-    return len(node.text) + sum(map(_chars, node.children))
+def _flatten(page: Node) -> None:
+    """Take out the middle levels of a tree, so that it can be walked by recursion. All text stays, in its order."""
+    nodes, heights = [page], {}
+    for node in nodes:
+        nodes += node.children
+    for node in reversed(nodes):
+        heights[node] = max((heights[child] + 1 for child in node.children), default=0)
+    waiting = [(page, Node(""), 0, False)]
+    while waiting:
+        node, parent, depth, in_furniture = waiting.pop()
+        children, node.children = node.children, []
+        starts_furniture = not in_furniture and node.label.startswith(FURNITURE_MARK)
+        if depth < MAX_DEPTH or heights[node] <= INNER_LEVELS or starts_furniture:
+            parent.children.append(node)
+            parent = node
+        waiting += [(child, parent, depth + 1, in_furniture or starts_furniture) for child in reversed(children)]

@@ -147,6 +147,28 @@ def test_a_page_alone_is_judged_by_its_markup(markup, text):
     assert main_text(parse(markup), None) == text
 
 
+@pytest.mark.parametrize("depth", [100, 5_000])
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "{down}<p>One</p><nav>Menu</nav><aside>More</aside><form>Join</form><div class=comments>First!</div><p>Two",
+        "{down}<p>One</p><nav>{down}Menu</nav><p>Two",
+        "{down}<form><h1>One</h1><nav>Menu</nav><p>Two</p></form>",
+        "<div><article>{down}<p>One</p>{up}<p>Two</p></article></div>",
+    ],
+    ids=["furniture", "deep furniture", "form around the page", "end tags"],
+)
+def test_furniture_and_end_tags_count_at_any_depth(markup, depth):
+    page = parse(markup.format(down="<div>" * depth, up="</div>" * depth))
+    stored = Slot.from_json(Slot.of_page(page)[0].to_json())
+    assert main_text(page, None) == main_text(page, stored) == "One\nTwo"
+
+
+def test_deeply_nested_pages_reveal_their_template(spark):
+    pages = [page_of_blocks(number, ["p", "ul"] * (1 + number % 3)) for number in range(12)]
+    assert wrong_pages(spark, [("<div>" * 300 + markup, text) for markup, text in pages]) == []
+
+
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "li", "a href=", "<!--", "&#", "script", *'"9 é'])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text(parse("".join(pieces)), None)
