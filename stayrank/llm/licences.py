@@ -32,7 +32,7 @@ from stayrank.sources.scratch import materialize, scratch_scope
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)\s*+|[^\S\n]*+\n\s*+)"
 MIN_TEMPLATE_MATCH = 0.6
 
-MAX_BACKGROUND_PARAGRAPHS, BACKGROUND_WORDS = 2_000, 120
+MAX_BACKGROUND_PARAGRAPHS = 2_000
 EXAMPLES_PER_CLASS, HELD_OUT_PERCENT, DROPPED_WORD_PERCENT = 400, 20, 6
 
 # Paragraphs of the corpus have no labels, so those that may be notices are not used as examples of ``none``.
@@ -146,11 +146,11 @@ def _notice(model: LicenceModel, grams: Column, number: Column) -> Column:
 
 
 def _background(docs: DataFrame, text: str, most: int) -> DataFrame:
-    """The ``context`` words of one paragraph from each of at most ``most`` documents, and one empty context."""
+    """All ``context`` words of one paragraph from each of at most ``most`` documents, and one empty context."""
     drawn = docs.where(F.xxhash64(text) % max(math.ceil(docs.count() / most), 1) == 0)
     paragraphs = drawn.select(_pick(F.split(text, PARAGRAPH_BREAK), F.hash(text)).alias("paragraph"))
     ordinary = paragraphs.where(~F.col("paragraph").rlike(MAYBE_A_NOTICE))
-    contexts = ordinary.select(F.slice(_words("paragraph"), 1, BACKGROUND_WORDS).alias("context")).distinct()
+    contexts = ordinary.select(_words("paragraph").alias("context")).distinct()
     nothing = docs.sparkSession.range(1).select(F.array().cast("array<string>"))
     return materialize(contexts.orderBy(F.xxhash64("context")).limit(most).union(nothing))
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayrank.llm import jobs
-from stayrank.llm.licences import fit_licence_model, scan_licences
+from stayrank.llm.licences import _background, fit_licence_model, scan_licences
 from tests.helpers import column, count_shuffles
 from tests.llm.corpus import VERY_LONG, documents, uses_python
 
@@ -60,6 +60,11 @@ def test_a_prediction_without_a_matching_template_is_not_confirmed(spark, model)
     assert (row.families, row.licence) == ([], "none")
 
 
+def test_background_paragraphs_are_learnt_whole(spark):
+    words = ["harbour"] * 1_000 + ["lighthouse"]
+    assert sorted(column(_background(documents(spark, [" ".join(words)]), "text", 10), "context")) == [[], words]
+
+
 def test_odd_rows_have_no_licence(odd_docs, model):
     assert column(scan_licences(odd_docs, model), "licence") == ["none"] * odd_docs.count()
 
