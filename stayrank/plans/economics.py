@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayrank.functions.clock import midnight
 from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules
-from stayrank.operators import economics
+from stayrank.operators import economics, ledger
 from stayrank.plans.inputs import Inputs
+from stayrank.plans.settings import STATEMENT_DATE
+from stayrank.scope import DateLike, parse_date
 from stayrank.sources.catalog import read_table
 from stayrank.sources.scratch import scratch_folder
 from stayrank.stores.bookings import BookingStore
@@ -77,3 +80,17 @@ def merge_booking_updates(spark: SparkSession, data_dir: str, table_dir: str | N
     store.seed(read_table(spark, data_dir, "bookings"))
     store.upsert(read_table(spark, data_dir, "booking_updates"))
     return store.read()
+
+
+def booking_revenue_ledger(spark: SparkSession, data_dir: str, rules: RevenueRules = DEFAULT_RULES) -> DataFrame:
+    """Post the nights, gross value and margin of every version of a booking, and reverse them when it changes."""
+    inputs = Inputs(spark, data_dir)
+    return ledger.revenue_ledger(*map(inputs.raw, ("bookings", "booking_updates", "trust_prefixes")), rules)
+
+
+def hotel_revenue_as_of(
+    spark: SparkSession, data_dir: str, as_of: DateLike = STATEMENT_DATE, rules: RevenueRules = DEFAULT_RULES
+) -> DataFrame:
+    """State each hotel's revenue as it stood when a day began, and by how much later updates have restated it."""
+    entries = booking_revenue_ledger(spark, data_dir, rules)
+    return ledger.state_revenue(entries, ["vcid", "vhid"], midnight(parse_date(as_of)))

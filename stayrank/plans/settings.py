@@ -14,3 +14,9 @@ AS_OF = date(2024, 4, 1)
 
 # Models of search and view behaviour learn from before this date and are judged on what follows.
 CUTOFF = date(2024, 3, 22)
+
+# The ranking data set keeps the days from this date up to the cut-off for validation.
+VALIDATION_START = date(2024, 3, 15)
+
+# Revenue is stated as it stood when this day began, in the middle of the week that the booking feed covers.
+STATEMENT_DATE = date(2024, 4, 3)
