@@ -1,4 +1,4 @@
-"""Checks on the raw logs, to run before the extracts are trusted."""
+"""Checks on the raw logs and on outside exports, to run before they are trusted."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import stack
-from stayrank.operators import quality
-from stayrank.sources import schemas
+from stayrank.operators import quality, stay_audit
+from stayrank.operators.popularity import count_confirmed_stays
+from stayrank.sources import csv, schemas
 from stayrank.sources.catalog import read_table
-from stayrank.sources.scratch import scratch_folder
+from stayrank.sources.scratch import materialize, scratch_folder
 from stayrank.sources.tables import VersionedTable
 
 EXTRACT_FIELDS = {
@@ -42,5 +43,32 @@ def log_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_source({name: quality.delivery_health(read_table(spark, data_dir, name)) for name in logs})
 
 
+def audit_stay_export(
+    spark: SparkSession,
+    data_dir: str,
+    csv_dir: str | None = None,
+    quarantine_dir: str | None = None,
+    multiline: bool = False,
+) -> DataFrame:
+    """Vet a CSV of confirmed stays: set bad rows aside, and compare each city's hotels with the bookings.
+
+    The rejected rows become the table in ``quarantine_dir``, whole and each with its ``reject_reason``. Without a
+    ``csv_dir``, the stay count table is exported first, with counts such as 3.0, as spreadsheets write them.
+    """
+    path = csv_dir or _export_with_decimal_counts(spark, data_dir)
+    lines = csv.scan_csv_leniently(spark, path, schemas.STAY_COUNTS.names, multiline or not csv_dir)
+    vetted = stay_audit.with_reject_reason(materialize(lines))
+    quarantine = VersionedTable(spark, quarantine_dir or scratch_folder(spark, "quarantine"))
+    quarantine.overwrite(vetted.where(F.col("reject_reason").isNotNull()))
+    return stay_audit.audit_cities(vetted, count_confirmed_stays(read_table(spark, data_dir, "bookings")))
+
+
+def _export_with_decimal_counts(spark: SparkSession, data_dir: str) -> str:
+    path, (city, hotel, count) = f"{scratch_folder(spark, 'stay-counts')}/csv", schemas.STAY_COUNTS.names
+    decimal = F.col(count).cast("decimal(20, 1)").alias(count)
+    csv.write_csv(read_table(spark, data_dir, "stay_counts").select(city, hotel, decimal), path)
+    return path
+
+
 def _by_source(reports: Mapping[str, DataFrame]) -> DataFrame:
     return stack(report.select(F.lit(name).alias("source_table"), "*") for name, report in reports.items())

@@ -1,5 +1,7 @@
 """What the jobs in ``quality`` return, stated independently in DuckDB SQL."""
 
+from stayrank.plans.popularity_sql import EXPORT_CONFIRMED_STAYS, SCAN_CSV_TYPED
+
 QUARANTINE_UNUSABLE_ROWS = """
 WITH verdicts AS (
     SELECT 'search_log' AS source_table,
@@ -42,3 +44,27 @@ LOG_DELIVERY_HEALTH = f"""
 UNION ALL
 {_delivery_health("detail_log", "eventTime, detailsDataLog")}
 """
+
+AUDIT_STAY_EXPORT = f"""
+WITH lines AS (
+    SELECT *, coalesce(voyagercityid IS NOT NULL AND hotel IS NOT NULL AND confirmedbookings >= 0, false) AS accepted
+    FROM ({SCAN_CSV_TYPED})),
+listed AS (
+    SELECT voyagercityid, hotel, max(confirmedbookings) AS exported, count(DISTINCT confirmedbookings) AS n_counts
+    FROM lines WHERE accepted GROUP BY ALL),
+hotels AS (
+    FROM listed FULL JOIN (FROM ({EXPORT_CONFIRMED_STAYS}) WHERE confirmedbookings > 0) USING (voyagercityid, hotel)),
+ranks AS (
+    SELECT voyagercityid, (rank() OVER by_export + count(*) OVER by_export) / 2 AS x,
+           (rank() OVER by_nights + count(*) OVER by_nights) / 2 AS y
+    FROM hotels WHERE exported IS NOT NULL AND confirmedbookings IS NOT NULL
+    WINDOW by_export AS (PARTITION BY voyagercityid ORDER BY exported),
+           by_nights AS (PARTITION BY voyagercityid ORDER BY confirmedbookings))
+SELECT voyagercityid, count(accepted) AS n_rows, count(*) FILTER (NOT accepted) AS n_rejected,
+       count(exported) AS n_hotels, count(*) FILTER (n_counts > 1) AS n_conflicting,
+       count(confirmedbookings) FILTER (exported IS NOT NULL) AS n_shared,
+       count(confirmedbookings) FILTER (exported IS NULL) AS n_missing,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN round(corr(x, y), 9) END AS rank_agreement
+FROM (SELECT voyagercityid, accepted FROM lines UNION ALL BY NAME FROM hotels UNION ALL BY NAME FROM ranks)
+GROUP BY voyagercityid
+"""

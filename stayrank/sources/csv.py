@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ ROWS_PER_FILE = 2_000_000
 # Unlike a double, this holds every 64-bit count exactly.
 ANY_NUMBER = "decimal(38, 12)"
 
+MALFORMED_LINE = "malformed_line"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
@@ -60,15 +62,26 @@ def scan_csv_typed(
     """
     reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline, mode="FAILFAST")
     schema = reader.csv(path).schema
-    missing = sorted(set(overrides) - set(schema.names))
-    if missing:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    _require_columns(path, schema, overrides)
     if infer and set(schema.names) != set(overrides):
         schema = reader.csv(path, inferSchema=True).schema
     fields = [StructField(field.name, overrides.get(field.name, field.dataType)) for field in schema.fields]
     return reader.schema(StructType(fields)).csv(path)
 
 
+def scan_csv_leniently(spark: SparkSession, path: str, required: Iterable[str], multiline: bool = False) -> DataFrame:
+    """Read CSV as text. A line with too few or too many fields stays, with all its text in ``MALFORMED_LINE``.
+
+    Spark counts a line's fields only when it reads all of them, so store the rows before using a few columns.
+    Files whose headers differ fail the job.
+    """
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline)
+    schema = reader.csv(path).schema
+    _require_columns(path, schema, required)
+    lenient = reader.options(mode="PERMISSIVE", columnNameOfCorruptRecord=MALFORMED_LINE, enforceSchema=False)
+    return lenient.schema(StructType([*schema.fields, StructField(MALFORMED_LINE, TEXT)])).csv(path)
+
+
 def read_stay_counts(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read an export of confirmed stays in one pass, with the count as a number and all else as text."""
     stays = scan_csv_typed(spark, path, dict.fromkeys(STAY_COUNTS.names, TEXT), multiline, infer=False)
@@ -82,6 +95,11 @@ def parse_number(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, F.when(~text.rlike(r"(?i)^\s*(nan)?\s*$"), number))
 
 
+def _require_columns(path: str, schema: StructType, required: Iterable[str]) -> None:
+    if missing := sorted(set(required) - set(schema.names)):
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+
 def _export_files(folder: Folder) -> list[str]:
     """The files that Spark's writer puts into a folder, with the marker first."""
     return [name for name in folder.names() if re.fullmatch(r"_SUCCESS|part-.*\.csv", name)]
