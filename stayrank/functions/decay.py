@@ -112,9 +112,13 @@ class PiecewiseDecay(Curve):
         if len(set(ages)) < len(ages):
             raise ValueError("anchor ages must be distinct")
 
+    @property
+    def points(self) -> list[Anchor]:
+        """The curve's corners by rising age, from age 0."""
+        return sorted(({0.0: 1.0} | dict(self.anchors)).items())
+
     def _weight(self, days: Column) -> Column:
-        points = sorted(({0.0: 1.0} | dict(self.anchors)).items())
-        return F.when(days >= 0, _polyline(points, days)).otherwise(0.0)
+        return F.when(days >= 0, _polyline(self.points, days)).otherwise(0.0)
 
 
 def anchor_at_logit(age: float, logit: float) -> Anchor:

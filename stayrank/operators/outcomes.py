@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.clock import midnight
 from stayrank.functions.common import is_present, stack
 from stayrank.operators.attribution import hotel_filters, passes_hotel_filter
+from stayrank.operators.interest import VisitorInterest
 from stayrank.operators.sessions import VISITOR, pages_by_session
 from stayrank.operators.skew import COPIES, Lane, per_key
 from stayrank.operators.windows import earlier, onward, whole
@@ -40,6 +42,19 @@ def impression_outcomes(
     stays linear, and ordinary visitors' pages are shuffled once. Most hotels that a visitor never turned to stay
     packed in their pages until the timeline has been sorted.
     """
+    return follow_impressions(searches, views, bookings, since, view_horizon, booking_horizon).drop("sessionEnd")
+
+
+def follow_impressions(
+    searches: DataFrame,
+    views: DataFrame,
+    bookings: DataFrame,
+    since: date | None = None,
+    view_horizon: timedelta = VIEW_HORIZON,
+    booking_horizon: timedelta = BOOKING_HORIZON,
+    interest: VisitorInterest | None = None,
+) -> DataFrame:
+    """``impression_outcomes`` with each ``sessionEnd``, and the signals of ``interest`` from the same timeline."""
     responses = _responses(views, "detailTime", VIEWED).unionByName(_responses(bookings, "bookingTime", BOOKED))
 
     def label(lane: Lane, visitor_searches: DataFrame, visitor_responses: DataFrame) -> DataFrame:
@@ -47,17 +62,21 @@ def impression_outcomes(
         if since is not None:
             pages = pages.where(F.col("time") >= midnight(since))
         slots = _slots_to_follow(lane.join(pages, hotel_filters(visitor_responses), VISITOR, "left"))
-        timeline = lane.ordered(stack([slots, visitor_responses.distinct()]), ["trackingId", "vhid"], ["time"])
-        followed = timeline.measure(
+        events = visitor_responses.distinct()
+        if interest:
+            events = interest.with_corners(events, VIEWED)
+        followed = lane.ordered(stack([slots, events]), ["trackingId", "vhid"], ["time"]).measure(
             next_view=onward(F.min, F.when(F.col("response") == VIEWED, F.col("time"))),
             next_booking=onward(F.min, F.when(F.col("response") == BOOKED, F.col("time"))),
+            **(interest.measures() if interest else {}),
         )
         outcome = (
             F.when(F.col("next_booking") <= F.col("session.end") + F.lit(booking_horizon), BOOKED)
             .when(F.col("next_view") <= F.col("session.end") + F.lit(view_horizon), VIEWED)
             .otherwise(IGNORED)
         )
-        return _all_impressions(followed.rows.where(F.col("response").isNull()).withColumn("outcome", outcome))
+        found = {"outcome": outcome} | (interest.signals() if interest else {})
+        return _all_impressions(followed.rows.where(F.col("session").isNotNull()).withColumns(found), list(found))
 
     return per_key(VISITOR, label, searches.where(is_present("trackingId")), responses)
 
@@ -90,16 +109,17 @@ def _slots_to_follow(pages: DataFrame) -> DataFrame:
     return wanted.select("trackingId", "session", "time", "vhid", position.alias("position"), ranks.alias("ranks"))
 
 
-def _all_impressions(slots: DataFrame) -> DataFrame:
-    """Unpack the carried pages as ignored hotels, and keep each hotel's first position and best outcome."""
+def _all_impressions(slots: DataFrame, findings: Sequence[str]) -> DataFrame:
+    """Unpack the carried pages, and keep each hotel's first position. The ``findings`` are 0 unless it was followed."""
     hotels = F.posexplode(F.coalesce("ranks", F.array("vhid"))).alias("index", "vhid")
     position = F.min(F.col("position") + F.col("index")).cast("int")
-    outcome = F.max(F.when(F.col("index") == 0, F.col("outcome")).otherwise(IGNORED))
+    found = [F.coalesce(F.max(F.when(F.col("index") == 0, F.col(name))), F.lit(0)).alias(name) for name in findings]
     session = [f"session.{name}" for name in ("contextId", "sessionId", *SESSION_ATTRIBUTES)]
+    times = F.col("time").alias("searchTime"), F.col("session.end").alias("sessionEnd")
     return (
-        slots.select("trackingId", "session", "time", "position", "outcome", hotels)
+        slots.select("trackingId", "session", "time", "position", *findings, hotels)
         .where(F.col("vhid").isNotNull())
         .groupBy("trackingId", "session", "time", "vhid")
-        .agg(position.alias("position"), outcome.alias("outcome"))
-        .select("trackingId", *session, F.col("time").alias("searchTime"), "vhid", "position", "outcome")
+        .agg(position.alias("position"), *found)
+        .select("trackingId", *session, *times, "vhid", "position", *findings)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayrank.functions.common import ColumnLike
 from stayrank.operators.skew import Lane, per_key
 from stayrank.operators.windows import earlier, so_far, whole
+from stayrank.sources.scratch import materialize
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike], k: int) -> DataFrame:
@@ -32,6 +33,21 @@ def number_rows(rows: DataFrame, group: Sequence[str], score: Column, tie_break:
     return per_key(group, numbered, rows)
 
 
+def number_in_order(rows: DataFrame, order: Sequence[ColumnLike], name: str) -> DataFrame:
+    """Number all rows of a stored table from 0 without gaps, in the given order. Tied rows get separate numbers.
+
+    Tasks sort and count ranges of the order side by side, and each range is then moved behind those before it.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    counted = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    ranges = sorted(counted.groupBy("_range").agg(F.min(name), F.count("*")).collect())
+    shifts, passed = [0] * (ranges[-1][0] + 1 if ranges else 1), 0
+    for number, first, size in ranges:
+        shifts[number], passed = passed - first, passed + size
+    shift = F.from_json(F.lit(str(shifts)), "array<long>")[F.col("_range")]
+    return counted.withColumn(name, F.col(name) + shift).drop("_range")
+
+
 def rank_by_scores(rows: DataFrame, group: Sequence[str], scores: Mapping[str, Column]) -> DataFrame:
     """Add one column per score: 1 plus the number of the group's rows that score higher."""
 

@@ -8,6 +8,7 @@ from stayrank.functions.revenue import DEFAULT_RULES, RevenueRules
 from stayrank.operators import extracts
 from stayrank.operators.economics import booking_economics
 from stayrank.operators.outcomes import impression_outcomes
+from stayrank.operators.point_in_time import signals_at_search_time
 from stayrank.sources.catalog import read_table
 from stayrank.sources.tables import VersionedTable
 
@@ -51,3 +52,9 @@ class Inputs:
         if labels_dir is not None:
             return VersionedTable(self._spark, labels_dir).read()
         return impression_outcomes(self.searches(), self.views(), self.bookings())
+
+    def signals(self, signals_dir: str | None = None, rules: RevenueRules = DEFAULT_RULES) -> DataFrame:
+        """The labelled impressions with their signals: those published to ``signals_dir``, or else fresh ones."""
+        if signals_dir is not None:
+            return VersionedTable(self._spark, signals_dir).read()
+        return signals_at_search_time(self.searches(), self.views(), self.economics(rules))

@@ -8,7 +8,7 @@ _SIGNALS = "(SELECT id, algo, CASE WHEN NOT isnan(age) THEN age END AS age FROM
 
 _AGES = f"(SELECT booking_id, (DATE '{AS_OF}' - bookingdate::DATE)::INTEGER AS age FROM bookings)"
 
-_SHORT_WEIGHT = """
+SHORT_WEIGHT = """
 CASE WHEN age < 0 THEN 0 WHEN age <= 2 THEN 1 - 0.05 * age WHEN age <= 7 THEN 0.9 - 0.12 * (age - 2)
      WHEN age <= 8 THEN 0.3 - 0.29 * (age - 7) WHEN age > 8 THEN 0.01 END::DOUBLE
 """
@@ -32,7 +32,7 @@ def _logistic_weights(max_age: int) -> str:
 
 
 SCORE_DECAY_BY_ALGO = f"""
-SELECT id, CASE WHEN algo = 'pld' THEN {_SHORT_WEIGHT}
+SELECT id, CASE WHEN algo = 'pld' THEN {SHORT_WEIGHT}
                 ELSE exp(-0.001::DOUBLE * TRY_CAST(trunc(age) AS BIGINT)) END AS weight
 FROM {_SIGNALS}
 """
@@ -61,7 +61,7 @@ WHERE {CONFIRMED} AND room_nights > 0 AND vcid IS NOT NULL AND vhid IS NOT NULL
 
 _HOTEL_SCORES = f"""(
 SELECT vcid, vhid, sum(room_nights * exp(-0.001 * age)) AS decayed_nights,
-       sum(room_nights * {_SHORT_WEIGHT}) AS pld_score
+       sum(room_nights * {SHORT_WEIGHT}) AS pld_score
 FROM (SELECT *, DATE '{AS_OF}' - booked AS age FROM {_STAYS}) WHERE age >= 1 GROUP BY ALL)
 """
 
@@ -161,7 +161,7 @@ WITH views AS (
            date_diff('microsecond', detailTime, TIMESTAMP '{AS_OF}') / 86400e6 AS age
     FROM ({PROJECT_DETAILS}) WHERE userId <> '' AND vhid IS NOT NULL),
 pairs AS (
-    SELECT userId, vhid, count(*) AS n_views, sum({_SHORT_WEIGHT}) AS affinity, max(detailTime) AS last_view
+    SELECT userId, vhid, count(*) AS n_views, sum({SHORT_WEIGHT}) AS affinity, max(detailTime) AS last_view
     FROM views WHERE age >= 0 GROUP BY ALL)
 SELECT userId, vhid, n_views, affinity, affinity / sum(affinity) OVER (PARTITION BY userId) AS user_share,
        last_view

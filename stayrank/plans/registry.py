@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stayrank.plans import (
+    datasets,
     economics,
     learning,
     logs,
@@ -20,7 +21,7 @@ from stayrank.plans import (
     traffic,
 )
 
-JOB_MODULES = (logs, sessions, popularity, economics, recency, responses, traffic, quality, learning, streams)
+JOB_MODULES = (logs, sessions, popularity, economics, recency, responses, datasets, traffic, quality, learning, streams)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

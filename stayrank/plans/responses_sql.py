@@ -5,14 +5,14 @@ from stayrank.plans.logs_sql import FLAT_SEARCHES, PROJECT_BOOKINGS, PROJECT_DET
 from stayrank.plans.popularity_sql import STAY_COUNT_POPULARITY
 from stayrank.plans.sessions_sql import ALL_SESSIONS
 
-SESSION_OUTCOMES = f"""
+WHOLE_SESSION_OUTCOMES = f"""
 WITH sessions AS MATERIALIZED (
     SELECT *, row_number() OVER () AS session FROM ({ALL_SESSIONS}) WHERE trackingId <> ''),
 shown AS (
-    SELECT session, trackingId, vcid, algo, sort, searchTime, sessionEnd, vhid, min(slot)::INTEGER AS position
+    SELECT session, trackingId, vcid, algo, sort, searchTime, sessionEnd, hotels, vhid, min(slot)::INTEGER AS position
     FROM (SELECT *, unnest(hotels) AS vhid, generate_subscripts(hotels, 1) AS slot FROM sessions)
     WHERE vhid IS NOT NULL GROUP BY ALL)
-SELECT * EXCLUDE (sessionEnd), CASE
+SELECT *, CASE
     WHEN EXISTS (SELECT 1 FROM ({PROJECT_BOOKINGS}) b WHERE b.trackingId = s.trackingId AND b.vhid = s.vhid
                  AND bookingTime BETWEEN searchTime AND sessionEnd + INTERVAL 24 HOUR) THEN 2
     WHEN EXISTS (SELECT 1 FROM ({PROJECT_DETAILS}) v WHERE v.trackingId = s.trackingId AND v.vhid = s.vhid
@@ -21,6 +21,8 @@ SELECT * EXCLUDE (sessionEnd), CASE
 FROM shown s
 """
 
+SESSION_OUTCOMES = f"SELECT * EXCLUDE (sessionEnd, hotels) FROM ({WHOLE_SESSION_OUTCOMES})"
+
 IMPRESSION_OUTCOMES = f"SELECT * EXCLUDE (session) FROM ({SESSION_OUTCOMES})"
 
 PUBLISH_IMPRESSION_LABELS = f"""
