@@ -2,36 +2,23 @@
 
 from __future__ import annotations
 
-import os
-import string
 from collections.abc import Iterator
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from stayrank.llm.words import Words, blocks, ranges, whole_text
+from stayrank.llm.tokens import WordwiseEncoder
+from stayrank.llm.words import blocks, ranges, whole_text
 from stayrank.session import send_with_tasks, share
 
 send_with_tasks(__name__)
 
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 2 << 20
-TEXTS_PER_CALL, WORDS_PER_RUN = 1_024, 64
-
-# A worker remembers the ids of this many words, in about 40 MB. Further words are tokenised each time.
-REMEMBERED_WORDS = 1_000_000
-
-CLOSING_MARKS = ".,;:!?"
-LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(ord("À"), ord("ɏ") + 1))))
-
-# Only a tokenizer that ignores case and spacing and splits off punctuation encodes this the same word by word.
-PROBE = " The  Quick\tfox,\n\nJumps over 12 LAZY dogs?! It's Über-cool; isn't it... "
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -40,86 +27,19 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     A document is its ids under a ``tokenizers`` file, with no special tokens added, followed by ``end_id``. Only
     one longer than ``capacity`` is cut, into full pieces and a rest. ``ids`` holds little-endian unsigned 32-bit
     numbers. A null or empty text is the end id alone. Each row is cut by itself, so null and repeated ids are
-    passed on, and other columns are ignored.
+    passed on, and other columns are ignored. An empty table has no pieces.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = share(docs.sparkSession, WordwiseEncoder(Path(tokenizer_file).read_text("utf-8")))
+    encoder = share(docs.sparkSession, WordwiseEncoder.read(tokenizer_file))
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
     cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id)
     return docs.select("doc_id", whole_text("text").alias("text")).mapInArrow(cut, schema)
 
 
-class WordwiseEncoder:
-    """Gives a tokenizer's ids, but where it treats words independently, asks it for each word only once.
-
-    A worker keeps its copy of a broadcast value between tasks, and with it the words it has seen.
-    """
-
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.ends_word[[id_ for token, id_ in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array([PROBE])
-        self.by_word = self._encode_by_word(probe).equals(self._ask(probe))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._encode_by_word(texts) if self.by_word else self._ask(texts)
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = Words.split(texts)
-        entries = words.vocabulary.cast(pa.string())
-        stems, marks = pc.ascii_rtrim(pc.ascii_lower(entries), CLOSING_MARKS), pc.utf8_ltrim(entries, LATIN_LETTERS)
-        is_latin = _consists_of(marks, CLOSING_MARKS)
-        parts = Words.split(pc.if_else(is_latin, pc.binary_join_element_wise(stems, marks, " "), entries))
-        return words.spell(parts.spell(self._recall(parts.vocabulary)))
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        # Looking the known words up among these, not the other way round, keeps the hash table small.
-        wanted_at, places = pc.index_in(self.known, words).fill_null(-1).to_numpy(), np.full(len(words), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        is_new = places < 0
-        places[is_new] = len(self.known) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self.known_ids, self._ask_in_runs(new_words)])
-        self.known = pa.concat_arrays([self.known, new_words])[:REMEMBERED_WORDS]
-        self.known_ids = ids[:REMEMBERED_WORDS]
-        return ids.take(places)
-
-    def _ask_in_runs(self, words: pa.Array) -> pa.ListArray:
-        """A text costs the tokenizer more than a word does, so plain words are joined and cut apart at their ends."""
-        is_plain = _consists_of(words, LATIN_LETTERS) & self.ends_word.any()
-        plain = words.filter(is_plain)
-        runs = pa.ListArray.from_arrays([*range(0, len(plain), WORDS_PER_RUN), len(plain)], plain)
-        ids = self._ask(pc.binary_join(runs, " ")).flatten()
-        bounds = np.flatnonzero(np.append(True, self.ends_word[ids.to_numpy()])).astype(np.int32)
-        if len(bounds) != len(plain) + 1:
-            return self._ask(words)
-        plain_first = pa.concat_arrays([pa.ListArray.from_arrays(bounds, ids), self._ask(words.filter(~is_plain))])
-        return plain_first.take(np.argsort(~is_plain, kind="stable").argsort())
-
-    def _ask(self, texts: pa.Array) -> pa.ListArray:
-        results = [self.known_ids[:0]]
-        for start in range(0, len(texts), TEXTS_PER_CALL):
-            some = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            results.append(pa.array([encoding.ids for encoding in encodings], self.known_ids.type))
-        return pa.concat_arrays(results)
-
-
-def _consists_of(strings: pa.Array, characters: str) -> np.ndarray:
-    return pc.binary_length(pc.utf8_ltrim(strings, characters)).to_numpy() == 0
-
-
 def _cut(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast[WordwiseEncoder], capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    # A task has one core, and every further thread would hold memory of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in batches:
         for docs in blocks(batch, pc.binary_length(batch["text"]), BLOCK_BYTES):
             encoded = encoder.value.encode(docs["text"])

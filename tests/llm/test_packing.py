@@ -2,12 +2,10 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,24 +41,12 @@ def test_the_plan_holds_every_piece_once_in_few_sequences(spark, sample_dir, odd
     assert assert_gapless(rows, 4096) <= math.ceil(sum(row.length for row in rows) / 4096) + 1
 
 
-def test_a_tokenizer_that_keeps_spacing_is_not_asked_word_by_word(odd_docs, tokenizer_dir):
+def test_a_tokenizer_that_keeps_spacing_gets_its_own_ids(odd_docs, tokenizer_dir):
     tokenizer_file = f"{tokenizer_dir}/byte_bpe_50k.json"
     found = pieces.cut_pieces(odd_docs, tokenizer_file, 1_000, end_id=1).collect()
     assert Counter(map(tuple, found)) == Counter(library_pieces(odd_docs, tokenizer_file, 1_000))
 
 
-@pytest.fixture(scope="module")
-def encoder(tokenizer_dir):
-    return pieces.WordwiseEncoder(Path(tokenizer_dir, jobs.PACKING_TOKENIZER).read_text("utf-8"))
-
-
-@settings(deadline=None)
-@given(st.lists(st.text(pieces.LATIN_LETTERS) | st.text("aB'sİß.,!7<|> \n\u0301\xa0") | st.text(), min_size=1))
-def test_words_asked_in_runs_get_the_ids_of_whole_texts(encoder, texts):
-    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert encoder.by_word and encoder.encode(pa.array(texts)).to_pylist() == expected
-
-
 def test_a_document_is_cut_only_if_it_is_longer_than_a_sequence(spark, tokenizer_dir):
     docs = table(spark, [(n_words, "a " * n_words) for n_words in (2, 3, 4, 7)], "doc_id long, text string")
     cut = pieces.cut_pieces(docs, f"{tokenizer_dir}/{jobs.PACKING_TOKENIZER}", 4, end_id=1)
