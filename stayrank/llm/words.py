@@ -20,6 +20,7 @@ send_with_tasks(__name__)
 
 # A task works on about this much text at a time, or on one longer text.
 BLOCK_BYTES = 1 << 20
+ROW_BYTES = 64
 
 
 def map_texts(
@@ -48,6 +49,19 @@ def blocks(values: pa.Array, sizes: pa.Array, block_size: int) -> Iterator[pa.Ar
     pa.default_memory_pool().release_unused()
 
 
+def gather_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup batches of any size into those with about this much ``text``. Each row also counts for itself."""
+    gathered, size = [], 0
+    for batch in batches:
+        for part in blocks(batch, pc.add(pc.binary_length(batch["text"]), ROW_BYTES), max(block_bytes // 16, 1)):
+            gathered.append(part)
+            if (size := size + part["text"].nbytes + ROW_BYTES * len(part)) >= block_bytes:
+                block, gathered, size = pa.concat_batches(gathered), [], 0
+                yield block
+    if gathered:
+        yield pa.concat_batches(gathered)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -8,7 +8,7 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, table
 # Names that the operators use for their results or in between.
 CLASHING_NAMES = (
     "row label score host host_rate kept n_words sketch fingerprint ids length item bin offset sequence_id "
-    "component version notices licence context metadata"
+    "component version notices licence context metadata count rank word phrase block n pieces start"
 ).split()
 
 
