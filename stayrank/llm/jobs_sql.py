@@ -85,3 +85,35 @@ SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept, n_rows
 FROM (SELECT doc_id, max(size) AS n_shingles, count(*) AS n_rows FROM sets GROUP BY doc_id)
 JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+MINE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS MATERIALIZED (
+    SELECT lang, run AS words, count(*) AS f
+    FROM (SELECT lang, unnest([words[first : first + size - 1] FOR first IN range(1, len(words) - size + 2)]) AS run
+          FROM pieces, range(1, 4) AS sizes(size))
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), cuts AS (
+    SELECT whole.lang, whole.words, whole.f AS a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS tail ON tail.lang = whole.lang AND tail.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.words ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE len(candidates.words) = 3
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM cuts WHERE NOT EXISTS (
+        FROM inside WHERE inside.lang = cuts.lang AND inside.words = cuts.words AND 100 * f >= 50 * a)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM kept JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
