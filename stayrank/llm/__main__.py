@@ -19,6 +19,10 @@ JOBS = (
     jobs.format_conversations,
     jobs.encode_documents,
     jobs.pack_documents,
+    jobs.build_windows,
+    jobs.balance_windows,
+    jobs.mine_collocations,
+    jobs.whiten_embeddings,
 )
 
 

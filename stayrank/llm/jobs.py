@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from stayrank.llm import (
     byte_pairs,
     chat,
+    collocations,
+    differencing,
     extraction,
     fingerprints,
     host_rules,
@@ -20,6 +22,7 @@ from stayrank.llm import (
     quality,
     text_statistics,
     toxicity,
+    whitening,
 )
 from stayrank.sources.catalog import table_path
 
@@ -27,6 +30,8 @@ SCORE_THRESHOLD = 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
 SEGMENT_TURNS = 10_000
 PACKING_TOKENIZER, BYTE_PAIR_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+WINDOW_TOKENS, WINDOW_TOKENIZER = 2048, "byte_bpe_50k.json"
+WHITENED_COMPONENTS = 32
 
 # A batch on its way to Python exists several times over, outside the heap. Spark's default is made for short rows.
 ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
@@ -116,6 +121,33 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return packing.pack_pieces(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def build_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents as padded training sequences of near-equal length, each with the places of its pieces."""
+    docs, tokenizer_file = read(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir, WINDOW_TOKENIZER)
+    return differencing.pack_windows(docs, tokenizer_file, WINDOW_TOKENS, END_OF_DOCUMENT)
+
+
+def balance_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of the sequences of ``build_windows``, with a checksum in place of its ids."""
+    placed = differencing.pieces_of(build_windows(spark, data_dir, tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases: their count ``a``, the counts ``l`` and ``r`` of their parts, and their score."""
+    best = collocations.mine_collocations(read(spark, data_dir, "documents"))
+    named = best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r"})
+    return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the leading principal axes of all of them, scaled to variance 1."""
+    embeddings = read(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(embeddings, n_components=WHITENED_COMPONENTS)
+    return whitening.whiten(embeddings, model).select("vec_id", "whitened")
+
+
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-pair tokens, with digests of its ids and of what they decode to."""
     table = byte_pairs.MergeTable.read(_tokenizer_file(tokenizer_dir, BYTE_PAIR_RANKS))
