@@ -1,226 +1,300 @@
-"""Telling a page's content slots from its template, by what the same slots held on the other pages of its host.
+"""Telling a layout's content slots from its template, by what the same slots hold on all pages of its host.
 
-The body is the container with the most text that varies from page to page. Around and inside it, constant and
-rotating boxes are template, and repeated records with a byline or a link, such as comments and teasers, are
-no part of the story either.
+The body is the container with the most text that varies from page to page, and the article runs from its headline
+through the body. Within it, constant and rotating boxes are template, and repeated records with a byline or a link,
+such as comments and teasers, are no part of the story either. Names in the markup count where the pages allow it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from dataclasses import dataclass
 
-from stayrank.llm.dom import FURNITURE_MARK, TEXT, Node
-from stayrank.llm.wrappers import Slot, align, hash_text
+from stayrank.llm.dom import DECLARED, HINTED, TEXT
 from stayrank.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# A block counts as constant once it has stayed the same across this many different articles.
-MIN_EVIDENCE = 4
+# What becomes of a slot's blocks. A structure that most stories have, such as a list, also keeps the block before it.
+DROPPED, KEPT_UNLESS_CONSTANT, KEPT, KEPT_WITH_LABEL = range(4)
 
-# Pages whose articles have more than this share in common are versions of one story, not fillings of a template.
-MAX_TEMPLATE_SHARE = 2 / 3
+# How much these count towards a container's score. They choose the body, and drop nothing from it.
+CONSTANT_WEIGHT, HEADING_WEIGHT, RECORD_WEIGHT = 0.02, 0.1, 0.25
+WEIGHT_IF_MARK_IS_DOUBTED, WEIGHT_IF_MARK_HOLDS = {HINTED: 0.25, DECLARED: 0.05}, {HINTED: 0.001, DECLARED: 0.0}
 
-# A box under a constant label, such as "Advertisement", is template while it has less than this share of the body.
-MAX_WIDGET_SHARE = 0.25
-
-# How much these count towards a container's score. None is 0, so some container always wins.
-MIN_VARIETY, HEADING_WEIGHT, RECORD_WEIGHT = 0.01, 0.1, 0.25
-
-# Without other articles to compare, the container nearest to a headline needs only this share of the best score.
+# Where nothing is known to vary, the container nearest to a headline needs only this share of the best score.
 NEAR_HEADLINE_SHARE = 0.15
 
-MAX_BYLINE_CHARS = 48
-
 # The elements of the HTML standard that are headings, that may be records, and that belong to the text around them.
 HEADING_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 RECORD_TAGS = {"article", "div", "li", "section"}
 LIST_TAGS = {"ul", "ol"}
-PROSE_TAGS = {TEXT, *HEADING_TAGS, *LIST_TAGS, *"p li dl dt dd pre blockquote figure figcaption".split()}
-TABLE_TAGS = {"table", "caption", "tr", "th", "td"}
-
-
-def main_text(page: Node, wrapper: Slot | None) -> str:
-    """The blocks of a page that fall into the content slots of its host's wrapper, one per line."""
-    own, _, blocks = Slot.of_page(page)
-    aligned = _AlignedPage(own, wrapper)
-    return "\n".join(aligned.article(blocks)) if aligned.body else ""
-
-
-def identify_article(page: Node, wrapper: Slot) -> tuple[int, list[int]]:
-    """The hash of a page's article, and the places in ``wrapper.walk()`` of the page's slots outside furniture.
-
-    Only the body's own prose is hashed, so copies of an article may differ in their adverts, teasers and comments.
-    A page without an article has no places.
-    """
-    aligned = _AlignedPage(Slot.of_page(page)[0], wrapper)
-    slots = {aligned.seen[slot] for slot in [*aligned.parents, aligned.body]} if aligned.body else set()
-    return aligned.hashes[aligned.body] % 2**63, [place for place, slot in enumerate(wrapper.walk()) if slot in slots]
-
-
-class _AlignedPage:
-    """A page's slots outside furniture. ``seen`` gives each the host's record of it, or else its own."""
-
-    def __init__(self, page: Slot, wrapper: Slot | None):
-        self.seen = {slot: slot for slot in page.walk()} | dict(align(page, wrapper) if wrapper else ())
-        self.parents: dict[Slot, Slot] = {}
-        self.records: set[Slot] = set()
-        self.scores: Counter[Slot] = Counter()
-        self.hashes: Counter[Slot] = Counter()
-        self._weigh(page, page, 1.0)
-        self.body = self._choose_body(page) if any(self.scores.values()) else None
-        self.around_body = self._path(self.body)
-
-    def article(self, blocks: list[tuple[Slot, str]]) -> list[str]:
-        """The texts of those blocks that lie in content slots and are not constant."""
-        roots = self._roots()
-        slots = {slot for root in [*self._headlines(roots[0]), *roots] for slot in self._content(root)}
-        blocks = [(slot, text) for slot, text in blocks if slot in slots]
-        whole = [text for _, text in blocks]
-        if len(self.seen[self.body].fillings) < MIN_EVIDENCE:
-            return whole
-        constants = {slot: self.seen[slot].constants for slot in slots if self._is_usual(slot)}
-        varying = [text for slot, text in blocks if hash_text(text) not in constants.get(slot, ())]
-        usual_chars = sum(self.seen[root].chars / self.seen[root].pages for root in roots)
-        constant_chars = sum(map(len, whole)) - sum(map(len, varying))
-        return whole if constant_chars > MAX_TEMPLATE_SHARE * usual_chars else varying
-
-    def _weigh(self, slot: Slot, container: Slot, weight: float) -> None:
-        """Credit each container with the varying prose that one of its nodes has on an average page."""
-        seen, around = self.seen[slot], self.seen[container]
-        if slot.label == TEXT:
-            prose = (seen.chars - seen.link_chars) / seen.pages * around.pages / around.nodes
-            self.scores[container] += weight * prose * max(seen.variety, MIN_VARIETY) ** 2
-            self.hashes[container] += sum(slot.constants)
-            return
-        listed = _records_among(seen) | _records_among(slot)
-        for child in slot.children:
-            if child.label.startswith(FURNITURE_MARK):
-                continue
-            self.parents[child] = slot
-            if self.seen[child] in listed:
-                self.records.add(child)
-                self._weigh(child, child, RECORD_WEIGHT)
-            elif child.tag in PROSE_TAGS:
-                self._weigh(child, container, HEADING_WEIGHT if child.tag in HEADING_TAGS else weight)
-            else:
-                self._weigh(child, child, weight)
-
-    def _choose_body(self, page: Slot) -> Slot:
-        best = max(self.scores, key=self.scores.get)
-        if len(self.seen[page].fillings) >= MIN_EVIDENCE:
-            return best
-        enough = NEAR_HEADLINE_SHARE * self.scores[best]
-        for headline in sorted(self._headings(page), key=lambda heading: heading.tag)[:2]:
-            for scope in self._path(headline)[:-1]:
-                nearest = max(scope.walk(), key=self.scores.__getitem__)
-                if self.scores[nearest] >= enough:
-                    return nearest
-        return best
-
-    def _roots(self) -> list[Slot]:
-        """The article element around the body, or else the body with the siblings that continue it."""
-        if articles := [slot for slot in self.around_body if slot.tag == "article"]:
-            return articles[:1]
-        root = next((slot for slot in reversed(self.around_body) if slot in self.records), self.body)
-        if root not in self.parents or ("." not in root.label and root.tag != "section"):
-            return [root]
-        alike = [slot for slot in self.parents[root].children if slot.label == root.label]
-        return [slot for slot in alike if slot is root or self._varies(slot)]
-
-    def _headlines(self, root: Slot) -> list[Slot]:
-        """The nearest varying headline before a root that has none. A second-level one must stand alone."""
-        own = {heading.tag for heading in self._headings(root)}
-        if "h1" in own or (own and root.tag == "article" and len(self.seen[root].fillings) < 2):
-            return []
-        for slot in self._path(root)[:-1]:
-            siblings = self.parents[slot].children
-            before = [(box, heading) for box in siblings[: siblings.index(slot)] for heading in self._headings(box)]
-            headings = [heading for box, heading in before if heading.tag == "h1" or heading.chars == box.chars]
-            if varying := list(filter(self._varies, headings)):
-                return varying
-        return []
-
-    def _content(self, slot: Slot) -> Iterator[Slot]:
-        """The text slots of the story below a root."""
+STRUCTURE_TAGS = {*LIST_TAGS, "dl", "table", "pre", "blockquote", "figure"}
+PROSE_TAGS = {TEXT, *HEADING_TAGS, *STRUCTURE_TAGS, "p", "li", "dt", "dd", "figcaption"} - {"table"}
+
+
+@dataclass(eq=False)
+class Seen:
+    """A slot of a layout, with the evidence that ``wrappers.with_evidence`` describes."""
+
+    index: int
+    depth: int
+    label: str
+    mark: int
+    pages: int
+    marked: int
+    nodes: int
+    chars: int
+    link_chars: int
+    sentences: int
+    fillings: int
+    variety: float
+    constants: list[int] | None
+    constant_chars: int
+
+    def __post_init__(self) -> None:
+        self.tag = self.label.partition(".")[0]
+        self.is_links = 3 * self.link_chars > 2 * self.chars
+        self.parent: Seen | None = None
+        self.children: list[Seen] = []
+        # The heading and the structure that the slot is or lies in, and the container whose prose it is.
+        self.heading, self.structure, self.container = None, None, self
+        self.is_record, self.in_record, self.weight, self.score = False, False, 1.0, 0.0
+
+    def sum_up(self) -> None:
+        """Describe the subtree, once the children have been described."""
+        children = self.children
+        self.end = children[-1].end if children else self.index + 1
+        self.first_text = children[0].first_text if children else self
+        self.tags = {self.tag}.union(*(child.tags for child in children))
+        self.repeats = any(child.repeats for child in children) if children else self.nodes > self.pages
+        # One text of each kind that lies outside structures.
+        self.fields = {} if children or not self.parent else {(self.parent.label, self.is_links): self}
+        for child in children:
+            self.fields |= {} if child.tag in STRUCTURE_TAGS else child.fields
+        kinds = Counter(child.kind for child in children)
+        for child in children:
+            is_repeated = kinds[child.kind] > 1 or child.nodes * self.pages > child.pages * self.nodes
+            child.is_record = child.tag in RECORD_TAGS and is_repeated and child.has_record_fields
+        self.record_chars = sum(child.chars if child.is_record else child.record_chars for child in children)
+
+    @property
+    def kind(self) -> tuple[str, ...]:
+        """What siblings have in common if one template made them. A bare div says too little by itself."""
+        return (self.label, self.children[0].label) if self.label == "div" else (self.label,)
+
+    @property
+    def has_record_fields(self) -> bool:
+        """Whether one of several fields is a link or a byline. A box that opens with a plain heading is a section."""
+        if len(self.fields) < 2 or (self.first_text.heading and not self.first_text.is_links):
+            return False
+        plain = [text for text in self.fields.values() if not text.heading]
+        has_byline = len(plain) > 1 and any(2 * text.sentences <= text.nodes for text in plain)
+        return has_byline or any(text.is_links for text in self.fields.values())
+
+    def path(self) -> list[Seen]:
+        """The slot and its ancestors, without the page."""
+        slots = [self]
+        while slots[-1].parent:
+            slots.append(slots[-1].parent)
+        return slots[:-1]
+
+
+def assign_roles(slots: list[dict]) -> dict:
+    """The ``roles`` of a layout's slots, and the hashes of the ``constants`` that are template among its prose."""
+    seen, roles, constants = [Seen(**slot) for slot in slots], [DROPPED] * len(slots), set()
+    _connect(seen)
+    if body := _choose_body(seen):
+        article = _Article(seen, body)
+        for text in article.texts():
+            holder = text.parent.parent if text.parent.tag == "p" else text.parent
+            roles[text.index] = KEPT_WITH_LABEL if article.may_have_label(text) else KEPT
+            if holder.constants and article.is_usual(holder) and not (text.heading or article.is_structured(text)):
+                roles[text.index] = KEPT_UNLESS_CONSTANT
+                constants.update(holder.constants)
+    return {"roles": roles, "constants": sorted(constants)}
+
+
+def _connect(slots: list[Seen]) -> None:
+    path = slots[:1]
+    for slot in slots[1:]:
+        path[slot.depth :] = [slot]
+        parent = slot.parent = path[slot.depth - 1]
+        parent.children.append(slot)
+        slot.heading = slot if slot.tag in HEADING_TAGS else parent.heading
+        slot.structure = slot if slot.tag in STRUCTURE_TAGS else parent.structure
+    for slot in reversed(slots):
+        slot.sum_up()
+
+
+def _choose_body(slots: list[Seen]) -> Seen | None:
+    """Credit each container with the varying prose that one of its nodes has on an average page, and pick one."""
+    page = slots[0]
+    for slot in slots[1:]:
+        slot.weight = slot.parent.weight * _own_weight(slot, page)
+        slot.in_record = slot.is_record or slot.parent.in_record
+        around = slot.container = slot.parent.container if slot.tag in PROSE_TAGS and not slot.is_record else slot
         if slot.label == TEXT:
-            yield slot
-        for child in slot.children:
-            if child in self.around_body or (child in self.parents and not self._is_extra(child)):
-                yield from self._content(child)
-
-    def _is_extra(self, slot: Slot) -> bool:
-        """Whether a slot inside the article is a record, a menu, or a box of records or of template."""
-        seen = self.seen[slot]
-        if slot in self.records:
-            return slot.tag != "li" or self.parents.get(self.parents[slot]) is not self.body
-        if slot.tag in PROSE_TAGS | TABLE_TAGS:
-            return slot.tag in LIST_TAGS | {"table"} and _is_links(seen)
-        if any(heading.tag == "h1" for heading in self._headings(slot)):
+            prose = (slot.chars - slot.link_chars) / slot.pages * around.pages / around.nodes
+            is_constant = slot.fillings == 1 < slot.pages
+            around.score += slot.weight * prose * max(0 if is_constant else slot.variety**2, CONSTANT_WEIGHT)
+    best: dict[Seen, Seen] = {}
+    for slot in reversed(slots):
+        best[slot] = max([slot, *map(best.get, slot.children)], key=lambda container: container.score)
+    if not best[page].score:
+        return None
+    least = WEIGHT_IF_MARK_IS_DOUBTED[HINTED] * best[page].weight
+    headlines = [one for one in slots if one.tag in ("h1", "h2") and not one.in_record and one.parent.weight >= least]
+    for headline in sorted(headlines, key=lambda heading: heading.tag)[:2]:
+        for scope in headline.path():
+            is_story = scope.tag == "article" and headline.tag == "h1" and scope.chars > headline.chars
+            is_enough = best[page].fillings < 2 and best[scope].score >= NEAR_HEADLINE_SHARE * best[page].score
+            if best[scope].score and (is_story or is_enough):
+                return best[scope]
+    return best[page]
+
+
+def _own_weight(slot: Seen, page: Seen) -> float:
+    weight = RECORD_WEIGHT if slot.is_record else HEADING_WEIGHT if slot.tag in HEADING_TAGS else 1.0
+    if not slot.mark or 2 * slot.marked <= slot.pages or (slot.mark == HINTED and slot.tag in ("article", "main")):
+        return weight
+    holds_what_varies = slot.fillings > 1 and (slot.mark == HINTED or 2 * slot.chars > page.chars)
+    is_doubted = holds_what_varies or not slot.tags.isdisjoint({"h1", "h2", "main", "article"})
+    return weight * (WEIGHT_IF_MARK_IS_DOUBTED if is_doubted else WEIGHT_IF_MARK_HOLDS)[slot.mark]
+
+
+class _Article:
+    """The slots that belong to the story around a body."""
+
+    def __init__(self, slots: list[Seen], body: Seen):
+        self.slots, self.body, path = slots, body, body.path()
+        self.around_body = set(path)
+        records = [slot for slot in path if slot.is_record]
+        self.root = next((slot for slot in path if slot.tag == "article"), records[-1] if records else body)
+        for record in records:
+            for sibling in record.parent.children:
+                sibling.is_record &= sibling.kind != record.kind
+
+        prose = [slot for slot in slots if slot.label == TEXT and slot.container is body and not slot.heading]
+        lead = max(prose, key=lambda text: (text.chars - text.link_chars) / text.pages * text.fillings, default=body)
+        # Pages that share most of their body, or the headline of their article, are versions of one story.
+        opening = self.root.first_text
+        has_one_headline = self.root.tag == "article" and opening.parent.tag == "h1" and opening.fillings == 1
+        is_retold = 2 * body.constant_chars > sum(text.chars / text.pages for text in prose)
+        self.n_stories = 1 if has_one_headline or is_retold else lead.fillings
+        self.last_prose = max((text.index for text in prose if self._varies(text)), default=0)
+
+    def texts(self) -> list[Seen]:
+        """The text slots of the story. A heading that never changes stays if it introduces something that does."""
+        found, waiting = set(), self._parts()
+        while waiting:
+            found.add(slot := waiting.pop())
+            waiting += [child for child in slot.children if child in self.around_body or not self._is_extra(child)]
+        kept: list[Seen] = []
+        for text in (slot for slot in reversed(self.slots) if slot in found and slot.label == TEXT):
+            stands_alone = self._varies(text) and not (text.heading and text.heading.mark == DECLARED)
+            if stands_alone or self.is_structured(text) or (kept and self._introduces(text, kept[-1])):
+                kept.append(text)
+        return kept[::-1]
+
+    def is_structured(self, slot: Seen) -> bool:
+        """Whether a slot is or lies in a structure, other than one that the whole body is laid out in."""
+        return slot.structure is not None and slot.structure not in self.around_body
+
+    def may_have_label(self, text: Seen) -> bool:
+        return self.is_structured(text) and self.is_usual(text.structure)
+
+    def is_usual(self, slot: Seen) -> bool:
+        """Whether several different stories have the slot, and at least half of all."""
+        return self._stories_with(slot) > 1 and 2 * self._stories_with(slot) >= self.n_stories
+
+    def _stories_with(self, slot: Seen) -> int:
+        """A lower bound that copies cannot raise: each page without the slot takes at most one story away."""
+        return self.n_stories - max(self.body.pages - slot.pages, 0)
+
+    def _varies(self, slot: Seen) -> bool:
+        """False only where the host's pages show that a slot changes at most half as often as the story."""
+        return not self.is_usual(slot) or 2 * slot.fillings > self._stories_with(slot)
+
+    def _is_known_to_vary(self, slot: Seen) -> bool:
+        return slot.fillings > 1 and self._varies(slot)
+
+    def _introduces(self, text: Seen, following: Seen) -> bool:
+        if not text.heading:
+            return self.may_have_label(following)
+        # A constant first-level heading right above another heading is the name of the site.
+        return not following.heading or "h1" != text.heading.tag < following.heading.tag
+
+    def _parts(self) -> list[Seen]:
+        """The root, its headline, what lies between the two, and the siblings that continue the story."""
+        root, headline, others = self.root, self._headline(), []
+        at = headline.end if headline else root.index
+        while at < root.index:
+            slot = self.slots[at]
+            others += [] if slot in self.around_body else [slot]
+            at = at + 1 if slot in self.around_body else slot.end
+        for slot in root.path() if root.tag != "article" else ():
+            is_under_headline = bool(headline) and slot.index > headline.index and slot.depth > 1
+            if slot is root or is_under_headline:
+                others += [other for other in slot.parent.children if _continues(slot, other, is_under_headline)]
+        kept = [slot for slot in others if slot not in self.around_body and not self._is_extra(slot)]
+        return [root, *kept, *filter(None, [headline])]
+
+    def _headline(self) -> Seen | None:
+        """The nearest varying headline before a root that has none. A second-level one must stand alone in its box."""
+        root = self.root
+        for slot in root.path() if "h1" not in root.tags else ():
+            found = []
+            for box in slot.parent.children[: slot.parent.children.index(slot)]:
+                for heading in self.slots[box.index : box.end] if not box.is_record else ():
+                    is_plain = heading.parent.weight >= root.parent.weight
+                    is_alone = heading.tag == "h2" and is_plain and heading.chars == box.chars
+                    is_likely = is_plain and not (root.tag == "article" and root.first_text.heading)
+                    varies = self._varies if is_likely else self._is_known_to_vary
+                    found += [heading] if (heading.tag == "h1" or is_alone) and varies(heading) else []
+            if found:
+                return min(found, key=lambda heading: -heading.index if heading.tag == "h1" else heading.index)
+        return None
+
+    def _is_extra(self, slot: Seen) -> bool:
+        """Whether a slot within the article is a record, furniture, a menu, template or a box of such things."""
+        if slot.is_record:
+            is_amid_prose = slot.parent is self.body and slot.index < self.last_prose and not slot.link_chars
+            if not is_amid_prose and (slot.tag != "li" or slot.parent.parent is not self.body):
+                return True
+        if slot.mark and not self._overrules_mark(slot):
+            return True
+        if slot.tag in (TEXT, "p") or self.is_structured(slot.parent):
             return False
-        return _is_links(seen) or 2 * _record_chars(seen) > seen.chars or self._is_template(slot)
-
-    def _is_template(self, box: Slot) -> bool:
-        seen, body = self.seen[box], self.seen[self.body]
-        label = next((slot for slot in box.walk() if slot.label == TEXT), box)
-        is_small = seen.chars / seen.pages < MAX_WIDGET_SHARE * body.chars / body.pages
-        return not self._varies(box) or (is_small and box.tag != "section" and not self._varies(label))
-
-    def _varies(self, slot: Slot) -> bool:
-        """False only where the host's pages show that a slot changes much less often than the body."""
-        return not self._is_usual(slot) or 2 * self.seen[slot].variety > self.seen[self.body].variety
-
-    def _is_usual(self, slot: Slot) -> bool:
-        """Whether most different articles have the slot, and more pages than the copies of any one of them."""
-        seen, body = self.seen[slot], self.seen[self.body]
-        return seen.articles > 1 and 2 * seen.articles >= body.articles and seen.pages > seen.copies
-
-    def _headings(self, slot: Slot) -> Iterator[Slot]:
-        """The headings of the first two levels below a slot, outside furniture and records."""
-        if slot.tag in ("h1", "h2"):
-            yield slot
-        elif slot not in self.records and not slot.label.startswith(FURNITURE_MARK):
-            for child in slot.children:
-                yield from self._headings(child)
-
-    def _path(self, slot: Slot | None) -> list[Slot]:
-        """A slot and its ancestors, up to the page."""
-        return [slot, *self._path(self.parents.get(slot))] if slot else []
-
-
-def _records_among(parent: Slot) -> set[Slot]:
-    """The children that repeat under one label, each with several fields of which one is a byline or a link."""
-    boxes, nodes, pages = [child for child in parent.children if child.tag in RECORD_TAGS], Counter(), Counter()
-    for box in boxes:
-        nodes[box.label] += box.nodes
-        pages[box.label] = max(pages[box.label], box.pages)
-    repeated = (box for box in boxes if nodes[box.label] * parent.pages > pages[box.label] * parent.nodes)
-    return set(filter(_has_record_fields, repeated))
-
-
-def _has_record_fields(box: Slot) -> bool:
-    """A box that opens with a plain heading is a section instead."""
-    fields = list(_fields(box))
-    if len(fields) < 2 or (fields[0].tag in HEADING_TAGS and not _is_links(fields[0])):
-        return False
-    plain = (field for field in fields if field.tag not in HEADING_TAGS)
-    return any(map(_is_links, fields)) or any(field.chars <= MAX_BYLINE_CHARS * field.nodes for field in plain)
-
-
-def _fields(slot: Slot) -> Iterator[Slot]:
-    """The headings and texts of a box, without those of its lists, tables, figures and code."""
-    for child in slot.children:
-        if child.label == TEXT or child.tag in HEADING_TAGS:
-            yield child
-        elif child.tag not in {*LIST_TAGS, "table", "figure", "pre"}:
-            yield from _fields(child)
-
-
-def _record_chars(slot: Slot) -> int:
-    records = _records_among(slot)
-    return sum(child.chars if child in records else _record_chars(child) for child in slot.children)
-
-
-def _is_links(slot: Slot) -> bool:
-    return 3 * slot.link_chars > 2 * slot.chars
+        if "h1" in slot.tags or (slot.first_text.heading and slot.first_text.end == slot.end):
+            return False
+        if slot.tag in STRUCTURE_TAGS:
+            return not self._varies(slot) or (slot.is_links and slot.tag in {*LIST_TAGS, "table"})
+        return slot.is_links or 2 * slot.record_chars > slot.chars or not self._varies(slot) or self._is_widget(slot)
+
+    def _overrules_mark(self, slot: Seen) -> bool:
+        """A hint falls where a slot varies as no furniture does, or is a kind of element that furniture seldom is."""
+        if slot.heading or slot.mark == DECLARED:
+            return bool(slot.heading)
+        if 2 * slot.fillings <= self._stories_with(slot):
+            return False
+        is_among_its_like = any(other.tag == slot.tag and not other.mark for other in slot.parent.children)
+        is_text = is_among_its_like and (slot.tag == "section" or (slot.tag == "p" and self.n_stories > 1))
+        return slot.fillings > 1 or is_text or "h1" in slot.tags or slot.tag in STRUCTURE_TAGS - LIST_TAGS
+
+    def _is_widget(self, box: Seen) -> bool:
+        """A fixed form under a constant label, such as an advert. A section has prose, a structure or a title."""
+        label = box.first_text
+        if self._varies(label) or box.tag == "section" or box.repeats or not box.tags.isdisjoint(STRUCTURE_TAGS):
+            return False
+        interrupts = box.parent is self.body and box.index < self.last_prose
+        return interrupts or not (label.heading and label.heading.tag in ("h2", "h3"))
+
+
+def _continues(part: Seen, sibling: Seen, is_under_headline: bool) -> bool:
+    """Whether a sibling is the same kind of box, or under a common headline a later section or paragraph."""
+    if (sibling.label == part.label and "." in part.label) or sibling.tag == part.tag == "section":
+        return True
+    own, other = part.first_text.heading, sibling.first_text.heading
+    is_section = sibling.tag == "section" or bool(own and other and own.tag == other.tag)
+    return is_under_headline and sibling.index > part.index and (is_section or sibling.tag in {*PROSE_TAGS, "table"})

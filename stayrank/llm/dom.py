@@ -1,25 +1,39 @@
-"""Reading raw HTML into a tree of blocks, however broken the markup is."""
+"""Reading raw HTML into its blocks of text and the outline of its tree, however broken or deep the markup is."""
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import groupby
+from operator import add, attrgetter, sub
+
+import xxhash
 
 from stayrank.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-TEXT, FURNITURE_MARK = "#text", "!"
+TEXT = "#text"
+
+# What an element's markup says: nothing, that it may be furniture around the article, or that it is.
+UNMARKED, HINTED, DECLARED = 0, 1, 2
 
-# A very deep tree keeps this many outermost and innermost levels. The elements between them pass their children on
-# to their parent, unless that would take the children out of furniture.
-MAX_DEPTH, INNER_LEVELS = 96, 32
+# An outline lists a page's slots in document order. A slot stands for a run of siblings of one shape, so articles
+# that differ only in their number of paragraphs have the same outline. A block's holder is the slot around its
+# paragraph, and is given only for the first block there with its text.
+PAGE_SCHEMA = """
+    shape long,
+    outline array<struct<depth int, label string, mark int>>,
+    measures array<struct<nodes long, chars long, link_chars long, sentences long, filling long>>,
+    blocks array<struct<text string, slot int, holder int>>
+"""
 
-# The elements of the HTML standard, by the part they play here. All others are inline.
+# The elements and landmark roles of the HTML standard, by the part they play here. All other elements are inline.
 RAW_TAGS = "script style title noscript template textarea iframe svg".split()
 BREAK_TAGS = {"br", "hr"}
 FURNITURE_TAGS = set("nav aside footer menu dialog form button select video audio object canvas".split())
+FURNITURE_ROLES = set("alert banner complementary contentinfo dialog menu navigation search toolbar".split())
 BLOCK_TAGS = FURNITURE_TAGS | set(
     "address article blockquote caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
     "header hgroup li main ol p pre section summary table td th tr ul".split()
@@ -28,41 +42,50 @@ BLOCK_TAGS = FURNITURE_TAGS | set(
 IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 
-# Words in a class, id or role that name a part of the page around its article.
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog discussion footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in a class or id that name a part of the page around its article. Those of the first set name other people's
+# text, which varies from page to page like an article, so variation is no evidence against them.
+FOREIGN_WORDS = set("ad ads advert adverts advertisement advertising comment comments promo sponsor sponsored".split())
+FURNITURE_WORDS = FOREIGN_WORDS | set(
+    "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog discussion footer "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share sharing "
+    "sidebar social subscribe toolbar widget".split()
 )
 
+SENTENCE_ENDS = tuple(".!?…。！？")
+
 _MARKUP = re.compile(
     rf"""<(?:(?P<raw>{"|".join(RAW_TAGS)})(?=[\s/>])(?:[^>]*+(?<=/)>|.*?(?:</(?P=raw)\s*+>|\Z))
         |(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
         |!--.*?(?:-->|\Z)|[!?/][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_NAMING_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#0*[1-9][0-9]{7,}+;?|(&#)0+(?=[0-9])")
 
 
-@dataclass(eq=False)
-class Node:
-    """A block element with its ``children``, or under the label ``TEXT`` the inline content between two blocks.
+@dataclass(eq=False, slots=True)
+class _Node:
+    """A block element, or under the label ``TEXT`` the inline content between two blocks.
 
-    A label is the tag and its first class, after ``FURNITURE_MARK`` if the markup says that it is no article text.
+    The page's blocks from ``start`` up to ``end`` lie below it.
     """
 
     label: str
-    children: list[Node] = field(default_factory=list)
-    text: str = ""
-    link_chars: int = 0
+    start: int
+    end: int = 0
+    mark: int = UNMARKED
+    shape: int = 0
+    children: list[_Node] = field(default_factory=list)
+
 
+def parse(html: str) -> dict:
+    """A page in ``PAGE_SCHEMA``, with references decoded and spacing collapsed.
 
-def parse(html: str) -> Node:
-    """The tree of a page without its scripts, styles and comments, with references decoded and spacing collapsed."""
+    Scripts, styles, hidden elements and those that the standard reserves for furniture are left out. A slot's
+    ``filling`` is a hash of all the text below it.
+    """
     builder, parts = _TreeBuilder(), _MARKUP.split(html)
     builder.add_text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
@@ -72,18 +95,18 @@ def parse(html: str) -> Node:
             builder.start(tag.lower(), attributes)
         if text:
             builder.add_text(text)
-    return builder.finish()
+    return _as_slots(builder.finish(), builder.texts, builder.totals)
 
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.tags, self.nodes = [""], [Node("")]
+        self.tags, self.nodes = [""], [_Node("", 0)]
         self.pending: list[str] = []
         self.link_chars, self.in_link = 0, False
         self.n_open = dict.fromkeys(BLOCK_TAGS, 0)
-        self.chars, self.headlines, self.is_deep = 0, 0, False
-        self.before_furniture: dict[Node, tuple[int, int]] = {}
-        self.around_headline: dict[Node, int] = {}
+        # The blocks so far, and before each the running totals of the measures of a slot.
+        self.texts, self.totals = [], [(0, 0, 0, 0)]
+        self.headlines, self.headlines_before_furniture = 0, {}
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -96,9 +119,9 @@ class _TreeBuilder:
             self._end_text()
             while self.tags[-1] == "p" or self.tags[-1] in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            self._open(tag, Node(self._label(tag, attributes)))
+            self._open(tag, _attributes(attributes))
         elif tag == "a":
-            self.in_link = "href" in attributes.lower()
+            self.in_link = "href" in _attributes(attributes)
         elif tag in BREAK_TAGS:
             self._end_text()
 
@@ -112,67 +135,105 @@ class _TreeBuilder:
         elif tag == "a":
             self.in_link = False
 
-    def finish(self) -> Node:
+    def finish(self) -> _Node:
         self._end_text()
         while len(self.tags) > 1:
             self._close()
-        # A form or a class such as "has-sidebar" may wrap the whole page, which does not make the page furniture.
-        for node, chars in self.around_headline.items():
-            if 2 * chars > self.chars:
-                node.label = node.label.removeprefix(FURNITURE_MARK)
-        if self.is_deep:
-            _flatten(self.nodes[0])
-        return self.nodes[0]
-
-    def _open(self, tag: str, node: Node) -> None:
-        self.nodes[-1].children.append(node)
+        return self._seal(self.nodes[0])
+
+    def _open(self, tag: str, attributes: dict[str, str]) -> None:
+        node = _Node(tag, len(self.texts))
+        if attributes or tag == "header":
+            node.label, node.mark = _read_names(tag, attributes, bool(self.n_open["article"] or self.n_open["main"]))
+        if tag in FURNITURE_TAGS or (attributes and _is_furniture(attributes)):
+            self.headlines_before_furniture[node] = self.headlines
         self.tags.append(tag)
         self.nodes.append(node)
         self.n_open[tag] += 1
-        self.is_deep |= len(self.tags) > MAX_DEPTH
-        if node.label.startswith(FURNITURE_MARK):
-            self.before_furniture[node] = self.chars, self.headlines
         self.headlines += tag in ("h1", "main")
 
     def _close(self) -> str:
         node, tag = self.nodes.pop(), self.tags.pop()
         self.n_open[tag] -= 1
-        if node in self.before_furniture:
-            chars, headlines = self.before_furniture.pop(node)
-            if self.headlines > headlines:
-                self.around_headline[node] = self.chars - chars
+        headlines_before = self.headlines_before_furniture.pop(node, None)
+        if headlines_before == self.headlines:
+            del self.texts[node.start :], self.totals[node.start + 1 :]
+        elif headlines_before is not None:
+            # A form, or a menu that was never closed, may wrap the whole page.
+            node.mark = DECLARED
+        if len(self.texts) > node.start:
+            self.nodes[-1].children.append(self._seal(node))
         return tag
 
+    def _seal(self, node: _Node) -> _Node:
+        shapes = [shape for shape, _ in groupby(child.shape for child in node.children)]
+        node.end, node.shape = len(self.texts), _hash(f"{node.label} {node.mark} {shapes}")
+        return node
+
     def _end_text(self) -> None:
         if self.pending:
             if text := " ".join("".join(self.pending).split()):
-                self.nodes[-1].children.append(Node(TEXT, [], text, min(self.link_chars, len(text))))
-                self.chars += len(text)
+                self.nodes[-1].children.append(_Node(TEXT, len(self.texts), len(self.texts) + 1))
+                self.texts.append(text)
+                own = len(text), min(self.link_chars, len(text)), text.endswith(SENTENCE_ENDS), _hash(text)
+                self.totals.append(tuple(map(add, self.totals[-1], own)))
             self.pending, self.link_chars = [], 0
 
-    def _label(self, tag: str, attributes: str) -> str:
-        if not attributes and tag != "header":
-            return FURNITURE_MARK * (tag in FURNITURE_TAGS) + tag
-        names = {name.lower(): _NAME_WORD.findall(value) for name, value in _NAMING_ATTRIBUTE.findall(attributes)}
-        words = {tag, *(word.lower() for found in names.values() for word in found)}
-        is_site_header = "header" in words and not self.n_open["article"]
-        is_furniture = tag in FURNITURE_TAGS or is_site_header or words & FURNITURE_WORDS or _HIDDEN.search(attributes)
-        return FURNITURE_MARK * bool(is_furniture) + ".".join([tag, *names.get("class", [])[:1]])
-
-
-def _flatten(page: Node) -> None:
-    """Take out the middle levels of a tree, so that it can be walked by recursion. All text stays, in its order."""
-    nodes, heights = [page], {}
-    for node in nodes:
-        nodes += node.children
-    for node in reversed(nodes):
-        heights[node] = max((heights[child] + 1 for child in node.children), default=0)
-    waiting = [(page, Node(""), 0, False)]
+
+def _attributes(markup: str) -> dict[str, str]:
+    """The first value of each attribute."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))} if markup else {}
+
+
+def _is_furniture(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden", "").lower() == "true"
+        or attributes.get("role", "").lower() in FURNITURE_ROLES
+        or bool(_INVISIBLE.search(attributes.get("style", "")))
+    )
+
+
+def _read_names(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[str, int]:
+    """An element's label, which is its tag and the first word of its class or id, and its mark.
+
+    A class of nothing but furniture words declares furniture. One word of a longer name only hints at it, as do ids
+    and the names of sections, since these often say what a text is about.
+    """
+    names = [*attributes.get("class", "").split(), attributes.get("id", "")]
+    *classes, anchor = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    words = [word for name in [*classes, anchor] for word in name]
+    is_declared = (
+        not FOREIGN_WORDS.isdisjoint(words)
+        or (not in_article and "header" in (tag, *words))
+        or (tag != "section" and any(name and FURNITURE_WORDS.issuperset(name) for name in classes))
+    )
+    mark = DECLARED if is_declared else UNMARKED if FURNITURE_WORDS.isdisjoint(words) else HINTED
+    return ".".join([tag, *words[:1]]), mark
+
+
+def _as_slots(page: _Node, texts: list[str], totals: list[tuple]) -> dict:
+    outline, measures, blocks, held, waiting = [], [], [None] * len(texts), set(), [([page], 0, 0)]
     while waiting:
-        node, parent, depth, in_furniture = waiting.pop()
-        children, node.children = node.children, []
-        starts_furniture = not in_furniture and node.label.startswith(FURNITURE_MARK)
-        if depth < MAX_DEPTH or heights[node] <= INNER_LEVELS or starts_furniture:
-            parent.children.append(node)
-            parent = node
-        waiting += [(child, parent, depth + 1, in_furniture or starts_furniture) for child in reversed(children)]
+        nodes, depth, holder = waiting.pop()
+        slot, label = len(outline), nodes[0].label
+        of_nodes = (map(sub, totals[node.end], totals[node.start]) for node in nodes)
+        *sizes, filling = map(sum, zip(*of_nodes, strict=True))
+        outline.append((depth, label, nodes[0].mark))
+        measures.append((len(nodes), *sizes, filling % 2**63))
+        if label == TEXT:
+            for node in nodes:
+                text = texts[node.start]
+                blocks[node.start] = text, slot, None if (holder, text) in held else holder
+                held.add((holder, text))
+            continue
+        runs = ([list(run) for _, run in groupby(node.children, attrgetter("shape"))] for node in nodes)
+        children = [[child for run in same_place for child in run] for same_place in zip(*runs, strict=True)]
+        holder = holder if label.partition(".")[0] == "p" else slot
+        waiting += [(alike, depth + 1, holder) for alike in reversed(children)]
+    return {"shape": page.shape, "outline": outline, "measures": measures, "blocks": blocks}
+
+
+def _hash(text: str) -> int:
+    """A hash that is the same in every process and fits a signed 64-bit column."""
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1

@@ -1,72 +1,46 @@
 """Extracting the main text of web pages by wrappers that are induced from all pages of their hosts.
 
-Pages are read three times and never grouped. While reading them first, each task adds up the pages of one host and
-shape. These small trees are then aligned and merged, a large host's in several steps. The other two readings align
-each page with the merged wrapper of its host: one counts each slot's different articles, and one takes the text.
+Every page is parsed once, into a stored table of its blocks and its outline. The different outlines of a host are
+aligned into its wrapper, and grouping all pages by the wrapper's slots shows which are constant and which vary. That
+gives each outline a short rule, and built-in expressions apply it to the pages. No step gathers a host's pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import ColumnLike, sum_or_zero
-from stayrank.llm.articles import identify_article, main_text
-from stayrank.llm.dom import parse
-from stayrank.llm.words import BLOCK_BYTES, blocks, whole_text
-from stayrank.llm.wrappers import Slot, align
-from stayrank.session import send_with_tasks
+from stayrank.functions.common import ColumnLike
+from stayrank.llm.articles import DROPPED, KEPT_UNLESS_CONSTANT, KEPT_WITH_LABEL, assign_roles
+from stayrank.llm.dom import PAGE_SCHEMA, parse
+from stayrank.llm.words import whole_text
+from stayrank.llm.wrappers import LAYOUT, align_layouts, broadcast_if_light, map_rows, with_evidence
 from stayrank.sources.scratch import materialize, supersede
 
-send_with_tasks(__name__)
-
-_PARTIAL_SCHEMA = "host string, shape long, wrapper string"
-_ARTICLE_TYPE = pa.struct({"article": pa.int64(), "places": pa.list_(pa.int32())})
-
-# A task holds wrappers of about this many slots before it passes them on.
-SLOTS_PER_TASK = 100_000
-
-# A host's shapes are merged in this many groups per step, so no task merges more than a small share of them.
-MERGE_STEPS = (4_096, 64, 1)
 
-MAX_BROADCAST_BYTES = 32 << 20
-
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
+def extract_main_text(pages: DataFrame, keep_html: bool = True) -> DataFrame:
     """Add each page's article as ``text``, one block per line, from its ``url`` and whole ``html``.
 
-    Null or empty html, and a page without an article, give the empty text. A page without a host, or alone on its
-    host, is judged by its own tree. Repeated pages all stay, and neither copies nor versions of a story turn it
-    into template. Of equally good subtrees the first wins. A column named ``text`` is replaced, and an empty table
-    stays empty.
-    """
-    return apply_wrappers(pages, induce_wrappers(pages))
-
-
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table of each ``host`` with its ``wrapper`` as JSON, which also serves for later pages."""
-    hosted = pages.select(host_of("url").alias("host"), whole_text("html").alias("html")).where(F.col("host") != "")
-    partial = hosted.mapInArrow(_add_up_shapes, _PARTIAL_SCHEMA)
-    for n_groups in MERGE_STEPS:
-        dealt = partial.withColumn("group", F.col("shape") % n_groups).repartition("host", "group")
-        partial = dealt.sortWithinPartitions("host", "group", "shape").mapInArrow(_merge_groups, _PARTIAL_SCHEMA)
-    merged = materialize(partial.drop("shape"))
-    counted = merged.join(_count_articles(hosted, merged), "host", "left")
-    wrapper = F.arrow_udf(_record_counts, "string")("wrapper", "counts")
-    return supersede(merged, counted.select("host", wrapper.alias("wrapper")))
+    The other columns are stored with the parsed pages, so turn ``keep_html`` off unless the markup is still needed.
 
+    Null or empty html, and a page without an article, give the empty text. A page of any length and depth is read
+    whole. One without a host, or alone on its host, is judged by its own tree, and two different stories suffice to
+    reveal a template. Repeated pages all stay, and neither copies nor versions of a story turn it into template. Of
+    equally good subtrees the first wins. A column named ``text`` is replaced, and an empty table stays empty.
+    """
+    kept = pages.drop("text") if keep_html else pages.drop("text", "html")
+    html = whole_text("html")
+    # No host has a slash, so a page without one shares its name with nothing but its copies.
+    host = F.coalesce(F.nullif(host_of("url"), F.lit("")), F.concat(F.lit("/"), F.sha1(html)))
+    row = F.struct(*(pages[pages.columns.index(name)] for name in kept.columns))
+    parsed = pages.select(row.alias("row"), host.alias("host"), map_rows(parse, PAGE_SCHEMA, html).alias("page"))
+    parsed = materialize(parsed.select("row", "host", "page.*"))
 
-def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Add ``text`` as ``extract_main_text`` does, with the given wrappers."""
-    hosted = pages.drop("text").select(F.struct("*").alias("page"), host_of("url").alias("host"))
-    text = F.arrow_udf(_extract, "string")(whole_text("page.html"), "wrapper")
-    return _join_wrappers(hosted, wrappers).select("page.*", text.alias("text"))
+    layouts = align_layouts(parsed)
+    rule = map_rows(assign_roles, "roles array<tinyint>, constants array<long>", "slots").alias("rule")
+    rules = supersede(layouts, with_evidence(layouts, parsed).select(*LAYOUT, rule).select(*LAYOUT, "rule.*"))
+    ruled = parsed.join(broadcast_if_light(rules, F.size("roles") + F.size("constants")), LAYOUT)
+    return ruled.select("row.*", F.array_join(F.filter("blocks", _is_content)["text"], "\n").alias("text"))
 
 
 def host_of(url: ColumnLike) -> Column:
@@ -74,91 +48,8 @@ def host_of(url: ColumnLike) -> Column:
     return F.lower(F.regexp_extract(url, r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)", 1))
 
 
-def _join_wrappers(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    size = wrappers.agg(sum_or_zero(F.octet_length("host") + F.octet_length("wrapper"))).first()[0]
-    # Beyond that size the join shuffles, and Spark splits the pages of a large host over several tasks.
-    return hosted.join(F.broadcast(wrappers) if size <= MAX_BROADCAST_BYTES else wrappers, "host", "left")
-
-
-def _count_articles(hosted: DataFrame, wrappers: DataFrame) -> DataFrame:
-    """Each host's ``counts`` over all its pages: a slot's ``place``, its ``articles`` and their most ``copies``."""
-    identity = F.arrow_udf(_identify, "article long, places array<int>")("html", "wrapper")
-    found = _join_wrappers(hosted, wrappers).select("host", identity.alias("found")).select("host", "found.*")
-    layouts = found.groupBy("host", "article", "places").count().repartition("host", "article")
-    # From a plain explode, Spark would infer a filter that parses every page once more.
-    slots = layouts.withColumn("place", F.explode_outer("places")).where(F.col("place").isNotNull())
-    copies = slots.groupBy("host", "article", "place").agg(F.sum("count").alias("copies"))
-    counts = copies.groupBy("host", "place").agg(F.count("*").alias("articles"), F.max("copies").alias("copies"))
-    return counts.groupBy("host").agg(F.collect_list(F.struct("place", "articles", "copies")).alias("counts"))
-
-
-def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wrappers: dict[tuple[str, int], Slot] = {}
-    n_slots = 0
-    for page in _rows(batches, "html"):
-        wrapper, shape, _ = Slot.of_page(parse(page["html"]))
-        if (first := wrappers.setdefault((page["host"], shape), wrapper)) is not wrapper:
-            first.absorb(wrapper)
-        elif (n_slots := n_slots + sum(1 for _ in wrapper.walk())) > SLOTS_PER_TASK:
-            yield _as_batch(wrappers)
-            wrappers, n_slots = {}, 0
-    if wrappers:
-        yield _as_batch(wrappers)
-
-
-def _merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Wrappers of one shape are added first, so the result does not depend on how the pages were partitioned."""
-    for key, group in groupby(_rows(batches, "wrapper"), itemgetter("host", "group")):
-        shapes = groupby(group, itemgetter("shape"))
-        by_shape = (_merge(Slot.from_json(row["wrapper"]) for row in rows) for _, rows in shapes)
-        yield _as_batch({key: _merge(by_shape)})
-
-
-def _merge(wrappers: Iterator[Slot]) -> Slot:
-    merged = next(wrappers)
-    for wrapper in wrappers:
-        merged.absorb(wrapper, dict(align(wrapper, merged)))
-    return merged
-
-
-def _identify(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    return pa.array(_read_pages(identify_article, htmls, wrappers), _ARTICLE_TYPE)
-
-
-def _record_counts(wrappers: pa.Array, counts: pa.Array) -> pa.Array:
-    recorded = []
-    for stored, of_host in zip(wrappers, counts, strict=True):
-        wrapper = Slot.from_json(stored.as_py())
-        slots = list(wrapper.walk())
-        for count in of_host.as_py() or ():
-            slot = slots[count["place"]]
-            slot.articles, slot.copies = count["articles"], count["copies"]
-        recorded.append(wrapper.to_json())
-    return pa.array(recorded, pa.string())
-
-
-def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
-    return pa.array(_read_pages(main_text, htmls, wrappers), pa.string())
-
-
-def _read_pages(read: Callable, htmls: pa.Array, wrappers: pa.Array) -> list:
-    """Call ``read`` with each page's tree and wrapper. It goes host by host, so that each wrapper is decoded once."""
-    numbered, results = wrappers.fill_null("").dictionary_encode(), [None] * len(htmls)
-    numbers = numbered.indices.to_numpy()
-    for number, rows in groupby(numbers.argsort().tolist(), numbers.__getitem__):
-        stored = numbered.dictionary[number].as_py()
-        wrapper = Slot.from_json(stored) if stored else None
-        for row in rows:
-            results[row] = read(parse(htmls[row].as_py()), wrapper)
-    return results
-
-
-def _rows(batches: Iterator[pa.RecordBatch], wide_column: str) -> Iterator[dict]:
-    for batch in batches:
-        for block in blocks(batch, pc.binary_length(batch[wide_column]), BLOCK_BYTES):
-            yield from block.to_pylist()
-
-
-def _as_batch(wrappers: dict[tuple[str, int], Slot]) -> pa.RecordBatch:
-    hosts, shapes = zip(*wrappers, strict=True)
-    return pa.record_batch({"host": hosts, "shape": shapes, "wrapper": [slot.to_json() for slot in wrappers.values()]})
+def _is_content(block: Column, number: Column) -> Column:
+    """A constant paragraph is template, unless it introduces a structure as "You will need:" does a list."""
+    role, next_role = (F.get("roles", one["slot"]) for one in (block, F.get("blocks", number + 1)))
+    is_constant = (role == KEPT_UNLESS_CONSTANT) & F.array_contains("constants", F.xxhash64(block["text"]))
+    return (role != DROPPED) & (~is_constant | next_role.eqNullSafe(KEPT_WITH_LABEL))

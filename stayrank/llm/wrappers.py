@@ -1,213 +1,167 @@
-"""A wrapper: the aligned trees of a host's pages, with a record of what each node held on them.
+"""Inducing each host's wrapper, the one tree that all its pages fit into, and counting what its slots hold.
 
-Trees are aligned by simple tree matching (Yang, 1991). The records are sums and samples of bounded size, so the
-wrappers of any two sets of pages can be merged.
+Only the different outlines of a host, its layouts, are aligned. They travel in bundles of bounded size, so a large
+host is shared by many tasks, and its wrapper is sent and numbered once per bundle. What a slot holds is counted
+exactly, over all pages, by grouping.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import pairwise, starmap, takewhile
+import math
+from collections.abc import Callable
+from functools import reduce
 
-import xxhash
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from stayrank.llm.dom import TEXT, Node
+from stayrank.functions.common import ColumnLike, sum_or_zero
+from stayrank.llm.trees import Matcher, Slot
+from stayrank.operators.skew import broadcast_if_small
 from stayrank.session import send_with_tasks
+from stayrank.sources.scratch import materialize, release, supersede
 
 send_with_tasks(__name__)
 
-SAMPLED_FILLINGS = 16
+LAYOUT, BUNDLE, PLACE = ["host", "shape"], ["host", "bundle"], ["host", "place"]
 
+SLOTS_PER_BUNDLE, FAN_IN = 20_000, 64
 
-@dataclass(eq=False)
-class Slot:
-    """A node of a wrapper. It stands for a run of siblings of one shape on each of ``pages`` pages, ``nodes`` in all.
+# A class or id tells elements apart if it recurs on this share of a host's pages. Rarer names are generated or name a
+# topic, and their elements are matched by tag. So the number of labels does not grow with the number of pages.
+STABLE_SHARE = 1 / 16
 
-    ``constants`` are the hashes of the blocks that all these pages had here. ``fillings`` counts the pages by the
-    hash of all their text below this node, for the smallest few hashes, which is a mergeable uniform sample.
+MAX_BROADCAST_BYTES = 32 << 20
 
-    ``articles`` is the number of different articles that have the slot, and ``copies`` the most pages that any one
-    of them has. These cannot be merged, so they are counted once the wrapper is finished.
-    """
+_TREE = "array<struct<depth int, label string, pages long>>"
+_PLACED = "array<struct<shape long, slots array<struct<depth int, label string, mark int, place int>>>>"
+
+
+def align_layouts(pages: DataFrame) -> DataFrame:
+    """A stored table of the layouts of parsed pages, whose ``slots`` each have their ``place`` in the wrapper."""
+    bundles = _bundles(pages)
+    wrappers = bundles.select("host", "bundle", map_rows(merge_layouts, _TREE, "layouts", "labels").alias("wrapper"))
+    n_bundles = (bundles.agg(F.max("bundle")).first()[0] or 0) + 1
+    while n_bundles > 1:
+        n_bundles = math.ceil(n_bundles / FAN_IN)
+        groups = wrappers.groupBy("host", (F.col("bundle") % n_bundles).alias("bundle"))
+        trees = groups.agg(F.sort_array(F.collect_list("wrapper")).alias("trees"))
+        wrappers = trees.select("host", "bundle", map_rows(_merge_trees, _TREE, "trees").alias("wrapper"))
+    wrappers = materialize(wrappers.drop("bundle"))
+    copies = bundles.select(*BUNDLE).join(wrappers, "host")
+    placed = map_rows(place_layouts, _PLACED, "layouts", "labels", "wrapper")
+    layouts = materialize(bundles.join(copies.hint("merge"), BUNDLE).select("host", F.inline_outer(placed)))
+    release(bundles, wrappers)
+    return layouts
 
-    label: str
-    children: list[Slot] = field(default_factory=list)
-    pages: int = 1
-    nodes: int = 1
-    chars: int = 0
-    link_chars: int = 0
-    articles: int = 0
-    copies: int = 0
-    constants: set[int] = field(default_factory=set)
-    fillings: dict[int, int] = field(default_factory=dict)
-
-    @classmethod
-    def of_page(cls, page: Node) -> tuple[Slot, int, list[tuple[Slot, str]]]:
-        """The wrapper of one page, the hash of its shape, and its blocks of text in order with their slots."""
-        runs: dict[Node, list[list[Node]]] = {}
-        shape, slots = _find_runs(page, runs), {}
-        wrapper = _fill([page], runs, slots)
-        return wrapper, shape, [(slots[block], block.text) for block in _blocks(page)]
-
-    @classmethod
-    def from_json(cls, text: str) -> Slot:
-        def build(label: str, children: list, counts: list, constants: list, fillings: list) -> Slot:
-            return cls(label, [build(*child) for child in children], *counts, set(constants), dict(fillings))
-
-        return build(*json.loads(text))
-
-    def to_json(self) -> str:
-        def plain(slot: Slot) -> list:
-            counts = [slot.pages, slot.nodes, slot.chars, slot.link_chars, slot.articles, slot.copies]
-            return [slot.label, slot.children, counts, sorted(slot.constants), sorted(slot.fillings.items())]
-
-        return json.dumps(self, default=plain, separators=(",", ":"))
-
-    @property
-    def tag(self) -> str:
-        return self.label.partition(".")[0]
-
-    @property
-    def variety(self) -> float:
-        """Different fillings per page. The commonest quarter is left out, so that a much copied page does not count."""
-        pages = sorted(self.fillings.values(), reverse=True)[len(self.fillings) // 4 :]
-        return len(pages) / sum(pages)
-
-    def walk(self) -> Iterator[Slot]:
-        yield self
-        for child in self.children:
-            yield from child.walk()
-
-    def absorb(self, other: Slot, partners: dict[Slot, Slot] | None = None) -> None:
-        """Add another wrapper's pages. Without ``partners`` from ``align``, both must have the same shape."""
-        self.pages += other.pages
-        self.nodes += other.nodes
-        self.chars += other.chars
-        self.link_chars += other.link_chars
-        self.constants &= other.constants
-        for filling, pages in other.fillings.items():
-            self.fillings[filling] = self.fillings.get(filling, 0) + pages
-            if len(self.fillings) > SAMPLED_FILLINGS:
-                del self.fillings[max(self.fillings)]
-        place = 0
-        for child in other.children:
-            if partners is None or child in partners:
-                place = place if partners is None else self.children.index(partners[child], place)
-                self.children[place].absorb(child, partners)
-            else:
-                self.children.insert(place, child)
-            place += 1
-
-
-def align(one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
-    """Simple tree matching: the most pairs of nodes with equal labels that keep parents and sibling order."""
-    return _Matcher(one, other).pairs(one, other) if one.label == other.label else []
-
-
-class _Matcher:
-    """Matches the subtrees of two trees. Those of one shape share a number, so each two shapes are compared once."""
-
-    def __init__(self, one: Slot, other: Slot):
-        self.numbers: dict[tuple, int] = {}
-        self.shapes: dict[Slot, int] = {}
-        self.sizes: dict[tuple[int, int], int] = {}
-        self._number(one)
-        self._number(other)
-
-    def pairs(self, one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
-        """The best matching of two subtrees with the same label."""
-        matching = [(one, other)]
-        for left, right in matching:
-            is_alike = self._is_alike((left, right))
-            matching += zip(left.children, right.children, strict=True) if is_alike else self._children(left, right)
-        return matching
-
-    def _number(self, slot: Slot) -> int:
-        """Number the shapes of a subtree, and return how many slots it has."""
-        size = 1 + sum(map(self._number, slot.children))
-        shape = self.numbers.setdefault((slot.label, *map(self.shapes.get, slot.children)), len(self.numbers))
-        self.shapes[slot], self.sizes[shape, shape] = shape, size
-        return size
-
-    def _size(self, one: Slot, other: Slot) -> int:
-        """The number of pairs in the best matching of two subtrees."""
-        if one.label != other.label:
-            return 0
-        if (key := (self.shapes[one], self.shapes[other])) not in self.sizes:
-            self.sizes[key] = 1 + sum(starmap(self._size, self._children(one, other)))
-        return self.sizes[key]
-
-    def _children(self, one: Slot, other: Slot) -> list[tuple[Slot, Slot]]:
-        """The pairs of children in a best matching. Pairing equal shapes at either end never makes it smaller."""
-        ones, others = one.children, other.children
-        first = list(takewhile(self._is_alike, zip(ones, others, strict=False)))
-        ones, others = ones[len(first) :], others[len(first) :]
-        last = list(takewhile(self._is_alike, zip(reversed(ones), reversed(others), strict=False)))
-        return first + self._between(ones[: len(ones) - len(last)], others[: len(others) - len(last)]) + last
-
-    def _is_alike(self, pair: tuple[Slot, Slot]) -> bool:
-        return self.shapes[pair[0]] == self.shapes[pair[1]]
-
-    def _between(self, ones: list[Slot], others: list[Slot]) -> list[tuple[Slot, Slot]]:
-        """Match two lists of siblings. Of equally large matchings, that whose ``others`` have the most pages wins."""
-        labels = {child.label for child in ones}
-        others = [candidate for candidate in others if candidate.label in labels]
-        per_pair = 1 + sum(candidate.pages for candidate in others)
-        gains: dict[int, list[int]] = {}
-        # Each cell holds the score of the best matching of two prefixes, and that matching as a linked list.
-        above: list[tuple[int, tuple]] = [(0, ())] * (len(others) + 1)
-        for child in ones:
-            if (shape := self.shapes[child]) not in gains:
-                gains[shape] = [(size := self._size(child, slot)) and size * per_pair + slot.pages for slot in others]
-            row = [best := above[0]]
-            for candidate, gain, ((score, chain), upper) in zip(others, gains[shape], pairwise(above), strict=True):
-                if upper[0] >= best[0]:
-                    best = upper
-                if score + gain > best[0]:
-                    best = (score + gain, ((child, candidate), chain))
-                row.append(best)
-            above = row
-        matching, chain = [], above[-1][1]
-        while chain:
-            pair, chain = chain
-            matching.append(pair)
-        return matching
-
-
-def hash_text(text: str) -> int:
-    """A hash that is the same in every process and fits a signed 64-bit column."""
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
-
-
-def _find_runs(node: Node, runs: dict[Node, list[list[Node]]]) -> int:
-    """Group each node's children into runs of one shape, and return the hash of the node's own shape."""
-    runs[node], shapes = [], []
-    for child in node.children:
-        shape = _find_runs(child, runs)
-        if not shapes or shape != shapes[-1]:
-            shapes.append(shape)
-            runs[node].append([])
-        runs[node][-1].append(child)
-    return hash_text(f"{node.label}{shapes}")
-
-
-def _fill(nodes: list[Node], runs: dict[Node, list[list[Node]]], slots: dict[Node, Slot]) -> Slot:
-    """The slot for nodes of one shape."""
-    slot = Slot(nodes[0].label, nodes=len(nodes))
-    if slot.label == TEXT:
-        slots.update(dict.fromkeys(nodes, slot))
-        slot.constants = {hash_text(node.text) for node in nodes}
-        parts = [(len(node.text), node.link_chars, 0) for node in nodes]
-    else:
-        for same_place in zip(*(runs[node] for node in nodes), strict=True):
-            slot.children.append(_fill([child for run in same_place for child in run], runs, slots))
-        parts = [(child.chars, child.link_chars, *child.fillings) for child in slot.children]
-    slot.chars, slot.link_chars, filling = map(sum, zip((0, 0, sum(slot.constants)), *parts, strict=True))
-    slot.fillings = {filling % 2**63: 1}
-    return slot
-
-
-def _blocks(node: Node) -> list[Node]:
-    return [node] if node.text else [block for child in node.children for block in _blocks(child)]
+
+def with_evidence(layouts: DataFrame, pages: DataFrame) -> DataFrame:
+    """The aligned layouts, each slot with what its place in the wrapper holds on all pages of the host.
+
+    That is the number of ``pages``, of those on which it is ``marked``, and of its different ``fillings``; its summed
+    measures; its ``variety``, the mean over the fillings of one over their pages, which a much copied page hardly
+    moves; and the hashes of the blocks that it holds on every page, as ``constants``, with their ``constant_chars``.
+    """
+    places = broadcast_if_light(layouts.select(*LAYOUT, "slots.place", "slots.mark"), F.size("place"))
+    sums = ("nodes", "chars", "link_chars", "sentences")
+    held = pages.join(places, LAYOUT).select("host", F.inline(F.arrays_zip("place", "mark", "measures")))
+    fillings = held.groupBy(*PLACE, "measures.filling").agg(
+        F.count("*").alias("pages"),
+        F.count_if(F.col("mark") > 0).alias("marked"),
+        *(F.sum(f"measures.{name}").alias(name) for name in sums),
+    )
+    # As a decimal, the mean does not depend on the order of the rows.
+    variety = F.avg((1 / F.col("pages")).cast("decimal(7, 6)")).cast("double").alias("variety")
+    totals = [F.sum(name).alias(name) for name in ("pages", "marked", *sums)]
+    counted = materialize(fillings.groupBy(*PLACE).agg(*totals, F.count("*").alias("fillings"), variety))
+    evidence = supersede(counted, counted.join(_constants(pages, places, counted), PLACE, "left").fillna(0))
+
+    slots = layouts.select(*LAYOUT, F.posexplode("slots").alias("index", "slot")).select(*LAYOUT, "index", "slot.*")
+    seen = slots.join(evidence, PLACE).drop("place")
+    in_order = F.sort_array(F.collect_list(F.struct(*seen.drop(*LAYOUT).columns)))
+    return seen.groupBy(*LAYOUT).agg(in_order.alias("slots"))
+
+
+def merge_layouts(layouts: list[dict], labels: list[str]) -> list[tuple]:
+    """The wrapper of some layouts, as rows. A name that is not among the stable ``labels`` is ignored."""
+    stable = set(labels)
+    return _merge([_tree(layout, stable) for layout in sorted(layouts, key=lambda layout: len(layout["outline"]))])
+
+
+def place_layouts(layouts: list[dict], labels: list[str], wrapper: list[dict]) -> list[tuple]:
+    """Each layout's shape and slots. The wrapper was merged from these layouts, so every slot has a match."""
+    matcher, stable, placed = Matcher(Slot.from_rows(map(dict.values, wrapper))), set(labels), []
+    places = {slot: place for place, (_, slot) in enumerate(matcher.target.walk())}
+    for layout in layouts:
+        tree = _tree(layout, stable)
+        partners, slots = dict(matcher.align(tree)), zip(tree.walk(), layout["outline"], strict=True)
+        rows = [(depth, slot.label, own["mark"], places[partners[slot]]) for (depth, slot), own in slots]
+        placed.append((layout["shape"], rows))
+    return placed
+
+
+def map_rows(compute: Callable, result_type: str, *columns: ColumnLike) -> Column:
+    """The column that ``compute`` makes of each row. Rows cross in Arrow batches, and one at a time is unpacked."""
+    kind = to_arrow_type(DataType.fromDDL(result_type))
+
+    def over_batch(*batch: pa.Array) -> pa.Array:
+        return pa.array([compute(*(value.as_py() for value in row)) for row in zip(*batch, strict=True)], kind)
+
+    return F.arrow_udf(over_batch, result_type)(*columns)
+
+
+def broadcast_if_light(table: DataFrame, n_values: Column) -> DataFrame:
+    """Mark a stored table by host for broadcast if it is small. Else its join shuffles, and Spark splits hot keys."""
+    size = table.agg(sum_or_zero(F.octet_length("host") + 8 * (n_values + 8))).first()[0]
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
+def _bundles(pages: DataFrame) -> DataFrame:
+    """A stored table of each ``host`` and ``bundle`` with its ``layouts`` and the host's stable ``labels``."""
+    text = F.col("measures")[0]["filling"]
+    tally = F.sum("pages").alias("pages"), F.min("least").alias("least"), F.max("greatest").alias("greatest")
+    single = pages.select(*LAYOUT, "outline", F.lit(1).alias("pages"), text.alias("least"), text.alias("greatest"))
+    layouts = materialize(single.groupBy(*LAYOUT).agg(F.first("outline").alias("outline"), *tally))
+    n_bundles = F.ceil(F.sum(F.size("outline")) / SLOTS_PER_BUNDLE).alias("n_bundles")
+    hosts = broadcast_if_small(materialize(layouts.groupBy("host").agg(F.struct(*tally).alias("all"), n_bundles)))
+
+    named = layouts.withColumn("label", F.explode(F.array_distinct("outline.label")))
+    named = materialize(named.groupBy("host", "label").agg(*tally)).join(hosts, "host")
+    # Copies of one page do not make its names recur, unless the host has nothing else.
+    recurs = (F.col("least") < F.col("greatest")) | (F.col("all.least") == F.col("all.greatest"))
+    stable = named.where(recurs & (F.col("pages") >= STABLE_SHARE * F.col("all.pages")))
+    labels = stable.groupBy("host", "n_bundles").agg(F.collect_list("label").alias("labels"))
+    labels = labels.select("host", F.explode(F.sequence(F.lit(0), F.col("n_bundles") - 1)).alias("bundle"), "labels")
+    dealt = layouts.join(hosts, "host").groupBy("host", (F.col("shape") % F.col("n_bundles")).alias("bundle"))
+    bundles = dealt.agg(F.sort_array(F.collect_list(F.struct("shape", "pages", "outline"))).alias("layouts"))
+    return supersede(layouts, bundles.join(labels.hint("merge"), BUNDLE))
+
+
+def _constants(pages: DataFrame, places: DataFrame, counted: DataFrame) -> DataFrame:
+    def digest(block: Column) -> Column:
+        text = block["text"]
+        return F.struct(block["holder"].alias("holder"), F.xxhash64(text).alias("hash"), F.length(text).alias("chars"))
+
+    digests = pages.select(*LAYOUT, F.transform("blocks", digest).alias("digests")).join(places, LAYOUT)
+    held = digests.select("host", "place", F.inline_outer("digests")).dropna(subset="holder")
+    blocks = held.withColumn("place", F.get("place", "holder")).groupBy(*PLACE, "hash", "chars")
+    repeated = materialize(blocks.agg(F.count("*").alias("pages")).where(F.col("pages") > 1))
+    constant = repeated.join(counted, [*PLACE, "pages"], "left_semi").groupBy(*PLACE)
+    return constant.agg(F.collect_list("hash").alias("constants"), F.sum("chars").alias("constant_chars"))
+
+
+def _tree(layout: dict, stable: set[str]) -> Slot:
+    rows = map(dict.values, layout["outline"])
+    return Slot.from_rows(
+        (depth, label if label in stable else label.partition(".")[0], layout["pages"]) for depth, label, _ in rows
+    )
+
+
+def _merge_trees(trees: list[list[dict]]) -> list[tuple]:
+    return _merge([Slot.from_rows(map(dict.values, tree)) for tree in sorted(trees, key=len)])
+
+
+def _merge(trees: list[Slot]) -> list[tuple]:
+    return [(depth, slot.label, slot.pages) for depth, slot in reduce(Slot.absorb, trees).walk()]

@@ -1,6 +1,7 @@
-"""Made-up sites whose markup does not name its parts. Each function gives a numbered page and its main text."""
+"""Made-up sites that name their parts badly or not at all. Each function gives a numbered page and its main text."""
 
 import random
+import re
 
 from tests.llm.corpus import prose
 
@@ -131,3 +132,80 @@ SITES = [
     rich_article,
     versions_of_one_story,
 ]
+
+
+def _article(number, more, attributes="", headline_tag="h1"):
+    """A page whose article ends with some ``more`` markup, in which each ``{}`` is filled with words of its own."""
+    (headline, paragraphs, body), texts = _story(number), _varying("more", number, more.count("{}"), 8)
+    article = f"<article {attributes}><{headline_tag}>{headline}</{headline_tag}>{body}{more.format(*texts)}</article>"
+    ticker = f"<div class=k>{prose(f'ticker {number}', 9)}</div>"
+    return _around(ticker + article), [headline, *paragraphs, *filter(None, re.split("<.*?>", more.format(*texts)))]
+
+
+def recipes(number):
+    return _article(number, "<h2>Ingredients</h2><ul><li>{}<li>Salt</ul><h2>Method</h2><p>{}</p><p>{}</p>")
+
+
+def recipes_in_boxes(number):
+    return _article(number, "<div class=i><h2>Ingredients</h2><ul><li>{}</ul></div><div class=j><h2>Method</h2><p>{}")
+
+
+def labelled_structures(number):
+    return _article(number, "<p>You will need:</p><ol><li>{}</ol><table><tr><th>Name<th>Price<tr><td>{}<td>{}</table>")
+
+
+def topic_in_the_class_of_one_article(number):
+    return _article(number, "", f'class="post category-{"social-media" if number == 1 else "travel"}"', "h2")
+
+
+def furniture_in_the_class_of_every_article(number):
+    return _article(number, "", 'class="post category-social-media"', "h2")
+
+
+def section_named_like_furniture(number):
+    return _article(number, '<section id="discussion"><h2>Discussion</h2><p>{}</p></section>')
+
+
+def text_named_like_furniture(number):
+    more = '<h2 id="related-work">Related work</h2><p title="the hidden cost">{}</p>'
+    return _article(number, more + '<table class="market-share"><tr><td>{}<td>{}</table>')
+
+
+def one_page_with_such_names(number):
+    return text_named_like_furniture(number) if number == 1 else _article(number, "")
+
+
+def named_furniture_inside_the_article(number):
+    headline, paragraphs, body = _story(number)
+    boxes = '<div class="ad-slot">{}</div><div class="sidebar"><p>{}</div><section id="comments"><p>{}</section>'
+    boxes = boxes.format(*_varying("box", number, 3, 90)) + '<div class="share-this">Pass it on</div>'
+    page = f"<article><h1>{headline}</h1>{body}{boxes}<h3>About us</h3><p>We write.</article>"
+    return _around(page), [headline, *paragraphs]
+
+
+def lead_before_the_body(number):
+    (headline, paragraphs, body), lead = _story(number), prose(f"lead {number}", 12)
+    page = f'<main><h1>{headline}</h1><div class=x>Print</div><div class="lead">{lead}</div><div class="body">{body}'
+    return _around(f"{page}</main>"), [headline, lead, *paragraphs]
+
+
+def generated_class_names(number):
+    (headline, paragraphs, body), (outer, inner) = _story(number), _varying("class", number, 2, 3)
+    page = "<div class={}><h1>{}</h1>{}<div class={}>Join our club.</div></div>"
+    return _around(page.format(outer.replace(" ", ""), headline, body, inner.replace(" ", ""))), [headline, *paragraphs]
+
+
+# Sites with misleading names or constant headings. These come out the same from two pages as from many.
+NAMED_SITES = [
+    recipes,
+    recipes_in_boxes,
+    labelled_structures,
+    topic_in_the_class_of_one_article,
+    furniture_in_the_class_of_every_article,
+    section_named_like_furniture,
+    text_named_like_furniture,
+    one_page_with_such_names,
+    named_furniture_inside_the_article,
+    lead_before_the_body,
+    generated_class_names,
+]

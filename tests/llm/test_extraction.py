@@ -11,19 +11,37 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stayrank.llm import extraction, jobs
-from stayrank.llm.articles import main_text
+from stayrank.llm import extraction, jobs, trees, wrappers
+from stayrank.llm.articles import assign_roles
 from stayrank.llm.dom import parse
-from stayrank.llm.wrappers import Slot, align
-from tests.llm.corpus import VERY_LONG, by_id, prose, table
-from tests.llm.sites import SITES, headline_in_its_own_box, long_comments, long_teasers, rich_article
+from stayrank.llm.trees import Matcher, Slot
+from tests.helpers import count_shuffles
+from tests.llm.corpus import VERY_LONG, by_id, prose, table, uses_python
+from tests.llm.sites import (
+    NAMED_SITES,
+    SITES,
+    generated_class_names,
+    headline_in_its_own_box,
+    long_comments,
+    long_teasers,
+    recipes,
+    rich_article,
+    text_named_like_furniture,
+    topic_in_the_class_of_one_article,
+)
 
 PAGES = "page_id long, url string, html string"
 
 LEGAL = prose("legal", 150)
 
+HOST_SIZES_AND_DEPTHS = [(2, 0), (3, 0), (4, 0), (12, 0), (40, 0), (3, 90), (3, 100), (3, 2_000)]
+
 BLOCKS = {tag: f"<{tag}>{{}}</{tag}>" for tag in ("h2", "p", "figure")} | {"ul": "<ul><li>{}</li></ul>"}
 
+TAGS = "article div section main h1 h2 p ul li table td form header".split()
+ELEMENTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["<div class=ad>", "<p id=share>", "<a href>"]
+ELEMENTS += [""] * 12
+
 TREES = st.recursive(
     st.builds(Slot, st.sampled_from("ab")),
     lambda trees: st.builds(Slot, st.sampled_from("ab"), st.lists(trees, max_size=6), st.integers(1, 50)),
@@ -46,6 +64,20 @@ def page_of_blocks(number, kinds):
     return f"<div class=m>{article}<div class=x>Join our club.</div><p>Tell a friend.</p></div>", "\n".join(blocks)
 
 
+def align(one, other):
+    return Matcher(other).align(one)
+
+
+def read_alone(markup):
+    """The text of a page whose only evidence is its own measures."""
+    page, alone = parse(markup), {"pages": 1, "fillings": 1, "variety": 1.0, "constants": None, "constant_chars": 0}
+    names = ("index", "depth", "label", "mark", "nodes", "chars", "link_chars", "sentences", "marked")
+    slots = enumerate(zip(page["outline"], page["measures"], strict=True))
+    rows = [(index, *outline, *measures[:-1], int(outline[-1] > 0)) for index, (outline, measures) in slots]
+    roles = assign_roles([dict(zip(names, row, strict=True)) | alone for row in rows])["roles"]
+    return "\n".join(text for text, slot, _ in page["blocks"] if roles[slot])
+
+
 def extract(spark, rows):
     return dict(extraction.extract_main_text(table(spark, rows, PAGES)).select("page_id", "text").collect())
 
@@ -67,9 +99,9 @@ def test_sample_pages_give_the_blocks_of_their_articles(spark, sample_dir):
         assert (found[page.page_id].text, found[page.page_id].n_chars) == (text, len(text))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, extraction.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, wrappers.MAX_BROADCAST_BYTES])
 def test_only_the_other_pages_of_a_host_reveal_its_template(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(extraction, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(wrappers, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [(number, f"https://News.example:443/{number}", unlabelled_page(number)[0]) for number in range(12)]
     found = extract(spark, [*rows, (99, "https://lonely.example/", unlabelled_page(0)[0])])
     assert found == {number: unlabelled_page(number)[1] for number in range(12)} | {99: LEGAL}
@@ -87,10 +119,59 @@ def test_a_story_is_told_from_unlabelled_boxes_around_and_inside_it(site_texts,
         assert site_texts[f"http://{site.__name__}/{number}"].split("\n") == site(number)[1]
 
 
-@pytest.mark.parametrize("site", [headline_in_its_own_box, long_comments, long_teasers, rich_article])
+@pytest.fixture(scope="module")
+def named_site_texts(spark):
+    hosts = product(NAMED_SITES, HOST_SIZES_AND_DEPTHS)
+    rows = [
+        (number, f"http://{site.__name__}-{size}-{depth}/{number}", "<div>" * depth + site(number)[0])
+        for site, (size, depth) in hosts
+        for number in range(size)
+    ]
+    return dict(extraction.extract_main_text(table(spark, rows, PAGES)).select("url", "text").collect())
+
+
+@pytest.mark.parametrize("site", NAMED_SITES)
+def test_the_pages_overrule_names_on_hosts_of_any_size_and_at_any_depth(named_site_texts, site):
+    for size, depth in HOST_SIZES_AND_DEPTHS:
+        found = [named_site_texts[f"http://{site.__name__}-{size}-{depth}/{number}"] for number in range(size)]
+        assert [text.split("\n") for text in found] == [site(number)[1] for number in range(size)], (size, depth)
+
+
+def test_generated_names_neither_grow_the_wrapper_nor_the_work_per_page(spark, monkeypatch):
+    monkeypatch.setattr(wrappers, "SLOTS_PER_BUNDLE", 500)
+    monkeypatch.setattr(wrappers, "FAN_IN", 4)
+    sizes, stored, store = (200, 400), [], wrappers._bundles
+    monkeypatch.setattr(wrappers, "_bundles", lambda pages: stored.extend((made := store(pages)).collect()) or made)
+    pages = {size * 10 + number: (size, *generated_class_names(number)) for size in sizes for number in range(size)}
+    found = extract(spark, [(id_, f"http://{size}/", markup) for id_, (size, markup, _) in pages.items()])
+    assert found == {id_: "\n".join(blocks) for id_, (_, _, blocks) in pages.items()}
+
+    def slots_and_steps(size):
+        bundles, matchers = [row.asDict(True) for row in stored if row.host == str(size)], []
+        monkeypatch.setattr(trees, "Matcher", lambda target: matchers.append(Matcher(target)) or matchers[-1])
+        wrapper = wrappers.merge_layouts([one for row in bundles for one in row["layouts"]], bundles[0]["labels"])
+        assert len(bundles) > 4 and len(matchers) == size - 1
+        return len(wrapper), sum(matcher.steps for matcher in matchers)
+
+    (few_slots, few_steps), (many_slots, many_steps) = map(slots_and_steps, sizes)
+    assert few_slots == many_slots and many_steps < 2.1 * few_steps
+
+
+@pytest.mark.parametrize(
+    "site",
+    [
+        headline_in_its_own_box,
+        long_comments,
+        long_teasers,
+        rich_article,
+        recipes,
+        text_named_like_furniture,
+        topic_in_the_class_of_one_article,
+    ],
+)
 def test_a_page_alone_is_read_from_its_headline(site):
     page, blocks = site(1)
-    assert main_text(parse(page), None).split("\n") == blocks
+    assert read_alone(page).split("\n") == blocks
 
 
 def test_a_much_copied_page_changes_nothing_for_its_host(spark):
@@ -116,9 +197,11 @@ def test_much_copied_articles_keep_blocks_of_their_own(spark, block, copied):
     assert wrong_pages(spark, [page(id_, number) for id_, number in enumerate(numbers)]) == []
 
 
-def test_counting_articles_parses_each_page_once(spark, written):
-    extraction.induce_wrappers(table(spark, [(1, "http://a.example/", "<p>Story</p>")], PAGES))
-    assert written[-1].count("ArrowEvalPython [_identify") == 1
+def test_pages_go_to_python_once_and_their_text_is_never_shuffled(spark, written):
+    result = extraction.extract_main_text(table(spark, [(1, "http://a.example/", "<p>Story</p>")], PAGES))
+    calls = re.findall(r"ArrowEvalPython .*", "".join(written))
+    assert [bool(re.search(r"\b(html|blocks)#", call)) for call in calls] == [True, False, False, False]
+    assert count_shuffles(result) == 0 and not uses_python(result)
 
 
 def test_copies_do_not_turn_an_article_into_template(spark):
@@ -144,7 +227,7 @@ def test_copies_do_not_turn_an_article_into_template(spark):
     ids=lambda value: value[:20],
 )
 def test_a_page_alone_is_judged_by_its_markup(markup, text):
-    assert main_text(parse(markup), None) == text
+    assert read_alone(markup) == text
 
 
 @pytest.mark.parametrize("depth", [100, 5_000])
@@ -159,9 +242,7 @@ def test_a_page_alone_is_judged_by_its_markup(markup, text):
     ids=["furniture", "deep furniture", "form around the page", "end tags"],
 )
 def test_furniture_and_end_tags_count_at_any_depth(markup, depth):
-    page = parse(markup.format(down="<div>" * depth, up="</div>" * depth))
-    stored = Slot.from_json(Slot.of_page(page)[0].to_json())
-    assert main_text(page, None) == main_text(page, stored) == "One\nTwo"
+    assert read_alone(markup.format(down="<div>" * depth, up="</div>" * depth)) == "One\nTwo"
 
 
 def test_deeply_nested_pages_reveal_their_template(spark):
@@ -171,10 +252,16 @@ def test_deeply_nested_pages_reveal_their_template(spark):
 
 @given(st.lists(st.sampled_from(["<", ">", "</", "p", "div", "li", "a href=", "<!--", "&#", "script", *'"9 é'])))
 def test_any_markup_gives_trimmed_blocks(pieces):
-    text = main_text(parse("".join(pieces)), None)
+    text = read_alone("".join(pieces))
     assert all(block and block == " ".join(block.split()) for block in text.splitlines())
 
 
+@given(st.lists(st.sampled_from(ELEMENTS), max_size=40))
+def test_any_nesting_gives_some_of_the_blocks_in_page_order(pieces):
+    text = read_alone("".join(piece or f"{number} " for number, piece in enumerate(pieces)))
+    assert [*map(int, text.split())] == sorted({*map(int, text.split())})
+
+
 def test_tree_matching_keeps_parents_and_sibling_order():
     def tree(label, *children):
         return Slot(label, [child if isinstance(child, Slot) else Slot(child) for child in children])
