@@ -16,10 +16,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayrank.llm.split_patterns import SplitPattern
 from stayrank.llm.words import BLOCK_BYTES, Words, blocks, bounds_of, map_texts
 from stayrank.session import send_with_tasks, share
 
@@ -40,7 +40,7 @@ class MergeTable:
     byte_tokens: np.ndarray
     pairs: np.ndarray
     merged: np.ndarray
-    pattern: str
+    pattern: SplitPattern
 
     @classmethod
     def read(cls, ranks_file: str, pattern: str = SPLIT_PATTERN) -> MergeTable:
@@ -58,7 +58,7 @@ class MergeTable:
         left, right, merged = np.array([*merges, (size, 0, NONE)], np.int64).T
         tokens = pa.array(map(by_rank.get, range(size)), pa.binary())
         byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        return cls(tokens, byte_tokens, left * size + right, merged.astype(np.int32), pattern)
+        return cls(tokens, byte_tokens, left * size + right, merged.astype(np.int32), SplitPattern.pinned(pattern))
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair of tokens merges into, or ``NONE``."""
@@ -82,7 +82,8 @@ def encode_texts(docs: DataFrame, table: MergeTable, text: str = "text") -> Data
     """Add the token ``ids`` of each whole text, in place of any column of that name.
 
     The strings of special tokens are ordinary text. A null or empty text has no ids. A text's ids do not depend
-    on the rows around it, so repeated rows get equal ids. The table's size is that of the vocabulary.
+    on the rows around it, so repeated rows get equal ids, and an empty table stays empty. A very long text is a
+    block of its own. The merge table's size is that of the vocabulary.
     """
     shared = share(docs.sparkSession, table)
     return docs.withColumn("ids", map_texts(lambda texts: shared.value.encode(texts), text, "array<int>", REPLAY_BYTES))
@@ -171,11 +172,11 @@ class _Replay:
             self.index[rank].append(positions[start:end])
 
 
-def _split(texts: pa.Array, pattern: str) -> Words:
+def _split(texts: pa.Array, pattern: SplitPattern) -> Words:
     """Number the matches of the pattern. Only a small part of them exists as Python strings at any time."""
-    compiled, counts, chunks = regex.compile(pattern), [], []
+    counts, chunks = [], []
     for some in blocks(texts, pc.binary_length(texts), BLOCK_BYTES // 4):
-        matches = [compiled.findall(text, concurrent=False) for text in some.to_pylist()]
+        matches = pattern.matches(some)
         counts += map(len, matches)
         chunks.append(pa.array(list(chain.from_iterable(matches)), pa.string()))
     numbered = pa.concat_arrays(chunks).dictionary_encode()

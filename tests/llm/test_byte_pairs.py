@@ -1,5 +1,7 @@
 import base64
 import hashlib
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,11 +49,27 @@ def test_odd_rows_are_encoded_and_decoded(odd_docs, no_docs, merges, library):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("aab e\n\t'st.=-0é世\x1c\x85\xa0") | st.text(st.characters(max_codepoint=0x52F)), min_size=1))
+@given(st.lists(st.text("aab e\n\t'st.=-0é世\x1c\x85\xa0") | st.text(), min_size=1))
 def test_any_texts_get_the_ids_of_the_library(merges, library, texts):
     assert merges.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    # Each of these joins any byte after it, so the ids show whether a character continues a letter, digit or mark.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
+    library = tiktoken.Encoding("classes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    merges, characters = MergeTable.from_ranks(ranks), map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    for some in batched(characters, 1 << 16):
+        text = "".join(f"a{character}\n1{character}\n!{character}\n" for character in some)
+        assert merges.encode(pa.array([text])).flatten().equals(pa.array(library.encode_ordinary(text), pa.int32()))
+
+
+def test_letters_that_unicode_added_lately(merges, library):
+    texts = ["\U000323b0's", "a\u0558b", "plain"]
+    assert merges.encode(pa.array(texts)).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
 def test_overlapping_pairs_merge_from_the_left_and_in_rank_order():
     merges = MergeTable.from_ranks(BYTES | {b"aa": 256, b"ab": 257, b"aaaa": 258})
     assert merges.encode(pa.array(["aaaaa", "aaab", "aab"])).to_pylist() == [[258, 97], [256, 257], [256, 98]]
