@@ -6,7 +6,8 @@
 3. Neighbourhoods are cut into tiles of bounded size. A tile is tested on signatures first, and texts are fetched
    only for the documents that still have a partner. It returns a spanning forest, never all its pairs.
 4. A crowded neighbourhood, which needs several tiles, is first dealt out twice at random. That connects a large
-   group of near copies in linear time. Only what could still link to another component is then tested further.
+   group of near copies in linear time. An exact prefix filter then dissolves the crowd into the small neighbourhoods
+   of those who could still link to another component, and only these are tested further.
 
 No bucket is capped, and hot keys are either aggregated before a shuffle or joined where Spark can split them.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.llm.minhash import SKETCH_SCHEMA, MinHash
-from stayrank.llm.shared_shingles import count_shared_shingles
+from stayrank.llm.prefixes import prefix_buckets
 from stayrank.llm.words import map_texts
 from stayrank.operators.components import connected_components
 from stayrank.operators.skew import broadcast_if_small
@@ -30,8 +31,8 @@ send_with_tasks(__name__)
 
 DEFAULT_MINHASH = MinHash()
 
-# A tile has one or two blocks. Blocks are small while that keeps their number low, and never beyond these bounds
-# in expectation.
+# A tile has one or two blocks. Those of a random deal are small. Those that are paired are small while that keeps
+# their number low. None is beyond these bounds in expectation.
 SMALL_BLOCK_DOCS, MAX_SMALL_BLOCKS = 128, 16
 MAX_BLOCK_DOCS, MAX_BLOCK_SHINGLES = 2_048, 500_000
 
@@ -44,7 +45,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) ->
 
     A null text, or one without words, has an empty set and no links. Rows with the same id are one document that
     is linked through any of its texts and has the size of the largest; ``n_rows`` counts them. Rows without an id
-    cannot be named and are left out. Columns other than ``doc_id`` and ``text`` are ignored.
+    cannot be named and are left out. Columns other than ``doc_id`` and ``text`` are ignored. A very long text is
+    compared whole, and an empty table gives an empty one.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where(F.col("doc_id").isNotNull())
     sketched = texts.select("doc_id", "version", map_texts(minhash.sketch, "text", SKETCH_SCHEMA).alias("sketch"))
@@ -53,7 +55,8 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = DEFAULT_MINHASH) ->
 
     worded = sketches.where(F.col("n_shingles") > 0)
     copies = _exact_copies(worded)
-    members = _neighbourhoods(worded.join(broadcast_if_small(copies.select("row")), "row", "left_anti"))
+    originals = worded.join(broadcast_if_small(copies.select("row")), "row", "left_anti")
+    members = _neighbourhoods(originals.select("row", F.explode("bands").alias("bucket")))
     wanted = materialize(sketches.drop("digest", "bands").join(members, "row", "left_semi"))
     keys = broadcast_if_small(wanted.select("doc_id", "version", "row"))
     # Repeated rows match one key several times, which the tiles allow for.
@@ -91,12 +94,11 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     return materialize(copies.select("row", "left", F.col("doc_id").alias("right")))
 
 
-def _neighbourhoods(sketches: DataFrame) -> DataFrame:
-    """Pairs of ``home`` and ``row``. A bucket's first row leads it, and its home is the first leader of that row."""
-    banded = sketches.select("row", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("row").alias("leader"), F.max("row").alias("last"))
+def _neighbourhoods(filed: DataFrame) -> DataFrame:
+    """Pairs of ``home`` and ``row``. A ``bucket``'s first row leads it, and its home is that row's first leader."""
+    buckets = filed.groupBy("bucket").agg(F.min("row").alias("leader"), F.max("row").alias("last"))
     buckets = materialize(buckets.where("leader < last").drop("last"))
-    led = materialize(banded.join(buckets, "band").select("leader", "row").distinct())
+    led = materialize(filed.join(buckets, "bucket").select("leader", "row").distinct())
     homes = materialize(led.groupBy("row").agg(F.min("leader")).toDF("leader", "home"))
     members = materialize(led.join(homes, "leader").select("home", "row").distinct())
     release(buckets, led, homes)
@@ -105,7 +107,10 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``node`` and ``component`` of every linked document, given the members of all neighbourhoods."""
-    crowded = materialize(members.groupBy("home").agg(_blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1"))
+    full = F.sum("n_shingles") / MAX_BLOCK_SHINGLES
+    small = F.least(F.ceil(F.greatest(F.count("*") / SMALL_BLOCK_DOCS, full)), F.count("*"))
+    sized = members.groupBy("home").agg(small.alias("blocks"), F.ceil(full).alias("full_blocks"))
+    crowded = materialize(sized.where("blocks > 1"))
     deals = F.array(*(_tile(F.lit(deal), _block_among("blocks", seed=deal)) for deal in (0, 1)))
     tiles = F.when(F.col("blocks").isNull(), F.array(_tile(F.lit(0), F.lit(0)))).otherwise(deals)
     dealt = members.join(broadcast_if_small(crowded), "home", "left").withColumn("tile", F.explode(tiles))
@@ -114,7 +119,10 @@ def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash:
     if crowded.isEmpty():
         return components
 
-    crowd = members.join(broadcast_if_small(crowded), "home", "left_semi").withColumnRenamed("component", "node")
+    # A row is filtered once, next to the others of its first neighbourhood, which have the same shingles.
+    block = F.min_by(F.xxhash64("home", _block_among("full_blocks")), "home").alias("block")
+    crowd = members.join(broadcast_if_small(crowded), "home").withColumnRenamed("component", "node")
+    crowd = crowd.groupBy("row", "node", "n_shingles", "signature").agg(block)
     crowd = crowd.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = _unsettled(materialize(crowd), texts, minhash)
     links = _test_tiles(_tiles_between_components(unsettled), texts, minhash)
@@ -122,21 +130,25 @@ def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash:
 
 
 def _unsettled(crowd: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The members whose component shares enough shingles with the others to allow them a link at all.
-
-    This exact bound takes linear time, and dissolves the crowds that only have a common passage.
-    """
-    shared = count_shared_shingles(crowd.select("row", "component", "n_shingles").distinct(), texts, minhash)
-    enough = 100 * F.col("n_shared") >= minhash.threshold_percent * F.col("n_shingles")
-    return supersede(shared, crowd.join(broadcast_if_small(shared), "component").where(enough))
+    """The members that pass the prefix filter, in new neighbourhoods by the rare shingles that they share."""
+    filed = prefix_buckets(crowd, texts, minhash)
+    smaller = filed.groupBy("row").agg(F.max("may_be_smaller").alias("may_be_smaller"))
+    return supersede(filed, _neighbourhoods(filed).join(smaller, "row").join(crowd, "row"))
 
 
 def _tiles_between_components(crowd: DataFrame) -> DataFrame:
-    """Tiles that cover every pair of a neighbourhood except the pairs inside its largest component."""
-    sizes = crowd.groupBy("home", "component").count().groupBy("home")
-    largest = materialize(sizes.agg(F.max(F.struct("count", "component"))["component"].alias("largest")))
-    crowd = crowd.join(broadcast_if_small(largest), "home")
-    is_outer, outer, inner = F.col("component") != F.col("largest"), F.col("outer"), F.col("inner")
+    """Tiles that cover every pair of a neighbourhood, except those inside one set in which no link is left to find.
+
+    That is its largest component or, if they are more, the members who can only link to smaller ones.
+    """
+    sizes = crowd.groupBy("home", "component").agg(
+        F.count("*").alias("size"), F.count_if(~F.col("may_be_smaller")).alias("n_larger")
+    )
+    largest = F.max(F.struct("size", "component"))
+    inner_sets = sizes.groupBy("home").agg(F.when(largest["size"] >= F.sum("n_larger"), largest).alias("largest"))
+    crowd = crowd.join(broadcast_if_small(materialize(inner_sets)), "home")
+    is_outer = F.coalesce(F.col("component") != F.col("largest.component"), "may_be_smaller")
+    outer, inner = F.col("outer"), F.col("inner")
     counts = crowd.groupBy("home").agg(_blocks_for(is_outer).alias("outer"), _blocks_for(~is_outer).alias("inner"))
     crowd = crowd.join(broadcast_if_small(materialize(counts.where(outer > 0))), "home")
 

@@ -1,15 +1,16 @@
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayrank.llm import jobs, jobs_sql, near_duplicates, shared_shingles
+from stayrank.llm import jobs, jobs_sql, near_duplicates, prefixes
 from stayrank.llm.minhash import CHANCE_AGREEMENT, MinHash
 from stayrank.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, column, settings
 from tests.llm.corpus import VERY_LONG, by_id, documents, prose, shingles_of, sql_over, table
 from tests.test_lost_executors import lose_executors
 
@@ -76,16 +77,38 @@ def test_crowds_are_cut_into_tiles_without_losing_a_link(spark, monkeypatch):
         assert_as_by_brute_force(documents(spark, texts))
 
 
-def test_shared_shingles_are_counted_once_wherever_blocks_and_slices_are_cut(spark, monkeypatch):
-    monkeypatch.setattr(shared_shingles, "BLOCK_BYTES", 2_000)
-    monkeypatch.setattr(shared_shingles, "SHINGLES_PER_SLICE", 500)
-    rows = [(row, min(row // 2, 30), f"{prose(row % 3, 20)} {prose(row % 47 + 3, 20)}", 36) for row in range(90)]
-    members = table(spark, rows, "row long, component long, text string, n_shingles long")
-    held = {(component, shingle) for _, component, text, _ in rows for shingle in shingles_of(text)}
-    holders = Counter(shingle for _, shingle in held)
-    expected = Counter(component for component, shingle in held if holders[shingle] > 1)
-    found = shared_shingles.count_shared_shingles(members.drop("text"), members.select("row", "text"), MinHash())
-    assert dict(found.collect()) == expected
+def test_the_prefix_filter_keeps_every_link_wherever_blocks_and_slices_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(prefixes, "SHINGLES_PER_SLICE", 500)
+    texts = [edited(f"{prose(row % 3, 60)} {prose(row % 47 + 3, row % 23)}", row, row % 2) for row in range(150)]
+    sets, components = [*map(shingles_of, texts)], [min(row // 2, 60) for row in range(150)]
+    rows = [(row, row % 7, components[row], texts[row], len(sets[row])) for row in range(150)]
+    members = table(spark, rows, "row long, block long, component long, text string, n_shingles long")
+    buckets = defaultdict(dict)
+    for entry in prefixes.prefix_buckets(members.drop("text"), members.select("row", "text"), MinHash()).collect():
+        buckets[entry.row][entry.bucket] = entry.may_be_smaller
+    pairs = [(one, other) for one, other in combinations(range(150), 2) if components[one] != components[other]]
+    linked = {(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    kept = {(a, b) for a, b in pairs for key in buckets[a].keys() & buckets[b] if buckets[a][key] or buckets[b][key]}
+    assert len(linked) > 100 and linked <= kept
+    assert 2 * len(kept) < sum(bool(sets[a] & sets[b]) for a, b in pairs)
+
+
+def test_twice_the_templated_texts_cost_twice_the_comparisons(spark, monkeypatch):
+    test_tiles, compared = near_duplicates._test_tiles, []
+
+    def count_and_test(dealt, *arguments):
+        compared[-1] += sum(math.comb(size, 2) for size in column(dealt.groupBy("tile").count(), "count"))
+        return test_tiles(dealt, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_test_tiles", count_and_test)
+    monkeypatch.setattr(near_duplicates, "SMALL_BLOCK_DOCS", 16)
+    for size in (600, 1_200):
+        # Any two have a similarity of 0.66, and every text has one near copy.
+        texts = [f"{prose('template', 240)} {prose(number // 2, 59)} end{number}" for number in range(size)]
+        compared.append(0)
+        found = find_near_duplicates(documents(spark, texts)).select("doc_id", "component_id")
+        assert_rows(found, [(number, number - number % 2) for number in range(size)])
+    assert compared[1] < 2.3 * compared[0] and compared[1] < math.comb(1_200, 2) / 5
 
 
 def test_odd_rows(odd_docs, no_docs):
