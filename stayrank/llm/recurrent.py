@@ -17,6 +17,8 @@ send_with_tasks(__name__)
 
 Parameters = dict[str, np.ndarray]
 
+POOLING_GAIN = 2
+
 
 @dataclass
 class AttentiveGru:
@@ -29,6 +31,7 @@ class AttentiveGru:
 
     @classmethod
     def initial(cls, n_inputs: int, n_hidden: int, random: np.random.Generator) -> AttentiveGru:
+        """Random weights under which a larger input draws attention and raises the vote, so inputs learn at once."""
         shapes = {
             "input": (2, 3 * n_hidden, n_inputs),
             "hidden": (2, 3 * n_hidden, n_hidden),
@@ -36,6 +39,9 @@ class AttentiveGru:
             "output": (2 * n_hidden,),
         }
         weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
+        proposal = weights["input"][:, 2 * n_hidden :]
+        np.abs(proposal, out=proposal)
+        weights |= {name: POOLING_GAIN * np.abs(weights[name]) for name in ("attention", "output")}
         biases = {"gate_bias": np.zeros((2, 3 * n_hidden, 1)), "output_bias": np.zeros(1)}
         return cls({name: values.astype(np.float32) for name, values in (weights | biases).items()})
 

@@ -1,22 +1,21 @@
 """A toxicity classifier: a recurrent network reads every overlapping window of a text, and the worst one counts.
 
-A word enters as its own embedding next to the element-wise maximum of the embeddings of its character n-grams,
-so unseen inflections and spellings still resemble the words they come from. Labels belong to whole documents,
-so training follows the gradient through each document's worst window. One coordinate of every embedding is
-counted from the labelled texts instead of learnt, which lets a few dozen toxic examples suffice.
+A word enters as its own embedding next to the summed embeddings of its character n-grams, so unseen inflections
+and spellings still resemble the words they come from. Labels belong to whole documents, so training follows the
+gradient through one window of each. Everything is learnt by descent. The embeddings start at zero, never fall below
+it and are pulled back to it, so only what several toxic texts have in common moves away.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from stayrank.llm.recurrent import Adam, AttentiveGru
+from stayrank.llm.recurrent import Adam, AttentiveGru, Parameters
 from stayrank.llm.training import MAX_TRAINING_BYTES, MAX_TRAINING_ROWS, TrainingSample, draw_sample, sigmoid
 from stayrank.llm.words import BLOCK_BYTES, Words, blocks, bounds_of, hash_columns, hash_strings, map_texts, ranges
 from stayrank.session import send_with_tasks, share
@@ -25,21 +24,19 @@ send_with_tasks(__name__)
 
 WINDOW_WORDS, WINDOW_STRIDE = 128, 96
 WINDOWS_PER_PASS = 512
-GRAM_SIZES = (3, 4, 5)
+GRAM_SIZES = (3, 4, 5, 6)
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-# Words and n-grams are hashed into this many slots each, and the commonest slots get an embedding.
-SLOTS, MAX_EMBEDDINGS, MIN_SIGHTINGS = 1 << 22, 1 << 17, 2
+# Words and n-grams are hashed into this many slots each. Every slot that the sample has this often gets an embedding.
+SLOTS, MIN_SIGHTINGS = 1 << 22, 5
 EMBEDDING_SIZE, HIDDEN_SIZE = 4, 8
 
 STEPS, BATCH_ROWS = 200, 32
-NETWORK_RATE, EMBEDDING_RATE = 0.02, 1.0
+NETWORK_RATE, EMBEDDING_RATE, SPARSITY = 0.01, 0.02, 3e-5
 
-# A slot's evidence starts from this many sightings under each label.
-SMOOTHING = 0.7
-
-# The log likelihood ratio that some of many thousand harmless slots reach by chance, and its uncertainty.
-SURPRISE_BY_CHANCE, SURPRISE_SPREAD = 9.0, 2.0
+# This share of the steps explores, so that the first insults learnt do not hide the others: a toxic text is read at a
+# random window instead of its worst, and this share of the different words is blanked.
+EXPLORING_SHARE, WORD_DROPOUT = 0.7, 0.3
 
 
 @dataclass(frozen=True)
@@ -64,53 +61,25 @@ class Windows:
         return cls(entries, bounds_of(per_text), _slots(hash_strings(words.vocabulary)), *_grams(words.vocabulary))
 
 
-class Sightings(NamedTuple):
-    """How often each of some slots is among the different words of the texts with a label."""
-
-    labels: np.ndarray
-    slots: np.ndarray
-    counts: np.ndarray
-
-
 @dataclass
 class Embedding:
-    """The row of ``vectors`` for each slot. Slots that training saw too rarely share row 0, which stays zero.
-
-    The first coordinate is not learnt by descent but counted: it is the evidence in a row's ``sightings`` by label.
-    """
+    """The row of ``vectors`` for each slot. Slots that the sample has too rarely share row 0, which stays zero."""
 
     rows: np.ndarray
-    sightings: np.ndarray
     vectors: np.ndarray
 
     @classmethod
-    def initial(cls, sightings: np.ndarray, random: np.random.Generator) -> Embedding:
-        """Give rows to the slots that were seen most often, given the sightings by label and slot."""
-        totals = sightings.sum(axis=0)
-        slots = np.flatnonzero(totals >= MIN_SIGHTINGS)
-        slots = slots[np.argsort(-totals[slots], kind="stable")[:MAX_EMBEDDINGS]]
-        rows = np.zeros(SLOTS, np.int32)
-        rows[slots] = 1 + np.arange(len(slots))
-        vectors = random.normal(0, 0.01, (len(slots), EMBEDDING_SIZE)).astype(np.float32)
-        return cls(rows, np.pad(sightings[:, slots], ((0, 0), (1, 0))), np.pad(vectors, ((1, 0), (0, 0))))
-
-    def weigh_evidence(self, left_out: Sightings | None = None) -> None:
-        """Set each row's evidence: its log ratio of toxic to clean sightings, as far as chance cannot explain it."""
-        sightings, rows = self.sightings.copy(), np.arange(1, len(self.vectors))
-        all_clean, all_toxic = sightings.sum(axis=1) + 1
-        if left_out is not None:
-            places = left_out.labels * len(self.vectors) + self.rows[left_out.slots]
-            np.subtract.at(sightings.ravel(), places, left_out.counts)
-            rows = rows[(sightings != self.sightings).any(axis=0)[1:]]
-        seen = sightings[:, rows]
-        by_chance = np.outer([all_clean, all_toxic], seen.sum(axis=0)) / (all_clean + all_toxic)
-        surprise = (seen * np.log((seen + 1e-6) / (by_chance + 1e-6))).sum(axis=0)
-        log_ratio = np.log((seen[1] + SMOOTHING) / (seen[0] * all_toxic / all_clean + SMOOTHING))
-        self.vectors[rows, 0] = sigmoid((surprise - SURPRISE_BY_CHANCE) / SURPRISE_SPREAD) * np.maximum(log_ratio, 0)
-
-    def descend(self, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        np.subtract.at(self.vectors, self.rows[slots], rate * gradients)
-        self.vectors[0] = 0
+    def initial(cls, sightings: np.ndarray) -> Embedding:
+        is_known = sightings >= MIN_SIGHTINGS
+        vectors = np.zeros((1 + is_known.sum(), EMBEDDING_SIZE), np.float32)
+        return cls(is_known.cumsum(dtype=np.int32) * is_known, vectors)
+
+    def gradient(self, slots: np.ndarray, by_use: np.ndarray) -> np.ndarray:
+        """The gradient of the loss and the penalty by ``vectors``, given that of the loss by each use of a slot."""
+        gradient = np.full_like(self.vectors, SPARSITY)
+        for column, pulls in zip(gradient.T, by_use.T, strict=True):
+            column[1:] += np.bincount(self.rows[slots], pulls, len(column))[1:]
+        return gradient
 
 
 @dataclass
@@ -127,11 +96,12 @@ class ToxicityModel:
             return pa.array(sigmoid(np.full(len(texts), self.prior_logit)))
         windows, worst = Windows.of(_split(texts)), np.full(len(texts), -np.inf)
         filled = np.diff(windows.bounds) > 0
-        worst[filled] = np.maximum.reduceat(self.window_logits(windows), windows.bounds[:-1][filled])
+        logits = self.window_logits(windows, self.embed(windows))
+        worst[filled] = np.maximum.reduceat(logits, windows.bounds[:-1][filled])
         return pa.array(sigmoid(worst + self.prior_logit))
 
-    def window_logits(self, windows: Windows) -> np.ndarray:
-        table, logits = self.embed(windows), np.empty(windows.entries.shape[1])
+    def window_logits(self, windows: Windows, table: np.ndarray) -> np.ndarray:
+        logits = np.empty(windows.entries.shape[1])
         for start in range(0, len(logits), WINDOWS_PER_PASS):
             some = slice(start, start + WINDOWS_PER_PASS)
             logits[some] = self.network.logits(*_look_up(table, windows.entries[:, some]))
@@ -140,7 +110,7 @@ class ToxicityModel:
     def embed(self, windows: Windows) -> np.ndarray:
         """The input of each vocabulary entry, followed by a row of zeros for the entry -1."""
         grams = self.grams.vectors.take(self.grams.rows[windows.gram_slots], axis=0)
-        by_letters = [np.maximum.reduceat(column, windows.gram_bounds[:-1]) for column in grams.T]
+        by_letters = [np.add.reduceat(column, windows.gram_bounds[:-1]) for column in grams.T]
         table = np.column_stack([self.words.vectors[self.words.rows[windows.word_slots]], *by_letters])
         return np.pad(table, ((0, 1), (0, 0)))
 
@@ -163,7 +133,8 @@ def toxicity_score(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """The score from 0 to 1 of each whole text of ``docs``, as a column to select or filter by.
 
     A null text, or one without words, has no window and scores 0. Each row is scored by itself, so equal texts
-    get equal scores up to rounding, and no other column matters. The model's size is fixed by ``SLOTS``.
+    get equal scores up to rounding, no other column matters, and an empty table stays empty. A very long text is
+    read in all its windows. The model's size is bounded by ``SLOTS``.
     """
     shared = share(docs.sparkSession, model)
     return map_texts(lambda texts: shared.value.scores(texts), text, "double", 2 * BLOCK_BYTES)
@@ -175,68 +146,56 @@ def train(sample: TrainingSample) -> ToxicityModel:
     if not sample.has_both_labels:
         return ToxicityModel(sample.prior_logit)
     random = np.random.default_rng(0)
-    embeddings = [Embedding.initial(sightings, random) for sightings in _count_sightings(sample)]
+    words, grams = map(Embedding.initial, _count_sightings(sample.texts))
     network = AttentiveGru.initial(2 * EMBEDDING_SIZE, HIDDEN_SIZE, random)
-    model, optimizer = ToxicityModel(sample.prior_logit, *embeddings, network), Adam(network.parameters)
-    # A small sample is gone through many times, and embeddings that learnt at full speed would memorise it.
-    embedding_rate = EMBEDDING_RATE * min(len(sample.labels) / (STEPS * BATCH_ROWS), 1)
-    batch_rows = int(np.clip(np.bincount(sample.labels).min() // 2, 2, BATCH_ROWS))
-    for pace in np.linspace(1, 0, STEPS, endpoint=False).tolist():
-        batch = np.unique(sample.balanced_batch(random, batch_rows))
-        rates = NETWORK_RATE * pace, embedding_rate * pace
-        _learn_from(model, optimizer, sample.texts.take(batch), sample.labels[batch], *rates)
-    for embedding in embeddings:
-        embedding.weigh_evidence()
+    model = ToxicityModel(sample.prior_logit, words, grams, network)
+    optimizers = Adam(network.parameters), Adam({"words": words.vectors, "grams": grams.vectors})
+    for progress in np.linspace(0, 1, STEPS, endpoint=False).tolist():
+        batch, chance = sample.balanced_batch(random, BATCH_ROWS), random if progress < EXPLORING_SHARE else None
+        gradients = _gradients(model, sample.texts.take(batch), sample.labels[batch], chance)
+        for optimizer, gradient, rate in zip(optimizers, gradients, (NETWORK_RATE, EMBEDDING_RATE), strict=True):
+            optimizer.step(gradient, rate * (1 - progress))
+        for embedding in (words, grams):
+            np.maximum(embedding.vectors, 0, out=embedding.vectors)
     return model
 
 
-def _learn_from(
-    model: ToxicityModel, optimizer: Adam, texts: pa.Array, labels: np.ndarray, rate: float, embedding_rate: float
-) -> None:
-    """Take one step. The texts' own sightings are left out of the evidence, as they will be for unseen texts."""
-    words = _split(texts)
-    windows = Windows.of(words)
+def _gradients(
+    model: ToxicityModel, texts: pa.Array, labels: np.ndarray, chance: np.random.Generator | None = None
+) -> tuple[Parameters, Parameters]:
+    """The gradients of the mean log loss by the network and by the embeddings. With a ``chance``, the step explores."""
+    windows = Windows.of(_split(texts))
     per_text = np.diff(windows.bounds)
     if not per_text.any():
-        return
-    for embedding, own in zip((model.words, model.grams), _sightings(words, windows, labels), strict=True):
-        embedding.weigh_evidence(left_out=own)
-    by_text_and_logit = np.lexsort([model.window_logits(windows), np.repeat(np.arange(len(texts)), per_text)])
-    worst = windows.entries[:, by_text_and_logit[windows.bounds[1:][per_text > 0] - 1]]
+        return {}, {}
     table = model.embed(windows)
-    gradients, by_input = model.network.gradients(*_look_up(table, worst), labels[per_text > 0])
-    optimizer.step(gradients, rate)
-
-    entries = worst[worst >= 0]
-    by_word, by_letters = np.hsplit(by_input.transpose(0, 2, 1)[worst >= 0], 2)
-    model.words.descend(windows.word_slots[entries], by_word, embedding_rate)
-    # A maximum passes its gradient to the n-gram that attains it.
-    n_grams = np.diff(windows.gram_bounds)[entries]
-    slots = windows.gram_slots[ranges(windows.gram_bounds[entries], n_grams)]
-    attains = model.grams.vectors[model.grams.rows[slots]] == table[entries.repeat(n_grams), EMBEDDING_SIZE:]
-    model.grams.descend(slots, by_letters.repeat(n_grams, axis=0) * attains, embedding_rate)
-
-
-def _count_sightings(sample: TrainingSample) -> np.ndarray:
-    """The sightings in the whole sample, for words and for n-grams, by label and slot."""
-    totals = np.zeros((2, 2, SLOTS), np.int32)
-    labelled = pa.record_batch({"text": sample.texts, "label": sample.labels})
-    for block in blocks(labelled, pc.binary_length(sample.texts), BLOCK_BYTES):
-        words = _split(block["text"])
-        for total, found in zip(totals, _sightings(words, Windows.of(words), block["label"].to_numpy()), strict=True):
-            np.add.at(total.ravel(), found.labels * SLOTS + found.slots, found.counts)
-    return totals
-
-
-def _sightings(words: Words, windows: Windows, labels: np.ndarray) -> tuple[Sightings, Sightings]:
-    """Those of the words and those of their n-grams."""
-    different = words.distinct()[0]
-    keys, counts = np.unique(2 * different.ids + labels[different.owners], return_counts=True)
-    (entries, labels), counts = np.divmod(keys, 2), counts.astype(np.int32)
+    is_read = chance.random(len(table)) >= WORD_DROPOUT if chance else np.ones(len(table), bool)
+    is_read[-1] = False
+    table[~is_read] = 0
+    order = model.window_logits(windows, table)
+    if chance:
+        order = np.where(labels.repeat(per_text), chance.random(len(order)), order)
+    by_text = np.lexsort([order, np.arange(len(texts)).repeat(per_text)])
+    chosen = windows.entries[:, by_text[windows.bounds[1:][per_text > 0] - 1]]
+    by_network, by_input = model.network.gradients(*_look_up(table, chosen), labels[per_text > 0])
+
+    entries = chosen[is_read[chosen]]
+    by_word, by_letters = np.hsplit(by_input.transpose(0, 2, 1)[is_read[chosen]], 2)
     n_grams = np.diff(windows.gram_bounds)[entries]
     gram_slots = windows.gram_slots[ranges(windows.gram_bounds[entries], n_grams)]
-    of_grams = Sightings(labels.repeat(n_grams), gram_slots, counts.repeat(n_grams))
-    return Sightings(labels, windows.word_slots[entries], counts), of_grams
+    by_grams = model.grams.gradient(gram_slots, by_letters.repeat(n_grams, axis=0))
+    return by_network, {"words": model.words.gradient(windows.word_slots[entries], by_word), "grams": by_grams}
+
+
+def _count_sightings(texts: pa.Array) -> np.ndarray:
+    """How often each slot is among the different words of a text, and among their n-grams."""
+    totals = np.zeros((2, SLOTS), np.int32)
+    for block in blocks(texts, pc.binary_length(texts), BLOCK_BYTES):
+        words = _split(block)
+        windows, counts = Windows.of(words), np.bincount(words.distinct()[0].ids).astype(np.int32)
+        np.add.at(totals[0], windows.word_slots, counts)
+        np.add.at(totals[1], windows.gram_slots, counts.repeat(np.diff(windows.gram_bounds)))
+    return totals
 
 
 def _split(texts: pa.Array) -> Words:

@@ -1,6 +1,8 @@
 """The quality and toxicity classifiers, and the samples they learn from."""
 
+import copy
 import itertools
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,8 @@ from stayrank.llm.recurrent import AttentiveGru
 from stayrank.llm.training import draw_sample
 from stayrank.llm.words import Words
 from tests.helpers import column
-from tests.llm.corpus import VERY_LONG, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, VERY_LONG, documents, prose, table
+from tests.llm.scores_by_hand import quality_by_hand, toxicity_by_hand
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -55,15 +58,40 @@ def test_held_out_labels_are_predicted(spark, large_dir, job, label, least):
         assert 2 * (predicted & actual).sum() / (predicted.sum() + actual.sum()) >= least
 
 
-def test_held_out_labels_ids_and_sources_do_not_move_a_score(spark, sample_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "label", "hold_out"),
+    [(jobs.score_quality, "quality", jobs.QUALITY_HOLD_OUT), (jobs.score_toxicity, "toxic", jobs.TOXICITY_HOLD_OUT)],
+)
+def test_held_out_labels_ids_and_sources_do_not_move_a_score(spark, sample_dir, tmp_path, job, label, hold_out):
     docs, labels = (jobs.read(spark, sample_dir, name) for name in ("documents", "labels"))
-    flipped = F.when(jobs.is_held_out(*jobs.QUALITY_HOLD_OUT), 1 - F.col("quality")).otherwise(F.col("quality"))
-    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = F.when(jobs.is_held_out(*hold_out), 1 - F.col(label)).otherwise(F.col(label))
+    labels.withColumn(label, flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.withColumns({"lang": F.lit("xx"), "source": F.lit("other")}).write.parquet(f"{tmp_path}/documents.parquet")
-    before, after = (jobs.score_quality(spark, folder).sort("doc_id") for folder in (sample_dir, str(tmp_path)))
+    before, after = (job(spark, folder).sort("doc_id") for folder in (sample_dir, str(tmp_path)))
     assert column(after, "score") == pytest.approx(column(before, "score"), abs=1e-6)
 
 
+@pytest.mark.parametrize(("name", "by_hand"), [("quality", quality_by_hand), ("toxicity", toxicity_by_hand)])
+def test_plain_loops_give_the_same_scores_from_the_text_on(spark, models, name, by_hand):
+    texts = [*ODD_TEXTS[:6], *ODD_TEXTS[7:9], "12 GO GO go!", f"{prose(1, 290)} Dunkelmuffs, {prose(2, 30)}"]
+    texts += [f"{prose(3, 127)} {INSULTS[0][:size]} {prose(4, 1)}" for size in (4, 6, 12)]
+    expected = [by_hand(models[name], text or "") for text in texts]
+    assert len({round(score, 3) for score in expected}) > 3
+    assert scores(name, models[name], documents(spark, texts)) == pytest.approx(expected, abs=1e-5)
+
+
+def test_embedding_gradients_match_finite_differences_of_the_plain_loops(models):
+    model, text = copy.deepcopy(models["toxicity"]), f"{prose(1, 9)} {INSULTS[0][:5]} {prose(1, 3)}"
+    model.prior_logit = 0.0
+    for name, gradient in toxicity._gradients(model, pa.array([text]), np.array([1]))[1].items():
+        embedding, before = getattr(model, name), -math.log(toxicity_by_hand(model, text))
+        steepest = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
+        embedding.vectors = embedding.vectors.astype(float)
+        embedding.vectors[steepest] += 1e-7
+        slope = (-math.log(toxicity_by_hand(model, text)) - before) / 1e-7
+        assert gradient[steepest] - toxicity.SPARSITY == pytest.approx(slope, rel=1e-2)
+
+
 def test_the_sum_of_squares_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(1)
     model = quality.FactorisationMachine(0.3, random.normal(size=20), random.normal(size=(4, 20)))
