@@ -28,7 +28,6 @@ from stayrank.sources.catalog import table_path
 
 SCORE_THRESHOLD = 0.3
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 4096, 1
-SEGMENT_TURNS = 10_000
 PACKING_TOKENIZER, BYTE_PAIR_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 WINDOW_TOKENS, WINDOW_TOKENIZER = 2048, "byte_bpe_50k.json"
 WHITENED_COMPONENTS = 32
@@ -98,10 +97,10 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", "fingerprint", "estimated_shingles")
 
 
-def format_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as training text with its loss mask. A very long one takes several rows."""
+def format_conversations(spark: SparkSession, data_dir: str, segment_turns: int | None = None) -> DataFrame:
+    """Every conversation as one training text with its loss mask, or one per ``segment_turns`` turn numbers."""
     parts = F.array(chat.content_part("text", text="text"))
-    return chat.format_conversations(read(spark, data_dir, "conversations"), parts, segment_turns=SEGMENT_TURNS)
+    return chat.format_conversations(read(spark, data_dir, "conversations"), parts, segment_turns=segment_turns)
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

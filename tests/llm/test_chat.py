@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from stayrank.llm import jobs
 from stayrank.llm.chat import PART_FIELDS, PartVisitor, content_part, format_conversations, loss_text, parse_turns
 from tests.helpers import count_shuffles
 from tests.llm.corpus import ODD_TEXTS, by_id, table, uses_python
@@ -70,3 +71,10 @@ def test_an_endless_conversation_is_cut_into_segments_that_lose_nothing(spark):
     segments = read_back(spark, [(1, turn, "assistant", f"{turn},") for turn in range(3_000)], segment_turns=100)
     rows = segments.sort("segment").collect()
     assert len(rows) == 30 and "".join(row.trained for row in rows) == "".join(f"{turn}," for turn in range(3_000))
+
+
+def test_the_job_keeps_a_conversation_whole_whatever_its_turn_numbers(spark, tmp_path):
+    turns = table(spark, [(1, 9_999, "user", "Why?"), (1, 10_000, "assistant", "Because.")], f"{TURN}, text string")
+    turns.write.parquet(f"{tmp_path}/conversations.parquet")
+    assert jobs.format_conversations(spark, str(tmp_path)).count() == 1
+    assert jobs.format_conversations(spark, str(tmp_path), segment_turns=10_000).count() == 2
