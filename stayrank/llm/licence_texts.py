@@ -1,69 +1,123 @@
-"""The public wording of licence notices, which the licence classifier learns from and is checked against."""
+"""The public wording of licence notices, which the licence classifier learns from and is checked against.
+
+Brackets enclose the naming words of a wording, which a text must have exactly.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 NO_LICENCE, UNKNOWN = "none", "unknown"
 
 # Ways to say that a work is under a named licence.
-PHRASINGS = (
+GRANTS = (
     "Licensed under {}",
-    "This work is licensed under {}",
     "Released under {}",
-    "Distributed under the terms of {}",
-    "Text is available under {}",
+    "Distributed under {}",
+    "Published under {}",
+    "Available under {}",
+    "under the terms of {}",
+    "under the terms and conditions of {}",
     "License: {}",
+    "SPDX-License-Identifier: {}",
+    "{} licensed",
 )
 
+# Ways to say so that need a name which means nothing else.
+SHORT_GRANTS = ("under {}", "subject to {}", "governed by {}", "covered by {}")
+
+# Words that add a further licence to a notice.
+CONJUNCTIONS = ("and", "or")
+
 # The names that each family goes by.
 NAMES = {
-    "mit": ("the MIT License", "MIT", "the Expat License"),
-    "apache": ("the Apache License, Version 2.0", "the Apache Software License", "Apache-2.0"),
-    "bsd": ("the BSD License", "the 3-Clause BSD License", "BSD-3-Clause"),
-    "mpl": ("the Mozilla Public License, v. 2.0", "MPL-2.0"),
-    "gpl": ("the GNU General Public License, version 3", "the GNU General Public License", "GPL-2.0", "GPLv3"),
-    "lgpl": ("the GNU Lesser General Public License", "the GNU Library General Public License", "LGPL-2.1"),
-    "agpl": ("the GNU Affero General Public License, version 3", "AGPL-3.0"),
-    "cc-by": ("a Creative Commons Attribution 4.0 International License", "CC BY 4.0"),
-    "cc-by-sa": ("a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0"),
-    "cc-by-nd": ("a Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0"),
+    "mit": ("the [MIT] License", "the [Expat] License"),
+    "apache": ("the [Apache] License, Version 2.0", "the [Apache] Software License"),
+    "bsd": ("the [BSD] License", "the 3-Clause [BSD] License", "a [BSD]-style license"),
+    "mpl": ("the [Mozilla Public License], v. 2.0", "[MPL]-2.0"),
+    "gpl": ("the [GNU General Public License], version 3", "the GNU [GPL]", "[GPL]-2.0", "[GPL]v3"),
+    "lgpl": ("the GNU [Lesser General Public License]", "the GNU [Library General Public License]", "[LGPL]-2.1"),
+    "agpl": ("the GNU [Affero General Public License], version 3", "[AGPL]-3.0"),
+    "cc-by": ("a [Creative Commons Attribution] 4.0 International License", "[CC BY] 4.0"),
+    "cc-by-sa": ("a [Creative Commons Attribution-ShareAlike] 4.0 International License", "[CC BY-SA] 4.0"),
+    "cc-by-nd": ("a [Creative Commons Attribution-NoDerivatives] 4.0 International License", "[CC BY-ND] 4.0"),
     "cc-by-nc": (
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 3.0",
-        "CC BY-NC-ND 4.0",
+        "a [Creative Commons Attribution-NonCommercial] 4.0 International License",
+        "a [Creative Commons Attribution-NonCommercial-ShareAlike] 4.0 International License",
+        "a [Creative Commons Attribution-NonCommercial-NoDerivatives] 4.0 International License",
+        "[CC BY-NC] 4.0",
+        "[CC BY-NC-SA] 3.0",
+        "[CC BY-NC-ND] 4.0",
+        "[CC BY-SA-NC]",
+        "[CC BY-ND-NC] 1.0",
     ),
-    "public-domain": ("CC0 1.0 Universal", "the Creative Commons Zero public domain dedication", "the Unlicense"),
+    "public-domain": ("[CC0] 1.0 Universal", "the [Creative Commons Zero] dedication", "the [Unlicense]"),
 }
 
+# Names that also have other meanings.
+SHORT_NAMES = {"mit": ("[MIT]",), "apache": ("[Apache]-2.0",), "bsd": ("[BSD]-3-Clause",)}
+
 # Sentences from the licences and from their standard headers.
 CLAUSES = {
     "mit": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "The above copyright notice and this permission notice shall be included in all copies",
-    ),
-    "apache": (
-        "you may not use this file except in compliance with the License",
-        "Unless required by applicable law or agreed to in writing, software distributed under the License",
-    ),
-    "bsd": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Redistributions of source code must retain the above copyright notice",
+        "[Permission is hereby granted], free of charge, to any person obtaining a copy of this software",
+        "The above copyright notice and [this permission notice shall be included] in all copies",
     ),
-    "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License",),
-    "gpl": ("you can redistribute it and/or modify it under the terms of the GNU General Public License",),
-    "lgpl": ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",),
-    "agpl": ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",),
+    "apache": ("Unless [required by applicable law] or agreed to in writing, software distributed under the License",),
+    "bsd": ("[Redistribution and use] in source and binary forms, with or without modification, are permitted",),
+    "mpl": ("This Source Code Form is subject to the terms of the [Mozilla Public License]",),
+    "gpl": ("you can redistribute it and/or modify it under the terms of the [GNU General Public License]",),
+    "lgpl": ("you can redistribute it and/or modify it under the terms of the GNU [Lesser General Public License]",),
+    "agpl": ("you can redistribute it and/or modify it under the terms of the GNU [Affero General Public License]",),
     "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "This work is in the public domain",
+        "This is free and unencumbered software released into the [public domain]",
+        "Released into the [public domain]",
+        "Dedicated to the [public domain]",
+        "Placed in the [public domain]",
+        "[is in the public domain]",
+        "[are in the public domain]",
     ),
     "proprietary": (
-        "All rights reserved",
-        "No part of this publication may be reproduced without prior written permission",
-        "Unauthorized copying of this file is strictly prohibited",
+        "[All rights reserved]",
+        "[No part of this] publication may be reproduced",
+        "[Unauthorized copying] of this file is strictly prohibited",
     ),
 }
 
+# A line of each legal text, with its family and the other families or wordings that the text only mentions.
+LEGAL_TEXTS = {
+    "[Redistributions of source code must retain] the above copyright notice": ("bsd", ("[All rights reserved]",)),
+    "[Apache] License, Version 2.0, January 2004": ("apache", ()),
+    "[GNU General Public License], Version 3, 29 June 2007": ("gpl", ("lgpl", "agpl")),
+    "GNU [Lesser General Public License], Version 3, 29 June 2007": ("lgpl", ("gpl",)),
+    "GNU [Lesser General Public License], Version 2.1, February 1999": ("lgpl", ("gpl",)),
+    "GNU [Affero General Public License], Version 3, 19 November 2007": ("agpl", ("gpl",)),
+}
+
+# Patterns for the other spellings of a word or name, in the order in which they are replaced.
+SPELLINGS = {
+    "licenc": "licens",
+    "n['’]t\\b|\\bno longer\\b": " not",
+    "v(?=[0-9])": " ",
+    "(lesser|library) (gnu )?(general public license|gpl)": "lgpl",
+    "affero (gnu )?(general public license|gpl)": "agpl",
+    "gnu (general )?public license": "gpl",
+    "mozilla public license": "mpl",
+    "\\bcc ?0\\b": "cc zero",
+    "creative commons( license)?": "cc",
+    "attribution": "by",
+    "non ?commercial": "nc",
+    "share ?alike": "sa",
+    "no ?deriv\\w*( works)?": "nd",
+}
+
+# Words that neither make nor break a notice, and words that deny the notice after them.
+FILLER_WORDS = "a an the either version v gnu clause international unported generic universal".split()
+NEGATIONS = "not never neither nor cannot".split()
+
+# What a grant may follow in a training example.
+SUBJECTS = ("", "This work is", "Text is", "The code of this project is")
+
 # Licences outside these families. Training sees the first list, and only calibration the second.
 OTHER_NAMES = (
     "the Eclipse Public License, Version 2.0",
@@ -86,12 +140,26 @@ MERE_MENTIONS = (
     "This work is available in the library, free of charge",
     "The new version of the software is distributed by mail",
     "The terms of the treaty protect the rights of any person",
+    "Under the terms of the lease, the rent is subject to review in January and June",
+    "The island is governed by a council and covered by forest",
+    "The code of this project is not published, and no part of the text is finished",
+    "This work is not in the public eye",
+    "The rights of the tenant are reserved to the court",
 )
 
 
-def phrased(names: tuple[str, ...]) -> list[str]:
-    """Every phrasing with every name."""
-    return [phrasing.format(name) for name in names for phrasing in PHRASINGS]
+def phrased(names: Sequence[str], grants: Sequence[str] = GRANTS) -> list[str]:
+    """Every grant with every name."""
+    return [grant.format(name) for name in names for grant in grants]
 
 
-TEMPLATES = {family: [*phrased(NAMES.get(family, ())), *CLAUSES.get(family, ())] for family in NAMES | CLAUSES}
+TEMPLATES = {
+    family: [
+        *phrased(NAMES.get(family, ()), (*GRANTS, *SHORT_GRANTS)),
+        *phrased(SHORT_NAMES.get(family, ())),
+        *phrased((*NAMES.get(family, ()), *SHORT_NAMES.get(family, ())), [f"{word} {{}}" for word in CONJUNCTIONS]),
+        *CLAUSES.get(family, ()),
+        *(line for line, (own, _) in LEGAL_TEXTS.items() if own == family),
+    ]
+    for family in NAMES | CLAUSES
+}

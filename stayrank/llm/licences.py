@@ -3,20 +3,21 @@
 A multinomial logistic regression over word unigrams and bigrams assigns each paragraph to a licence family, to
 ``unknown`` for the notice of some other licence, or to ``none``. It learns from the families' templates, damaged
 at random and set into paragraphs of the corpus. Held-out examples, among them licences that training never saw,
-calibrate its temperature and the odds of ``unknown``. A predicted family counts as confirmed only if the
-paragraph also holds most of one of that family's templates.
+calibrate its temperature and the odds of ``unknown``. A predicted family counts as confirmed only where one of its
+templates aligns with a span of the paragraph, and a paragraph can have several such spans.
 
 The model's size depends on the templates alone. It is compiled into the plan, so a scan needs no shuffle.
 """
 
 from __future__ import annotations
 
-import json
 import math
+import re
 import zlib
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import cycle, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -24,17 +25,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import ColumnLike, let
-from stayrank.llm import licence_texts
-from stayrank.llm.licence_texts import NO_LICENCE, TEMPLATES, UNKNOWN
+from stayrank.llm.licence_spans import SPAN_SCHEMA, TemplateAligner, constant
+from stayrank.llm.licence_texts import (
+    CONJUNCTIONS,
+    LEGAL_TEXTS,
+    MERE_MENTIONS,
+    NO_LICENCE,
+    OTHER_NAMES,
+    SUBJECTS,
+    TEMPLATES,
+    UNKNOWN,
+    UNSEEN_NAMES,
+    phrased,
+)
 from stayrank.sources.scratch import materialize, scratch_scope
 
 # A line break after the end of a sentence, or a blank line. Hard-wrapped sentences therefore stay whole.
 PARAGRAPH_BREAK = r"\n(?:(?<=[.!?]\r?\n)\s*+|[^\S\n]*+\n\s*+)"
-MIN_TEMPLATE_MATCH = 0.6
 
 MAX_BACKGROUND_PARAGRAPHS = 2_000
 EXAMPLES_PER_CLASS, HELD_OUT_PERCENT, DROPPED_WORD_PERCENT = 400, 20, 6
 
+# A long clause is also learnt with only this many words after its name, since it is for templates to be strict.
+SHORTENED_WORDS = 4
+
 # Paragraphs of the corpus have no labels, so those that may be notices are not used as examples of ``none``.
 MAYBE_A_NOTICE = "(?i)licen[sc]|copyright|rights|permission|public domain|redistribut"
 
@@ -44,12 +58,12 @@ UNKNOWN_OFFSETS = (-1.0, -0.5, 0.0, 0.5, 1.0, 1.5, 2.0, 3.0)
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A bias and each n-gram's weights, in the order of ``classes``, and the n-grams of each family's templates."""
+    """A bias and each n-gram's weights, in the order of ``classes``, and the families' templates."""
 
     classes: list[str]
     bias: list[float]
     weights: dict[str, list[float]]
-    templates: dict[str, list[list[str]]]
+    aligner: TemplateAligner
     temperature: float = 1.0
     unknown_offset: float = 0.0
 
@@ -59,35 +73,32 @@ class LicenceModel:
         buckets = [{} for _ in self.weights]
         for gram, weights in self.weights.items():
             buckets[zlib.crc32(gram.encode()) % len(buckets)][gram] = weights
-        table = _constant(buckets, "array<map<string, array<double>>>")
+        table = constant(buckets, "array<map<string, array<double>>>")
 
         def add(logits: Column, gram: Column) -> Column:
             return F.zip_with(logits, table[F.crc32(gram) % len(buckets)][gram], lambda total, more: total + more)
 
         known = F.array_distinct(F.filter(grams, lambda gram: table[F.crc32(gram) % len(buckets)][gram].isNotNull()))
-        return F.aggregate(known, _constant(self.bias, "array<double>"), add)
-
-    def template_match(self, family: Column, grams: Column) -> Column:
-        """The largest share of the n-grams of one of the family's templates that are among these, or null."""
-        templates = _constant(self.templates, "map<string, array<array<string>>>")[family]
-        return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(own, grams)) / F.size(own)))
+        return F.aggregate(known, constant(self.bias, "array<double>"), add)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, text: str = "text") -> DataFrame:
     """Classify every paragraph of each whole text, and add ``notices``, ``families`` and ``licence``.
 
-    A notice has its ``paragraph`` number from 0, its ``family``, the calibrated ``probability``, its
-    ``template_match`` and whether that ``confirmed`` it. ``families`` lists the confirmed ones. ``licence`` is the
-    only one of them, or ``mixed``; without any it is ``unknown`` if that class was predicted, and else ``none``.
+    A notice has its ``paragraph`` number from 0, the calibrated ``probability`` of its family against the classes
+    that are not confirmed there, and the fields of ``TemplateAligner.spans``. A paragraph has one for each confirmed
+    span, or else one for its unconfirmed prediction. ``families`` lists the confirmed ones, less those that a legal
+    text in the document only mentions. ``licence`` is the only one of them, or ``mixed``; without any it is
+    ``unknown`` if that class was predicted, and else ``none``.
 
-    A null or empty text has no notices. Of equally likely classes the first wins. Each row is scanned by itself,
-    so repeated rows stay, and columns with the names of the results are replaced.
+    A null or empty text has no notices, and a very long one is read whole. Of equally likely classes the first wins.
+    Each row is scanned by itself, so repeated rows stay and an empty table stays empty. Columns with the names of the
+    results are replaced.
     """
     paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_BREAK)
-    notices = F.transform(paragraphs, lambda paragraph, number: _notice(model, _grams(_words(paragraph)), number))
-    scanned = docs.withColumn("notices", F.array_compact(notices))
-    confirmed = F.filter("notices", lambda notice: notice["confirmed"])
-    scanned = scanned.withColumn("families", F.sort_array(F.array_distinct(confirmed["family"])))
+    notices = F.transform(paragraphs, lambda paragraph, number: _notices(model, paragraph, number))
+    scanned = docs.withColumn("notices", F.flatten(F.array_compact(notices)))
+    scanned = scanned.withColumn("families", _granted(F.filter("notices", lambda notice: notice["confirmed"])))
     unconfirmed = F.when(F.array_contains("notices.family", UNKNOWN), UNKNOWN).otherwise(NO_LICENCE)
     licence = F.coalesce(F.when(F.size("families") > 1, "mixed"), F.get("families", 0), unconfirmed)
     return scanned.withColumn("licence", licence)
@@ -103,46 +114,80 @@ def fit_licence_model(
 
     Up to ``max_background`` paragraphs of ``docs`` show it ordinary text. The table needs no labels and may be empty.
     """
-    others = licence_texts.phrased(licence_texts.OTHER_NAMES)
-    wordings = {NO_LICENCE: licence_texts.MERE_MENTIONS, UNKNOWN: others, **templates}
-    as_grams = F.transform_values(_by_class(wordings), lambda _, own: F.transform(own, lambda one: _grams(_words(one))))
-    grams = docs.sparkSession.range(1).select(as_grams).first()[0]
+    aligner, others = TemplateAligner.compile(docs.sparkSession, templates), _unknown_wordings(OTHER_NAMES)
+    wordings = {NO_LICENCE: MERE_MENTIONS, UNKNOWN: others} | {name: _wordings(own) for name, own in templates.items()}
     # The names of other licences stay out of the vocabulary, so that unknown is learnt as the lack of a known name.
-    vocabulary = sorted({gram for name in grams.keys() - {UNKNOWN} for of_text in grams[name] for gram in of_text})
+    known = constant([one for name, own in wordings.items() if name != UNKNOWN for one in own], "array<string>")
+    grams = F.array_distinct(F.flatten(F.transform(known, lambda one: _grams(_words(one)))))
+    vocabulary = sorted(docs.sparkSession.range(1).select(grams).first()[0])
     with scratch_scope():
         examples = materialize(_examples(_background(docs, text, max_background), wordings))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
         learner = LogisticRegression(family="multinomial", maxIter=25, regParam=1e-4, standardization=False)
         fitted = learner.fit(vectorizer.transform(examples.where(~F.col("held_out")).coalesce(1)))
         weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T.round(3).tolist(), strict=True))
-        own_grams = {family: [sorted(set(of_text)) for of_text in grams[family]] for family in templates}
-        model = LicenceModel(list(wordings), fitted.interceptVector.tolist(), weights, own_grams)
+        model = LicenceModel(list(wordings), fitted.interceptVector.tolist(), weights, aligner)
         return _calibrate(model, examples.where("held_out"))
 
 
-def _notice(model: LicenceModel, grams: Column, number: Column) -> Column:
-    """What a paragraph with these n-grams states, or null."""
+def _notices(model: LicenceModel, paragraph: Column, number: Column) -> Column:
+    """What a paragraph states, or null. Every family that is likelier there than no licence counts as predicted."""
+    classes = F.lit(model.classes)
+
+    def decide(logits: Column) -> Column:
+        likeliest = classes[F.array_position(logits, F.array_max(logits)) - 1]
+
+        def logit_of(family: Column) -> Column:
+            return logits[F.array_position(classes, family) - 1]
+
+        def choose(spans: Column) -> Column:
+            no_licence = logits[model.classes.index(NO_LICENCE)]
+            confirmed = F.filter(spans, lambda span: span["confirmed"] & (logit_of(span["family"]) > no_licence))
+            nearest = F.array_max(F.filter(spans, lambda span: span["family"] == likeliest))
+            unmatched = constant({"confirmed": False}, SPAN_SCHEMA).withField("family", likeliest)
+            return F.when(F.size(confirmed) > 0, confirmed).otherwise(F.array(F.coalesce(nearest, unmatched)))
+
+        def with_probabilities(spans: Column) -> Column:
+            def describe(families: Column, span: Column) -> Column:
+                others = F.array_remove(families, span["family"])
+                rivals = F.filter(logits, lambda _, place: ~F.array_contains(others, classes[place]))
+                probability = F.exp(logit_of(span["family"]) - _log_total(rivals))
+                return span.withField("paragraph", number).withField("probability", probability)
+
+            families = F.array_distinct(spans["family"])
+            return let(families, lambda families: F.transform(spans, lambda span: describe(families, span)))
 
-    def decide(grams: Column, logits: Column) -> Column:
-        best = F.array_max(logits)
-        family = F.lit(model.classes)[F.array_position(logits, best) - 1]
+        return F.when(likeliest != NO_LICENCE, let(let(model.aligner.spans(paragraph), choose), with_probabilities))
 
-        def describe(match: Column) -> Column:
-            return F.struct(
-                number.alias("paragraph"),
-                family.alias("family"),
-                F.exp(best - _log_total(logits)).alias("probability"),
-                match.alias("template_match"),
-                F.coalesce(match >= MIN_TEMPLATE_MATCH, F.lit(False)).alias("confirmed"),
-            )
+    logits = model.logits(_grams(_words(paragraph)))
+    return let(_calibrated(model, logits, model.temperature, model.unknown_offset), decide)
 
-        return F.when(family != NO_LICENCE, let(model.template_match(family, grams), describe))
 
-    def classify(grams: Column) -> Column:
-        logits = _calibrated(model, model.logits(grams), model.temperature, model.unknown_offset)
-        return let(logits, lambda logits: decide(grams, logits))
+def _granted(confirmed: Column) -> Column:
+    """The families of a document's confirmed notices, other than those that one of its legal texts mentions."""
+    mentions = constant({line: others for line, (_, others) in LEGAL_TEXTS.items()}, "map<string, array<string>>")
+    mentioned = F.flatten(F.array_compact(F.transform(F.array_distinct(confirmed["template"]), mentions.__getitem__)))
 
-    return let(grams, classify)
+    def without(names: Column) -> Column:
+        return F.filter(confirmed, lambda notice: ~F.arrays_overlap(names, F.array(notice.family, notice.template)))
+
+    return F.sort_array(F.array_distinct(let(mentioned, without)["family"]))
+
+
+def _wordings(templates: Sequence[str]) -> list[str]:
+    """Sentences to learn from. A clause comes up as often as a grant does with all its names, by their rarest word."""
+    # A template that only adds a name to a notice is no notice by itself.
+    notices = [template for template in templates if template.split()[0] not in CONJUNCTIONS]
+    cut_short = [re.sub(rf"(](\W+\w+){{{SHORTENED_WORDS}}}\b).+", r"\1", template) for template in notices]
+    whole = [re.sub(r"[\[\]]", "", template) for template in dict.fromkeys(notices + cut_short)]
+    uses = Counter(word for wording in whole for word in set(wording.split()))
+    repeats = (math.ceil(3 * len(SUBJECTS) / min(map(uses.get, wording.split()))) for wording in whole)
+    repeated = (wording for wording, times in zip(whole, repeats, strict=True) for _ in range(times))
+    return [f"{subject} {wording}" for subject, wording in zip(cycle(SUBJECTS), repeated)]
+
+
+def _unknown_wordings(names: Sequence[str]) -> list[str]:
+    return _wordings(phrased(names))
 
 
 def _background(docs: DataFrame, text: str, most: int) -> DataFrame:
@@ -166,7 +211,7 @@ def _examples(background: DataFrame, wordings: Mapping[str, Sequence[str]]) -> D
     rows, is_plain = rows.withColumn("seed", F.xxhash64("context", "variant")), F.col("variant") == 0
     label = F.when(is_plain, list(wordings).index(NO_LICENCE)).otherwise(draw("class", len(wordings)))
     held_out = draw("fold", 100) < HELD_OUT_PERCENT
-    unseen = {**wordings, UNKNOWN: licence_texts.phrased(licence_texts.UNSEEN_NAMES)}
+    unseen = {**wordings, UNKNOWN: _unknown_wordings(UNSEEN_NAMES)}
     choices = F.when(held_out, _by_class(unseen)).otherwise(_by_class(wordings))[F.lit(list(wordings))[label]]
     wording = _words(_pick(choices, F.col("seed")))
     damaged = F.filter(wording, lambda _, place: ~is_plain & (draw("drop", 100, place) >= DROPPED_WORD_PERCENT))
@@ -177,7 +222,7 @@ def _examples(background: DataFrame, wordings: Mapping[str, Sequence[str]]) -> D
 
 def _calibrate(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """Choose the temperature and the offset of ``unknown`` that give these examples the lowest log loss."""
-    grid = _constant(list(product(TEMPERATURES, UNKNOWN_OFFSETS)), "array<array<double>>")
+    grid = constant(list(product(TEMPERATURES, UNKNOWN_OFFSETS)), "array<array<double>>")
     trials = held_out.select("label", model.logits(F.col("grams")).alias("logits")).withColumn("trial", F.explode(grid))
     calibrated = _calibrated(model, F.col("logits"), F.col("trial")[0], F.col("trial")[1])
     loss = let(calibrated, lambda logits: _log_total(logits) - logits[F.col("label")])
@@ -221,9 +266,4 @@ def _pick(choices: Column, number: Column) -> Column:
 
 
 def _by_class(wordings: Mapping[str, Sequence[str]]) -> Column:
-    return _constant(wordings, "map<string, array<string>>")
-
-
-def _constant(value: object, schema: str) -> Column:
-    """A nested literal. As JSON it reaches the JVM in one call, and the optimizer parses it once."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+    return constant(wordings, "map<string, array<string>>")

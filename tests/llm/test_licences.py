@@ -1,10 +1,15 @@
 """Licence scans. The notices are made up for these tests and say nothing about this repository."""
 
+from itertools import pairwise
+
+import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from stayrank.llm import jobs
-from stayrank.llm.licences import _background, fit_licence_model, scan_licences
+from stayrank.llm.licence_spans import TemplateAligner
+from stayrank.llm.licences import PARAGRAPH_BREAK, _background, fit_licence_model, scan_licences
 from tests.helpers import column, count_shuffles
 from tests.llm.corpus import VERY_LONG, documents, uses_python
 
@@ -29,6 +34,26 @@ UNSEEN_WORDINGS = {
     "We walked across the commons to the public library.": "none",
 }
 
+CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+
+# Texts whose words alone, without their order, suggest other families than the confirmed ones.
+MISLEADING_WORDINGS = {
+    CREATIVE_COMMONS.format("NonCommercial-ShareAlike"): ["cc-by-nc"],
+    CREATIVE_COMMONS.format("NonCommercial-NoDerivatives"): ["cc-by-nc"],
+    CREATIVE_COMMONS.format("Share Alike Non-Commercial"): ["cc-by-nc"],
+    "This work is not in the public domain.": [],
+    "The manual isn't licensed under the MIT License.": [],
+    "Do not copy, all rights reserved.": ["proprietary"],
+    "All the rights of the tenant are reserved to the court, and all rights of way stay open.": [],
+    "The terms of the MIT License are shorter than those of the GNU General Public License.": [],
+    "The code is released under the MIT License. The data is licensed under CC BY-NC 4.0.": ["cc-by-nc", "mit"],
+    "License: MIT for code and CC BY-NC for data.": ["cc-by-nc", "mit"],
+    "Released under the MIT License. Tested on Linux and BSD.": ["mit"],
+    "No longer available under the GPL, but under the Apache License.": ["apache"],
+    "All rights reserved.\n\nRedistributions of source code must retain the above copyright notice.": ["bsd"],
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nYou may convey a copy under the GNU GPL.": ["lgpl"],
+}
+
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
@@ -47,6 +72,41 @@ def test_wordings_that_are_no_template(spark, model):
     assert dict(scanned.select("text", "licence").collect()) == UNSEEN_WORDINGS
 
 
+def test_only_templates_that_align_in_order_confirm_a_family(spark, model):
+    scanned = scan_licences(documents(spark, MISLEADING_WORDINGS), model)
+    assert dict(scanned.select("text", "families").collect()) == MISLEADING_WORDINGS
+
+
+def test_hand_worked_alignments(spark):
+    aligner = TemplateAligner.compile(spark, {"club": ["one two three [club rules] four five six seven"]})
+    edited = "one two new three, the club rules four five six"
+    expected = {
+        "So one two three club rules four five six seven go": [(1, "one two three club rules four five six seven")],
+        edited: [(1 - 1.5 / 8, edited)],
+        "not one two three club rules": [(0, "one two three club rules")],
+        "one two three club house rules four five six seven": [],
+        "one two three club. Rules four five six seven": [],
+    }
+    found = documents(spark, expected).select("text", aligner.spans(F.col("text"))).collect()
+    assert {text: [(span.template_match, span.span) for span in spans] for text, spans in found} == expected
+
+
+def test_plain_python_gives_the_same_probabilities(spark, sample_dir, model):
+    made = documents(spark, UNSEEN_WORDINGS | MISLEADING_WORDINGS)
+    for row in scan_licences(jobs.read(spark, sample_dir, "documents").union(made), model).collect():
+        for number, paragraph in enumerate(regex.split(PARAGRAPH_BREAK, row.text)):
+            words = regex.findall(r"\p{L}[\p{L}0-9]*", paragraph.lower().replace("licenc", "licens"))
+            grams = {*words, *map(" ".join, pairwise(words))} & model.weights.keys()
+            logits = np.sum([model.bias, *map(model.weights.get, grams)], axis=0) / model.temperature
+            logits[model.classes.index("unknown")] += model.unknown_offset
+            odds = dict(zip(model.classes, np.exp(logits - logits.max()), strict=True))
+            notices = [notice for notice in row.notices if notice.paragraph == number]
+            assert bool(notices) == (odds["none"] < 1)
+            rest = sum(odds[name] for name in odds.keys() - {notice.family for notice in notices})
+            for notice in notices:
+                assert notice.probability == pytest.approx(odds[notice.family] / (odds[notice.family] + rest))
+
+
 def test_a_notice_at_the_end_of_a_long_text_is_located_and_confirmed(spark, model):
     text = VERY_LONG.replace("\n", ".\n") + ".\n\nReleased under the MIT License."
     ((notice,),) = column(scan_licences(documents(spark, [text]), model), "notices")
