@@ -18,23 +18,40 @@ from stayrank.sources.scratch import scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the folder's labels, and scores a null text as empty."""
+    """Drop what the classifier rejects. It learns from the folder's labels, and scores a null text as empty.
+
+    A very long text is scored whole, a score exactly at the threshold stays, and repeated rows stay or go together.
+    """
+    jobs.use_small_batches(spark)
     return docs.where(quality_score(docs, jobs.train_quality_model(spark, sf_dir)) >= jobs.SCORE_THRESHOLD)
 
 
 def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules reject, with each source as a host. Null and empty texts go as too short."""
+    """Drop what the rules reject, with each source as a host. Null and empty texts go as too short.
+
+    A very long text is measured whole, and one exactly at a rule's limit stays. Repeated rows each count for their
+    host and share its verdict. A row without a source is judged by its own text alone.
+    """
+    jobs.use_small_batches(spark)
     judged = apply_host_rules(measure_texts(docs.select(F.struct("*").alias("row"), "source"), "row.text"))
     return judged.where("kept").select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row with the smallest id of each group of near duplicates. Rows without words or an id stay."""
+    """Keep one row with the smallest id of each group of near duplicates. Rows without words or an id stay.
+
+    A very long text is compared whole. Of rows that repeat or tie in their id, one stays, chosen by its text's hash.
+    """
+    jobs.use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null or empty text is its end token alone."""
+    """Place every piece of every row in a training sequence. A null or empty text is its end token alone.
+
+    A very long text is cut into full sequences and a rest. Repeated rows and tied pieces get separate places.
+    """
+    jobs.use_small_batches(spark)
     return jobs.packing_plan(docs)
 
 

@@ -28,8 +28,8 @@ def fingerprint_documents(docs: DataFrame, text: str = "text", k: int = SKETCH_S
     """Add each whole text's ``sketch``, the same as a ``fingerprint`` string, and its ``estimated_shingles``.
 
     Case and spacing are ignored, and a text of fewer than five words is one shingle. A null text, or one without
-    words, has the empty sketch and fingerprint. Equal texts get equal results, repeated rows stay, and columns
-    with the names of the results are replaced.
+    words, has the empty sketch and fingerprint. Equal texts get equal results, repeated rows stay, an empty
+    table stays empty, and columns with the names of the results are replaced.
     """
     sketched = docs.withColumn("sketch", sketch(text, k))
     return sketched.withColumns({"fingerprint": to_hex("sketch"), "estimated_shingles": distinct_shingles("sketch", k)})

@@ -40,10 +40,14 @@ QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT = (5, 0), (4, 2)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Open one of the corpus tables, and suit the session's Arrow batches to long rows unless they have been sized."""
+    """Open one of the corpus tables."""
+    return spark.read.parquet(table_path(data_dir, table))
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Suit the session's Arrow batches to long rows from now on, unless they have been sized already."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    return spark.read.parquet(table_path(data_dir, table))
 
 
 def is_held_out(folds: int, fold: int) -> Column:
@@ -59,12 +63,14 @@ def train_quality_model(spark: SparkSession, data_dir: str) -> quality.Factorisa
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, and whether its label was held out from training."""
+    use_small_batches(spark)
     docs = read(spark, data_dir, "documents")
     return _predictions(docs, quality.quality_score(docs, train_quality_model(spark, data_dir)), QUALITY_HOLD_OUT)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score, and whether its label was held out from training."""
+    use_small_batches(spark)
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     model = toxicity.fit_toxicity_model(docs, labels.where(~is_held_out(*TOXICITY_HOLD_OUT)))
     return _predictions(docs, toxicity.toxicity_score(docs, model), TOXICITY_HOLD_OUT)
@@ -79,12 +85,14 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
-    pages = extraction.extract_main_text(read(spark, data_dir, "pages"))
+    use_small_batches(spark)
+    pages = extraction.extract_main_text(read(spark, data_dir, "pages"), keep_html=False)
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's structure counts, the rules it breaks and its verdict, with its source as its host."""
+    use_small_batches(spark)
     docs = read(spark, data_dir, "documents").select("doc_id", "text", "source")
     judged = host_rules.apply_host_rules(text_statistics.measure_texts(docs).drop("text"))
     details = ["failed_rules", "host_rate", "host_verdict"]
@@ -105,11 +113,13 @@ def format_conversations(spark: SparkSession, data_dir: str, segment_turns: int
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
+    use_small_batches(spark)
     return near_duplicates.find_near_duplicates(read(spark, data_dir, "documents"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
+    use_small_batches(spark)
     return packing_plan(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
@@ -122,6 +132,7 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def build_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents as padded training sequences of near-equal length, each with the places of its pieces."""
+    use_small_batches(spark)
     docs, tokenizer_file = read(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir, WINDOW_TOKENIZER)
     return differencing.pack_windows(docs, tokenizer_file, WINDOW_TOKENS, END_OF_DOCUMENT)
 
@@ -135,6 +146,7 @@ def balance_windows(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 
 def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's best phrases: their count ``a``, the counts ``l`` and ``r`` of their parts, and their score."""
+    use_small_batches(spark)
     best = collocations.mine_collocations(read(spark, data_dir, "documents"))
     named = best.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r"})
     return named.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
@@ -149,6 +161,7 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of byte-pair tokens, with digests of its ids and of what they decode to."""
+    use_small_batches(spark)
     table = byte_pairs.MergeTable.read(_tokenizer_file(tokenizer_dir, BYTE_PAIR_RANKS))
     return byte_pairs.round_trip(read(spark, data_dir, "documents"), table).select(
         "doc_id",

@@ -109,7 +109,8 @@ def quality_score(docs: DataFrame, model: FactorisationMachine, text: str = "tex
     """The score from 0 to 1 of each whole text of ``docs``, as a column to select or filter by.
 
     A null text scores like an empty one, and null metadata is a value of its own. Each row is scored by itself,
-    so equal rows get equal scores and no other column matters. The model's size is fixed by ``SLOTS``.
+    so equal rows get equal scores, no other column matters, and an empty table stays empty. A very long text counts
+    with all its words. The model's size is fixed by ``SLOTS``.
     """
     shared = share(docs.sparkSession, model)
 

@@ -26,7 +26,8 @@ def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line.
     - ``n_repeat_words``: words inside a run of five that occurs twice or more, the first time included.
 
-    All are 0 for a null or empty text. Every row is measured by itself, so repeated rows stay.
+    All are 0 for a null or empty text. Every row is measured by itself, so repeated rows stay and an empty
+    table stays empty.
     """
     counts = map_texts(_as_struct, text, ", ".join(f"{name} long" for name in STATISTICS))
     return docs.withColumns({name: counts[name] for name in STATISTICS})
