@@ -143,13 +143,15 @@ def _choose_body(slots: list[Seen]) -> Seen | None:
         best[slot] = max([slot, *map(best.get, slot.children)], key=lambda container: container.score)
     if not best[page].score:
         return None
-    least = WEIGHT_IF_MARK_IS_DOUBTED[HINTED] * best[page].weight
-    headlines = [one for one in slots if one.tag in ("h1", "h2") and not one.in_record and one.parent.weight >= least]
-    for headline in sorted(headlines, key=lambda heading: heading.tag)[:2]:
+    least, is_sure = WEIGHT_IF_MARK_IS_DOUBTED[HINTED] * best[page].weight, best[page].fillings > 1
+    headings = [one for one in slots if one.tag in ("h1", "h2") and not one.in_record and one.parent.weight >= least]
+    headlines = sorted((one for one in headings if one.fillings > 1 or not is_sure), key=lambda heading: heading.tag)
+    for headline in headlines[:2]:
         for scope in headline.path():
-            is_story = scope.tag == "article" and headline.tag == "h1" and scope.chars > headline.chars
-            is_enough = best[page].fillings < 2 and best[scope].score >= NEAR_HEADLINE_SHARE * best[page].score
-            if best[scope].score and (is_story or is_enough):
+            is_story = scope.tag == "article" and headline.tag == headlines[0].tag and scope.chars > headline.chars
+            is_teaser = headline.tag != "h1" and headline.is_links
+            is_enough = not is_sure and best[scope].score >= NEAR_HEADLINE_SHARE * best[page].score
+            if best[scope].score and ((is_story and not is_teaser) or is_enough):
                 return best[scope]
     return best[page]
 
@@ -159,7 +161,7 @@ def _own_weight(slot: Seen, page: Seen) -> float:
     if not slot.mark or 2 * slot.marked <= slot.pages or (slot.mark == HINTED and slot.tag in ("article", "main")):
         return weight
     holds_what_varies = slot.fillings > 1 and (slot.mark == HINTED or 2 * slot.chars > page.chars)
-    is_doubted = holds_what_varies or not slot.tags.isdisjoint({"h1", "h2", "main", "article"})
+    is_doubted = holds_what_varies or not slot.tags.isdisjoint({"h1", "h2", "h3", "main", "article"})
     return weight * (WEIGHT_IF_MARK_IS_DOUBTED if is_doubted else WEIGHT_IF_MARK_HOLDS)[slot.mark]
 
 
@@ -241,19 +243,19 @@ class _Article:
         return [root, *kept, *filter(None, [headline])]
 
     def _headline(self) -> Seen | None:
-        """The nearest varying headline before a root that has none. A second-level one must stand alone in its box."""
+        """The nearest varying headline before a root that has none. One below the first level must fill its box."""
         root = self.root
         for slot in root.path() if "h1" not in root.tags else ():
             found = []
             for box in slot.parent.children[: slot.parent.children.index(slot)]:
                 for heading in self.slots[box.index : box.end] if not box.is_record else ():
                     is_plain = heading.parent.weight >= root.parent.weight
-                    is_alone = heading.tag == "h2" and is_plain and heading.chars == box.chars
+                    is_alone = heading.tag in ("h2", "h3") and is_plain and heading.chars == box.chars
                     is_likely = is_plain and not (root.tag == "article" and root.first_text.heading)
                     varies = self._varies if is_likely else self._is_known_to_vary
                     found += [heading] if (heading.tag == "h1" or is_alone) and varies(heading) else []
             if found:
-                return min(found, key=lambda heading: -heading.index if heading.tag == "h1" else heading.index)
+                return min(found, key=lambda one: (one.tag, -one.index if one.tag == "h1" else one.index))
         return None
 
     def _is_extra(self, slot: Seen) -> bool:
@@ -280,7 +282,9 @@ class _Article:
             return False
         is_among_its_like = any(other.tag == slot.tag and not other.mark for other in slot.parent.children)
         is_text = is_among_its_like and (slot.tag == "section" or (slot.tag == "p" and self.n_stories > 1))
-        return slot.fillings > 1 or is_text or "h1" in slot.tags or slot.tag in STRUCTURE_TAGS - LIST_TAGS
+        is_text |= slot.tag in STRUCTURE_TAGS - LIST_TAGS
+        reads_as_text = slot.tag != "div" or slot.repeats or not slot.tags.isdisjoint({"h2", *STRUCTURE_TAGS})
+        return (slot.fillings > 1 and reads_as_text) or is_text or "h1" in slot.tags
 
     def _is_widget(self, box: Seen) -> bool:
         """A fixed form under a constant label, such as an advert. A section has prose, a structure or a title."""
@@ -297,4 +301,6 @@ def _continues(part: Seen, sibling: Seen, is_under_headline: bool) -> bool:
         return True
     own, other = part.first_text.heading, sibling.first_text.heading
     is_section = sibling.tag == "section" or bool(own and other and own.tag == other.tag)
-    return is_under_headline and sibling.index > part.index and (is_section or sibling.tag in {*PROSE_TAGS, "table"})
+    is_main_text = part.parent.tag == "main" and sibling.first_text.parent.tag == "p"
+    is_prose = is_main_text or sibling.tag in {*PROSE_TAGS, "table"}
+    return is_under_headline and sibling.index > part.index and (is_section or is_prose)

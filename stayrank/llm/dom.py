@@ -106,7 +106,7 @@ class _TreeBuilder:
         self.n_open = dict.fromkeys(BLOCK_TAGS, 0)
         # The blocks so far, and before each the running totals of the measures of a slot.
         self.texts, self.totals = [], [(0, 0, 0, 0)]
-        self.headlines, self.headlines_before_furniture = 0, {}
+        self.n_opened, self.titles_before_furniture = dict.fromkeys(BLOCK_TAGS, 0), {}
 
     def add_text(self, text: str) -> None:
         if "&" in text:
@@ -146,25 +146,27 @@ class _TreeBuilder:
         if attributes or tag == "header":
             node.label, node.mark = _read_names(tag, attributes, bool(self.n_open["article"] or self.n_open["main"]))
         if tag in FURNITURE_TAGS or (attributes and _is_furniture(attributes)):
-            self.headlines_before_furniture[node] = self.headlines
+            self.titles_before_furniture[node] = self._titles(tag)
         self.tags.append(tag)
         self.nodes.append(node)
         self.n_open[tag] += 1
-        self.headlines += tag in ("h1", "main")
+        self.n_opened[tag] += 1
 
     def _close(self) -> str:
         node, tag = self.nodes.pop(), self.tags.pop()
         self.n_open[tag] -= 1
-        headlines_before = self.headlines_before_furniture.pop(node, None)
-        if headlines_before == self.headlines:
-            del self.texts[node.start :], self.totals[node.start + 1 :]
-        elif headlines_before is not None:
-            # A form, or a menu that was never closed, may wrap the whole page.
+        if node in self.titles_before_furniture:
             node.mark = DECLARED
+            if self.titles_before_furniture.pop(node) == self._titles(tag):
+                del self.texts[node.start :], self.totals[node.start + 1 :]
         if len(self.texts) > node.start:
             self.nodes[-1].children.append(self._seal(node))
         return tag
 
+    def _titles(self, furniture: str) -> int:
+        """The signs so far that furniture wraps the whole page, as a form or a menu that was never closed may."""
+        return sum(map(self.n_opened.get, ("h1", "main", "h2", "article") if furniture == "form" else ("h1", "main")))
+
     def _seal(self, node: _Node) -> _Node:
         shapes = [shape for shape, _ in groupby(child.shape for child in node.children)]
         node.end, node.shape = len(self.texts), _hash(f"{node.label} {node.mark} {shapes}")
@@ -198,13 +200,13 @@ def _read_names(tag: str, attributes: dict[str, str], in_article: bool) -> tuple
     """An element's label, which is its tag and the first word of its class or id, and its mark.
 
     A class of nothing but furniture words declares furniture. One word of a longer name only hints at it, as do ids
-    and the names of sections, since these often say what a text is about.
+    and the names of sections and tables, since these often say what a text is about.
     """
     names = [*attributes.get("class", "").split(), attributes.get("id", "")]
     *classes, anchor = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
     words = [word for name in [*classes, anchor] for word in name]
     is_declared = (
-        not FOREIGN_WORDS.isdisjoint(words)
+        (tag != "table" and not FOREIGN_WORDS.isdisjoint(words))
         or (not in_article and "header" in (tag, *words))
         or (tag != "section" and any(name and FURNITURE_WORDS.issuperset(name) for name in classes))
     )

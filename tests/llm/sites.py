@@ -189,6 +189,28 @@ def lead_before_the_body(number):
     return _around(f"{page}</main>"), [headline, lead, *paragraphs]
 
 
+def parts_after_the_body(number):
+    (headline, paragraphs, body), more = _story(number), _varying("more", number, 3, 12)
+    parts = "<div class=c><div>{}</div></div><figure>{}</figure><div class=c><div><p>{}</div></div><div class=e><p>{}"
+    return _around(f"<main><h1>{headline}</h1>{parts.format(body, *more)}</main>"), [headline, *paragraphs, *more]
+
+
+def headline_in_the_site_header(number):
+    headline, paragraphs, body = _story(number)
+    return _around(f"<header><h1>{headline}</h1></header><div class=b>{body}</div>"), [headline, *paragraphs]
+
+
+def story_inside_a_form_and_a_widget(number):
+    headline, paragraphs, body = _story(number)
+    page = f"<form><h2>Our blog</h2><div class=widget><h3>{headline}</h3><div class=b>{body}</div></div></form>"
+    return page, [headline, *paragraphs]
+
+
+def longer_text_beside_the_article(number):
+    page, blocks = _article(number, "", headline_tag="h2")
+    return f"{page}<div class=s><p>{prose(f'side {number}', 300)}</p></div>", blocks
+
+
 def generated_class_names(number):
     (headline, paragraphs, body), (outer, inner) = _story(number), _varying("class", number, 2, 3)
     page = "<div class={}><h1>{}</h1>{}<div class={}>Join our club.</div></div>"
@@ -207,5 +229,9 @@ NAMED_SITES = [
     one_page_with_such_names,
     named_furniture_inside_the_article,
     lead_before_the_body,
+    parts_after_the_body,
+    headline_in_the_site_header,
+    story_inside_a_form_and_a_widget,
+    longer_text_beside_the_article,
     generated_class_names,
 ]
