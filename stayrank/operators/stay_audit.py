@@ -29,6 +29,11 @@ def with_reject_reason(lines: DataFrame) -> DataFrame:
     return lines.withColumn("reject_reason", F.coalesce(*(F.when(applies, name) for name, applies in defects.items())))
 
 
+def accepted_counts(vetted: DataFrame) -> DataFrame:
+    """Each hotel once, with the greatest of its accepted counts as it was written: an export that can be scored."""
+    return vetted.where(F.isnull("reject_reason")).groupBy(CITY, HOTEL).agg(F.max_by(COUNT, _count()).alias(COUNT))
+
+
 def audit_cities(vetted: DataFrame, booked: DataFrame) -> DataFrame:
     """One row per city, the null one included, that has an exported row or a hotel with ``booked`` nights.
 

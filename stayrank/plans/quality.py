@@ -48,18 +48,22 @@ def audit_stay_export(
     data_dir: str,
     csv_dir: str | None = None,
     quarantine_dir: str | None = None,
+    clean_dir: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Vet a CSV of confirmed stays: set bad rows aside, and compare each city's hotels with the bookings.
 
-    The rejected rows become the table in ``quarantine_dir``, whole and each with its ``reject_reason``. Without a
-    ``csv_dir``, the stay count table is exported first, with counts such as 3.0, as spreadsheets write them.
+    The rejected rows become the table in ``quarantine_dir``, whole and each with its ``reject_reason``. The accepted
+    hotels become the CSV files of ``clean_dir``, if one is given. Without a ``csv_dir``, the stay count table is
+    exported first, with counts such as 3.0, as spreadsheets write them.
     """
     path = csv_dir or _export_with_decimal_counts(spark, data_dir)
     lines = csv.scan_csv_leniently(spark, path, schemas.STAY_COUNTS.names, multiline or not csv_dir)
     vetted = stay_audit.with_reject_reason(materialize(lines))
     quarantine = VersionedTable(spark, quarantine_dir or scratch_folder(spark, "quarantine"))
     quarantine.overwrite(vetted.where(F.col("reject_reason").isNotNull()))
+    if clean_dir:
+        csv.export_csv(stay_audit.accepted_counts(vetted), clean_dir)
     return stay_audit.audit_cities(vetted, count_confirmed_stays(read_table(spark, data_dir, "bookings")))
 
 

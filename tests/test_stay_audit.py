@@ -8,6 +8,7 @@ import pytest
 
 from stayrank.operators.correlation import spearman_by_group
 from stayrank.operators.skew import HOT_KEY_ROWS_SETTING
+from stayrank.plans.popularity import normalize_popularity
 from stayrank.plans.quality import audit_stay_export
 from stayrank.sources.tables import VersionedTable
 from tests import awkward_tables
@@ -39,14 +40,14 @@ NIGHTS = {(7, 1): 2, (7, 2): 5, (7, 3): 1, (7, 4): 8, (7, 5): 3, (7, 8): 0, (9,
 
 @pytest.fixture
 def audit(spark, tmp_path):
-    def run(text):
+    def run(text, **options):
         bookings = [
             {"voyagercityid": city, "voyagerhotelid": hotel, "status": "manual", "room_nights": nights}
             for (city, hotel), nights in NIGHTS.items()
         ]
         (tmp_path / "stays.csv").write_text(text)
         folder = awkward_tables.write(tmp_path, {"bookings": bookings})
-        return audit_stay_export(spark, folder, f"{tmp_path}/stays.csv", f"{tmp_path}/quarantine")
+        return audit_stay_export(spark, folder, f"{tmp_path}/stays.csv", f"{tmp_path}/quarantine", **options)
 
     return run
 
@@ -79,6 +80,13 @@ def test_the_quarantine_holds_the_whole_rejected_rows_of_the_latest_run(spark, a
     assert_rows(VersionedTable(spark, f"{tmp_path}/quarantine").read(), expected)
 
 
+def test_the_accepted_hotels_can_be_scored(spark, audit, tmp_path):
+    audit(EXPORT, clean_dir=f"{tmp_path}/clean")
+    scored = normalize_popularity(spark, str(tmp_path), f"{tmp_path}/clean").dropna()
+    counts = [("7", "1", 3), ("7", "2", 3), ("7", "3", 0), ("7", "4", 2**53 + 1), ("7", "8", 1), ("007", "1", 5)]
+    assert_rows(scored.select("voyagercityid", "hotel", "confirmedbookings"), counts)
+
+
 def test_a_missing_column_is_an_error(audit):
     with pytest.raises(ValueError, match="lacks the columns confirmedbookings"):
         audit("voyagercityid,hotel\n7,1\n")
