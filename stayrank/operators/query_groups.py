@@ -33,17 +33,18 @@ def query_groups(impressions: DataFrame, searches: DataFrame, split_ends: Mappin
         raise ValueError("there must be a split, and each must end after the one before it")
     split = _split_at(F.col("searchTime"), split_ends)
     closes_in = _split_at(F.col("sessionEnd") + F.lit(BOOKING_HORIZON), split_ends)
-    rows = materialize(impressions.where(split == closes_in))
+    rows = materialize(impressions.where(split == closes_in).withColumn("split", split))
 
-    identity = dict.fromkeys([*SESSION_KEY, *SESSION_ORDER])
-    sessions = rows.groupBy(*identity).agg((F.min("outcome") < F.max("outcome")).alias("has_choice"))
-    sessions = materialize(sessions.where("has_choice").select(*identity, split.alias("split")))
+    # With the split in the key, a filter on it reaches both sides of the last join.
+    key, has_choice = [*SESSION_KEY, "split"], (F.min("outcome") < F.max("outcome")).alias("has_choice")
+    sessions = rows.groupBy(*dict.fromkeys([*key, *SESSION_ORDER])).agg(has_choice)
+    sessions = materialize(sessions.where("has_choice").drop("has_choice"))
     listed = sessions.join(_lists_of_tied(sessions, searches), list(SESSION_KEY), "left")
     # Splits follow one another in time, so each is one run of the numbers.
     numbered = number_in_order(listed, [*SESSION_ORDER, "hotels"], "number")
     firsts = F.broadcast(numbered.groupBy("split").agg(F.min("number").alias("first")))
     qid = (F.col("number") - F.col("first") + 1).alias("qid")
-    return join_summary(rows, numbered.join(firsts, "split").select(*SESSION_KEY, "split", qid), SESSION_KEY)
+    return join_summary(rows, numbered.join(firsts, "split").select(*key, qid), key)
 
 
 def _split_at(time: Column, split_ends: Mapping[str, date]) -> Column:
