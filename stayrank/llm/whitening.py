@@ -79,6 +79,7 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", n_components: int
     Usable vectors have only finite entries and the commonest length above 0, the longer of two equally common ones.
     Repeated rows count each time. Directions without variance cannot be scaled and give no component, so an empty
     table or one of equal vectors has none. Equal variances get any orthogonal components of their common space.
+    Entries so large that their squares overflow are an error.
     """
     if n_components is not None and n_components < 1:
         raise ValueError("n_components must be at least 1")

@@ -1,7 +1,6 @@
 import base64
 import hashlib
 import sys
-from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
@@ -59,9 +58,9 @@ def test_every_code_point_is_split_as_the_library_splits_it():
     pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
     ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
     library = tiktoken.Encoding("classes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    merges, characters = MergeTable.from_ranks(ranks), map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
-    for some in batched(characters, 1 << 16):
-        text = "".join(f"a{character}\n1{character}\n!{character}\n" for character in some)
+    merges, points = MergeTable.from_ranks(ranks), [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]
+    for start in range(0, len(points), 50_000):
+        text = "".join(f"a{point:c}\n1{point:c}\n!{point:c}\n" for point in points[start : start + 50_000])
         assert merges.encode(pa.array([text])).flatten().equals(pa.array(library.encode_ordinary(text), pa.int32()))
 
 

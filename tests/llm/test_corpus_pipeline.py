@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,7 +7,17 @@ import corpus_pipeline
 from stayrank.llm import jobs, jobs_sql
 from stayrank.sources.scratch import materialize
 from tests.helpers import column
-from tests.llm.corpus import sql_over, table
+from tests.llm.corpus import DOCUMENTS, prose, sql_over, table
+
+# Ids 0 to 3 have at most one word, 4 is 10 words of odd characters, 5 has 8 words, 6 one long word, 7 repeats itself,
+# 8 is repeated lines and symbols, and 9 is very long. Row 100 and id 101 come twice. One row without an id has text.
+ODD_ROWS_KEPT = {
+    "quality_classifier": [9, 100, 100, 101, 101, None],
+    # Ids 0 to 9 share a source, which is blocked because most of them fail.
+    "quality_rules": [100, 100, 101, 101, None],
+    "near_duplicates": [*range(10), 100, 101, None, None],
+    "packing": [*range(10), 100, 100, 101, 101, None, None],
+}
 
 
 def test_each_stage_applies_its_operator_to_what_the_one_before_kept(spark, sample_dir):
@@ -22,13 +34,31 @@ def test_each_stage_applies_its_operator_to_what_the_one_before_kept(spark, samp
     assert set(column(corpus_pipeline.run(spark, sample_dir), "doc_id")) == unique
 
 
+@pytest.fixture(scope="module")
+def odd_dir(spark, odd_docs, tmp_path_factory):
+    """The odd rows among others, labelled as good where they are made-up prose."""
+    folder = tmp_path_factory.mktemp("odd")
+    others = [(200 + seed, prose(seed, 30 + seed)) for seed in range(20)] + [(-n, "y" * 3**n) for n in range(4, 11)]
+    docs = table(spark, [(id_, text, "en", "c.example", len(text)) for id_, text in others], DOCUMENTS)
+    docs = docs.union(odd_docs.select(docs.columns))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    docs.select("doc_id", (F.col("doc_id") >= 9).cast("int").alias("quality")).write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_a_stage_takes_odd_rows_with_extra_columns(spark, data_root, odd_docs, name, stage):
-    result = stage(spark, odd_docs, str(data_root / "sf0.001"))
+def test_a_stage_keeps_just_these_odd_rows_with_their_extra_columns(spark, odd_dir, odd_docs, name, stage):
+    result = materialize(stage(spark, odd_docs, odd_dir))
     if name == "packing":
-        assert result.where(F.col("piece") == 0).count() == odd_docs.count()
+        result = result.where(F.col("piece") == 0)
     else:
         assert result.columns == odd_docs.columns and result.exceptAll(odd_docs).isEmpty()
+    assert Counter(column(result, "doc_id")) == Counter(ODD_ROWS_KEPT[name])
+
+
+def test_without_their_source_odd_rows_are_judged_by_their_own_text(spark, odd_dir, odd_docs):
+    kept = corpus_pipeline.keep_within_rules(spark, odd_docs.withColumn("source", F.lit(None).cast("string")), odd_dir)
+    assert Counter(column(kept, "doc_id")) == Counter([4, 8, 9, *ODD_ROWS_KEPT["quality_rules"]])
 
 
 def test_empty_tables_give_no_sequences(spark, no_docs, tmp_path):
