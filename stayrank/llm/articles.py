@@ -67,6 +67,7 @@ class Seen:
         self.end = children[-1].end if children else self.index + 1
         self.first_text = children[0].first_text if children else self
         self.tags = {self.tag}.union(*(child.tags for child in children))
+        self.unmarked_tags = {child.tag for child in children if not child.mark}
         self.repeats = any(child.repeats for child in children) if children else self.nodes > self.pages
         # One text of each kind that lies outside structures.
         self.fields = {} if children or not self.parent else {(self.parent.label, self.is_links): self}
@@ -102,7 +103,7 @@ class Seen:
 
 def assign_roles(slots: list[dict]) -> dict:
     """The ``roles`` of a layout's slots, and the hashes of the ``constants`` that are template among its prose."""
-    seen, roles, constants = [Seen(**slot) for slot in slots], [DROPPED] * len(slots), set()
+    seen, roles, holders = [Seen(**slot) for slot in slots], [DROPPED] * len(slots), set()
     _connect(seen)
     if body := _choose_body(seen):
         article = _Article(seen, body)
@@ -111,8 +112,8 @@ def assign_roles(slots: list[dict]) -> dict:
             roles[text.index] = KEPT_WITH_LABEL if article.may_have_label(text) else KEPT
             if holder.constants and article.is_usual(holder) and not (text.heading or article.is_structured(text)):
                 roles[text.index] = KEPT_UNLESS_CONSTANT
-                constants.update(holder.constants)
-    return {"roles": roles, "constants": sorted(constants)}
+                holders.add(holder)
+    return {"roles": roles, "constants": sorted({constant for holder in holders for constant in holder.constants})}
 
 
 def _connect(slots: list[Seen]) -> None:
@@ -183,7 +184,7 @@ class _Article:
         opening = self.root.first_text
         has_one_headline = self.root.tag == "article" and opening.parent.tag == "h1" and opening.fillings == 1
         is_retold = 2 * body.constant_chars > sum(text.chars / text.pages for text in prose)
-        self.n_stories = 1 if has_one_headline or is_retold else lead.fillings
+        self.n_stories, self.variety = 1 if has_one_headline or is_retold else lead.fillings, lead.variety
         self.last_prose = max((text.index for text in prose if self._varies(text)), default=0)
 
     def texts(self) -> list[Seen]:
@@ -215,8 +216,9 @@ class _Article:
         return self.n_stories - max(self.body.pages - slot.pages, 0)
 
     def _varies(self, slot: Seen) -> bool:
-        """False only where the host's pages show that a slot changes at most half as often as the story."""
-        return not self.is_usual(slot) or 2 * slot.fillings > self._stories_with(slot)
+        """False only where a slot changes at most half as often as the story, and most of its fillings recur."""
+        recurs = 2 * slot.fillings <= self._stories_with(slot) and 2 * slot.variety <= self.variety
+        return not (recurs and self.is_usual(slot))
 
     def _is_known_to_vary(self, slot: Seen) -> bool:
         return slot.fillings > 1 and self._varies(slot)
@@ -280,7 +282,7 @@ class _Article:
             return bool(slot.heading)
         if 2 * slot.fillings <= self._stories_with(slot):
             return False
-        is_among_its_like = any(other.tag == slot.tag and not other.mark for other in slot.parent.children)
+        is_among_its_like = slot.tag in slot.parent.unmarked_tags
         is_text = is_among_its_like and (slot.tag == "section" or (slot.tag == "p" and self.n_stories > 1))
         is_text |= slot.tag in STRUCTURE_TAGS - LIST_TAGS
         reads_as_text = slot.tag != "div" or slot.repeats or not slot.tags.isdisjoint({"h2", *STRUCTURE_TAGS})

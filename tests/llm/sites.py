@@ -211,6 +211,12 @@ def longer_text_beside_the_article(number):
     return f"{page}<div class=s><p>{prose(f'side {number}', 300)}</p></div>", blocks
 
 
+def a_slot_that_is_mostly_template(number):
+    """Only every fifth story goes on after its list, where all have the same closing line."""
+    page, blocks = _article(number, "<ul><li>{}</ul>" + "<p>{}</p>" * (number % 5 == 1) + "<p>Tell a friend.</p>")
+    return page, blocks[:-1]
+
+
 def generated_class_names(number):
     (headline, paragraphs, body), (outer, inner) = _story(number), _varying("class", number, 2, 3)
     page = "<div class={}><h1>{}</h1>{}<div class={}>Join our club.</div></div>"
@@ -233,5 +239,6 @@ NAMED_SITES = [
     headline_in_the_site_header,
     story_inside_a_form_and_a_widget,
     longer_text_beside_the_article,
+    a_slot_that_is_mostly_template,
     generated_class_names,
 ]
