@@ -2,7 +2,8 @@
 
 A template's naming words stand in brackets, as in "Licensed under the [MIT] License". They must occur exactly, and
 the longest name at a place wins, so that CC BY is never found in CC BY-NC. The words before and after them are
-compared by edit distance. Each word is spelled as one character for that.
+compared by edit distance. Each word is spelled as one character for that. A template that ends in a full stop has to
+be a whole sentence.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class TemplateAligner:
             before, after = (spell(side, FILLER + COMMA) for side in three[::2])
             is_listed = bool(three[0]) and three[0][0] in CONJUNCTIONS
             context = {"family": family, "template": template, "before": before, "after": after, "is_listed": is_listed}
-            contexts.setdefault(spell(three[1]), {}).setdefault((family, before, after), context)
+            contexts.setdefault(spell(three[1]), {}).setdefault((family, before, after, template[-1] == "."), context)
         return cls(codes, {name: list(own.values()) for name, own in contexts.items()})
 
     def spans(self, paragraph: Column) -> Column:
@@ -130,9 +131,11 @@ def _align(template: Column, near: Column) -> Column:
     size = 1 + F.length(before) + F.length(after)
     clause = F.substring_index(F.replace(near["before"], F.lit(FILLER)), COMMA, 1)
     is_negated = F.left(clause, F.length(before) + SLACK_WORDS).contains(NEGATION) & ~before.contains(NEGATION)
+    n_words = 1 + F.length(F.translate(F.concat(*(near[side] for side in SIDES)), FILLER + COMMA, ""))
+    is_only_a_part = template["template"].endswith(".") & (n_words > size)
 
     def score(ends: Column) -> Column:
-        match = F.when(is_negated, 0.0).otherwise(1 - (ends[0]["cost"] + ends[1]["cost"]) / size)
+        match = F.when(is_negated | is_only_a_part, 0.0).otherwise(1 - (ends[0]["cost"] + ends[1]["cost"]) / size)
         return F.struct(
             match.alias("match"),
             size.alias("size"),

@@ -24,7 +24,7 @@ GRANTS = (
 )
 
 # Ways to say so that need a name which means nothing else.
-SHORT_GRANTS = ("under {}", "subject to {}", "governed by {}", "covered by {}")
+SHORT_GRANTS = ("under {}", "subject to {}", "governed by {}", "covered by {}", "{}.")
 
 # Words that add a further licence to a notice.
 CONJUNCTIONS = ("and", "or")
@@ -109,6 +109,8 @@ SPELLINGS = {
     "non ?commercial": "nc",
     "share ?alike": "sa",
     "no ?deriv\\w*( works)?": "nd",
+    "\\b(by|nc|sa|nd)(,| and)+ (?=(nc|sa|nd)\\b)": "$1 ",
+    "(?<!cc )\\bby (?=(nc|sa|nd)\\b)": "cc by ",
 }
 
 # Words that neither make nor break a notice, and words that deny the notice after them.

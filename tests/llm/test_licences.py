@@ -41,6 +41,10 @@ MISLEADING_WORDINGS = {
     CREATIVE_COMMONS.format("NonCommercial-ShareAlike"): ["cc-by-nc"],
     CREATIVE_COMMONS.format("NonCommercial-NoDerivatives"): ["cc-by-nc"],
     CREATIVE_COMMONS.format("Share Alike Non-Commercial"): ["cc-by-nc"],
+    "Licensed under a Creative Commons Attribution, Non-Commercial and No Derivatives licence.": ["cc-by-nc"],
+    "Licensed under Attribution-NonCommercial 4.0 International (CC BY-NC 4.0).": ["cc-by-nc"],
+    "CC BY-NC-SA 4.0": ["cc-by-nc"],
+    "The MIT License is short.": [],
     "This work is not in the public domain.": [],
     "The manual isn't licensed under the MIT License.": [],
     "Do not copy, all rights reserved.": ["proprietary"],
