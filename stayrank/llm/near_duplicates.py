@@ -107,9 +107,9 @@ def _neighbourhoods(filed: DataFrame) -> DataFrame:
 
 def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``node`` and ``component`` of every linked document, given the members of all neighbourhoods."""
-    full = F.sum("n_shingles") / MAX_BLOCK_SHINGLES
-    small = F.least(F.ceil(F.greatest(F.count("*") / SMALL_BLOCK_DOCS, full)), F.count("*"))
-    sized = members.groupBy("home").agg(small.alias("blocks"), F.ceil(full).alias("full_blocks"))
+    large = _blocks_for(F.lit(True))
+    small = F.greatest(F.ceil(F.count("*") / SMALL_BLOCK_DOCS), large)
+    sized = members.groupBy("home").agg(small.alias("blocks"), large.alias("large_blocks"))
     crowded = materialize(sized.where("blocks > 1"))
     deals = F.array(*(_tile(F.lit(deal), _block_among("blocks", seed=deal)) for deal in (0, 1)))
     tiles = F.when(F.col("blocks").isNull(), F.array(_tile(F.lit(0), F.lit(0)))).otherwise(deals)
@@ -120,7 +120,7 @@ def _link(members: DataFrame, texts: DataFrame, known_links: DataFrame, minhash:
         return components
 
     # A row is filtered once, next to the others of its first neighbourhood, which have the same shingles.
-    block = F.min_by(F.xxhash64("home", _block_among("full_blocks")), "home").alias("block")
+    block = F.min_by(F.xxhash64("home", _block_among("large_blocks")), "home").alias("block")
     crowd = members.join(broadcast_if_small(crowded), "home").withColumnRenamed("component", "node")
     crowd = crowd.groupBy("row", "node", "n_shingles", "signature").agg(block)
     crowd = crowd.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
