@@ -2,7 +2,7 @@
 
 Tasks sum the scatter of their vectors around their own mean, and these sums are merged up a tree (Chan, Golub and
 LeVeque, 1979). Nothing is multiplied before it is centred, so vectors far from the origin lose no accuracy. Only one
-matrix reaches the driver, and its size depends on the dimension alone.
+matrix is collected, and its size depends on the dimension alone.
 """
 
 from __future__ import annotations
