@@ -159,13 +159,23 @@ def _choose_body(slots: list[Seen]) -> Seen | None:
 
 def _own_weight(slot: Seen, page: Seen) -> float:
     weight = RECORD_WEIGHT if slot.is_record else HEADING_WEIGHT if slot.tag in HEADING_TAGS else 1.0
-    if not slot.mark or 2 * slot.marked <= slot.pages or (slot.mark == HINTED and slot.tag in ("article", "main")):
+    if not slot.mark or 2 * slot.marked <= slot.pages or _is_story_by_any_name(slot):
         return weight
     holds_what_varies = slot.fillings > 1 and (slot.mark == HINTED or 2 * slot.chars > page.chars)
     is_doubted = holds_what_varies or not slot.tags.isdisjoint({"h1", "h2", "h3", "main", "article"})
     return weight * (WEIGHT_IF_MARK_IS_DOUBTED if is_doubted else WEIGHT_IF_MARK_HOLDS)[slot.mark]
 
 
+def _is_story_by_any_name(slot: Seen) -> bool:
+    """Whether a slot is the main content by its tag, or opens with the page's own headline and goes on in prose."""
+    if slot.tag == "main" or (slot.tag == "article" and slot.mark == HINTED):
+        return True
+    title = slot.first_text.heading
+    if not title or title.tag != "h1" or title.is_links or slot.tag == "header":
+        return False
+    return slot.tag == "article" or (title.fillings > 1 and slot.chars - slot.link_chars > 2 * title.chars)
+
+
 class _Article:
     """The slots that belong to the story around a body."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import groupby
@@ -32,6 +33,9 @@ PAGE_SCHEMA = """
 # The elements and landmark roles of the HTML standard, by the part they play here. All other elements are inline.
 RAW_TAGS = "script style title noscript template textarea iframe svg".split()
 BREAK_TAGS = {"br", "hr"}
+VOID_TAGS = set("area base col embed img input link meta source track wbr".split())
+SUBHEADING_TAGS = {"h2", "h3", "h4", "h5", "h6"}
+QUOTING_TAGS = {"table", "pre", "blockquote"}
 FURNITURE_TAGS = set("nav aside footer menu dialog form button select video audio object canvas".split())
 FURNITURE_ROLES = set("alert banner complementary contentinfo dialog menu navigation search toolbar".split())
 BLOCK_TAGS = FURNITURE_TAGS | set(
@@ -44,12 +48,19 @@ IMPLIED_ENDS["tr"] = {"tr", "td", "th"}
 
 # Words in a class or id that name a part of the page around its article. Those of the first set name other people's
 # text, which varies from page to page like an article, so variation is no evidence against them.
-FOREIGN_WORDS = set("ad ads advert adverts advertisement advertising comment comments promo sponsor sponsored".split())
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising".split())
+FOREIGN_WORDS = ADVERT_WORDS | set("comment comments promo sponsor sponsored".split())
 FURNITURE_WORDS = FOREIGN_WORDS | set(
     "alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog discussion footer "
     "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share sharing "
     "sidebar social subscribe toolbar widget".split()
 )
+# Words that the title of a box may add to those without making it a topic, as in "Reader comments".
+BOX_TITLE_WORDS = FURNITURE_WORDS | set("all content latest links our reader readers recent top user your".split())
+
+# The first and last words of classes that give an element's topic or state, as in "category-social" and "ad-free".
+QUALIFIER_STARTS = set("category tag topic has with without no".split())
+QUALIFIER_ENDS = set("free open closed enabled disabled".split())
 
 SENTENCE_ENDS = tuple(".!?…。！？")
 
@@ -77,14 +88,15 @@ class _Node:
     end: int = 0
     mark: int = UNMARKED
     shape: int = 0
+    attributes: dict[str, str] | None = None
     children: list[_Node] = field(default_factory=list)
 
 
 def parse(html: str) -> dict:
     """A page in ``PAGE_SCHEMA``, with references decoded and spacing collapsed.
 
-    Scripts, styles, hidden elements and those that the standard reserves for furniture are left out. A slot's
-    ``filling`` is a hash of all the text below it.
+    Scripts, styles, hidden elements, inline adverts and the elements that the standard reserves for furniture are
+    left out. A slot's ``filling`` is a hash of all the text below it.
     """
     builder, parts = _TreeBuilder(), _MARKUP.split(html)
     builder.add_text(parts[0])
@@ -92,7 +104,7 @@ def parse(html: str) -> dict:
         if tag and is_end:
             builder.end(tag.lower())
         elif tag:
-            builder.start(tag.lower(), attributes)
+            builder.start(tag.lower(), _attributes(attributes))
         if text:
             builder.add_text(text)
     return _as_slots(builder.finish(), builder.texts, builder.totals)
@@ -103,35 +115,48 @@ class _TreeBuilder:
         self.tags, self.nodes = [""], [_Node("", 0)]
         self.pending: list[str] = []
         self.link_chars, self.in_link = 0, False
-        self.n_open = dict.fromkeys(BLOCK_TAGS, 0)
+        # An inline element that is left out, once more for each of its kind inside it. Its block ends it at the latest.
+        self.skipping: list[str] = []
+        self.n_open = defaultdict(int)
         # The blocks so far, and before each the running totals of the measures of a slot.
         self.texts, self.totals = [], [(0, 0, 0, 0)]
-        self.n_opened, self.titles_before_furniture = dict.fromkeys(BLOCK_TAGS, 0), {}
+        self.n_opened, self.titles_before_furniture = defaultdict(int), {}
 
     def add_text(self, text: str) -> None:
+        if self.skipping:
+            return
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(lambda found: found[1] or "�", text))
         self.pending.append(text)
         self.link_chars += len(text) if self.in_link else 0
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK_TAGS:
             self._end_text()
             while self.tags[-1] == "p" or self.tags[-1] in IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            self._open(tag, _attributes(attributes))
-        elif tag == "a":
-            self.in_link = "href" in _attributes(attributes)
+            self._open(tag, attributes)
         elif tag in BREAK_TAGS:
             self._end_text()
+        elif self.skipping:
+            self.skipping += [tag] if tag == self.skipping[0] else []
+        elif "-" in tag and self.tags[-1] != "p" and _is_custom_furniture(tag, attributes):
+            self._end_text()
+            self._open(tag, attributes)
+        elif attributes and tag not in VOID_TAGS and (_is_hidden(attributes) or _is_advert(attributes)):
+            self.skipping = [tag]
+        elif tag == "a":
+            self.in_link = "href" in attributes
 
     def end(self, tag: str) -> None:
-        if tag in BLOCK_TAGS:
+        if tag in BLOCK_TAGS or self.n_open.get(tag):
             self._end_text()
-            self.in_link = False
+            self.in_link, self.skipping = False, []
             if self.n_open[tag]:
                 while self._close() != tag:
                     pass
+        elif tag in self.skipping[:1]:
+            self.skipping.pop()
         elif tag == "a":
             self.in_link = False
 
@@ -142,7 +167,7 @@ class _TreeBuilder:
         return self._seal(self.nodes[0])
 
     def _open(self, tag: str, attributes: dict[str, str]) -> None:
-        node = _Node(tag, len(self.texts))
+        node, self.skipping = _Node(tag, len(self.texts), attributes=attributes), []
         if attributes or tag == "header":
             node.label, node.mark = _read_names(tag, attributes, bool(self.n_open["article"] or self.n_open["main"]))
         if tag in FURNITURE_TAGS or (attributes and _is_furniture(attributes)):
@@ -159,13 +184,16 @@ class _TreeBuilder:
             node.mark = DECLARED
             if self.titles_before_furniture.pop(node) == self._titles(tag):
                 del self.texts[node.start :], self.totals[node.start + 1 :]
+        elif node.mark == DECLARED and node.children and node.children[0].label[:2] in SUBHEADING_TAGS:
+            node.mark = _mark_under_heading(tag, node, self.texts[node.start])
         if len(self.texts) > node.start:
             self.nodes[-1].children.append(self._seal(node))
         return tag
 
     def _titles(self, furniture: str) -> int:
         """The signs so far that furniture wraps the whole page, as a form or a menu that was never closed may."""
-        return sum(map(self.n_opened.get, ("h1", "main", "h2", "article") if furniture == "form" else ("h1", "main")))
+        signs = ("h1", "main", "h2", "article") if furniture == "form" else ("h1", "main")
+        return sum(self.n_opened[tag] for tag in signs)
 
     def _seal(self, node: _Node) -> _Node:
         shapes = [shape for shape, _ in groupby(child.shape for child in node.children)]
@@ -187,31 +215,58 @@ def _attributes(markup: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(markup))} if markup else {}
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
+
+
+def _is_advert(attributes: dict[str, str]) -> bool:
+    return not ADVERT_WORDS.isdisjoint(attributes.get("class", "").lower().split())
+
+
 def _is_furniture(attributes: dict[str, str]) -> bool:
     return (
-        "hidden" in attributes
+        _is_hidden(attributes)
         or attributes.get("aria-hidden", "").lower() == "true"
         or attributes.get("role", "").lower() in FURNITURE_ROLES
-        or bool(_INVISIBLE.search(attributes.get("style", "")))
     )
 
 
+def _is_custom_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether a site's own element, which otherwise counts as inline, is a box of furniture."""
+    return _is_furniture(attributes) or _read_names(tag, attributes, in_article=True)[1] == DECLARED
+
+
 def _read_names(tag: str, attributes: dict[str, str], in_article: bool) -> tuple[str, int]:
     """An element's label, which is its tag and the first word of its class or id, and its mark.
 
     A class of nothing but furniture words declares furniture. One word of a longer name only hints at it, as do ids
-    and the names of sections and tables, since these often say what a text is about.
+    and the names of sections, tables and quotations, since these often say what a text is about. A class that gives a
+    topic or a state does not name the element at all.
     """
-    names = [*attributes.get("class", "").split(), attributes.get("id", "")]
-    *classes, anchor = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
+    *classes, anchor = map(_words, [*attributes.get("class", "").split(), attributes.get("id", "")])
+    label = ".".join([tag, *next(filter(None, [*classes, anchor]), [])[:1]])
+    classes = [name for name in classes if name and name[0] not in QUALIFIER_STARTS and name[-1] not in QUALIFIER_ENDS]
     words = [word for name in [*classes, anchor] for word in name]
     is_declared = (
-        (tag != "table" and not FOREIGN_WORDS.isdisjoint(words))
+        (tag not in QUOTING_TAGS and not FOREIGN_WORDS.isdisjoint(words))
         or (not in_article and "header" in (tag, *words))
-        or (tag != "section" and any(name and FURNITURE_WORDS.issuperset(name) for name in classes))
+        or (tag != "section" and any(map(FURNITURE_WORDS.issuperset, classes)))
     )
-    mark = DECLARED if is_declared else UNMARKED if FURNITURE_WORDS.isdisjoint(words) else HINTED
-    return ".".join([tag, *words[:1]]), mark
+    return label, DECLARED if is_declared else UNMARKED if FURNITURE_WORDS.isdisjoint(words) else HINTED
+
+
+def _mark_under_heading(tag: str, node: _Node, heading: str) -> int:
+    """A header around a lone subheading is a story's, and an id that spells out the heading is an anchor to a topic."""
+    if len(node.children) == 1:
+        return _read_names(tag, node.attributes, in_article=True)[1]
+    anchor = _words(node.attributes.get("id", ""))
+    if anchor != _words(heading) or BOX_TITLE_WORDS.issuperset(anchor):
+        return node.mark
+    return max(HINTED, _read_names(tag, node.attributes | {"id": ""}, in_article=True)[1])
+
+
+def _words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
 
 def _as_slots(page: _Node, texts: list[str], totals: list[tuple]) -> dict:

@@ -223,6 +223,52 @@ def generated_class_names(number):
     return _around(page.format(outer.replace(" ", ""), headline, body, inner.replace(" ", ""))), [headline, *paragraphs]
 
 
+def _beside_a_side_text(number, pattern):
+    headline, paragraphs, body = _story(number)
+    side = f"<div class=s><p>{prose(f'side {number}', 15)}</p></div>"
+    return _around(pattern.format(headline, body) + side), [headline, *paragraphs]
+
+
+def adverts_as_the_topic_of_every_article(number):
+    return _article(number, "", 'class="post category-advertising"', "h2")
+
+
+def states_in_the_classes_of_the_story(number):
+    story = '<div class="post has-comments"><h1>{}</h1><div class="text with-ads ad-free">{}</div></div>'
+    return _beside_a_side_text(number, story)
+
+
+def sponsored_stories(number):
+    return _beside_a_side_text(number, '<article class="post sponsored"><h1>{}</h1>{}</article>')
+
+
+def headline_in_a_named_header(number):
+    story = '<div class=post><div class="post-header"><h2>{}</h2></div><div class=text>{}</div></div>'
+    return _beside_a_side_text(number, story)
+
+
+def anchors_that_spell_their_headings(number):
+    more = '<section id="sponsor-deals"><h2>Sponsor deals</h2><p>{}</p></section>'
+    return _article(number, more + '<div class="part" id="ad-hoc-networks"><h2>Ad hoc networks</h2><p>{}</p></div>')
+
+
+def boxes_that_spell_their_headings(number):
+    more = '<section id="reader-comments"><h2>Reader comments</h2><p>{}</p></section>'
+    page, blocks = _article(number, more + '<section id="sponsored-content"><h2>Sponsored content</h2>{}</section>')
+    return page, blocks[:-4]
+
+
+def quotations_named_like_comments(number):
+    return _article(number, '<pre class="code-comment">{}</pre><blockquote class="expert-comment">{}</blockquote>')
+
+
+def inline_and_custom_furniture(number):
+    headline, paragraphs, body = _story(number)
+    boxes = '<span class="advert"><span>{}</span> {}</span><p><i hidden>{}</p><x-box class="ad"><p>{}</p></x-box>'
+    page = f"<article><h1>{headline}</h1>{boxes.format(*_varying('box', number, 4, 20))}{body}</article>"
+    return _around(page), [headline, *paragraphs]
+
+
 # Sites with misleading names or constant headings. These come out the same from two pages as from many.
 NAMED_SITES = [
     recipes,
@@ -241,4 +287,12 @@ NAMED_SITES = [
     longer_text_beside_the_article,
     a_slot_that_is_mostly_template,
     generated_class_names,
+    adverts_as_the_topic_of_every_article,
+    states_in_the_classes_of_the_story,
+    sponsored_stories,
+    headline_in_a_named_header,
+    anchors_that_spell_their_headings,
+    boxes_that_spell_their_headings,
+    quotations_named_like_comments,
+    inline_and_custom_furniture,
 ]

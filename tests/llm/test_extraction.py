@@ -308,3 +308,8 @@ def test_odd_pages(spark):
     assert [(row.page_id, row.text) for row in result.sort(F.asc_nulls_last("page_id")).collect()] == expected
     assert sorted(result.columns) == sorted(pages.columns)
     assert extract(spark, []) == {}
+
+
+def test_a_hidden_inline_element_takes_only_its_own_text_along():
+    markup = "<p>a <span hidden>x<span>x</span><b>x</b></span>b <img hidden>c<p>d <i style='display: none'>x<p>e"
+    assert [text for text, *_ in parse(markup)["blocks"]] == ["a b c", "d", "e"]
