@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.common import stack, sum_or_zero
 from stayrank.llm.tiles import count_pairs, pack, sort_pairs, unpack
-from stayrank.llm.words import Words, bounds_of, gather_texts, hash_columns, rows_as_binary, whole_text
+from stayrank.llm.words import Words, blocks, bounds_of, gather_texts, hash_columns, rows_as_binary, whole_text
 from stayrank.operators.ranking import number_in_order
 from stayrank.session import send_with_tasks
 from stayrank.sources.scratch import materialize, release
 
 send_with_tasks(__name__)
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES, PART_BYTES = 16 << 20, 1 << 20
 PAIRS_PER_SHARD = 2_000_000
 
 UNKNOWN_LANGUAGE = "und"
@@ -56,11 +56,11 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[list
     lang = whole_text(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.alias("lang"), whole_text("text").alias("text"))
     schema = "size long, numbers binary, vocabulary array<struct<lang string, word string, count long>>"
-    blocks = texts.mapInArrow(partial(_number_words, block_bytes=BLOCK_BYTES), schema)
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_shards = math.ceil(blocks.agg(sum_or_zero("size")).first()[0] / PAIRS_PER_SHARD)
+    numbered = texts.mapInArrow(partial(_number_words, block_bytes=BLOCK_BYTES), schema)
+    numbered = materialize(numbered.withColumn("block", F.monotonically_increasing_id()))
+    n_shards = math.ceil(numbered.agg(sum_or_zero("size")).first()[0] / PAIRS_PER_SHARD)
 
-    entries = blocks.select("block", F.posexplode("vocabulary").alias("number", "entry"))
+    entries = numbered.select("block", F.posexplode("vocabulary").alias("number", "entry"))
     entries = entries.select("block", "number", "entry.*").where(F.col("word") != ".")
     totals = materialize(entries.groupBy("lang", "word").agg(F.sum("count").alias("count")))
     languages = materialize(totals.groupBy("lang").agg(F.sum("count").alias("n")))
@@ -71,39 +71,58 @@ def count_phrases(docs: DataFrame, max_words: int, min_count: int) -> tuple[list
     while len(levels) < max_words:
         goes_on = len(levels) + 1 < max_words
         known = stack(of_level.withColumn("level", F.lit(level)) for level, of_level in enumerate(ranks))
-        found = _add_up(_count_in_blocks(blocks, known, len(levels), n_shards), min_count, goes_on)
+        found = _add_up(_count_in_blocks(numbered, known, len(levels), n_shards), min_count, goes_on)
         pairs = found.where(F.col("count").isNotNull()).select("shard", "entry", "left", "right", "count")
         if goes_on:
             pairs = number_in_order(pairs, [F.desc("count"), "left", "right"], "rank")
             ranks.append(_ranks_by_block(found.select("shard", "block", "entries").dropna(), pairs))
             release(found)
         levels.append(pairs.drop("shard", "entry"))
-    release(blocks, totals, *ranks)
+    release(numbered, totals, *ranks)
     return levels, languages
 
 
 def _number_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """One row per block. Its words are numbered per language by falling count, and every break is the word "."."""
-    for docs in gather_texts(batches, block_bytes):
-        texts = docs["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        spaced = pa.array((text.translate(_PLAIN).replace(b".", b" . ") + b" ." for text in texts), pa.large_string())
-        parts = pc.split_pattern(spaced, " ")
-        words = Words.among(parts, pc.binary_length(parts.flatten()).to_numpy() > 0)
-        languages, width = docs["lang"].dictionary_encode(), len(words.vocabulary)
-        keys = languages.indices.to_numpy().astype(np.int64).repeat(words.counts) * width + words.ids
-        numbered = pa.array(keys).dictionary_encode()
-        counts = np.bincount(numbered.indices)
-        order = np.argsort(-counts, kind="stable")
-        language, word = np.divmod(numbered.dictionary.to_numpy()[order], width)
-        spellings = languages.dictionary.take(language), words.vocabulary.take(word).cast(pa.string())
-        vocabulary = pa.StructArray.from_arrays([*spellings, counts[order]], ["lang", "word", "count"])
-        yield pa.record_batch(
-            {
-                "size": [len(keys)],
-                "numbers": [pack(order.argsort()[numbered.indices])],
-                "vocabulary": pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary),
-            }
-        )
+    yield from map(_number_block, gather_texts(batches, block_bytes))
+    pa.default_memory_pool().release_unused()
+
+
+def _number_block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """Split text takes many times its own size, so a block is split in parts and only their vocabularies are merged."""
+    docs = docs.set_column(0, "lang", languages := docs["lang"].dictionary_encode())
+    numbers, entries = zip(*map(_number_part, blocks(docs, pc.binary_length(docs["text"]), PART_BYTES)), strict=True)
+    bounds, entries = bounds_of([*map(len, entries)]), pa.concat_tables(entries)
+    words = entries["word"].combine_chunks().dictionary_encode()
+    merged, language, word = _number_per_language(entries["language"].to_numpy(), words.indices, words.dictionary)
+    counts = np.bincount(merged, entries["count"].to_numpy()).astype(np.int64)
+    order = np.argsort(-counts, kind="stable")
+    renumbered = np.split(order.argsort().astype(np.int32)[merged], bounds[1:-1])
+    numbers = np.concatenate([*map(np.take, renumbered, numbers)])
+    spellings = languages.dictionary.take(language[order]), word.take(order).cast(pa.string())
+    vocabulary = pa.StructArray.from_arrays([*spellings, counts[order]], ["lang", "word", "count"])
+    listed = pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary)
+    return pa.record_batch({"size": [len(numbers)], "numbers": [pack(numbers)], "vocabulary": listed})
+
+
+def _number_part(docs: pa.RecordBatch) -> tuple[np.ndarray, pa.Table]:
+    """The words of some texts as places in a table of each different ``word``, its ``language`` and its ``count``."""
+    texts = docs["text"].cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    spaced = pa.array((text.translate(_PLAIN).replace(b".", b" . ") + b" ." for text in texts), pa.large_string())
+    parts = pc.split_pattern(spaced, " ")
+    words = Words.among(parts, pc.binary_length(parts.flatten()).to_numpy() > 0)
+    languages = docs["lang"].indices.to_numpy().repeat(words.counts)
+    numbers, language, word = _number_per_language(languages, words.ids, words.vocabulary)
+    return numbers, pa.table({"language": language, "word": word, "count": np.bincount(numbers)})
+
+
+def _number_per_language(
+    languages: np.ndarray, ids: np.ndarray | pa.Array, spellings: pa.Array
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Number the different pairs of a language and a word, and give the language and the spelling of each number."""
+    numbered = pa.array(languages * np.int64(len(spellings)) + np.asarray(ids)).dictionary_encode()
+    language, word = np.divmod(numbered.dictionary.to_numpy(), len(spellings))
+    return numbered.indices.to_numpy(), language.astype(np.int32), spellings.take(word)
 
 
 def _pack_word_ranks(words: pa.Table) -> pa.Table:
@@ -111,17 +130,11 @@ def _pack_word_ranks(words: pa.Table) -> pa.Table:
     return pa.table({"block": words["block"][:1], "ranks": [pack(np.stack([words["number"], words["rank"]]))]})
 
 
-def _count_in_blocks(blocks: DataFrame, known: DataFrame, n_levels: int, n_shards: int) -> DataFrame:
+def _count_in_blocks(numbered: DataFrame, known: DataFrame, n_levels: int, n_shards: int) -> DataFrame:
     """Each block's counts of adjacent phrases of ``n_levels`` words, as packed ``pairs`` for each ``shard``."""
 
     def count(block: pa.Table, ranks: pa.Table) -> pa.Table:
-        keys = unpack(block["numbers"][0].as_py(), 1)
-        places = np.arange(keys.shape[1], dtype=np.int32)
-        for level in range(n_levels):
-            found = _look_up(keys, _unpack_all(ranks.filter(pc.field("level") == level)["ranks"], len(keys) + 1)[0])
-            follows = (found[:-1] != NO_RANK) & (found[1:] != NO_RANK) & (np.diff(places) == 1)
-            keys, places = np.stack([found[:-1][follows], found[1:][follows]]), places[:-1][follows]
-        pairs = count_pairs(*keys)
+        pairs = count_pairs(*_adjacent_ranks(block["numbers"][0].as_py(), ranks, n_levels))
         shards = (hash_columns(pairs[:2].view(np.uint64)) % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
         names, starts = np.unique(shards[order], return_index=True)
@@ -129,21 +142,33 @@ def _count_in_blocks(blocks: DataFrame, known: DataFrame, n_levels: int, n_shard
         block_ids = pa.repeat(block["block"][0], len(names))
         return pa.table({"shard": names.astype(np.int64), "block": block_ids, "pairs": packed})
 
-    together = blocks.select("block", "numbers").groupBy("block").cogroup(known.groupBy("block"))
+    together = numbered.select("block", "numbers").groupBy("block").cogroup(known.groupBy("block"))
     return together.applyInArrow(count, "shard long, block long, pairs binary")
 
 
+def _adjacent_ranks(numbers: bytes, ranks: pa.Table, n_levels: int) -> np.ndarray:
+    """Two rows of ranks, with a column wherever frequent phrases of ``n_levels`` words start one word apart."""
+    keys = unpack(numbers, 1)
+    places = np.arange(keys.shape[1], dtype=np.int32)
+    for level in range(n_levels):
+        found = _look_up(keys, _unpack_all(ranks["ranks"].filter(pc.equal(ranks["level"], level)), len(keys) + 1)[0])
+        pa.default_memory_pool().release_unused()
+        follows = (found[:-1] != NO_RANK) & (found[1:] != NO_RANK) & (np.diff(places) == 1)
+        keys, places = np.stack([found[:-1][follows], found[1:][follows]]), places[:-1][follows]
+    return keys
+
+
 def _add_up(counts: DataFrame, min_count: int, tell_blocks: bool) -> DataFrame:
     """A stored table of each shard's frequent pairs, numbered by ``entry``, and of the ``entries`` each block has."""
 
     def add_up(shard: pa.Table) -> pa.Table:
         (left, right, partial_counts), bounds = _unpack_all(shard["pairs"], 3)
         order, starts = sort_pairs(left, right)
-        totals = np.add.reduceat(partial_counts[order], starts)
+        totals = np.add.reduceat(partial_counts[order], starts, dtype=np.int64)
         is_frequent = totals >= min_count
         firsts = order[starts[is_frequent]]
-        found = [np.arange(len(firsts)), left[firsts], right[firsts], totals[is_frequent]]
-        pairs = pa.table(found, ["entry", "left", "right", "count"])
+        found = np.stack([np.arange(len(firsts)), left[firsts], right[firsts], totals[is_frequent]])
+        pairs = pa.table([*found], ["entry", "left", "right", "count"])
         entries = np.empty(len(order), np.int64)
         entries[order] = np.where(is_frequent, is_frequent.cumsum() - 1, -1).repeat(np.diff(starts, append=len(order)))
         held = [own[own >= 0] for own in np.split(entries, bounds[1:-1])] if tell_blocks else []
@@ -170,11 +195,12 @@ def _ranks_by_block(holders: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _look_up(keys: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     """The rank of each column of keys, from a matrix of known keys whose last row holds their ranks."""
-    places = pc.index_in(rows_as_binary(keys.T), rows_as_binary(ranked[:-1].T)).fill_null(-1).to_numpy()
-    return np.append(ranked[-1], NO_RANK)[places]
+    kind = np.result_type(keys, ranked)
+    wanted, known = (rows_as_binary(np.ascontiguousarray(some.T, kind)) for some in (keys, ranked[:-1]))
+    return np.append(ranked[-1], np.int32(NO_RANK))[pc.index_in(wanted, known).fill_null(-1).to_numpy()]
 
 
 def _unpack_all(packed: pa.ChunkedArray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Several packed matrices side by side, and the bounds between them."""
     parts = [unpack(part, n_rows) for part in packed.to_pylist()]
-    return np.hstack([np.empty((n_rows, 0), np.int64), *parts]), bounds_of([part.shape[1] for part in parts])
+    return np.hstack([np.empty((n_rows, 0), np.int32), *parts]), bounds_of([part.shape[1] for part in parts])

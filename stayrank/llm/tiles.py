@@ -24,6 +24,16 @@ CORNER_TILES = 256
 
 def count_pairs(left: np.ndarray, right: np.ndarray, side: int = TILE_SIDE) -> np.ndarray:
     """The different pairs as a matrix with three rows: the left rank, the right rank and the count."""
+    dense, in_dense = _count_dense_tiles(left, right, side)
+    sparse = _count_by_sorting(left[~in_dense], right[~in_dense])
+    counted = np.empty((3, len(dense[0]) + len(sparse[0])), np.int64)
+    for row, *both in zip(counted, dense, sparse, strict=True):
+        np.concatenate(both, out=row)
+    return counted
+
+
+def _count_dense_tiles(left: np.ndarray, right: np.ndarray, side: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The three rows for the pairs of the dense tiles, and which occurrences lie in those tiles."""
     (row, within_row), (column, within_column) = np.divmod(left, side), np.divmod(right, side)
     outside = CORNER_TILES**2
     tiles = np.where(np.maximum(row, column) < CORNER_TILES, row * CORNER_TILES + column, outside)
@@ -35,28 +45,29 @@ def count_pairs(left: np.ndarray, right: np.ndarray, side: int = TILE_SIDE) -> n
     counters = np.bincount((stacked * side + within_row[in_dense]) * side + within_column[in_dense])
     filled = np.flatnonzero(counters)
     row, column = np.divmod(np.flatnonzero(is_dense)[filled // side**2], CORNER_TILES)
-    dense = [row * side + filled // side % side, column * side + filled % side, counters[filled]]
+    return [row * side + filled // side % side, column * side + filled % side, counters[filled]], in_dense
+
 
-    left, right = left[~in_dense], right[~in_dense]
+def _count_by_sorting(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     order, starts = sort_pairs(left, right)
-    sparse = [left[order[starts]], right[order[starts]], np.diff(starts, append=len(order))]
-    return np.hstack([dense, sparse])
+    return [left[order[starts]], right[order[starts]], np.diff(starts, append=len(order))]
 
 
 def sort_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order that sorts the pairs, and where in it each different pair starts."""
     height, width = (int(ranks.max(initial=0)) + 1 for ranks in (left, right))
-    order = np.argsort(left * width + right) if height * width < 2**63 else np.lexsort([right, left])
+    order = np.argsort(left * np.int64(width) + right) if height * width < 2**63 else np.lexsort([right, left])
     return order, np.flatnonzero(np.diff(left[order], prepend=-1) | np.diff(right[order], prepend=-1))
 
 
 def pack(matrix: np.ndarray) -> bytes:
     """Compress a matrix of whole numbers for a shuffle. Sorted by significance, most of their bytes are runs."""
-    as_bytes = np.ascontiguousarray(matrix, "<i8").reshape(-1, 1).view(np.uint8)
-    return zstandard.compress(as_bytes.T.tobytes(), 1)
+    width = 4 if -(2**31) <= matrix.min(initial=0) and matrix.max(initial=0) < 2**31 else 8
+    as_bytes = np.ascontiguousarray(matrix, f"<i{width}").reshape(-1, 1).view(np.uint8)
+    return bytes([width]) + zstandard.compress(as_bytes.T.tobytes(), 1)
 
 
 def unpack(packed: bytes, n_rows: int) -> np.ndarray:
-    """The matrix that ``pack`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return np.frombuffer(planes.T.tobytes(), "<i8").reshape(n_rows, -1)
+    """The matrix that ``pack`` was given, in 32 bits if all its numbers fit and otherwise in 64."""
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return np.frombuffer(planes.T.tobytes(), f"<i{len(planes)}").reshape(n_rows, -1)

@@ -43,6 +43,15 @@ def test_dense_and_sparse_tiles_count_every_pair_once(pairs, side):
     assert np.array_equal(unpack(pack(counted), 3), counted)
 
 
+@pytest.mark.parametrize("largest", [2**31 - 1, 2**31])
+def test_ranks_at_the_limit_of_32_bits_are_stored_counted_and_found(largest):
+    keys = unpack(pack(np.array([[largest, 1, largest, largest], [largest, largest, 0, largest]])), 2)
+    assert keys.itemsize == (4 if largest < 2**31 else 8)
+    assert count_pairs(*keys).T.tolist() == [[1, largest, 1], [largest, 0, 1], [largest, largest, 2]]
+    ranked = unpack(pack(np.array([[largest], [0], [2**40]])), 3)
+    assert phrases._look_up(keys, ranked).tolist() == [-1, -1, 2**40, -1]
+
+
 def test_the_sample_equals_its_statement_also_after_losing_executors(spark, sample_dir):
     result = jobs.mine_collocations(spark, sample_dir)
     assert {field.dataType.simpleString() for field in result.drop("lang", "phrase").schema} == {"bigint"}
@@ -62,6 +71,7 @@ def test_hand_worked_scores_ties_and_absorbed_phrases(spark):
 @pytest.mark.usefixtures("hot_keys")
 def test_longer_phrases_of_odd_rows_over_many_blocks_and_shards(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(phrases, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(phrases, "PART_BYTES", 200)
     monkeypatch.setattr(phrases, "PAIRS_PER_SHARD", 10_000)
     chance, parts = random.Random(1), ["a", "A", "b", "c", "é", "d e", "d e f g", "h\x00", ".", "\x0b", "\t"]
     texts = [" ".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(300)]
