@@ -3,6 +3,9 @@
 A list counts down to its last response, since the visitor may not have seen the rest. Within it a hotel beats
 every hotel with a lower outcome. The fit is Hunter's minorization-maximization, with one virtual win and one
 virtual loss against a hotel of strength 1 to keep every strength finite.
+
+Lists are packed once into blocks of bounded size that keep cities together. A round then moves one strength and one
+sum per block and hotel, and no contest ever becomes a row.
 """
 
 from __future__ import annotations
@@ -11,62 +14,83 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrank.functions.common import fingerprint, stack
 from stayrank.operators.evaluation import is_engaged
+from stayrank.operators.locality import PART, Layout, pin, sieve
 from stayrank.operators.outcomes import BOOKED, IGNORED, VIEWED
 from stayrank.operators.sessions import SESSION_KEY
-from stayrank.operators.skew import MAX_BROADCAST_ROWS, join_summary
+from stayrank.operators.skew import broadcast_if_small
 from stayrank.session import send_with_tasks, shuffle_partitions
-from stayrank.sources.scratch import materialize, release, supersede
+from stayrank.sources.scratch import DENSE, materialize, release, supersede
 
 send_with_tasks(__name__)
 
 OUTCOMES = (IGNORED, VIEWED, BOOKED)
 
-# The contests of a list become rows only if it has at most this many winners, which bounds them to a fixed number
-# per impression. Those of a crowded list are summed in tiles with about this many hotels along each side.
+# A list joins a block only if it has at most this many winners, which bounds its contests to a fixed number per
+# impression. Those of a crowded list are summed in tiles with about this many hotels along each side.
 MAX_LISTED_WINNERS = 128
 TILE_HOTELS = 2_000
 TILE = ("list", "winner_strip", "loser_strip")
 
+_BLOCK = "block long, vhids array<string>, hotels array<int>, starts array<int>, n_losses array<int>"
+_LOADS = "hotel long, load double"
+
 
 def fit_preference_strength(
     outcomes: DataFrame, iterations: int, max_listed: int = MAX_LISTED_WINNERS
 ) -> DataFrame:
     """Each hotel's ``n_wins``, ``n_losses`` and ``strength``. The sums are exact whatever ``max_listed`` is."""
-    entrants = _entrants(outcomes)
-    contests = materialize(_contests(entrants.where(F.col("n_winners") <= max_listed)))
-    tiles = _tiles(entrants.where(F.col("n_winners") > max_listed))
+    impressions = materialize(outcomes.select(*SESSION_KEY, "vcid", "vhid", "position", "outcome"), DENSE)
+    answered = sieve(impressions, impressions.where(is_engaged()), SESSION_KEY)
+    layout = Layout.of(answered.groupBy("vcid").count(), ["vcid"])
+    entrants = materialize(_entrants(layout.deal(answered, SESSION_KEY)), DENSE)
+    release(impressions, layout.sizes)
     records = entrants.groupBy("vhid").agg(*(F.sum(name).alias(name) for name in ("n_wins", "n_losses")))
-    hotels = materialize(records.withColumn("strength", F.lit(1.0)))
-    has_tiles, are_few = not tiles.isEmpty(), hotels.count() <= MAX_BROADCAST_ROWS
+    records = materialize(records.withColumn("hotel", F.monotonically_increasing_id()))
+    numbers = records.select("vhid", "hotel")
+
+    listed = entrants.where(F.col("n_winners") <= max_listed).select(PART, "list", "vhid", "n_losses")
+    blocks = pin(listed.groupBy(PART).applyInArrow(_pack_block, _BLOCK), layout.tasks, "block")
+    members = blocks.select("block", F.posexplode("vhids").alias("index", "vhid"))
+    members = materialize(members.join(numbers, "vhid").drop("vhid"))
+    crowded = entrants.where(F.col("n_winners") > max_listed)
+    tiles = [] if crowded.isEmpty() else [materialize(_tiles(crowded.join(numbers, "vhid")))]
+
+    hotels = materialize(records.select("hotel", "n_wins", F.lit(1.0).alias("strength")))
     for _ in range(iterations):
-        strengths = F.broadcast(hotels.select("vhid", "strength")) if are_few else hotels.select("vhid", "strength")
-        loads = [_listed_loads(contests, strengths), *([_tiled_loads(tiles, strengths)] if has_tiles else [])]
-        kept = [F.max(name).alias(name) for name in ("n_wins", "n_losses", "strength")]
-        totals = stack([hotels, *loads]).groupBy("vhid").agg(*kept, F.sum("load").alias("load"))
+        strengths = hotels.select("hotel", "strength")
+        loads = [_listed_loads(blocks, members, strengths), *(_tiled_loads(rows, strengths) for rows in tiles)]
+        kept = [F.max(name).alias(name) for name in ("n_wins", "strength")]
+        totals = stack([hotels, *loads]).groupBy("hotel").agg(*kept, F.sum("load").alias("load"))
         strength = (F.col("n_wins") + 1) / (2 / (F.col("strength") + 1) + F.col("load"))
         hotels = supersede(hotels, totals.withColumn("strength", strength).drop("load"))
-    release(entrants, contests)
-    return hotels
-
-
-def _entrants(outcomes: DataFrame) -> DataFrame:
-    """A stored table of the impressions that win or lose, with how often they do and the size of their list."""
-    impressions = materialize(outcomes.select(*SESSION_KEY, "vhid", "position", "outcome"))
-    depths = impressions.where(is_engaged()).groupBy(*SESSION_KEY).agg(F.max("position").alias("depth"))
-    listed = join_summary(impressions, depths.withColumn("list", fingerprint(*SESSION_KEY)), SESSION_KEY)
-    seen = supersede(impressions, listed.where(F.col("position") <= F.col("depth")).select("list", "vhid", "outcome"))
-    counts = F.array(*(F.count_if(F.col("outcome") == outcome) for outcome in OUTCOMES))
-    sizes = F.count_if(is_engaged()).alias("n_winners"), F.count("*").alias("n_seen")
-    lists = seen.groupBy("list").agg(counts.alias("counts"), *sizes)
-    wins = _sum_where("counts", lambda other: other < F.col("outcome"))
-    losses = _sum_where("counts", lambda other: other > F.col("outcome"))
-    entrants = join_summary(seen, lists, ["list"]).withColumns({"n_wins": wins, "n_losses": losses})
-    return supersede(seen, entrants.where(F.col("n_wins") + F.col("n_losses") > 0).drop("counts"))
+    fitted = supersede(hotels, records.join(hotels.drop("n_wins"), "hotel").drop("hotel"))
+    blocks.unpersist()
+    release(entrants, records, members, *tiles)
+    return fitted
+
+
+def _entrants(impressions: DataFrame) -> DataFrame:
+    """The impressions that win or lose, with how often they do and the size of their list."""
+    session = Window.partitionBy(*SESSION_KEY, PART)
+    depth = F.max(F.when(is_engaged(), F.col("position"))).over(session)
+    seen = impressions.withColumn("depth", depth).where(F.col("position") <= F.col("depth"))
+    counts = F.array(*(F.count_if(F.col("outcome") == outcome).over(session) for outcome in OUTCOMES))
+    entrants = seen.withColumn("counts", counts).select(
+        PART,
+        fingerprint(*SESSION_KEY).alias("list"),
+        "vhid",
+        "outcome",
+        _sum_where("counts", lambda other: F.lit(other > IGNORED)).alias("n_winners"),
+        _sum_where("counts", lambda _: F.lit(True)).alias("n_seen"),
+        _sum_where("counts", lambda other: other < F.col("outcome")).alias("n_wins"),
+        _sum_where("counts", lambda other: other > F.col("outcome")).alias("n_losses"),
+    )
+    return entrants.where(F.col("n_wins") + F.col("n_losses") > 0)
 
 
 def _sum_where(per_outcome: str, wanted: Callable[[int], Column]) -> Column:
@@ -74,21 +98,37 @@ def _sum_where(per_outcome: str, wanted: Callable[[int], Column]) -> Column:
     return sum(F.when(wanted(outcome), F.get(per_outcome, outcome)).otherwise(0) for outcome in OUTCOMES)
 
 
-def _contests(entrants: DataFrame) -> DataFrame:
-    """How often two hotels met, whoever won. Each pair has one row."""
-    winners = entrants.where(is_engaged()).groupBy("list").agg(
-        F.collect_list(F.struct(F.col("vhid").alias("winner"), F.col("outcome").alias("level"))).alias("winners")
-    )
-    beaten = join_summary(entrants, winners, ["list"]).select("vhid", "outcome", F.inline("winners"))
-    pair = F.least("vhid", "winner").alias("vhid"), F.greatest("vhid", "winner").alias("opponent")
-    return beaten.where(F.col("level") > F.col("outcome")).groupBy(*pair).count()
+def _pack_block(entrants: pa.Table) -> pa.Table:
+    """One row of a block's lists, winners first. An entrant lost to the first ``n_losses`` from its list's start."""
+    entrants = entrants.sort_by([("list", "ascending"), ("n_losses", "ascending")])
+    hotels, lists = (entrants[name].combine_chunks().dictionary_encode() for name in ("vhid", "list"))
+    list_numbers = lists.indices.to_numpy()
+    arrays = {
+        "vhids": hotels.dictionary,
+        "hotels": hotels.indices,
+        "starts": pa.array(np.searchsorted(list_numbers, list_numbers), pa.int32()),
+        "n_losses": entrants["n_losses"].combine_chunks().cast(pa.int32()),
+    }
+    packed = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in arrays.items()}
+    return pa.table({"block": entrants[PART][:1], **packed})
 
 
-def _listed_loads(contests: DataFrame, strengths: DataFrame) -> DataFrame:
+def _listed_loads(blocks: DataFrame, members: DataFrame, strengths: DataFrame) -> DataFrame:
     """Terms of a hotel's ``load``: the sum over its contests of 1 / (its strength + the opponent's)."""
-    weighed = contests.join(strengths.toDF("opponent", "opposed"), "opponent").join(strengths, "vhid")
-    load = F.col("count") / (F.col("strength") + F.col("opposed"))
-    return weighed.select(F.explode(F.array("vhid", "opponent")).alias("vhid"), load.alias("load"))
+    weighed = members.join(strengths, "hotel").groupBy("block")
+    return weighed.cogroup(blocks.drop("vhids").groupBy("block")).applyInArrow(_sum_block, _LOADS)
+
+
+def _sum_block(members: pa.Table, block: pa.Table) -> pa.Table:
+    members = members.sort_by("index")
+    hotels, starts, n_losses = (block[name][0].values.to_numpy() for name in ("hotels", "starts", "n_losses"))
+    strengths, loads, losers = members["strength"].to_numpy(), np.zeros(len(members)), np.arange(len(hotels))
+    for nth in range(n_losses.max()):
+        losers = losers[n_losses[losers] > nth]
+        beaten, winners = hotels[losers], hotels[starts[losers] + nth]
+        terms = 1 / (strengths[beaten] + strengths[winners])
+        loads += np.bincount(beaten, terms, len(loads)) + np.bincount(winners, terms, len(loads))
+    return pa.table({"hotel": members["hotel"], "load": loads})
 
 
 def _tiles(entrants: DataFrame) -> DataFrame:
@@ -99,15 +139,16 @@ def _tiles(entrants: DataFrame) -> DataFrame:
         strip = F.pmod(F.xxhash64("vhid"), F.ceil(sizes[own] / TILE_HOTELS)).alias(own)
         across = F.explode(F.sequence(F.lit(0), F.ceil(sizes[other] / TILE_HOTELS) - 1)).alias(other)
         wins = F.lit(contests == "n_wins").alias("wins")
-        return entrants.where(F.col(contests) > 0).select("list", strip, across, "vhid", "outcome", wins)
+        return entrants.where(F.col(contests) > 0).select("list", strip, across, "hotel", "outcome", wins)
 
     return stack([side("n_wins", "winner_strip", "loser_strip"), side("n_losses", "loser_strip", "winner_strip")])
 
 
 def _tiled_loads(tiles: DataFrame, strengths: DataFrame) -> DataFrame:
     """The same terms for crowded lists, summed within each tile so that no pair becomes a row."""
-    spread = tiles.join(strengths, "vhid").repartition(shuffle_partitions(tiles.sparkSession), *TILE)
-    return spread.groupBy(*TILE).applyInArrow(_sum_tile, "vhid string, load double")
+    weighed = tiles.join(broadcast_if_small(strengths), "hotel")
+    spread = weighed.repartition(shuffle_partitions(tiles.sparkSession), *TILE)
+    return spread.groupBy(*TILE).applyInArrow(_sum_tile, _LOADS)
 
 
 def _sum_tile(tile: pa.Table) -> pa.Table:
@@ -115,4 +156,4 @@ def _sum_tile(tile: pa.Table) -> pa.Table:
     terms = np.greater.outer(outcomes[wins], outcomes[~wins]) / np.add.outer(strengths[wins], strengths[~wins])
     loads = np.empty(len(tile))
     loads[wins], loads[~wins] = terms.sum(axis=1), terms.sum(axis=0)
-    return pa.table({"vhid": tile["vhid"], "load": loads})
+    return pa.table({"hotel": tile["hotel"], "load": loads})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 import sys
 from collections.abc import Mapping
@@ -34,6 +35,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: float, rows_per_task: int) -> int:
+    """The session's shuffle partitions, or more if that would give a task over ``rows_per_task`` rows."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / rows_per_task))
+
+
 def send_with_tasks(module_name: str) -> None:
     """Have a module's functions travel inside the tasks that run them, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

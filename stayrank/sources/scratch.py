@@ -17,6 +17,9 @@ from stayrank.sources.folders import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# For tables that are mostly ids written in digits, which Spark's default codec hardly shrinks.
+DENSE = "zstd"
+
 _open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
@@ -53,7 +56,7 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, into a scratch table, and return that table.
 
     This cuts the lineage. Unlike a checkpoint, the table is columnar and has a true size, so later steps
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _new_folder(spark, "step")
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_folders[table] = folder
     return table
