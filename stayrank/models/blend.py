@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayrank.functions.clock import midnight
 from stayrank.functions.common import ratio, sum_or_zero
-from stayrank.operators.evaluation import is_engaged
+from stayrank.operators.evaluation import is_engaged, with_hotel_values
+from stayrank.operators.locality import PART
 from stayrank.operators.popularity import normalize_popularity
 from stayrank.operators.ranking import top_per_group
 from stayrank.operators.sessions import SESSION_KEY
-from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import materialize
 
 SIGNALS = ("popularity", "recency", "margin")
@@ -79,22 +79,20 @@ def _scaled(signals: DataFrame) -> DataFrame:
 
 def _replay(outcomes: DataFrame, signals: DataFrame, cutoff: date, grid: list[list[float]]) -> DataFrame:
     """The reciprocal rank of each session under each blend. Blends are columns, so rows are not multiplied."""
-    session = [*SESSION_KEY, "vcid", "is_test"]
-    impressions = materialize(
-        outcomes.dropna(subset=["vcid", "searchTime"])
-        .withColumn("is_test", F.col("searchTime") >= midnight(cutoff))
-        .join(signals, ["vcid", "vhid"], "left")
-        .select(*session, "outcome", *SIGNALS)
-        .fillna(0.0, SIGNALS)
-    )
+    session, is_test = [*SESSION_KEY, "vcid", "is_test", PART], F.col("searchTime") >= midnight(cutoff)
+    timed = outcomes.dropna(subset=["vcid", "searchTime"])
+    impressions = with_hotel_values(
+        timed.select(*SESSION_KEY, "vcid", is_test.alias("is_test"), "vhid", "outcome"),
+        materialize(signals.select("vcid", "vhid", *SIGNALS)),
+    ).fillna(0.0, SIGNALS)
     scores = [sum(weight * F.col(name) for weight, name in zip(blend, SIGNALS, strict=True)) for blend in grid]
-    best = F.array(*(F.max(score) for score in scores))
-    chosen = impressions.where(is_engaged()).groupBy(session).agg(best.alias("best"))
+    best = F.array(*(F.max(F.when(is_engaged(), score)).over(Window.partitionBy(session)) for score in scores))
     # An ignored hotel that ties with the best chosen one is ahead of it half of the time.
     ahead = [
         sum_or_zero(F.when(~is_engaged(), (1 + F.signum(score - F.get("best", index))) / 2))
         for index, score in enumerate(scores)
     ]
     ranks = F.array(*(1 / (1 + count) for count in ahead))
-    sessions = join_summary(impressions, chosen, session).groupBy(session).agg(ranks.alias("ranks"))
+    answered = impressions.withColumn("best", best).where(F.get("best", 0).isNotNull())
+    sessions = answered.groupBy(session).agg(ranks.alias("ranks"))
     return sessions.select("vcid", "is_test", F.posexplode("ranks").alias("blend", "reciprocal_rank"))
