@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayrank.operators.evaluation import response_counts
-from stayrank.operators.skew import summary_join
+from stayrank.operators.locality import pin
+from stayrank.operators.skew import broadcast_if_small
+from stayrank.session import shuffle_partitions
 from stayrank.sources.scratch import materialize, release, supersede
 
 PRIOR = 0.5
@@ -15,18 +17,20 @@ PRIOR = 0.5
 def fit_position_bias(outcomes: DataFrame, iterations: int) -> DataFrame:
     """Estimate each position's examination and each hotel's appeal by expectation maximization.
 
-    Impressions are read once, into counts per position and hotel, and the iterations run on those.
+    Impressions are read once, into counts per position and hotel, and the iterations run on those. The counts stay
+    partitioned by hotel, so an iteration moves only the estimates.
     """
     if iterations < 1:
         raise ValueError("the fit needs at least one iteration")
-    cells = materialize(response_counts(outcomes, "position", "vhid").drop("n_booked"))
-    join_positions = summary_join(cells, ["position"])
+    partitions = shuffle_partitions(outcomes.sparkSession)
+    cells = pin(response_counts(outcomes, "position", "vhid").drop("n_booked"), partitions, "vhid")
     estimates = materialize(_improve(cells.withColumns({"examination": F.lit(PRIOR), "appeal": F.lit(PRIOR)})))
     for _ in range(iterations - 1):
-        positions = estimates.select("position", F.col("estimate").alias("examination"))
+        positions = estimates.dropna(subset="position").select("position", F.col("estimate").alias("examination"))
         hotels = estimates.select("vhid", F.col("estimate").alias("appeal"))
-        estimates = supersede(estimates, _improve(join_positions(positions).join(hotels, "vhid")))
-    release(cells)
+        weighed = cells.join(hotels.hint("shuffle_hash"), "vhid").join(broadcast_if_small(positions), "position")
+        estimates = supersede(estimates, _improve(weighed))
+    cells.unpersist()
     return estimates.select(
         F.when(F.col("vhid").isNull(), "position").otherwise("hotel").alias("kind"),
         F.coalesce("vhid", F.col("position").cast("string")).alias("item"),
