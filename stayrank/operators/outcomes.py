@@ -24,6 +24,9 @@ BOOKING_HORIZON = timedelta(hours=24)
 
 SESSION_ATTRIBUTES = ("vcid", "algo", "sort")
 
+# Pages and responses per task. Each page unpacks into a row per hotel.
+EVENTS_PER_TASK = 60_000
+
 
 def impression_outcomes(
     searches: DataFrame,
@@ -78,7 +81,8 @@ def follow_impressions(
         found = {"outcome": outcome} | (interest.signals() if interest else {})
         return _all_impressions(followed.rows.where(F.col("session").isNotNull()).withColumns(found), list(found))
 
-    return per_key(VISITOR, label, searches.where(is_present("trackingId")), responses)
+    tracked = searches.where(is_present("trackingId"))
+    return per_key(VISITOR, label, tracked, responses, rows_per_task=EVENTS_PER_TASK)
 
 
 def _responses(events: DataFrame, time: str, response: int) -> DataFrame:

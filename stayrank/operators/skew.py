@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.common import stack
 from stayrank.operators.windows import OrderedGroups, SlicedGroups
-from stayrank.session import shuffle_partitions
+from stayrank.session import shuffle_partitions, task_count
 from stayrank.sources.scratch import materialize
 
 # A key with fewer rows than this is cheap for one task, whatever its share of the data.
@@ -66,7 +66,7 @@ class HotLane(Lane):
     def ordered(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         # A hot visitor's rows may still fall into small groups, such as one per hotel.
         rows = materialize(rows)
-        is_large = _test_for_hot(keys, [rows])
+        is_large, _ = _sample_keys(keys, [rows])
         if is_large is None:
             return OrderedGroups(rows, keys, order)
         return SlicedGroups.cut(rows, keys, order, is_large)
@@ -88,16 +88,24 @@ class HotLane(Lane):
         return F.flatten(F.collect_list(F.array_repeat(value, F.col(COPIES).cast("int"))))
 
 
-def per_key(keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+def per_key(
+    keys: Sequence[str], compute: Callable[..., DataFrame], *inputs: DataFrame, rows_per_task: int | None = None
+) -> DataFrame:
     """Run ``compute(lane, *inputs)``, which must not relate rows of different keys, in both lanes.
 
     The inputs are read once more to find the hot keys, so they should be stored tables or projections of them.
     Filters on wide columns belong in ``compute``, from where Spark still pushes them to the scan.
+
+    Spark sizes tasks by the bytes they read. Where ``compute`` unpacks its rows into many more, ``rows_per_task``
+    keeps them small enough to stay in memory.
     """
-    is_hot = find_hot_keys(keys, inputs)
+    spark, partitioning = inputs[0].sparkSession, list(keys)
+    is_hot, n_rows = _profile_keys(keys, inputs)
+    if rows_per_task and n_rows > rows_per_task * min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        partitioning = [task_count(spark, n_rows, rows_per_task), *keys]
     if is_hot is None:
-        return compute(Lane(), *(rows.repartition(*keys) for rows in inputs))
-    ordinary = compute(Lane(), *(rows.where(~is_hot).repartition(*keys) for rows in inputs))
+        return compute(Lane(), *(rows.repartition(*partitioning) for rows in inputs))
+    ordinary = compute(Lane(), *(rows.where(~is_hot).repartition(*partitioning) for rows in inputs))
     return ordinary.unionByName(compute(HotLane(), *(rows.where(is_hot) for rows in inputs)))
 
 
@@ -147,12 +155,16 @@ def find_hot_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column |
 
     No key is hotter than its first column, so usually only that column is read.
     """
-    if len(keys) > 1 and _test_for_hot(keys[:1], inputs) is None:
-        return None
-    return _test_for_hot(keys, inputs)
+    return _profile_keys(keys, inputs)[0]
+
+
+def _profile_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> tuple[Column | None, float]:
+    """The test of ``find_hot_keys``, and the number of rows as estimated from the same sample."""
+    is_hot, n_rows = _sample_keys(keys[:1], inputs)
+    return (is_hot, n_rows) if is_hot is None or len(keys) == 1 else _sample_keys(keys, inputs)
 
 
-def _test_for_hot(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column | None:
+def _sample_keys(keys: Sequence[str], inputs: Sequence[DataFrame]) -> tuple[Column | None, float]:
     spark = inputs[0].sparkSession
     most = MAX_HOT_KEYS_PER_PARTITION * shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -163,4 +175,4 @@ def _test_for_hot(keys: Sequence[str], inputs: Sequence[DataFrame]) -> Column |
     largest = dict(counts.where(F.col("count") >= sightings).orderBy(F.desc("count"), "hash").take(most + 1))
     total = largest.pop(None, 0)
     hot = [key_hash for key_hash, count in largest.items() if count * most >= total]
-    return F.xxhash64(*keys).isin(hot) if hot else None
+    return F.xxhash64(*keys).isin(hot) if hot else None, total * min_rows / sightings
