@@ -17,12 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayrank.functions.common import is_present, sum_or_zero
+from stayrank.functions.common import is_present, stack, sum_or_zero
+from stayrank.operators.locality import pin
 from stayrank.operators.sessions import VISITOR
 from stayrank.operators.skew import Lane, join_summary, per_key
 from stayrank.operators.windows import earlier
-from stayrank.session import send_with_tasks, shuffle_partitions
-from stayrank.sources.scratch import materialize, supersede
+from stayrank.session import send_with_tasks, shuffle_partitions, task_count
+from stayrank.sources.scratch import materialize, release, supersede
 
 send_with_tasks(__name__)
 
@@ -32,8 +33,6 @@ LINKS_PER_BLOCK = 1_000_000
 STATES_MIXED = 10
 MAX_MIXED_PASSES = 150
 
-_STATES = "array<struct<settled:double,pending:double>>"
-
 
 def hotel_browse_rank(
     views: DataFrame,
@@ -59,7 +58,8 @@ def hotel_browse_rank(
 
     flow = _converge(hotels, links, tolerance)
     score = F.col("settled") / flow.agg(F.sum("settled")).scalar()
-    return hotels.join(flow, "vhid").select("vhid", "n_moves_in", "n_moves_out", score.alias("score"))
+    scored = hotels.join(flow, "vhid")
+    return scored.select(F.col("vhid").cast("string"), "n_moves_in", "n_moves_out", score.alias("score"))
 
 
 def _arrivals(views: DataFrame, max_gap: timedelta) -> DataFrame:
@@ -76,7 +76,7 @@ def _arrivals(views: DataFrame, max_gap: timedelta) -> DataFrame:
     source = F.when(is_soon, F.nullif(F.col("previous.hotel"), F.col("hotel")))
     return (
         per_key(VISITOR, moves, usable.select("trackingId", "detailTime", *ids))
-        .groupBy(source.cast("string").alias("source"), F.col("hotel").cast("string").alias("vhid"))
+        .groupBy(source.alias("source"), F.col("hotel").alias("vhid"))
         .agg(F.count("*").alias("n"), F.max("city").alias("city"))
     )
 
@@ -107,29 +107,42 @@ def _converge(hotels: DataFrame, links: DataFrame, tolerance: float) -> DataFram
 
     Flow that circles between blocks dies away slowly. Any weighted mean of earlier states is a valid state
     too, so each pass starts from the mean that leaves the least flow pending (Anderson acceleration).
+
+    The links and the earlier states stay partitioned by block, so a pass moves only the state that it makes.
     """
+    tasks = task_count(links.sparkSession, links.count(), LINKS_PER_BLOCK)
+    links = pin(links, tasks, "block")
     flow = hotels.select("block", "vhid", F.lit(0.0).alias("settled"), F.lit(1.0).alias("pending"))
-    recent = materialize(hotels.select("block", "vhid", F.array().cast(_STATES).alias("states")))
-    overlaps = np.empty((0, 0))
+    stored, recent, overlaps = [], [], np.empty((0, 0))
     for number in itertools.count(1):
         blocks = flow.groupBy("block").cogroup(links.groupBy("block"))
         moved = blocks.applyInPandas(lambda held, out: _settle(held, out, tolerance / 10), flow.schema)
         depth = min(number, STATES_MIXED) if number < MAX_MIXED_PASSES else 1
-        state = F.struct(F.sum("settled").alias("settled"), F.sum("pending").alias("pending"))
-        states = F.slice(F.array_prepend(F.any_value("states", True), state), 1, depth)
-        merged = moved.unionByName(recent, allowMissingColumns=True)
-        recent = supersede(recent, merged.groupBy("block", "vhid").agg(states.alias("states")))
-
-        pending = F.col("states.pending")
+        stored.insert(0, materialize(_add_up(moved, F.lit(1.0))))
+        recent.insert(0, pin(stored[0], tasks, "block"))
+        while len(recent) > depth:
+            recent.pop().unpersist()
+            release(stored.pop())
+
+        states = stack(state.withColumn("age", F.lit(age)) for age, state in enumerate(recent))
+        by_age = F.array(*(F.sum(F.when(F.col("age") == age, F.col("pending"))) for age in range(depth)))
+        histories, pending = states.groupBy("block", "vhid").agg(by_age.alias("pending")), F.col("pending")
         products = (F.sum(pending[0] * pending[age]) for age in range(depth))
-        largest, *newest = recent.agg(F.max(F.abs(pending[0])), *products).first()
+        largest, *newest = histories.agg(F.max(F.abs(pending[0])), *products).first()
         if largest is None or largest <= tolerance:
             break
         overlaps = np.pad(overlaps[: depth - 1, : depth - 1], (1, 0))
         overlaps[0], overlaps[:, 0] = newest, newest
-        weights = _least_pending_mix(overlaps)
-        flow = recent.select("block", "vhid", _mixed("settled", weights), _mixed("pending", weights))
-    return recent.select("vhid", F.col("states.settled")[0].alias("settled"))
+        flow = _add_up(states, F.get(F.lit(_least_pending_mix(overlaps)), F.col("age")))
+    for pinned in (links, *recent):
+        pinned.unpersist()
+    release(*stored[1:])
+    return stored[0].select("vhid", "settled")
+
+
+def _add_up(flows: DataFrame, weight: Column) -> DataFrame:
+    sums = (F.sum(weight * F.col(name)).alias(name) for name in ("settled", "pending"))
+    return flows.groupBy("block", "vhid").agg(*sums)
 
 
 def _least_pending_mix(overlaps: np.ndarray) -> list[float]:
@@ -140,10 +153,6 @@ def _least_pending_mix(overlaps: np.ndarray) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
-def _mixed(name: str, weights: list[float]) -> Column:
-    return sum(weight * F.col("states")[age][name] for age, weight in enumerate(weights)).alias(name)
-
-
 def _settle(held: pd.DataFrame, links: pd.DataFrame, negligible: float) -> pd.DataFrame:
     """Pass a block's pending flow along its inner links until it dies away, and hand on what leaves it."""
     hotels = pd.Index(held.vhid)
