@@ -26,6 +26,9 @@ PAGE_DETAILS = ("searchTime",)
 
 VISITOR = ("trackingId",)
 
+# A task sorts its pages several times over, each with its list of hotels.
+PAGES_PER_TASK = 100_000
+
 # A session's identity where the context's twelve columns are not needed.
 SESSION_KEY = ("trackingId", "contextId", "sessionId")
 
@@ -104,7 +107,12 @@ def _per_context(
 ) -> DataFrame:
     # The tracking id tells contexts apart best. It speeds up sorting, and that one column can choose the lane.
     keys = sorted(keys, key=lambda name: name not in VISITOR)
-    return per_key(keys[:1], lambda lane, rows: compute(lane, _contexts(lane, rows, keys)), filter_tracked(searches))
+    return per_key(
+        keys[:1],
+        lambda lane, rows: compute(lane, _contexts(lane, rows, keys)),
+        filter_tracked(searches),
+        rows_per_task=PAGES_PER_TASK,
+    )
 
 
 def _contexts(lane: Lane, searches: DataFrame, keys: Sequence[str]) -> OrderedGroups:

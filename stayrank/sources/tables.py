@@ -99,14 +99,23 @@ class VersionedTable:
         """The partitions that these rows fall into."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame, *loads: Load, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        *loads: Load,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        balance: bool = True,
+    ) -> None:
         """Add rows, and record the loads they came from.
 
-        Where rows are partial results, ``fold`` combines those of a partition that is due to be rewritten.
+        Where rows are partial results, ``fold`` combines those of a partition that is due to be rewritten. Rows that
+        lie in tasks of a good size can do without ``balance``: that saves a shuffle, for a file per task and partition.
         """
         partitions = self._manifest.partitions
         crowded = {name for name, batches in partitions.items() if len(batches) >= MAX_BATCHES_PER_PARTITION}
-        self._commit(self._balanced(rows.unionByName(fold(self._scan(crowded))) if crowded else rows), crowded, loads)
+        if crowded:
+            rows = rows.unionByName(fold(self._scan(crowded)))
+        self._commit(self._balanced(rows) if balance or crowded else rows, crowded, loads)
 
     def overwrite(self, rows: DataFrame, *loads: Load) -> None:
         """Make these rows the whole table."""

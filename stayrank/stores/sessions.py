@@ -21,7 +21,7 @@ from stayrank.operators.sessions import (
     sessionize,
 )
 from stayrank.operators.skew import join_summary
-from stayrank.sources.scratch import materialize, scratch_scope
+from stayrank.sources.scratch import DENSE, materialize, scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
 
 
@@ -70,7 +70,7 @@ class SessionStore:
     PAGE_DETAILS = ("searchTime", "searchDay")
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, self.PARTITION, sort_by="revision")
+        self.table = VersionedTable(spark, path, self.PARTITION, sort_by="revision", compression=DENSE)
 
     def catch_up(self, search_log: DataFrame, load_starts: Sequence[date] = ()) -> None:
         """Merge the rows that the log has gained, beginning another load on each of ``load_starts``.
@@ -118,7 +118,7 @@ class SessionStore:
             pages = pages.unionByName(self._stored_pages(pages))
         sessions = collect_sessions(pages, self.KEYS, page_details=self.PAGE_DETAILS)
         revision = F.lit(self.table.version + 1).cast("long").alias("revision")
-        self.table.append(sessions.select("*", context_id(), revision), *loads, fold=_current)
+        self.table.append(sessions.select("*", context_id(), revision), *loads, fold=_current, balance=False)
 
 
 def _current(sessions: DataFrame) -> DataFrame:
