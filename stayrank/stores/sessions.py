@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from stayrank.functions.clock import month_number, stay_date
 from stayrank.operators.extracts import project_searches, result_pages
+from stayrank.operators.locality import MAY_MATCH, mark_matches, sieve
 from stayrank.operators.sessions import (
     CONTEXT,
     PAGE_ORDER,
@@ -20,7 +21,6 @@ from stayrank.operators.sessions import (
     flatten_session_hotels,
     sessionize,
 )
-from stayrank.operators.skew import join_summary
 from stayrank.sources.scratch import DENSE, materialize, scratch_scope
 from stayrank.sources.tables import Load, VersionedTable
 
@@ -110,7 +110,8 @@ class SessionStore:
         known = stored.join(touched, "contextId", "semi").groupBy("contextId")
         newest = materialize(known.agg(F.max("revision").alias("revision")))
         revisions = [row.revision for row in newest.select("revision").distinct().collect()]
-        sessions = stored.where(F.col("revision").isin(revisions)).join(newest, newest.columns, "semi")
+        candidates = sieve(stored.where(F.col("revision").isin(revisions)), newest, ["contextId"])
+        sessions = candidates.join(newest, newest.columns, "semi")
         return materialize(sessions.select(*self.KEYS, F.inline("pages")))
 
     def _revise(self, pages: DataFrame, loads: Sequence[Load]) -> None:
@@ -122,10 +123,13 @@ class SessionStore:
 
 
 def _current(sessions: DataFrame) -> DataFrame:
-    """Leave out the sessions of contexts that have a later revision."""
+    """Leave out the sessions of contexts that have a later revision. Hardly any others are shuffled."""
     revisions = sessions.groupBy("contextId").agg(F.min("revision").alias("oldest"), F.max("revision").alias("newest"))
-    marked = join_summary(sessions, revisions.where("oldest < newest"), ["contextId"], "left")
-    return marked.where("newest IS NULL OR revision = newest").select(sessions.columns)
+    revised = materialize(revisions.where("oldest < newest"))
+    sorted_out = mark_matches(sessions, revised, ["contextId"])
+    marked = sorted_out.where(MAY_MATCH).join(revised, "contextId", "left")
+    current = marked.where("newest IS NULL OR revision = newest").select(sessions.columns)
+    return sorted_out.where(~F.col(MAY_MATCH)).drop(MAY_MATCH).unionByName(current)
 
 
 def _load_of(day: date | None, n_rows: int = 0) -> Load:
